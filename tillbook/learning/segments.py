@@ -62,7 +62,7 @@ def _best_model(customers: DataFrame, features: list[Column], segments: int, see
 
     points = weighted_points([F.floor(feature / _CELL_WIDTH) for feature in features])
     cells = points.count()
-    if cells == 0:
+    if cells < 2:
         return None
     if cells < _MIN_CELLS_PER_SEGMENT * segments:
         points = weighted_points(features)

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.hashing import content_checksum
 from tillbook.functions.measures import money_sum, row_count
@@ -26,6 +27,10 @@ TARGET_FILE_BYTES = 512 * 2**20
 # Spark holds one entry per file to plan any scan; this bounds the lists of paths handed to it.
 MAX_FILES = 10_000_000
 
+_COMPACTION_REPORT = (
+    "year int, month int, day int, row_count bigint, revenue decimal(20,2), files_before bigint, files_after bigint"
+)
+
 
 def compact_partitions(
     spark: SparkSession, source: str, target: str, file_bytes: int = TARGET_FILE_BYTES
@@ -35,38 +40,29 @@ def compact_partitions(
     Both folders must turn out to hold the same rows. Returns, per partition, ``row_count``, ``revenue``,
     ``files_before`` and ``files_after``.
     """
-    before = checkpoint(_files_per_partition(spark, source))
-    total_bytes = before.agg(F.sum("bytes")).first()[0] or 0
-    rows = read_processed(spark, source, None if total_bytes else PROCESSED)
+    keys = list(PARTITION_KEYS)
+    before = Lookup(_files_per_partition(spark, source, "files_before"), keys)
+    if before.row_count == 0:
+        return empty_table(spark, StructType.fromDDL(_COMPACTION_REPORT))
+    rows = read_processed(spark, source)
     columns = [named(name) for name in rows.columns]
     fingerprint = [row_count().alias("row_count"), content_checksum(columns).alias("checksum")]
 
-    # A partition's files go to consecutive tasks, so no two of them are merged into one again. Rows are
-    # dealt out by their place in the source, which also spreads identical rows and is the same on a retry.
-    shares = Lookup(before.select(*PARTITION_KEYS, F.ceil(F.col("bytes") / file_bytes).alias("_files")), PARTITION_KEYS)
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // file_bytes + 1)
-    task = F.pmod(F.hash(*PARTITION_KEYS) + F.pmod("_place", "_files"), F.lit(tasks)).cast("int")
     scanned = Observation()
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    dealt = shares.join(placed.observe(scanned, *fingerprint)).repartitionById(tasks, task).select(*columns)
-    dealt.write.parquet(target, partitionBy=list(PARTITION_KEYS), compression="snappy")
-
-    copied = checkpoint(
-        read_processed(spark, target, rows.schema).groupBy(*PARTITION_KEYS).agg(*fingerprint, money_sum().alias("revenue"))
-    )
-    found = tuple(copied.agg(F.coalesce(F.sum("row_count"), F.lit(0)), F.sum("checksum")).first())
-    # Tasks that were run twice make the observed figures too high, so a mismatch is confirmed by a scan.
-    if found != tuple(scanned.get.values()) and found != tuple(rows.agg(*fingerprint).first()):
+    dealt = _deal_into_files(placed.observe(scanned, *fingerprint), before, file_bytes)
+    dealt.select(*columns).write.parquet(target, partitionBy=keys, compression="snappy")
+
+    copy = read_processed(spark, target, rows.schema)
+    contents = checkpoint(copy.groupBy(*keys).agg(*fingerprint, money_sum().alias("revenue")))
+    found = tuple(contents.agg(F.coalesce(F.sum("row_count"), F.lit(0)), F.sum("checksum")).first())
+    # The figures observed while copying spare a second scan, unless tasks that ran twice inflated them.
+    as_observed = found[0] > 0 and found == tuple(scanned.get.values())
+    if not as_observed and found != tuple(rows.agg(*fingerprint).first()):
         raise IntegrityError(f"{target} does not hold the same rows as {source}")
 
-    return (
-        copied.drop("checksum")
-        .join(before.select(*PARTITION_KEYS, F.col("files").alias("files_before")), list(PARTITION_KEYS))
-        .join(
-            _files_per_partition(spark, target).select(*PARTITION_KEYS, F.col("files").alias("files_after")),
-            list(PARTITION_KEYS),
-        )
-    )
+    after = _files_per_partition(spark, target, "files_after")
+    return contents.join(before.rows, keys).join(after, keys).select(*StructType.fromDDL(_COMPACTION_REPORT).names)
 
 
 def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -88,9 +84,22 @@ def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFr
     return mistyped_columns(schemas)
 
 
-def _files_per_partition(spark: SparkSession, folder: str) -> DataFrame:
+def _files_per_partition(spark: SparkSession, folder: str, count_as: str) -> DataFrame:
     files = list_data_files(spark, folder)
-    return aggregate(files, partition_values(PARTITION_KEYS), files=row_count(), bytes=F.sum("bytes"))
+    return aggregate(files, partition_values(PARTITION_KEYS), **{count_as: row_count()}, _bytes=F.sum("bytes"))
+
+
+def _deal_into_files(rows: DataFrame, sizes: Lookup, file_bytes: int) -> DataFrame:
+    """Send each partition's rows to as many tasks as it is to have files.
+
+    A partition's tasks are consecutive, so no two of its files fall together again. Rows are dealt out by
+    their ``_place`` in the source, which also spreads identical rows and is the same on a retry.
+    """
+    total_bytes = sizes.rows.agg(F.sum("_bytes")).first()[0]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total_bytes // file_bytes + 1)
+    file_number = F.pmod("_place", F.ceil(F.col("_bytes") / file_bytes))
+    task = F.pmod(F.hash(*PARTITION_KEYS) + file_number, F.lit(tasks)).cast("int")
+    return sizes.join(rows, "left").repartitionById(tasks, task)
 
 
 def _union(tables: Sequence[DataFrame]) -> DataFrame:

@@ -8,7 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from tillbook.functions.parsing import strict_cast
 from tillbook.functions.periods import month_number, month_number_of, period_struct, resolve_period
 from tillbook.functions.text import fill, list_flags, pick
 from tillbook.learning.routing import RequestRouter, plain_words
@@ -35,6 +37,8 @@ PERIOD_WORDING = {
     for unit in ("month", "quarter", "year")
     for which, words in (("last", "last|previous|prior"), ("this", "this|current|present"))
 }
+# Periods that are not whole calendar months, quarters or years. They are declined rather than guessed.
+OTHER_PERIOD_WORDING = r"today|yesterday|days?|weeks?|weekends?|months|quarters|years"
 BREAKDOWN_WORDING = r"by|per|each|across|split"
 TOTAL_WORDING = r"total|overall"
 MONTH_NAMES = (
@@ -65,11 +69,13 @@ def interpret(requests: DataFrame, router: RequestRouter) -> DataFrame:
 
     ``period_assumed`` marks the questions that name no period and are taken to mean the current year.
     """
+    # Reading a text costs far more than moving it, so the requests are first spread over all cores.
+    spread = requests.hint("rebalance", "request_id")
     read = (
-        router.predict(requests, MIN_CONFIDENCE)
-        .withColumn("words", plain_words(F.col("request_text")))
-        .withColumn("worded_period", _first_match(PERIOD_WORDING))
-        .withColumns({"measure": _first_match(MEASURE_WORDING), "dimension": _dimension(), "period": _period()})
+        router.predict(spread, MIN_CONFIDENCE)
+        .withColumn("words", fill(" {} ", plain_words(F.col("request_text"))))
+        .withColumns(_mentions())
+        .withColumns({"dimension": _dimension(), "period": _period()})
     )
     checked = read.withColumn("reasons", list_flags(missing_fields() | _doubts()))
 
@@ -79,7 +85,7 @@ def interpret(requests: DataFrame, router: RequestRouter) -> DataFrame:
         "dimension": F.coalesce("dimension", F.lit("total")),
         "period_start": period["period_start"],
         "period_months": period["period_months"],
-        "top_n": _number_in(r"top ([1-9]\d{0,2})"),
+        "top_n": F.col("top_n"),
         "period_assumed": F.col("period").isNull(),
     }
     databases = {name: dimension.source.database for name, dimension in DIMENSIONS.items()}
@@ -90,47 +96,62 @@ def interpret(requests: DataFrame, router: RequestRouter) -> DataFrame:
     )
 
 
-def _says(wording: str) -> Column:
-    return F.col("words").rlike(rf"\b(?:{wording})\b")
+def _mentions() -> dict[str, Column]:
+    """Everything that the patterns find in ``words``, each searched for once."""
 
+    def says(wording: str) -> Column:
+        return F.col("words").rlike(f" (?:{wording}) ")
 
-def _group_in(wording: str, group: int = 1) -> Column:
-    return F.regexp_extract("words", rf"\b{wording}\b", group)
+    def first_of(wordings: Mapping[str, str]) -> Column:
+        return F.coalesce(*[F.when(says(wording), name) for name, wording in wordings.items()])
 
+    def found(wording: str) -> Column:
+        return F.regexp_extract("words", f" {wording} ", 1)
 
-def _number_in(wording: str, group: int = 1) -> Column:
-    return _group_in(wording, group).try_cast("int")
+    def number(wording: str) -> Column:
+        return strict_cast(found(wording), IntegerType())
 
-
-def _first_match(wordings: Mapping[str, str]) -> Column:
-    return F.coalesce(*[F.when(_says(wording), name) for name, wording in wordings.items()])
+    # "May" is a month only with "in" before it or a year after it.
+    month_name = found(rf"(?!(?<!in )may\b(?! \d{{4}}))({'|'.join(MONTH_NAMES)})")
+    return {
+        "measure": first_of(MEASURE_WORDING),
+        **{f"says_{name}": says(wording) for name, wording in DIMENSION_WORDING.items()},
+        "says_breakdown": says(BREAKDOWN_WORDING),
+        "says_total": says(TOTAL_WORDING),
+        "says_other_period": says(OTHER_PERIOD_WORDING),
+        "relative_period": first_of(PERIOD_WORDING),
+        "named_month": F.array_position(F.lit(list(MONTH_NAMES)), month_name),
+        "named_quarter": number(r"q([1-4])"),
+        "named_year": number(r"((?:19|20)\d\d)"),
+        "top_n": number(r"top ([1-9]\d{0,2})"),
+    }
 
 
 def _dimension() -> Column:
     with_category = [
-        F.when(_says(DIMENSION_WORDING[name]) & _says(DIMENSION_WORDING["product_category"]), f"{name}_and_category")
+        F.when(F.col(f"says_{name}") & F.col("says_product_category"), f"{name}_and_category")
         for name in ("region", "gender")
     ]
-    plain_total = F.when(_says(TOTAL_WORDING) & ~_says(BREAKDOWN_WORDING), "total")
-    return F.coalesce(*with_category, _first_match(DIMENSION_WORDING), plain_total, "predicted_dimension")
+    single = [F.when(F.col(f"says_{name}"), name) for name in DIMENSION_WORDING]
+    plain_total = F.when(F.col("says_total") & ~F.col("says_breakdown"), "total")
+    return F.coalesce(*with_category, *single, plain_total, "predicted_dimension")
 
 
 def _period() -> Column:
     """A named month, quarter or year, or else a relative period. Without a year, the latest such one counts."""
-    now, year = month_number_of(F.col("submitted_at")), _number_in(r"((?:19|20)\d\d)")
+    submitted_at, year = F.col("submitted_at"), F.col("named_year")
+    now = month_number_of(submitted_at)
 
     def named(first_month: Column, months: int) -> Column:
         start = F.coalesce(month_number(year, first_month), now - F.pmod(now - first_month + 1, F.lit(12)))
         return F.when(first_month > 0, period_struct(start, months))
 
-    # "May" is a month only with "in" before it or a year after it.
-    month_name = _group_in(rf"(?!(?<!in )may\b(?! \d{{4}}))({'|'.join(MONTH_NAMES)})")
     return F.coalesce(
-        named(F.array_position(F.lit(list(MONTH_NAMES)), month_name), 1),
-        named(_number_in(r"q([1-4])") * 3 - 2, 3),
-        resolve_period(F.col("worded_period"), F.col("submitted_at")),
+        named(F.col("named_month"), 1),
+        named(F.col("named_quarter") * 3 - 2, 3),
+        resolve_period(F.col("relative_period"), submitted_at),
         named(F.when(year.isNotNull(), 1), 12),
-        resolve_period(F.col("predicted_period"), F.col("submitted_at")),
+        F.when(~F.col("says_other_period"), resolve_period(F.col("predicted_period"), submitted_at)),
     )
 
 
@@ -142,7 +163,8 @@ def _doubts() -> dict[str, Column]:
     return {
         "invalid_stakeholder_email": (address != "") & ~address.rlike(_ADDRESS),
         "not_a_sales_question": (F.trim("request_text") != "") & ~about_sales,
-        "unknown_breakdown": about_sales & dimension.isNull() & _says(BREAKDOWN_WORDING),
+        "unknown_breakdown": about_sales & dimension.isNull() & F.col("says_breakdown"),
+        "unknown_period": about_sales & F.col("period").isNull() & F.col("says_other_period"),
         "measure_not_recorded": measure.isin(retail_measures) & dimension.isin(order_dimensions),
     }
 

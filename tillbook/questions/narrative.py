@@ -44,7 +44,8 @@ def describe(figures: DataFrame) -> DataFrame:
 
 def formatted(value: Column) -> Column:
     """``value`` as the row's ``measure`` is written, such as ``$1,234.50``."""
-    return F.concat(_of_measure("unit"), F.call_function("format_number", value, _of_measure("decimals")))
+    digits = F.call_function("format_number", F.abs(value), _of_measure("decimals"))
+    return F.concat(F.when(value < 0, "-").otherwise(""), _of_measure("unit"), digits)
 
 
 def group_name(group: Column) -> Column:
@@ -118,9 +119,9 @@ def _quality_notes() -> Column:
     return _paragraph(
         F.when(rows.isNull(), "The table has no rows for this period."),
         F.when(~F.col("is_complete"), fill("The last stored sale of the period is dated {}.", F.col("last_date"))),
-        F.when(no_amount > 0, fill("{} rows ({}) have no amount.", _count(no_amount), _percent(ratio(no_amount, rows)))),
-        F.when(no_age > 0, fill("{} rows have no age and {}.", _count(no_age), age_rule)),
-        F.when(no_group > 0, fill("{} rows name no group and are shown as (not given).", _count(no_group))),
+        F.when(no_amount > 0, fill("Rows without an amount: {} ({}).", _count(no_amount), _percent(ratio(no_amount, rows)))),
+        F.when(no_age > 0, fill("Rows that have no age and {}: {}.", age_rule, _count(no_age))),
+        F.when(no_group > 0, fill("Rows that name no group and are shown as (not given): {}.", _count(no_group))),
         otherwise=F.lit("No gaps were found in the rows used."),
     )
 

@@ -41,14 +41,14 @@ def has_ending(endings: Sequence[str]) -> Column:
 def not_ending_in(endings: Sequence[str]) -> str:
     """A glob for the file names with none of ``endings``, since Spark's readers only take names to include.
 
-    Read backwards, such a name follows some ending for a while and then has a character that none has.
+    Read backwards, such a name follows some ending for a while, and then stops or departs from all of them.
     """
     next_characters: dict[str, set[str]] = {}
     for ending in endings:
         for start in range(1, len(ending) + 1):
             next_characters.setdefault(ending[start:], set()).add(ending[start - 1])
     options = [f"*[!{''.join(sorted(characters))}]{tail}" for tail, characters in next_characters.items()]
-    return "{" + ",".join(options) + "}"
+    return "{" + ",".join([*options, *filter(None, next_characters)]) + "}"
 
 
 def partition_values(keys: Sequence[str], column: str = "file_path") -> list[Column]:

@@ -20,12 +20,8 @@ MARKER_ENDINGS = ("_SUCCESS", ".crc", "_metadata")
 # More partitions than there are days with a four-digit year.
 MAX_PARTITIONS = 4_000_000
 
-FILE_SIZING = {
-    # Shuffled rows take two to three times the room of Parquet, so this gives files of about 200 MB.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
-    # Opening a file costs far more than writing a few rows, so even small loads use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
+# Bounds on the shuffled bytes per writing task. The upper one gives Parquet files of about 200 MB.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 * 2**20, 512 * 2**20
 
 
 def write_partitioned(
@@ -38,13 +34,31 @@ def write_partitioned(
     """
     written = Observation()
     balanced = rows.hint("rebalance", *keys).observe(written, row_count().alias("rows"))
-    with default_settings(rows.sparkSession, FILE_SIZING):
+    with balanced_tasks(rows):
         balanced.write.parquet(
             folder, mode="append" if append else "errorifexists", partitionBy=list(keys), compression="snappy"
         )
     return written.get["rows"]
 
 
+def balanced_tasks(rows: DataFrame) -> AbstractContextManager:
+    """Within this block, shuffles of ``rows`` give tasks as large as they can be while all cores have work.
+
+    Opening a file costs far more than writing a few rows, so even a small load is spread over the cores.
+    """
+    spark = rows.sparkSession
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    task_bytes = min(max(2 * input_bytes // spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    return default_settings(
+        spark,
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        },
+    )
+
+
 def read_processed(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Scan a partitioned folder, skipping marker files.
 
