@@ -1,6 +1,7 @@
 """Reading, publishing and auditing raw CSV folders. The broken lines are made up for these tests."""
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -33,6 +34,11 @@ def test_fields_bind_by_normalised_name(spark, tmp_path, join_strategy):
     ]
 
 
+def test_compressed_files_are_read(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"b,a\n2,1\n"))
+    assert values(read_raw_csv(spark, str(tmp_path), ["a", "b"])) == [("a.csv.gz", "1", "2")]
+
+
 def test_excluded_endings_are_case_sensitive(spark, tmp_path):
     names = ["a.csv.tmp", "b.log", "c_$folder$", "d.TMP", "e.txt", "f.log.csv"]
     raw = write_files(tmp_path, {name: [HEADER, csv_line()] for name in names})

@@ -126,18 +126,19 @@ def test_saved_queries_give_the_records_that_duckdb_gives(spark, data_dir):
 
 
 def test_template_values_cannot_change_the_statement(spark, shop):
-    template = "SELECT transaction_id, :note AS note FROM sales WHERE month = ${month} AND customer_id = :customer"
+    template = f"SELECT transaction_id, :note FROM {shop}.sales"
+    template += " WHERE month = ${month} AND customer_id = :customer"
     hostile = "x' OR '1'='1' --\\"
     bindings = [
         {"month": 1, "customer": "C1", "note": hostile},
         {"month": 2, "customer": "C1", "note": ":month ${month}"},
         {"month": 1, "customer": hostile, "note": ""},
     ]
-    assert values(run_template(spark, template, shop, bindings)) == [("A", hostile), ("B", ":month ${month}")]
+    assert values(run_template(spark, template, bindings)) == [("A", hostile), ("B", ":month ${month}")]
     with pytest.raises(RefusedQuery, match="customer"):
-        run_template(spark, template, shop, [{"month": 1, "note": ""}])
+        run_template(spark, template, [{"month": 1, "note": ""}])
     with pytest.raises(RefusedQuery, match="plain values"):
-        run_template(spark, template, shop, [{"month": F.lit(1), "customer": "C1", "note": ""}])
+        run_template(spark, template, [{"month": F.lit(1), "customer": "C1", "note": ""}])
 
 
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):

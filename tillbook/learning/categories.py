@@ -11,6 +11,7 @@ from tillbook.schema import TRANSACTION
 _FEATURES = ("price_per_unit", "quantity", "age", "gender")
 # Price bands are this fraction of a natural-log unit wide: each is about 5 percent above the last.
 _PRICE_BAND_WIDTH = 0.05
+_QUANTITY_BANDS_PER_DOUBLING = 2
 _AGE_BAND_YEARS = 10
 _SMOOTHING = 0.1
 
@@ -18,21 +19,28 @@ _SMOOTHING = 0.1
 def train_category_model(sales: DataFrame, vocabulary: DataFrame) -> TermClassifier:
     """Learn from the stored transactions whose category is in the vocabulary."""
     known = Lookup(vocabulary.select("product_category"), ["product_category"]).join(sales, "left_semi")
-    return TermClassifier.train(known, _terms(*map(F.col, _FEATURES)), "product_category", _SMOOTHING)
+    examples = known.select("product_category", _bands(*map(F.col, _FEATURES)).alias("_bands"))
+    return TermClassifier.train(examples, _terms(), "product_category", _SMOOTHING)
 
 
 def suggest_categories(raw: DataFrame, model: TermClassifier) -> DataFrame:
     """Add ``suggested_category`` to raw rows. A malformed feature counts as missing."""
     features = [strict_cast(F.trim(name), TRANSACTION[name].dataType) for name in _FEATURES]
-    return model.predict(raw, _terms(*features), "suggested_category")
+    banded = raw.withColumn("_bands", _bands(*features))
+    return model.predict(banded, _terms(), "suggested_category").drop("_bands")
 
 
-def _terms(price: Column, quantity: Column, age: Column, gender: Column) -> Column:
+def _bands(price: Column, quantity: Column, age: Column, gender: Column) -> Column:
+    """The features made coarse, so that any number of sales boils down to a limited number of examples."""
+    bands = (
+        F.floor(F.log(price) / _PRICE_BAND_WIDTH),
+        F.floor(F.log2(quantity) * _QUANTITY_BANDS_PER_DOUBLING),
+        F.floor(age / _AGE_BAND_YEARS),
+        F.trim(gender),
+    )
+    return F.struct(*[band.alias(name) for name, band in zip(_FEATURES, bands)])
+
+
+def _terms() -> Column:
     """One term per feature. A missing value gives the bare name, so that missing is a value of its own."""
-    bands = {
-        "price": F.floor(F.log(price) / _PRICE_BAND_WIDTH),
-        "quantity": F.floor(F.log2(quantity) * 2),
-        "age": F.floor(age / _AGE_BAND_YEARS),
-        "gender": F.trim(gender),
-    }
-    return F.array(*[F.concat_ws("=", F.lit(name), band.cast("string")) for name, band in bands.items()])
+    return F.array(*[F.concat_ws("=", F.lit(name), F.col(f"_bands.{name}").cast("string")) for name in _FEATURES])

@@ -28,11 +28,13 @@ class TermClassifier:
 
     @classmethod
     def train(cls, rows: DataFrame, terms: Column, label: str, smoothing: float = 1.0) -> "TermClassifier":
-        """Learn from the rows that have a label. Equal examples are merged into one with a weight."""
-        labelled = rows.where(F.col(label).isNotNull())
-        examples = spool(
-            aggregate(labelled, [_with_constant(terms).alias("_terms"), F.col(label).alias("_label")], _weight=row_count())
-        )
+        """Learn from the rows that have a label.
+
+        Equal rows are merged into one weighted example before their terms are worked out, so ``rows``
+        should hold only the label and the columns that ``terms`` needs.
+        """
+        distinct = aggregate(rows.where(F.col(label).isNotNull()), rows.columns, _weight=row_count())
+        examples = spool(distinct.select(_with_constant(terms).alias("_terms"), F.col(label).alias("_label"), "_weight"))
         if not collect_bounded(examples.select("_label").distinct(), MAX_LABELS, f"different values of {label}"):
             return cls(None)
         stages = [

@@ -42,7 +42,11 @@ class RequestRouter:
 
     @classmethod
     def train(cls, requests: DataFrame) -> "RequestRouter":
-        jobs = [partial(TermClassifier.train, requests, request_terms(), label, _SMOOTHING) for label in PREDICTIONS]
+        terms = request_terms()
+        jobs = [
+            partial(TermClassifier.train, requests.select("request_text", label), terms, label, _SMOOTHING)
+            for label in PREDICTIONS
+        ]
         return cls(dict(zip(PREDICTIONS, run_side_by_side(requests.sparkSession, jobs))))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -55,8 +59,12 @@ class RequestRouter:
         return cls(dict(zip(PREDICTIONS, run_side_by_side(spark, jobs))))
 
     def predict(self, requests: DataFrame, min_confidence: float = 0.0) -> DataFrame:
-        """Add ``predicted_dimension`` and ``predicted_period``."""
-        routed = requests.withColumn("_request_terms", request_terms())
+        """Add ``predicted_dimension`` and ``predicted_period``.
+
+        Reading a text costs far more than moving it, so the requests are first spread over all cores.
+        """
+        spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
+        routed = spread.withColumn("_request_terms", request_terms())
         for label, output in PREDICTIONS.items():
             routed = self._classifiers[label].predict(routed, F.col("_request_terms"), output, min_confidence)
         return routed.drop("_request_terms")

@@ -1,4 +1,4 @@
-"""Keeping one whole row per key, the same one on every run."""
+"""Rows that share a key: keeping one of them, the same on every run, and finding those that disagree."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from tillbook.functions.hashing import row_hash
 from tillbook.functions.measures import row_count
 from tillbook.functions.text import named
+from tillbook.operators.grouping import aggregate
+from tillbook.operators.joins import Lookup
 
 
 def dedup_by_key(
@@ -50,6 +53,16 @@ def latest_delivery(cleaned: DataFrame) -> DataFrame:
     return dedup_by_key(cleaned, prefer=[-F.unix_date("delivery_date")])
 
 
+def disagreeing_copies(rows: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
+    """All rows of the keys whose copies are not all equal.
+
+    Such keys are rare, and finding them shuffles only the key and two hashes of the other columns.
+    """
+    content = row_hash([named(name) for name in rows.columns if name not in keys])
+    compared = aggregate(rows.select(*keys, content.alias("_content")), keys, _differs=F.min("_content") != F.max("_content"))
+    return Lookup(compared.where("_differs").select(*keys), keys).join(rows, "left_semi")
+
+
 def _nulls_last(values: Sequence[Column]) -> Column:
     """A struct that sorts like ``values``. Structs put nulls first, hence the flag before each value."""
     fields = []

@@ -10,7 +10,6 @@ from tillbook.functions.measures import row_count
 from tillbook.functions.text import named
 from tillbook.operators.grouping import add_bucket_positions, aggregate
 from tillbook.operators.joins import Lookup
-from tillbook.workspace import spool
 
 # Each stratum is cut into 2**14 buckets of lots, of which only one is ever sorted.
 _BUCKET_BITS = 14
@@ -27,14 +26,16 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         raise ValueError("one_in must be at least 1")
     columns = [named(name) for name in rows.columns]
     lot = row_hash(columns, seed)
-    drawn = spool(rows.distinct().withColumn("bucket", F.shiftright(lot, 64 - _BUCKET_BITS).cast("int")))
+    drawn = rows.withColumn("bucket", F.shiftright(lot, 64 - _BUCKET_BITS).cast("int"))
 
-    buckets = add_bucket_positions(aggregate(drawn, [*strata, "bucket"], bucket_rows=row_count()), strata)
+    # Distinct rows are counted by a 128-bit fingerprint, so that only the candidates are shuffled whole.
+    fingerprints = drawn.select(*strata, "bucket", lot.alias("_lot"), row_hash(columns, seed + 1).alias("_check"))
+    buckets = add_bucket_positions(aggregate(fingerprints.distinct(), [*strata, "bucket"], bucket_rows=row_count()), strata)
     places = F.expr(f"(group_rows + {one_in - 1}) div {one_in} - rows_before")
     open_buckets = Lookup(
         buckets.select(*strata, "bucket", places.alias("_places")).where(F.col("_places") > 0),
         [*strata, "bucket"],
     )
     rank = F.row_number().over(Window.partitionBy(*strata, "bucket").orderBy(lot, *columns))
-    ranked = open_buckets.join(drawn).withColumn("_rank", rank)
+    ranked = open_buckets.join(drawn).distinct().withColumn("_rank", rank)
     return ranked.where(F.col("_rank") <= F.col("_places")).select(*columns)

@@ -4,11 +4,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.functions.measures import money_sum, row_count
 from tillbook.operators.cleaning import require_columns
-from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
+from tillbook.reports.sales import daily_totals
 from tillbook.schema import PARTITION_KEYS, PROCESSED, PROCESSED_TABLE, RAW_TABLE, STORED_COLUMNS
 from tillbook.sources.catalog import CatalogTable, PartitionChanges, check_types, create_database
 from tillbook.sources.commits import CommitLog
@@ -104,12 +104,24 @@ def crawl_processed_zone(
 
 def partition_totals(table: CatalogTable) -> DataFrame:
     """Each partition that the catalog lists, with the rows and revenue that a query finds in it now."""
-    contents = aggregate(table.read(), PARTITION_KEYS, row_count=row_count(), revenue=money_sum())
+    contents = daily_totals(table.read())
     totals = table.list_partitions().join(contents, list(PARTITION_KEYS), "left").fillna(0, ["row_count"])
     with coarse_listing(totals.sparkSession):
         return checkpoint(totals.select("partition_name", *contents.columns))
 
 
+def sync_report(table: CatalogTable) -> DataFrame:
+    """Synchronise a processed table with its folders and compare the catalog's listings before and after.
+
+    Each partition comes with its ``change`` (``added``, ``dropped`` or ``kept``) and its ``row_count`` now.
+    """
+    before = checkpoint(table.list_partitions().select(*PARTITION_KEYS, F.lit(True).alias("was_listed")))
+    table.sync_partitions()
+    listings = before.join(partition_totals(table), list(PARTITION_KEYS), "full")
+    change = F.when(F.isnull("was_listed"), "added").when(F.isnull("row_count"), "dropped").otherwise("kept")
+    return listings.select(*PARTITION_KEYS, change.alias("change"), "row_count").fillna(0, ["row_count"])
+
+
 def _file_kinds(spark: SparkSession, folder: str) -> set[str]:
     """Which of ``data`` and ``marker`` files Spark's readers can see in the folder."""
     if not Folder(spark, folder).exists():

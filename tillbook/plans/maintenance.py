@@ -19,7 +19,7 @@ from tillbook.quality.stored_files import file_schemas, mistyped_columns
 from tillbook.schema import DATE_PARTS, PARTITION_KEYS, PROCESSED, IntegrityError
 from tillbook.sources.listing import partition_values
 from tillbook.sources.parquet import empty_table, list_data_files, read_files, read_processed, write_partitioned
-from tillbook.workspace import checkpoint, collect_bounded
+from tillbook.workspace import checkpoint, collect_bounded, parquet_writer
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def compact_partitions(
     scanned = Observation()
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     dealt = _deal_into_files(placed.observe(scanned, *fingerprint), before, file_bytes)
-    dealt.select(*columns).write.parquet(target, partitionBy=keys, compression="snappy")
+    parquet_writer(dealt.select(*columns)).partitionBy(*keys).save(target)
 
     copy = read_processed(spark, target, rows.schema)
     contents = checkpoint(copy.groupBy(*keys).agg(*fingerprint, money_sum().alias("revenue")))

@@ -124,10 +124,9 @@ def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved demographics report for each month of the year."""
-    database = scratch_database(spark)
-    publish_table(spark, data_dir, PROCESSED_TABLE, database)
+    publish_table(spark, data_dir, PROCESSED_TABLE, scratch_database(spark, RETAIL_DATABASE))
     months = [{"year": YEAR, "month": month} for month in range(1, 13)]
-    return sql_runner.run_template(spark, MONTHLY_DEMOGRAPHICS_TEMPLATE, database, months)
+    return sql_runner.run_template(spark, MONTHLY_DEMOGRAPHICS_TEMPLATE, months)
 
 
 def scheduled_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:

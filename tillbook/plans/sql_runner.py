@@ -106,16 +106,14 @@ def run_saved_queries(saved: DataFrame, output_folder: str, timeout_seconds: flo
     return reduce(DataFrame.unionByName, outcomes)
 
 
-def run_template(
-    spark: SparkSession, template: str, database: str, bindings: Iterable[Mapping[str, Any]]
-) -> DataFrame:
+def run_template(spark: SparkSession, template: str, bindings: Iterable[Mapping[str, Any]]) -> DataFrame:
     """Run a saved query once for each set of values and return all results together.
 
     Placeholders are written ``:name`` or ``${name}``. Spark binds each value as a literal, so it cannot
     change the statement. A placeholder without a value is refused by name.
     """
-    session, text = _session_in(spark, database), _DOLLAR_PLACEHOLDER.sub(r":\1", template)
-    results = [_checked_query(session, text, values) for values in bindings]
+    text = _DOLLAR_PLACEHOLDER.sub(r":\1", template)
+    results = [_checked_query(spark, text, values) for values in bindings]
     if not results:
         raise ValueError("At least one set of values is needed")
     return reduce(DataFrame.union, results)
@@ -142,7 +140,9 @@ def _checked_query(session: SparkSession, text: str | None, parameters: Mapping[
         raise RefusedQuery("Parameter values must be plain values, not expressions")
     try:
         # spark.sql would execute a command at once. DESCRIBE QUERY accepts only one query and runs nothing.
-        session.sql(f"DESCRIBE QUERY\n{text}", args=values)
+        # A single word would be taken for a column of a table called QUERY, which has another description.
+        if "data_type" not in session.sql(f"DESCRIBE QUERY {text}", args=values).columns:
+            raise RefusedQuery("Not a query")
         result = session.sql(text, args=values)
     except PySparkException as error:
         raise RefusedQuery(f"Not a valid read-only query: {_summary(error)}") from error

@@ -7,7 +7,7 @@ from tillbook.functions.measures import money_sum, row_count
 from tillbook.functions.parsing import strict_date
 from tillbook.functions.text import list_flags
 from tillbook.operators.cleaning import clean_transactions, is_rejected, rejection_reasons
-from tillbook.operators.dedup import dedup_by_key
+from tillbook.operators.dedup import dedup_by_key, disagreeing_copies
 from tillbook.operators.grouping import aggregate
 from tillbook.schema import DETAIL_COLUMNS, TRANSACTION_COLUMNS, IntegrityError
 from tillbook.workspace import store
@@ -64,15 +64,15 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, row_count() - 1)
         return partly_null | (F.min(name) != F.max(name))
 
-    versions = aggregate(clean_transactions(raw), TRANSACTION_COLUMNS, copies=row_count())
-    transactions = aggregate(
+    conflicting = disagreeing_copies(clean_transactions(raw).select(*TRANSACTION_COLUMNS))
+    versions = aggregate(conflicting, TRANSACTION_COLUMNS, copies=row_count())
+    return aggregate(
         versions,
         ["transaction_id"],
         copies=F.sum("copies"),
         versions=row_count(),
         differing_columns=list_flags({name: differs(name) for name in DETAIL_COLUMNS}),
     )
-    return transactions.where(F.col("versions") > 1)
 
 
 def late_arrival_report(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.operators.queries import (
     is_decimal_sql,
 )
 from tillbook.quality import loads, outliers, raw_files, stored_rows
-from tillbook.schema import DETAIL_COLUMNS
+from tillbook.schema import DETAIL_COLUMNS, RAW
 from tillbook.sources.queries import RAW_FILES_SQL
 from tillbook.sources.tables import load_raw, load_sales, load_table
 from tillbook.workspace import new_folder
@@ -165,3 +165,17 @@ cells AS (
 SELECT file_path, column_name, {_INFERRED_TYPE} AS inferred_type, count(cell) AS value_count
 FROM cells GROUP BY 1, 2
 """
+
+
+def infer_table_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that fits all values of each column of the raw table."""
+    return raw_files.infer_table_types(load_raw(spark, data_dir))
+
+
+INFER_TABLE_TYPES_SQL = f"""
+WITH cells AS (
+    UNPIVOT (SELECT nullif(trim(COLUMNS(*)::VARCHAR, ' '), '') FROM raw_zone)
+    ON COLUMNS(*) INTO NAME column_name VALUE cell)
+SELECT column_name, {_INFERRED_TYPE} AS inferred_type, count(cell) AS value_count
+FROM (SELECT unnest({RAW.names}) AS column_name) LEFT JOIN cells USING (column_name) GROUP BY 1
+"""

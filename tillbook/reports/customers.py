@@ -11,6 +11,7 @@ from tillbook.functions.demographics import is_identified
 from tillbook.functions.measures import mean, money_sum, or_zero, ratio, row_count
 from tillbook.functions.periods import month_number_of, month_start
 from tillbook.operators.components import connected_components
+from tillbook.operators.dedup import disagreeing_copies
 from tillbook.operators.filters import filter_period
 from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
@@ -137,9 +138,9 @@ def link_customer_ids(transactions: DataFrame) -> DataFrame:
     sightings = transactions.select(*[F.trim(name).alias(name) for name in ("transaction_id", "customer_id")]).where(
         (F.col("transaction_id") != "") & is_identified(F.col("customer_id"))
     )
-    extremes = aggregate(sightings, ["transaction_id"], anchor=F.min("customer_id"), last=F.max("customer_id"))
-    shared = Lookup(extremes.where(F.col("anchor") != F.col("last")).drop("last"), ["transaction_id"])
+    shared = spool(disagreeing_copies(sightings).distinct())
+    anchors = Lookup(aggregate(shared, ["transaction_id"], anchor=F.min("customer_id")), ["transaction_id"])
 
-    members = spool(connected_components(shared.join(sightings), "customer_id", "anchor"))
+    members = connected_components(anchors.join(shared), "customer_id", "anchor")
     sizes = Lookup(aggregate(members, ["component"], group_size=row_count()), ["component"])
     return sizes.join(members).toDF("customer_id", "group_id", "group_size")

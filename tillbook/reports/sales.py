@@ -17,7 +17,7 @@ from tillbook.operators.ranking import sort_by_measure, top_k
 MONTHLY_DEMOGRAPHICS_TEMPLATE = """
 SELECT year, month, gender, product_category,
        sum(total_amount) AS revenue, count(*) AS transaction_count, avg(age) AS avg_customer_age
-FROM processed_zone
+FROM retail_sales_db.processed_zone
 WHERE year = :year AND month = :month
 GROUP BY ALL
 """
@@ -129,6 +129,11 @@ def monthly_demographics(sales: DataFrame, year: int, month: Bounds) -> DataFram
     return sort_by_measure(report, "revenue", keys)
 
 
+def daily_totals(sales: DataFrame) -> DataFrame:
+    """Rows and revenue for every day partition."""
+    return aggregate(sales, ["year", "month", "day"], row_count=row_count(), revenue=money_sum())
+
+
 def monthly_category_totals(sales: DataFrame) -> DataFrame:
     """Transactions, units and revenue for every month and category: the morning view after a load."""
     return aggregate(

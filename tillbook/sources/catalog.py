@@ -125,6 +125,7 @@ class CatalogTable:
 
         A partition that was pointed at a folder elsewhere stays for as long as that folder holds data.
         """
+        self._require_external()
         keys, before = self.partition_keys(), self._partition_names()
         found = self._folders_with_data(keys)
         if before:
@@ -162,12 +163,16 @@ class CatalogTable:
     def _create(self, layout: str, folder: str) -> None:
         create_database(self._spark, self._database)
         if self.exists():
-            if self._describe()["type"] != "EXTERNAL":
-                raise SchemaError(f"{self.name} exists and is not an external table")
+            self._require_external()
             self._spark.sql(f"DROP TABLE {self.name}")
         location = quote_text(Folder(self._spark, folder).root)
         self._spark.sql(f"CREATE TABLE {self.name} {layout} LOCATION {location}")
 
+    def _require_external(self) -> None:
+        """Dropping a managed table, or one of its partitions, would delete its files."""
+        if self._describe()["type"] != "EXTERNAL":
+            raise SchemaError(f"{self.name} exists and is not an external table")
+
     def _describe(self) -> dict:
         return json.loads(self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
 

@@ -16,7 +16,8 @@ class Folder:
     """A folder on any file system. Methods take and return paths relative to it, and none deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._files.makeQualified(root).toString().rstrip("/")
@@ -30,8 +31,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted."""
-        matches = self._files.globStatus(self._entry(pattern)) or []
-        return sorted(match.getPath().toString()[len(self.root) + 1 :] for match in matches)
+        matches = self._files.globStatus(self._entry(pattern))
+        if not matches:
+            return []
+        # Joined inside the JVM, because fetching the paths one by one takes several calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path[len(self.root) + 1 :] for path in joined.split("\0"))
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry to a path that doesn't exist yet."""

@@ -13,7 +13,7 @@ from tillbook.schema import PARTITION_KEYS
 from tillbook.session import default_settings
 from tillbook.sources.filesystem import Folder, Partition
 from tillbook.sources.listing import has_ending, list_files, not_ending_in
-from tillbook.workspace import collect_bounded
+from tillbook.workspace import collect_bounded, parquet_writer
 
 # Files that writers leave beside the data.
 MARKER_ENDINGS = ("_SUCCESS", ".crc", "_metadata")
@@ -35,9 +35,7 @@ def write_partitioned(
     written = Observation()
     balanced = rows.hint("rebalance", *keys).observe(written, row_count().alias("rows"))
     with balanced_tasks(rows):
-        balanced.write.parquet(
-            folder, mode="append" if append else "errorifexists", partitionBy=list(keys), compression="snappy"
-        )
+        parquet_writer(balanced).partitionBy(*keys).save(folder, mode="append" if append else "errorifexists")
     return written.get["rows"]
 
 
@@ -47,7 +45,7 @@ def balanced_tasks(rows: DataFrame) -> AbstractContextManager:
     Opening a file costs far more than writing a few rows, so even a small load is spread over the cores.
     """
     spark = rows.sparkSession
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
     task_bytes = min(max(2 * input_bytes // spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     return default_settings(

@@ -22,6 +22,8 @@ from tillbook.sources.filesystem import Folder
 # Tasks carry these few functions with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Probe = Callable[[arrow_fs.FileSystem, str], str]
+
 HEALTHY, NO_ROWS, CORRUPT = "healthy", "no_rows", "corrupt"
 
 # Hadoop's names for file systems that Arrow calls otherwise.
@@ -29,35 +31,38 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READ_BYTES = 64 * 1024
 
 
-def first_line(file: pa.NativeFile) -> str:
-    """The first line of a UTF-8 file, however long, without its line end."""
+def first_line(storage: arrow_fs.FileSystem, path: str) -> str:
+    """The first line of a UTF-8 file, however long, without its line end. The file may be compressed."""
     chunks = []
-    while chunk := file.read(_READ_BYTES):
-        text, line_end, _ = chunk.partition(b"\n")
-        chunks.append(text)
-        if line_end:
-            break
+    with storage.open_input_stream(path, compression="detect") as file:
+        while chunk := file.read(_READ_BYTES):
+            text, line_end, _ = chunk.partition(b"\n")
+            chunks.append(text)
+            if line_end:
+                break
     return b"".join(chunks).removesuffix(b"\r").decode(errors="replace")
 
 
-def column_types(file: pa.NativeFile) -> str:
+def column_types(storage: arrow_fs.FileSystem, path: str) -> str:
     """A JSON object from each column of a Parquet file to its Spark type, taken from the footer."""
-    return json.dumps({field.name: from_arrow_type(field.type).simpleString() for field in pq.read_schema(file)})
+    schema = pq.read_schema(path, filesystem=storage)
+    return json.dumps({field.name: from_arrow_type(field.type).simpleString() for field in schema})
 
 
-def parquet_health(file: pa.NativeFile) -> str:
+def parquet_health(storage: arrow_fs.FileSystem, path: str) -> str:
     """Whether a file is Parquet from which a first row can be decoded."""
-    try:
-        batches = pq.ParquetFile(file, buffer_size=_READ_BYTES).iter_batches(batch_size=1, use_threads=False)
-        return HEALTHY if any(batch.num_rows for batch in batches) else NO_ROWS
-    except (pa.ArrowInvalid, OSError) as error:
-        # An error number means that the storage failed, not the file: let Spark retry the task.
-        if getattr(error, "errno", None) is not None:
-            raise
-        return CORRUPT
-
-
-def probe_files(files: DataFrame, folder: str, probe: Callable[[pa.NativeFile], str], name: str) -> DataFrame:
+    with storage.open_input_file(path) as file:
+        try:
+            batches = pq.ParquetFile(file, buffer_size=_READ_BYTES).iter_batches(1, use_threads=False)
+            return HEALTHY if any(batch.num_rows for batch in batches) else NO_ROWS
+        except (pa.ArrowInvalid, OSError) as error:
+            # An error number means that the storage failed, not the file: let Spark retry the task.
+            if getattr(error, "errno", None) is not None:
+                raise
+            return CORRUPT
+
+
+def probe_files(files: DataFrame, folder: str, probe: Probe, name: str) -> DataFrame:
     """Add the text column ``name``: what ``probe`` finds in each ``file_path`` under ``folder``."""
     spark = files.sparkSession
     uri = arrow_uri(spark, folder)
@@ -65,10 +70,7 @@ def probe_files(files: DataFrame, folder: str, probe: Callable[[pa.NativeFile],
     def probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = arrow_fs.FileSystem.from_uri(uri)
         for batch in batches:
-            findings = []
-            for path in batch["file_path"].to_pylist():
-                with storage.open_input_file(f"{root}/{path}") as file:
-                    findings.append(probe(file))
+            findings = [probe(storage, f"{root}/{path}") for path in batch["file_path"].to_pylist()]
             yield batch.append_column(name, pa.array(findings, batch["file_path"].type))
 
     spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")

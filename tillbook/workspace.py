@@ -6,10 +6,17 @@ Nothing here lives on an executor's own disk, so losing an executor costs only i
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# On local and mounted disks Hadoop puts a checksum file beside every file, which doubles the files to be
+# created. Parquet pages carry checksums of their own. Other file systems ignore these options.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -47,10 +54,15 @@ def spool(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read back from there."""
-    rows.write.parquet(folder)
+    parquet_writer(rows).save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Snappy Parquet."""
+    return rows.write.format("parquet").options(compression="snappy", **_WITHOUT_CHECKSUM_FILES)
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch metadata such as column names or partition values; fail rather than fetch more than ``bound``."""
     fetched = rows.take(bound + 1)
