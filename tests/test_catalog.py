@@ -18,7 +18,8 @@ NO_CHANGES = PartitionChanges(frozenset(), frozenset())
 
 @pytest.fixture
 def stored(spark, folder) -> Path:
-    write_partitioned(sales_table(spark, sale("A", "2024-01-05"), sale("B", "2024-01-06"), sale("C", "2024-02-07")), folder)
+    rows = sales_table(spark, sale("A", "2024-01-05"), sale("B", "2024-01-06"), sale("C", "2024-02-07"))
+    write_partitioned(rows, folder)
     return Path(folder)
 
 
@@ -87,7 +88,8 @@ def test_sync_adds_new_folders_and_drops_vanished_and_emptied_ones(spark, stored
 
 def test_set_partition_attaches_and_repoints_and_survives_a_sync(spark, stored, tmp_path, database):
     table, files = crawl_processed_zone(spark, str(stored), database).table, data_files(str(stored))
-    attached, corrected = write_outside(spark, tmp_path / "it's new", "N"), write_outside(spark, tmp_path / "fixed", "A2")
+    attached = write_outside(spark, tmp_path / "it's new", "N")
+    corrected = write_outside(spark, tmp_path / "fixed", "A2")
     for _ in range(2):
         table.set_partition({"year": 2024, "month": 9, "day": 9}, attached)
         table.set_partition({"day": 5, "month": 1, "year": 2024}, corrected)

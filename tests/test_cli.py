@@ -18,7 +18,8 @@ def test_nightly_run_then_reload_then_query(spark, tmp_path, folder, database, c
     main(["nightly", "--raw-folder", raw, "--folder", folder, "--database", database])
     assert "2 rows loaded, 1 partitions added" in capsys.readouterr().out
 
-    main(["reload", "--folder", folder, "--database", database, "--first-day", "2024-01-01", "--last-day", "2024-01-31"])
+    january = ["--first-day", "2024-01-01", "--last-day", "2024-01-31"]
+    main(["reload", "--folder", folder, "--database", database, *january])
     assert "2 rows reloaded" in capsys.readouterr().out
 
     query = ["sql", "--database", database, "--output-folder", str(tmp_path / "results"), "--query"]

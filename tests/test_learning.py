@@ -58,7 +58,8 @@ def test_routing_is_accurate_on_later_requests(spark, data_dir, folder):
     later = fetch(data_dir, "SELECT request_id FROM stakeholder_requests WHERE submitted_at >= '2024-10-01' ORDER BY 1")
     assert values(routed, "request_id") == [request_id for (request_id,) in later]
 
-    judged = values(routed.where("trim(request_text) != '' AND label_period IS NOT NULL"), "label_period", "predicted_period")
+    labelled = routed.where("trim(request_text) != '' AND label_period IS NOT NULL")
+    judged = values(labelled, "label_period", "predicted_period")
     assert accuracy["label_period"] == pytest.approx(np.mean([label == predicted for label, predicted in judged]))
     assert min(accuracy.values()) >= 0.93
 
@@ -66,7 +67,8 @@ def test_routing_is_accurate_on_later_requests(spark, data_dir, folder):
 def test_routing_ignores_case_spacing_and_later_labels(spark, folder):
     early, late = moment("2024-09-30 23:59:59"), moment("2024-10-01 00:00:00")
     rows = [(1, early, "sales per shopper", "a", "customer_id"), (2, early, "sales by gender", "a", "gender")]
-    rows += [(number, late, text, "a", "total") for number, text in enumerate(["per shopper", " PER\t\n Shopper ", None], 3)]
+    later_texts = ["per shopper", " PER\t\n Shopper ", None]
+    rows += [(number, late, text, "a", "total") for number, text in enumerate(later_texts, 3)]
     routed, _ = classify_requests(table(spark, REQUESTS, rows), late.date(), folder)
     predictions = values(routed, "request_id", "predicted_dimension", "predicted_period")
     assert predictions[:2] == [(3, "customer_id", None), (4, "customer_id", None)]
@@ -93,8 +95,10 @@ def test_forecast_follows_the_week_and_ignores_a_spike_and_the_future(spark):
     start = day("2024-10-01")
     dates = [start + dt.timedelta(offset) for offset in range(-182, 0)]
     rows = [sale("T", str(date), "30" if date.weekday() == 5 else "10") for date in dates]
-    rows += [sale("typo", "2024-09-25", "1000"), sale("future", "2024-10-02", "5000"), sale("new", "2024-10-02", product_category="Toys")]
-    forecasts = forecast_daily_sales(sales_table(spark, *rows), table(spark, VOCABULARY, zip(["Books", "Toys"])), start, 7)
+    rows += [sale("typo", "2024-09-25", "1000"), sale("future", "2024-10-02", "5000")]
+    rows += [sale("new", "2024-10-02", product_category="Toys")]
+    vocabulary = table(spark, VOCABULARY, zip(["Books", "Toys"]))
+    forecasts = forecast_daily_sales(sales_table(spark, *rows), vocabulary, start, days=7)
     assert [row[-1] for row in values(forecasts)] == pytest.approx([10, 10, 10, 10, 30, 10, 10] + [0] * 7, rel=0.3)
 
 

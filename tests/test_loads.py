@@ -184,7 +184,10 @@ def test_deduplication_writes_only_to_a_new_folder(spark, folder):
     stored = sales_table(spark, sale("A", "2024-02-01"), sale("A"), sale("A", data_source="web"), sale(""))
     assert deduplicate_table(stored, folder) == 2
     repaired = read_processed(spark, folder)
-    assert values(repaired, "transaction_id", "month", "data_source", "copies") == [("", 1, None, 1), ("A", 1, "web", 3)]
+    assert values(repaired, "transaction_id", "month", "data_source", "copies") == [
+        ("", 1, None, 1),
+        ("A", 1, "web", 3),
+    ]
     with pytest.raises(AnalysisException, match="already exists"):
         deduplicate_table(repaired, folder)
 

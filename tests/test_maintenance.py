@@ -21,7 +21,8 @@ def test_compaction_keeps_repeats_nulls_and_newer_columns(spark, folder, tmp_pat
         write_partitioned(appended, folder)
     files, target = data_files(folder), str(tmp_path / "compacted")
 
-    assert values(compact_partitions(spark, folder, target)) == [(2024, 1, 15, 3, 30, 3, 1), (2024, 1, 16, 2, None, 2, 1)]
+    report = compact_partitions(spark, folder, target)
+    assert values(report) == [(2024, 1, 15, 3, 30, 3, 1), (2024, 1, 16, 2, None, 2, 1)]
     assert values(read_processed(spark, target)) == values(read_processed(spark, folder))
     assert data_files(folder) == files
 

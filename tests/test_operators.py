@@ -47,7 +47,7 @@ def test_lookup_measures_long_values_before_it_broadcasts(spark):
 
 
 def test_lookup_spreads_identical_rows_of_a_hot_key(spark):
-    facts = spark.range(60_000, numPartitions=24).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id"))
+    facts = spark.range(60_000, numPartitions=24).selectExpr("if(id % 2 = 0, 0, id) AS id")
     with default_settings(spark, NO_COALESCING | {BROADCAST_LIMIT_SETTING: "-1"}):
         joined = Lookup(spark.range(60_000), ["id"]).join(facts)
         sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
@@ -65,7 +65,8 @@ def test_rank_all_numbers_across_many_ranges(spark):
 
 
 def test_top_k_breaks_ties_by_key_and_puts_nulls_last(spark):
-    rows = table(spark, "g int, k string, v int", [(1, "b", 5), (1, "a", 5), (1, "c", None), (2, "d", None), (1, "e", 9)])
+    scores = [(1, "b", 5), (1, "a", 5), (1, "c", None), (2, "d", None), (1, "e", 9)]
+    rows = table(spark, "g int, k string, v int", scores)
     assert [row["k"] for row in top_k(rows, "v", ["k"], 2).collect()] == ["e", "a"]
     best = top_k_per_group(rows, ["g"], "v", ["k"], 2)
     assert values(best, "g", "position", "k") == [(1, 1, "e"), (1, 2, "a"), (2, 1, "d")]
@@ -135,7 +136,8 @@ def test_nearest_entries_equal_comparing_all_pairs(spark, max_distance):
     texts, entries = words(500), words(25)
     nearest = {text: min((edit_distance(text.lower(), entry.lower()), entry) for entry in entries) for text in texts}
     expected = [(text, entry, distance) for text, (distance, entry) in nearest.items() if distance <= max_distance]
-    result = nearest_entries(table(spark, "w string", zip(texts)), table(spark, "w string", zip(entries)), "w", max_distance)
+    vocabulary = table(spark, "w string", zip(entries))
+    result = nearest_entries(table(spark, "w string", zip(texts)), vocabulary, "w", max_distance)
     assert_same_rows(result.collect(), expected)
 
 

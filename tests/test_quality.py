@@ -77,7 +77,8 @@ def test_quality_report_has_every_rule_even_for_an_empty_table(spark):
 def test_expected_amount_does_not_overflow(spark):
     largest, price = 2**31 - 1, Decimal("99999999.99")
     stored = sales_table(spark, sale(quantity=largest, price_per_unit=price), sale(), sale(quantity=None, amount="1"))
-    assert values(amount_mismatch_audit(stored), "expected_amount", "difference") == [(largest * price, 10 - largest * price)]
+    audit = amount_mismatch_audit(stored)
+    assert values(audit, "expected_amount", "difference") == [(largest * price, 10 - largest * price)]
 
 
 def test_unknown_categories_equal_comparing_all_pairs(spark, data_dir):
@@ -87,7 +88,8 @@ def test_unknown_categories_equal_comparing_all_pairs(spark, data_dir):
                  FROM processed_zone ANTI JOIN category_vocabulary USING (product_category) GROUP BY ALL"""
     expected = []
     for row in fetch(data_dir, unknown):
-        distance, entry = min((edit_distance(row[0].translate(fold), entry.translate(fold)), entry) for entry in entries)
+        folded = row[0].translate(fold)
+        distance, entry = min((edit_distance(folded, entry.translate(fold)), entry) for entry in entries)
         expected.append((*row, entry, distance) if distance <= 2 else (*row, None, None))
     assert_same_rows(queries.match_unknown_categories(spark, data_dir).collect(), expected)
 

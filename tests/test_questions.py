@@ -54,7 +54,8 @@ def router(spark, data_dir) -> RequestRouter:
 
 
 def test_labelled_requests_are_answered_or_set_aside(spark, database, tmp_path):
-    stored = [sale("A", "2023-12-31", gender=None), sale("B", "2023-12-01", gender="Male"), sale("C", "2024-01-01", None)]
+    stored = [sale("A", "2023-12-31", gender=None), sale("B", "2023-12-01", gender="Male")]
+    stored += [sale("C", "2024-01-01", amount=None)]
     sales_table(spark, *stored).write.saveAsTable(f"{database}.{PROCESSED_TABLE}")
     new_year = moment("2024-01-01 00:00:00")
     requests = [
@@ -79,7 +80,8 @@ def test_questions_are_understood(spark, router):
     understood = {}
     for row in interpret(asking(spark, *QUESTIONS), router).collect():
         year, months_before = divmod(row.period_start or 0, 12)
-        understood[row.request_text] = (row.measure, row.dimension, (year, months_before + 1), row.period_months, row.top_n)
+        first_month = (year, months_before + 1)
+        understood[row.request_text] = (row.measure, row.dimension, first_month, row.period_months, row.top_n)
     assert understood == QUESTIONS
 
 
@@ -120,12 +122,14 @@ def test_stored_results_equal_running_each_statement(spark, data_dir, router, tm
 def test_the_summary_states_figures_advice_and_gaps(spark, router, tmp_path):
     stored = sales_table(
         spark,
-        sale("A", "2024-06-10", "2000"),
+        sale("A", "2024-06-01", "1000"),
+        sale("A2", "2024-06-30", "1000"),
         sale("B", "2024-07-31", "1200.50", product_category="Toys & <Games>"),
         sale("C", "2024-07-02", "299.50"),
         sale("D", "2024-07-02", None, product_category=""),
     )
-    lines = table(spark, ORDER_LINES, [(1, day("2024-07-02"), "North", None, Decimal(-5), None, 2024, 7)])
+    refunds = [(1, day(f"{year}-07-02"), "North", None, Decimal(-5), None, year, 7) for year in (2023, 2024)]
+    lines = table(spark, ORDER_LINES, refunds)
     texts = ["<b>Sales</b> by category last month", "Total sales in 2019", "Hello", "Sales by region"]
     answers = answer_free_text_requests(asking(spark, *texts), stored, lines, str(tmp_path), router)
     answered, no_data, declined, partial = answers.orderBy("request_id").collect()
@@ -137,13 +141,15 @@ def test_the_summary_states_figures_advice_and_gaps(spark, router, tmp_path):
         " Lowest: Books ($299.50). The figure for June 2024 was $2,000.00.",
         "Check whether the drop is seasonal before changing plans."
         " Results depend heavily on Toys & <Games>; give it priority in planning.",
-        "Rows without an amount: 1 (33.3%). Rows that name no group and are shown as (not given): 1.",
+        "The stored sales run from 2024-07-02 to 2024-07-31."
+        " Rows without an amount: 1 (33.3%). Rows that name no group and are shown as (not given): 1.",
     ]
     assert "&lt;b&gt;Sales" in answered.html_body and "<Games>" not in answered.html_body
     assert (no_data.status, no_data.executive_summary) == ("no_data", "No figures are stored for 2019.")
     assert (declined.status, declined.reasons, declined.sql_text) == ("declined", "not_a_sales_question", None)
     assert "-$5.00" in partial.executive_summary and "current year" in partial.executive_summary
     assert "2024-07-02" in partial.data_quality_notes
+    assert "2023" not in partial.executive_summary and "Only part of the period" in partial.actionable_insights
 
 
 def test_answers_from_text_agree_with_answers_from_labels(spark, data_dir):

@@ -30,7 +30,8 @@ def run(run_id: int, started_at: str, **changes) -> dict:
 
 
 def test_rows_without_an_amount_are_counted_but_not_averaged(spark):
-    stored = sales_table(spark, sale(amount="1.00"), sale(amount="0.01"), sale(amount=None), sale(amount=None, gender=None))
+    rows = [sale(amount=amount) for amount in ("1.00", "0.01", None)]
+    stored = sales_table(spark, *rows, sale(amount=None, gender=None))
     assert values(sales.gender_summary(stored, 2024)) == [(None, 1, None, None), ("Female", 3, Decimal("1.01"), 0.505)]
 
 
@@ -43,7 +44,9 @@ def test_an_empty_period(spark):
     assert values(trends.period_overview(stored, day("1999-01-01")), "transactions", "total_sales") == [(0, None)] * 4
 
 
-@pytest.mark.parametrize("query", [queries.category_performance, queries.age_group_revenue, queries.monthly_demographics])
+@pytest.mark.parametrize(
+    "query", [queries.category_performance, queries.age_group_revenue, queries.monthly_demographics]
+)
 def test_ranked_reports_come_best_first_with_nulls_last(spark, data_dir, query):
     revenues = [row["revenue"] for row in query(spark, data_dir).collect()]
     assert revenues == sorted(revenues, key=lambda revenue: (revenue is None, -(revenue or 0)))
@@ -154,7 +157,8 @@ def test_active_customer_estimates_are_within_five_percent(spark, large_data_dir
 def test_percentile_estimates_are_amounts_of_nearly_the_right_rank(spark, large_data_dir):
     exact = """SELECT product_category, list(total_amount ORDER BY total_amount) FROM processed_zone
                WHERE total_amount IS NOT NULL GROUP BY ALL"""
-    amounts_of, estimated = dict(fetch(large_data_dir, exact)), values(queries.approx_amount_percentiles(spark, large_data_dir))
+    amounts_of = dict(fetch(large_data_dir, exact))
+    estimated = values(queries.approx_amount_percentiles(spark, large_data_dir))
     assert len(estimated) == len(amounts_of)
     for category, count, *estimates in estimated:
         amounts = amounts_of[category]
@@ -168,7 +172,8 @@ def test_percentile_estimates_are_amounts_of_nearly_the_right_rank(spark, large_
 def test_frequent_customers_include_every_large_account_and_no_small_one(spark, large_data_dir):
     counts = dict(fetch(large_data_dir, "SELECT customer_id, count(*) FROM processed_zone GROUP BY ALL"))
     total, found = sum(counts.values()), dict(values(queries.approx_frequent_customers(spark, large_data_dir)))
-    assert {WALK_IN_CUSTOMER} < {customer for customer, count in counts.items() if count >= 0.002 * total} <= found.keys()
+    large = {customer for customer, count in counts.items() if count >= 0.002 * total}
+    assert {WALK_IN_CUSTOMER} < large <= found.keys()
     for customer, estimate in found.items():
         assert counts[customer] >= 0.001 * total and abs(estimate - counts[customer]) <= 0.0005 * total
 

@@ -76,7 +76,8 @@ def test_incremental_load_reads_csv_and_stops_at_a_reordered_header(spark, inbox
         return incremental_load(spark, inbox, folder, str(tmp_path / "bookmark"), file_format="csv")
 
     quoted = csv_line("A", product_category='"Bed, ""Bath"""')
-    write_files(f"{inbox}/delivery_date=2024-01-16", {"a b.csv": [HEADER, quoted], "b.csv.tmp": [HEADER, csv_line("B")]})
+    files = {"a b.csv": [HEADER, quoted], "b.csv.tmp": [HEADER, csv_line("B")]}
+    write_files(f"{inbox}/delivery_date=2024-01-16", files)
     assert load() == 1
     assert values(read_processed(spark, folder), "product_category", "source_file") == [('Bed, "Bath"', "a b.csv")]
 
@@ -87,7 +88,8 @@ def test_incremental_load_reads_csv_and_stops_at_a_reordered_header(spark, inbox
 
 
 def test_daily_sales_count_a_transaction_once_and_take_late_rows(spark, inbox, folder):
-    deliver(spark, inbox, "2024-01-16", raw_row("A"), raw_row("A", total_amount="4"), raw_row("N", date="2023-05-05", total_amount="0"))
+    without_amount = raw_row("N", date="2023-05-05", total_amount="0")
+    deliver(spark, inbox, "2024-01-16", raw_row("A"), raw_row("A", total_amount="4"), without_amount)
     stream_daily_sales(spark, inbox, folder)
     old_month = {file: time for file, time in data_files(folder).items() if "year=2023" in file}
 
@@ -117,7 +119,8 @@ def test_customer_totals_count_repeated_rows_but_not_repeated_batches(spark, inb
 
 def test_an_alert_needs_more_than_five_percent_and_can_be_lifted(spark, inbox, folder):
     deliver(spark, inbox, "2024-01-16", raw_row(None, date=None), *[raw_row()] * 18)
-    assert values(stream_quality_monitor(spark, inbox, folder), "row_count", "rejected_rows", "alert") == [(19, 1, True)]
+    monitored = stream_quality_monitor(spark, inbox, folder)
+    assert values(monitored, "row_count", "rejected_rows", "alert") == [(19, 1, True)]
     deliver(spark, inbox, "2024-01-16", raw_row(" "))
     assert values(stream_quality_monitor(spark, inbox, folder)) == [(day("2024-01-16"), "a.csv", 20, 1, 0.05, False)]
 
@@ -127,7 +130,8 @@ def test_request_rates_add_up_across_batches_in_wall_clock_hours(spark, inbox, f
         rows = [{"submitted_at": moment(time), "stakeholder_email": address} for time, address in requests]
         table(spark, REQUESTS, rows).coalesce(1).write.parquet(inbox, mode="append")
 
-    arrive(*[("2024-03-10 02:59:59", " A@Shop.example")] * 5, ("2024-12-31 23:00:00", "É"), ("2024-03-10 02:00:00", None))
+    arrive(*[("2024-03-10 02:59:59", " A@Shop.example")] * 5, ("2024-12-31 23:00:00", "É"))
+    arrive(("2024-03-10 02:00:00", None))
     assert values(stream_request_rates(spark, inbox, folder), "request_count", "over_limit") == [(1, False), (5, False)]
     arrive(("2024-03-10 02:00:00", "a@shop.example"), ("2024-03-10 02:00:00", "  "))
     assert values(stream_request_rates(spark, inbox, folder)) == [

@@ -34,7 +34,7 @@ class TermClassifier:
         should hold only the label and the columns that ``terms`` needs.
         """
         distinct = aggregate(rows.where(F.col(label).isNotNull()), rows.columns, _weight=row_count())
-        examples = spool(distinct.select(_with_constant(terms).alias("_terms"), F.col(label).alias("_label"), "_weight"))
+        examples = spool(distinct.select(_with_constant(terms), label, "_weight").toDF("_terms", "_label", "_weight"))
         if not collect_bounded(examples.select("_label").distinct(), MAX_LABELS, f"different values of {label}"):
             return cls(None)
         stages = [

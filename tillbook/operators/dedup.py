@@ -59,7 +59,8 @@ def disagreeing_copies(rows: DataFrame, keys: Sequence[str] = ("transaction_id",
     Such keys are rare, and finding them shuffles only the key and two hashes of the other columns.
     """
     content = row_hash([named(name) for name in rows.columns if name not in keys])
-    compared = aggregate(rows.select(*keys, content.alias("_content")), keys, _differs=F.min("_content") != F.max("_content"))
+    hashed = rows.select(*keys, content.alias("_content"))
+    compared = aggregate(hashed, keys, _differs=F.min("_content") != F.max("_content"))
     return Lookup(compared.where("_differs").select(*keys), keys).join(rows, "left_semi")
 
 

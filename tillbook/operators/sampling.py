@@ -30,7 +30,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
 
     # Distinct rows are counted by a 128-bit fingerprint, so that only the candidates are shuffled whole.
     fingerprints = drawn.select(*strata, "bucket", lot.alias("_lot"), row_hash(columns, seed + 1).alias("_check"))
-    buckets = add_bucket_positions(aggregate(fingerprints.distinct(), [*strata, "bucket"], bucket_rows=row_count()), strata)
+    counts = aggregate(fingerprints.distinct(), [*strata, "bucket"], bucket_rows=row_count())
+    buckets = add_bucket_positions(counts, strata)
     places = F.expr(f"(group_rows + {one_in - 1}) div {one_in} - rows_before")
     open_buckets = Lookup(
         buckets.select(*strata, "bucket", places.alias("_places")).where(F.col("_places") > 0),

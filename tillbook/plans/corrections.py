@@ -7,10 +7,11 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.hashing import row_hash
+from tillbook.functions.measures import row_count
 from tillbook.functions.text import named
 from tillbook.operators.cleaning import add_absent_columns, add_date_parts, clean_transactions
 from tillbook.operators.dedup import dedup_by_key, latest_delivery
@@ -20,11 +21,13 @@ from tillbook.plans.load import prepare_load
 from tillbook.schema import PARTITION_KEYS, PROCESSED, STORED_COLUMNS
 from tillbook.sources.commits import CommitLog
 from tillbook.sources.filesystem import Folder
-from tillbook.sources.parquet import MAX_PARTITIONS, in_partitions, read_processed, write_partitioned
-from tillbook.workspace import collect_bounded, spool
+from tillbook.sources.parquet import distinct_partitions, in_partitions, read_processed, write_partitioned
+from tillbook.workspace import spool
 
 log = logging.getLogger(__name__)
 
+_KEY = ("transaction_id",)
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -49,19 +52,17 @@ def upsert_corrections(raw: DataFrame, folder: str) -> MergeReport:
     delivered = raw.transform(clean_transactions).transform(latest_delivery).transform(add_date_parts)
     corrections = spool(add_absent_columns(delivered, stored.schema).select(*map(named, stored.columns)))
 
-    delivered_ids = Lookup(corrections.select("transaction_id"), ["transaction_id"])
-    effects = spool(_effects(delivered_ids.join(stored, "left_semi"), corrections))
-    totals = _totals_per_partition(effects)
-    rewritten = [tuple(row[key] for key in PARTITION_KEYS) for row in totals if row["loses_rows"]]
-    report = MergeReport(
-        *(sum(row[effect] for row in totals) for effect in ("inserted", "replaced", "unchanged")), len(rewritten)
-    )
+    matches = spool(_stored_matches(stored, corrections))
+    outdated = matches.where(~F.col("unchanged"))
+    replaced = Lookup(outdated.select(*_KEY).distinct(), _KEY)
+    unchanged = Lookup(matches.where("unchanged").select(*_KEY), _KEY)
+    rewritten = distinct_partitions(outdated, PARTITION_KEYS)
+    inserted = corrections.count() - replaced.row_count - unchanged.row_count
+    report = MergeReport(inserted, replaced.row_count, unchanged.row_count, len(rewritten))
 
     if report.inserted or report.replaced:
-        changes = effects.where("delivered AND effect != 'unchanged'")
-        changed_ids = Lookup(changes.select("transaction_id"), ["transaction_id"])
-        kept = changed_ids.join(stored.where(in_partitions(PARTITION_KEYS, rewritten)), "left_anti")
-        commits.commit("upsert", kept.unionByName(changed_ids.join(corrections, "left_semi")), replace=rewritten)
+        kept = replaced.join(stored.where(in_partitions(PARTITION_KEYS, rewritten)), "left_anti")
+        commits.commit("upsert", kept.unionByName(unchanged.join(corrections, "left_anti")), replace=rewritten)
     log.info("Merged into %s: %s", folder, report)
     return report
 
@@ -91,36 +92,15 @@ def deduplicate_table(stored: DataFrame, new_folder: str) -> int:
     return write_partitioned(unique, new_folder, append=False)
 
 
-def _effects(matched: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One row per delivered id and partition that holds or will hold it, with the ``effect`` on that id."""
-
-    def versions(rows: DataFrame, delivered: bool) -> DataFrame:
-        content = row_hash([F.col(name) for name in STORED_COLUMNS])
-        return rows.select(
-            "transaction_id", *PARTITION_KEYS, content.alias("content"), F.lit(delivered).alias("delivered")
-        )
+def _stored_matches(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One row per delivered id and partition that holds it; ``unchanged`` if it is stored once, as delivered."""
+    content = row_hash([F.col(name) for name in STORED_COLUMNS])
+    delivered = Lookup(corrections.select(*_KEY, content.alias("delivered")), _KEY)
+    matched = delivered.join(stored.select(*_KEY, *PARTITION_KEYS, content.alias("stored")))
 
     # After this aggregation an id has at most one row per day, however many copies are stored.
     places = aggregate(
-        versions(matched, False).unionByName(versions(corrections, True)),
-        ["transaction_id", *PARTITION_KEYS],
-        stored_rows=F.count_if(~F.col("delivered")),
-        delivered=F.bool_or("delivered"),
-        lowest=F.min("content"),
-        highest=F.max("content"),
+        matched, [*_KEY, *PARTITION_KEYS], copies=row_count(), equal=F.bool_and(F.col("stored") == F.col("delivered"))
     )
-    per_id = Window.partitionBy("transaction_id")
-    copies = F.sum("stored_rows").over(per_id)
-    all_equal = F.min("lowest").over(per_id) == F.max("highest").over(per_id)
-    effect = F.when(copies == 0, "inserted").when((copies == 1) & all_equal, "unchanged").otherwise("replaced")
-    return places.withColumn("effect", effect).drop("lowest", "highest")
-
-
-def _totals_per_partition(effects: DataFrame) -> list[Row]:
-    counts = {
-        effect: F.count_if(F.col("delivered") & (F.col("effect") == effect))
-        for effect in ("inserted", "replaced", "unchanged")
-    }
-    loses_rows = F.bool_or((F.col("stored_rows") > 0) & (F.col("effect") == "replaced"))
-    totals = aggregate(effects, PARTITION_KEYS, loses_rows=loses_rows, **counts)
-    return collect_bounded(totals, MAX_PARTITIONS, "partitions")
+    stored_once = F.sum("copies").over(Window.partitionBy(*_KEY)) == 1
+    return places.select(*_KEY, *PARTITION_KEYS, (stored_once & F.col("equal")).alias("unchanged"))

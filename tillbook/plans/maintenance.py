@@ -19,13 +19,14 @@ from tillbook.quality.stored_files import file_schemas, mistyped_columns
 from tillbook.schema import DATE_PARTS, PARTITION_KEYS, PROCESSED, IntegrityError
 from tillbook.sources.listing import partition_values
 from tillbook.sources.parquet import empty_table, list_data_files, read_files, read_processed, write_partitioned
-from tillbook.workspace import checkpoint, collect_bounded, parquet_writer
+from tillbook.workspace import checkpoint, collect_bounded, parquet_writer, store
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 512 * 2**20
 # Spark holds one entry per file to plan any scan; this bounds the lists of paths handed to it.
 MAX_FILES = 10_000_000
+TYPE_REPORT = "_reports/mistyped_columns"
 
 _COMPACTION_REPORT = (
     "year int, month int, day int, row_count bigint, revenue decimal(20,2), files_before bigint, files_after bigint"
@@ -70,7 +71,7 @@ def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFr
 
     Files are grouped by the schema in their footers and each group is converted on its own. Text that is
     no number becomes null, as in a load; nothing else changes. Every partition must keep its row count.
-    Returns the columns that had to be converted, per file.
+    The list of mistyped files and columns is stored under ``target/_reports`` and returned.
     """
     schemas = checkpoint(file_schemas(spark, source))
     paths_by_schema = defaultdict(list)
@@ -81,7 +82,7 @@ def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFr
     groups = [cast_to_schema(read_files(spark, source, paths), PROCESSED) for paths in paths_by_schema.values()]
     write_partitioned(_union(groups or [empty_table(spark, PROCESSED)]), target, append=False)
     _check_partition_counts(spark, source, target)
-    return mistyped_columns(schemas)
+    return store(mistyped_columns(schemas), f"{target}/{TYPE_REPORT}")
 
 
 def _files_per_partition(spark: SparkSession, folder: str, count_as: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillbook.plans.crawl import ProcessedCrawl, RawCrawl, crawl_processed_zone,
 from tillbook.plans.load import prepare_load
 from tillbook.schema import PROCESSED_TABLE
 from tillbook.sources.catalog import CatalogTable
-from tillbook.sources.commits import CommitLog
+from tillbook.sources.commits import Commit, CommitLog
 from tillbook.sources.listing import files_not_in
 from tillbook.sources.parquet import distinct_partitions, in_partitions
 from tillbook.sources.raw_csv import RAW_PARTITION_KEYS, raw_path_partitions
@@ -38,23 +38,24 @@ def nightly_refresh(spark: SparkSession, raw_folder: str, processed_folder: str,
     Ids are made unique within the load; a transaction that is already stored is added again.
     """
     commits = CommitLog(spark, processed_folder)
-    rows_loaded = _load_new_files(crawl_raw_zone(spark, raw_folder, database), commits)
+    load = _load_new_files(crawl_raw_zone(spark, raw_folder, database), commits)
     refreshed = _refresh_table(spark, processed_folder, database, commits)
 
-    report = NightlyReport(refreshed.table, rows_loaded, len(refreshed.partitions.added), refreshed.columns_added)
+    counts = (0, 0) if load is None else (load.row_count, load.new_partition_count)
+    report = NightlyReport(refreshed.table, *counts, refreshed.columns_added)
     log.info("Loaded %d rows and added %d partitions", report.rows_loaded, report.partitions_added)
     return report
 
 
-def _load_new_files(raw: RawCrawl, commits: CommitLog) -> int:
+def _load_new_files(raw: RawCrawl, commits: CommitLog) -> Commit | None:
     unloaded = files_not_in(raw.files, commits.source_files(_NIGHTLY_LOAD))
     new_files = Lookup(unloaded.select("file_path"), ["file_path"])
     if new_files.row_count == 0:
-        return 0
+        return None
     partitions = distinct_partitions(raw_path_partitions(new_files.rows), RAW_PARTITION_KEYS)
     candidates = raw.table.read().where(in_partitions(RAW_PARTITION_KEYS, partitions))
     rows = prepare_load(new_files.join(candidates, "left_semi").drop(*RAW_PARTITION_KEYS))
-    return commits.commit(_NIGHTLY_LOAD, rows, source_files=raw.files).row_count
+    return commits.commit(_NIGHTLY_LOAD, rows, source_files=raw.files)
 
 
 def _refresh_table(spark: SparkSession, folder: str, database: str, commits: CommitLog) -> ProcessedCrawl:

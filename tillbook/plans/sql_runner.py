@@ -3,6 +3,7 @@
 import logging
 import re
 import threading
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -12,9 +13,10 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import row_count
 from tillbook.functions.text import quote_name
 from tillbook.operators.shaping import result_records
 from tillbook.session import isolated_session, run_side_by_side
@@ -41,7 +43,9 @@ class QueryOutcome:
 
     query_id: int | str
     state: str
+    duration_ms: int
     result: DataFrame | None = None
+    row_count: int | None = None
     location: str | None = None
     error: str | None = None
 
@@ -70,14 +74,21 @@ def run_sql(
     A query that is refused, fails or exceeds the time limit is reported in the outcome and raises nothing.
     """
     query_id = uuid.uuid4().hex if query_id is None else query_id
+    started, written = time.monotonic(), Observation()
+
+    def outcome(state: str, **details) -> QueryOutcome:
+        ended = QueryOutcome(query_id, state, int((time.monotonic() - started) * 1000), **details)
+        log.info("Query %s %s in %d ms: %s", query_id, state, ended.duration_ms, ended.error or ended.location)
+        return ended
+
     with _time_limit(spark, timeout_seconds) as expired:
         try:
             result = prepare_query(spark, text, database)
-            location = write_result(result, output_folder, query_id)
+            location = write_result(result.observe(written, row_count().alias("rows")), output_folder, query_id)
         except (RefusedQuery, FileExistsError, PySparkException, Py4JJavaError) as error:
-            log.warning("Query %s did not succeed: %s", query_id, _summary(error))
-            return QueryOutcome(query_id, CANCELLED if expired.is_set() else FAILED, error=_summary(error))
-    return QueryOutcome(query_id, SUCCEEDED, read_result(spark, location, result.schema), location)
+            return outcome(CANCELLED if expired.is_set() else FAILED, error=_summary(error))
+    stored = read_result(spark, location, result.schema)
+    return outcome(SUCCEEDED, result=stored, row_count=written.get["rows"], location=location)
 
 
 def run_saved_queries(saved: DataFrame, output_folder: str, timeout_seconds: float | None = None) -> DataFrame:
@@ -90,8 +101,7 @@ def run_saved_queries(saved: DataFrame, output_folder: str, timeout_seconds: flo
 
     def run(query_id: int, database: str | None, text: str | None) -> DataFrame:
         outcome = run_sql(spark, text, database, output_folder, query_id, timeout_seconds)
-        has_rows = outcome.result is not None and not outcome.result.isEmpty()
-        records = result_records(outcome.result) if has_rows else spark.sql("SELECT string(NULL) AS record")
+        records = result_records(outcome.result) if outcome.row_count else spark.sql("SELECT string(NULL) AS record")
         return records.select(
             F.lit(query_id).cast("bigint").alias("query_id"),
             F.lit(outcome.state).alias("state"),

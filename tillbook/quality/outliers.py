@@ -19,6 +19,8 @@ def amount_outlier_limits(sales: DataFrame, deviations: float = 3.0, max_passes:
     of its category's remaining logarithms. The table is scanned once, into a count per distinct amount.
     What remains of a category is always an interval, so each pass keeps just one row per category.
     """
+    if deviations < 1:
+        raise ValueError("With less than one deviation a category could lose all its rows")
     positive = sales.where(F.col("total_amount") > 0)
     histogram = spool(
         aggregate(positive, ["product_category", "total_amount"], rows=row_count()).withColumn(

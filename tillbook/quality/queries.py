@@ -5,14 +5,7 @@ Each ``*_SQL`` constant states the same result in DuckDB's SQL; the tests compar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.queries import (
-    CLEANED_RAW_SQL,
-    COPY_ORDER_SQL,
-    REVENUE_SQL,
-    date_sql,
-    integer_sql,
-    is_decimal_sql,
-)
+from tillbook.operators.queries import CLEANED_RAW_SQL, COPY_ORDER_SQL, date_sql, integer_sql, is_decimal_sql
 from tillbook.quality import loads, outliers, raw_files, stored_rows
 from tillbook.schema import DETAIL_COLUMNS, RAW
 from tillbook.sources.queries import RAW_FILES_SQL

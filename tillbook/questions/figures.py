@@ -113,7 +113,12 @@ def group_totals(reports: DataFrame, tables: Mapping[Source, DataFrame]) -> Data
 def combined_totals() -> dict[str, Column]:
     """The aggregates that merge rows of totals into one."""
     counts = ("row_count", "amount_rows", "units", "age_sum", "age_rows")
-    return {"amount": money_sum("amount"), "last_date": F.max("last_date"), **{name: F.sum(name) for name in counts}}
+    return {
+        "amount": money_sum("amount"),
+        "first_date": F.min("first_date"),
+        "last_date": F.max("last_date"),
+        **{name: F.sum(name) for name in counts},
+    }
 
 
 def _monthly_totals(rows: DataFrame, source: Source, dimensions: Sequence[str]) -> DataFrame:
@@ -122,6 +127,7 @@ def _monthly_totals(rows: DataFrame, source: Source, dimensions: Sequence[str])
         add_absent_columns(rows, TRANSACTION),
         [month_number(F.col("year"), F.col("month")).alias("month_number"), *labels],
         amount=money_sum(source.amount),
+        first_date=F.min("date"),
         last_date=F.max("date"),
         row_count=row_count(),
         amount_rows=F.count(source.amount),

@@ -7,6 +7,7 @@ which gives the rows that running each ``sql_text`` would give without scanning
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.periods import month_start
 from tillbook.functions.text import fill, is_blank
 from tillbook.learning.routing import RequestRouter
 from tillbook.operators.grouping import aggregate
@@ -22,6 +23,8 @@ from tillbook.workspace import checkpoint, spool, store
 RESULTS = "results"
 # How many groups a summary names when the question doesn't ask for a number.
 DEFAULT_LEADERS = 3
+# A period counts as fully stored if its first and last sale span this share of its days.
+MIN_COVERAGE = 0.9
 _VALUE_TYPE = "decimal(26,6)"
 
 
@@ -43,7 +46,7 @@ def answer_free_text_requests(
     statements = Lookup(
         understood.where(F.col("reasons") == "").select("statement_id", *INTENT_COLUMNS).distinct(), REPORT_KEYS
     )
-    earlier = statements.rows.withColumn("period_start", F.col("period_start") - F.col("period_months"))
+    earlier = _shifted(statements.rows, periods=-1)
     totals = spool(group_totals(statements.rows.unionByName(earlier), {RETAIL: sales, ORDERS: order_lines}))
 
     values = statements.join(totals).select("statement_id", "measure", "top_n", "group_value", _value().alias("value"))
@@ -68,6 +71,17 @@ def _value() -> Column:
     )
 
 
+def _shifted(reports: DataFrame, periods: int) -> DataFrame:
+    return reports.withColumn("period_start", F.col("period_start") + F.col("period_months") * periods)
+
+
+def _is_complete() -> Column:
+    """Whether the stored sales span enough of a report's period for it to be compared with another."""
+    start = F.col("period_start")
+    period_days = F.datediff(month_start(start + F.col("period_months")), month_start(start))
+    return F.datediff("last_date", "first_date") + 1 >= period_days * MIN_COVERAGE
+
+
 def _leaders(values: DataFrame, statements: DataFrame) -> DataFrame:
     """The groups that each summary names."""
     wanted = F.coalesce("top_n", F.lit(DEFAULT_LEADERS))
@@ -80,7 +94,8 @@ def _figures(statements: DataFrame, totals: DataFrame, values: DataFrame, leader
     """One row per statement with everything that its summary mentions."""
     unnamed_rows = F.sum(F.when(is_blank(F.col("group_value")), F.col("row_count")))
     reports = aggregate(totals, REPORT_KEYS, unnamed_rows=unnamed_rows, **combined_totals())
-    moved_forward = reports.withColumn("period_start", F.col("period_start") + F.col("period_months"))
+    reports = reports.withColumn("is_complete", _is_complete())
+    moved_forward = _shifted(reports.where("is_complete"), periods=1)
     previous = statements.join(moved_forward, list(REPORT_KEYS)).select("statement_id", _value().alias("previous"))
 
     extremes = key_findings(values, "group_value", "value", per=["statement_id"]).select(

@@ -30,9 +30,7 @@ def describe(figures: DataFrame) -> DataFrame:
             "what": _of_measure("wording"),
             "period": _period_name(start, months),
             "previous_period": _period_name(start - months, months),
-            "is_complete": F.col("last_date") >= F.date_sub(month_start(start + months), 1),
-            "is_additive": is_additive,
-            "change": ratio(F.col("overall") - F.col("previous"), F.abs("previous")),
+            "change": F.when(F.col("is_complete"), ratio(F.col("overall") - F.col("previous"), F.abs("previous"))),
             "top_share": F.when(is_additive, ratio(F.col("top_value"), F.col("overall"))),
         }
     )
@@ -55,12 +53,9 @@ def group_name(group: Column) -> Column:
 
 def html_message() -> Column:
     """The question and its answer as an HTML fragment, with all text escaped."""
-    sections = [fill(f"<h3>{heading}</h3><p>{{}}</p>", escape_html(F.col(name))) for name, heading in SECTIONS.items()]
-    return F.concat(
-        fill("<h2>{}</h2><blockquote>{}</blockquote>", escape_html(F.col("subject")), escape_html(F.col("request_text"))),
-        *sections,
-        fill("<pre>{}</pre>", escape_html(F.col("sql_text"))),
-    )
+    sections = "".join(f"<h3>{heading}</h3><p>{{}}</p>" for heading in SECTIONS.values())
+    texts = [escape_html(F.col(name)) for name in ("subject", "request_text", *SECTIONS, "sql_text")]
+    return fill("<h2>{}</h2><blockquote>{}</blockquote>" + sections + "<pre>{}</pre>", *texts)
 
 
 def _summary() -> Column:
@@ -96,14 +91,13 @@ def _findings() -> Column:
 
 def _advice() -> Column:
     top, change = F.col("top_group"), F.col("change")
-    comparable = F.col("is_complete") | ~F.col("is_additive")
     walk_in_leads = (F.col("dimension") == "customer_id") & (top == WALK_IN_CUSTOMER)
     dominant = (F.col("top_share") >= DOMINANT_SHARE) & ~F.col("dimension").isin("total", "gender") & ~walk_in_leads
     return _paragraph(
         F.when(F.col("overall").isNull(), "Ask again once this period has been loaded, or name an earlier one."),
-        F.when(~comparable, "Wait for the rest of the period before judging it against earlier ones."),
-        F.when(comparable & (change <= -NOTABLE_CHANGE), "Check whether the drop is seasonal before changing plans."),
-        F.when(comparable & (change >= NOTABLE_CHANGE), "Find out what drove the rise and whether it can be repeated."),
+        F.when(~F.col("is_complete"), "Only part of the period is stored; don't judge it against whole ones."),
+        F.when(change <= -NOTABLE_CHANGE, "Check whether the drop is seasonal before changing plans."),
+        F.when(change >= NOTABLE_CHANGE, "Find out what drove the rise and whether it can be repeated."),
         F.when(dominant, fill("Results depend heavily on {}; give it priority in planning.", group_name(top))),
         F.when(walk_in_leads, "The top account is the shared walk-in account; aim offers at the customers after it."),
         otherwise=F.lit("Nothing stands out that calls for action."),
@@ -117,12 +111,11 @@ def _quality_notes() -> Column:
         F.col("measure") == "avg_age", "are left out of the average"
     )
     return _paragraph(
-        F.when(rows.isNull(), "The table has no rows for this period."),
-        F.when(~F.col("is_complete"), fill("The last stored sale of the period is dated {}.", F.col("last_date"))),
-        F.when(no_amount > 0, fill("Rows without an amount: {} ({}).", _count(no_amount), _percent(ratio(no_amount, rows)))),
+        fill("The stored sales run from {} to {}.", F.col("first_date"), F.col("last_date")),
+        F.when(no_amount > 0, fill("Rows without an amount: {} ({}).", _count(no_amount), _percent(no_amount / rows))),
         F.when(no_age > 0, fill("Rows that have no age and {}: {}.", age_rule, _count(no_age))),
         F.when(no_group > 0, fill("Rows that name no group and are shown as (not given): {}.", _count(no_group))),
-        otherwise=F.lit("No gaps were found in the rows used."),
+        otherwise=F.lit("The table has no rows for this period."),
     )
 
 

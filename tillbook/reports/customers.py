@@ -75,9 +75,8 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
     )
     # Counted apart, so that the shuffle of transaction ids doesn't carry every other aggregate along.
     counts = aggregate(identified, ["customer_id"], total_transactions=F.count_distinct("transaction_id"))
-    return attributes.join(counts, "customer_id").select(
-        "customer_id", "gender", "age", "first_date", "last_date", "total_transactions", "customer_value", "gender_conflict"
-    )
+    lifetime = ["first_date", "last_date", "total_transactions", "customer_value"]
+    return attributes.join(counts, "customer_id").select("customer_id", "gender", "age", *lifetime, "gender_conflict")
 
 
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:

@@ -50,9 +50,7 @@ def request_outcomes(requests: DataFrame, runs: DataFrame) -> DataFrame:
         attempts=row_count(),
         answer=F.min(F.when(F.expr(_SUCCEEDED), F.struct("started_at", "run_id", "duration_ms"))),
     )
-    outcome = (
-        F.when(F.col("answer").isNotNull(), "answered").when(F.col("attempts").isNull(), "never_run").otherwise("failed")
-    )
+    outcome = F.when(F.isnotnull("answer"), "answered").when(F.isnull("attempts"), "never_run").otherwise("failed")
     seconds_to_start = (F.col("answer.started_at") - F.col("submitted_at")).cast("decimal(20,6)")
     return requests.join(per_request, "request_id", "left").select(
         "request_id",

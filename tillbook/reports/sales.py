@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import mean, money_sum, row_count
+from tillbook.operators.cleaning import add_absent_columns
 from tillbook.operators.filters import Bounds, filter_period, filter_relative_period
 from tillbook.operators.grouping import add_age_group, aggregate
 from tillbook.operators.ranking import sort_by_measure, top_k
+from tillbook.schema import LINEAGE, PARTITION_KEYS
 
 # :func:`monthly_demographics` as a saved query for the SQL runner.
 MONTHLY_DEMOGRAPHICS_TEMPLATE = """
@@ -131,7 +133,7 @@ def monthly_demographics(sales: DataFrame, year: int, month: Bounds) -> DataFram
 
 def daily_totals(sales: DataFrame) -> DataFrame:
     """Rows and revenue for every day partition."""
-    return aggregate(sales, ["year", "month", "day"], row_count=row_count(), revenue=money_sum())
+    return aggregate(sales, PARTITION_KEYS, row_count=row_count(), revenue=money_sum())
 
 
 def monthly_category_totals(sales: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def monthly_category_totals(sales: DataFrame) -> DataFrame:
 def channel_sales(sales: DataFrame) -> DataFrame:
     """Rows, revenue and the day of the last load for every month and data source."""
     return aggregate(
-        sales,
+        add_absent_columns(sales, LINEAGE),
         ["year", "month", "data_source"],
         row_count=row_count(),
         revenue=money_sum(),

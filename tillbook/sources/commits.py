@@ -34,6 +34,7 @@ class Commit:
     name: str
     staging: str
     row_count: int
+    new_partition_count: int
     schema_json: dict
     replaced_folders: list[str]
     batch_id: int | None
@@ -73,10 +74,12 @@ class CommitLog:
             source_files.to(StructType.fromDDL(FILE_LIST_SCHEMA)).write.parquet(self._folder.path(f"{staging}/files"))
 
         live = self._folder.partition_folders(self._keys)
+        staged = self._folder.partition_folders(self._keys, under=f"{staging}/rows")
         commit = Commit(
             name=f"{len(self._folder.glob(f'{RECORDS_FOLDER}/*')):010d}-{job}",
             staging=staging,
             row_count=row_count,
+            new_partition_count=len(staged.keys() - live.keys()),
             schema_json=rows.schema.jsonValue(),
             replaced_folders=[folder for partition in set(replace) for folder in live.get(partition, [])],
             batch_id=batch_id,

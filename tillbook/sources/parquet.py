@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.measures import row_count
 from tillbook.functions.text import named
 from tillbook.schema import PARTITION_KEYS
-from tillbook.session import default_settings
+from tillbook.session import COMPILABLE_CODE, default_settings
 from tillbook.sources.filesystem import Folder, Partition
 from tillbook.sources.listing import has_ending, list_files, not_ending_in
 from tillbook.workspace import collect_bounded, parquet_writer
@@ -22,6 +22,7 @@ MAX_PARTITIONS = 4_000_000
 
 # Bounds on the shuffled bytes per writing task. The upper one gives Parquet files of about 200 MB.
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 * 2**20, 512 * 2**20
+_SHUFFLED_PER_STORED_BYTE = 2
 
 
 def write_partitioned(
@@ -45,12 +46,12 @@ def balanced_tasks(rows: DataFrame) -> AbstractContextManager:
     Opening a file costs far more than writing a few rows, so even a small load is spread over the cores.
     """
     spark = rows.sparkSession
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    task_bytes = min(max(2 * input_bytes // spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    share = _SHUFFLED_PER_STORED_BYTE * _input_bytes(rows) // spark.sparkContext.defaultParallelism
+    task_bytes = min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     return default_settings(
         spark,
         {
+            **COMPILABLE_CODE,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         },
@@ -104,3 +105,11 @@ def in_partitions(keys: Sequence[str], partitions: Iterable[Partition]) -> Colum
     names = ", ".join("'" + "/".join(map(str, partition)) + "'" for partition in partitions)
     values = ", ".join(f"coalesce(string({key}), 'None')" for key in keys)
     return F.expr(f"concat_ws('/', {values}) IN ({names})") if names else F.lit(False)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from; without files, the optimizer's estimate."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = [leaves.apply(index) for index in range(leaves.size())]
+    files = [leaf for leaf in inputs if leaf.nodeName() == "LogicalRelation"]
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in files or inputs)
