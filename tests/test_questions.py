@@ -101,6 +101,13 @@ def test_what_is_not_understood_is_declined_with_a_reason(spark, router):
     assert values(misaddressed, "reasons") == ["invalid_stakeholder_email"]
 
 
+def test_a_learned_label_that_is_no_known_breakdown_is_declined(spark):
+    examples = [("sales by the weather outside", "weather"), ("sales by gender", "gender")] * 50
+    labelled = table(spark, REQUESTS, [{"request_text": text, "label_dimension": label} for text, label in examples])
+    declined = interpret(asking(spark, "sales by the weather outside"), RequestRouter.train(labelled))
+    assert values(declined, "reasons") == ["unknown_breakdown"]
+
+
 def test_stored_results_equal_running_each_statement(spark, data_dir, router, tmp_path):
     sales, order_lines = load_sales(spark, data_dir), load_table(spark, data_dir, ORDERS_TABLE)
     answers = answer_free_text_requests(asking(spark, *QUESTIONS), sales, order_lines, str(tmp_path), router).collect()

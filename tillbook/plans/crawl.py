@@ -94,12 +94,15 @@ def crawl_processed_zone(
 
     published = CatalogTable(spark, database, table)
     columns_added = published.register(folder, schema, PARTITION_KEYS)
+    # Spark skips only markers whose names begin with a dot or an underscore, and applies no name filter to a
+    # partitioned table. Every data file's footer has just been read, so this option skips only markers.
+    published.set_read_options({"ignoreCorruptFiles": str("marker" in kinds).lower()})
     if "marker" in kinds:
-        # Spark skips only markers whose names begin with a dot or an underscore, and applies no name filter
-        # to a partitioned table. Every data file's footer has just been read, so only markers are skipped.
         log.warning("%s holds marker files; %s will skip files that aren't Parquet", folder, published.name)
-        published.set_read_options({"ignoreCorruptFiles": "true"})
-    return ProcessedCrawl(published, columns_added, published.sync_partitions())
+
+    crawled = ProcessedCrawl(published, columns_added, published.sync_partitions())
+    log.info("Crawled %s into %s; new columns: %s", folder, published.name, ", ".join(columns_added) or "none")
+    return crawled
 
 
 def partition_totals(table: CatalogTable) -> DataFrame:

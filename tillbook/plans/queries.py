@@ -20,7 +20,7 @@ from tillbook.operators.queries import (
 )
 from tillbook.plans import corrections, crawl, dashboards, load, sql_runner
 from tillbook.reports.queries import YEAR
-from tillbook.reports.sales import MONTHLY_DEMOGRAPHICS_TEMPLATE
+from tillbook.reports.sales import monthly_demographics_template
 from tillbook.schema import (
     ORDERS_DATABASE,
     ORDERS_TABLE,
@@ -124,9 +124,9 @@ def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved demographics report for each month of the year."""
-    publish_table(spark, data_dir, PROCESSED_TABLE, scratch_database(spark, RETAIL_DATABASE))
+    table = publish_table(spark, data_dir, PROCESSED_TABLE, scratch_database(spark))
     months = [{"year": YEAR, "month": month} for month in range(1, 13)]
-    return sql_runner.run_template(spark, MONTHLY_DEMOGRAPHICS_TEMPLATE, months)
+    return sql_runner.run_template(spark, monthly_demographics_template(table.name), months)
 
 
 def scheduled_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def group_totals(reports: DataFrame, tables: Mapping[Source, DataFrame]) -> Data
     monthly = [_monthly_totals(tables[RETAIL].limit(0), RETAIL, ["total"])]
     for (source, _), shared in scans.items():
         names, firsts, lasts = zip(*shared)
-        rows = tables[source].where(month_number(F.col("year"), F.col("month")).between(min(firsts), max(lasts)))
+        in_range = month_number(F.col("year"), F.col("month")).between(min(firsts), max(lasts))
+        rows = tables[source].where(in_range & F.col("month").between(1, 12))
         monthly.append(_monthly_totals(rows, source, names))
 
     periods = [period_struct(period_start(F.col("month_number"), F.lit(months)), months) for months in PERIOD_LENGTHS]

@@ -132,7 +132,8 @@ def _dimension() -> Column:
     ]
     single = [F.when(F.col(f"says_{name}"), name) for name in DIMENSION_WORDING]
     plain_total = F.when(F.col("says_total") & ~F.col("says_breakdown"), "total")
-    return F.coalesce(*with_category, *single, plain_total, "predicted_dimension")
+    learned = F.when(F.col("predicted_dimension").isin(*DIMENSIONS), F.col("predicted_dimension"))
+    return F.coalesce(*with_category, *single, plain_total, learned)
 
 
 def _period() -> Column:

@@ -15,15 +15,6 @@ from tillbook.operators.grouping import add_age_group, aggregate
 from tillbook.operators.ranking import sort_by_measure, top_k
 from tillbook.schema import LINEAGE, PARTITION_KEYS
 
-# :func:`monthly_demographics` as a saved query for the SQL runner.
-MONTHLY_DEMOGRAPHICS_TEMPLATE = """
-SELECT year, month, gender, product_category,
-       sum(total_amount) AS revenue, count(*) AS transaction_count, avg(age) AS avg_customer_age
-FROM retail_sales_db.processed_zone
-WHERE year = :year AND month = :month
-GROUP BY ALL
-"""
-
 
 def record_count(sales: DataFrame, year: int) -> DataFrame:
     """The number of a year's stored rows; the quickest proof that the table answers queries."""
@@ -131,6 +122,17 @@ def monthly_demographics(sales: DataFrame, year: int, month: Bounds) -> DataFram
     return sort_by_measure(report, "revenue", keys)
 
 
+def monthly_demographics_template(table: str) -> str:
+    """:func:`monthly_demographics` over a catalog table as a saved query with year and month placeholders."""
+    return f"""
+        SELECT year, month, gender, product_category,
+               sum(total_amount) AS revenue, count(*) AS transaction_count, avg(age) AS avg_customer_age
+        FROM {table}
+        WHERE year = :year AND month = :month
+        GROUP BY ALL
+    """
+
+
 def daily_totals(sales: DataFrame) -> DataFrame:
     """Rows and revenue for every day partition."""
     return aggregate(sales, PARTITION_KEYS, row_count=row_count(), revenue=money_sum())

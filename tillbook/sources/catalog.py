@@ -1,6 +1,7 @@
 """External tables in the session's catalog. Nothing here changes a data file."""
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from tillbook.sources.listing import partition_values
 from tillbook.sources.parquet import MAX_PARTITIONS, list_data_files
 from tillbook.workspace import collect_bounded, new_folder
 
+log = logging.getLogger(__name__)
+
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -141,7 +144,9 @@ class CatalogTable:
 
         self._spark.catalog.refreshTable(self.name)
         after = self._partition_names()
-        return PartitionChanges(frozenset(after.keys() - before.keys()), frozenset(before.keys() - after.keys()))
+        changes = PartitionChanges(frozenset(after.keys() - before.keys()), frozenset(before.keys() - after.keys()))
+        log.info("%s gained %d partitions and lost %d", self.name, len(changes.added), len(changes.dropped))
+        return changes
 
     def set_partition(self, values: Mapping[str, int], folder: str) -> None:
         """Make one partition read from ``folder``, adding it if it is absent. Its old files stay in place."""

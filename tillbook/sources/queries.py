@@ -11,44 +11,17 @@ from tillbook.operators import filters
 from tillbook.operators.grouping import aggregate
 from tillbook.operators.queries import REVENUE_SQL, STORED_COLUMNS_SQL
 from tillbook.reports.queries import YEAR
-from tillbook.schema import ORDERS_TABLE, PROCESSED, RAW_TABLE, STORED_COLUMNS, TRANSACTION_COLUMNS
+from tillbook.schema import ORDERS_TABLE, PROCESSED, RAW_TABLE, STORED_COLUMNS
 from tillbook.sources import catalog, parquet, raw_csv, results
 from tillbook.sources.tables import load_sales, load_table, publish_table
 from tillbook.workspace import new_folder
 
 ORDER_PARTITION_KEYS = ("year", "month")
 
-_CSV_FIELD = """("([^"]|"")*"|[^",]*)"""
-
-# Common table expressions that read raw_lines as CSV: ``headers`` per file and ``body``, the later lines.
-RAW_FILES_SQL = rf"""
-lines AS (
-    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_path) AS is_header,
-           CASE WHEN is_header THEN regexp_replace(line_text, '^\x{{FEFF}}', '') ELSE line_text END AS text
-    FROM raw_lines WHERE NOT regexp_matches(file_path, '([.]tmp|[.]log|_[$]folder[$])$')),
-parsed AS (
-    SELECT *, CASE WHEN regexp_full_match(text, '{_CSV_FIELD}(,{_CSV_FIELD})*') THEN [
-               CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-               FOR field IN regexp_extract_all(text || ',', '{_CSV_FIELD},', 1)] END AS fields
-    FROM lines),
-headers AS (
-    SELECT file_path,
-           [replace(lower(regexp_replace(field, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' ', '_')
-            FOR field IN fields] AS names
-    FROM parsed WHERE is_header),
-body AS (SELECT * FROM parsed JOIN headers USING (file_path) WHERE NOT is_header AND line_text <> '')
-"""
 RAW_FOLDERS_SQL = """
 try_cast(regexp_extract(file_path, '^([0-9]{4})/([0-9]{2})/', 1) AS INT) AS raw_year,
 try_cast(regexp_extract(file_path, '^([0-9]{4})/([0-9]{2})/', 2) AS INT) AS raw_month
 """
-RAW_RECORDS_SQL = f"""
-WITH {RAW_FILES_SQL}
-SELECT file_path, {RAW_FOLDERS_SQL},
-       {", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}"
-                  for name in (*TRANSACTION_COLUMNS, "data_source"))}
-FROM body WHERE len(fields) = len(names)
-"""
 
 
 def store_sales(spark: SparkSession, data_dir: str) -> str:

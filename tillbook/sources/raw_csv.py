@@ -59,7 +59,7 @@ def read_records(
 
     Each record also gets ``file_path`` and the ``file_columns`` of its file's row in ``files``.
     Values stay untrimmed text; empty fields and absent columns are null; the first of two equal names
-    counts. Empty lines, lines with broken quoting and lines whose field count differs from their header's
+    counts. Blank lines, lines with broken quoting and lines whose field count differs from their header's
     are left out. :func:`tillbook.quality.raw_files.bad_lines` lists the last two kinds.
     """
     headers = spool(read_headers(files, folder))
