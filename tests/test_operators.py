@@ -41,9 +41,10 @@ def test_lookup_joins_like_a_plain_join(spark, join_strategy):
 
 
 def test_lookup_measures_long_values_before_it_broadcasts(spark):
-    wide = Lookup(spark.range(3).withColumn("text", F.repeat(F.lit("x"), 10_000)), ["id"])
+    wide = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 10_000))
     with default_settings(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
-        assert "Broadcast" not in plan_of(wide.join(spark.range(10)))
+        assert "Broadcast" not in plan_of(Lookup(wide, ["id"]).join(spark.range(10)))
+        assert "Broadcast" in plan_of(Lookup(wide.drop("text"), ["id"]).join(spark.range(10)))
 
 
 def test_lookup_spreads_identical_rows_of_a_hot_key(spark):

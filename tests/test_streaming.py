@@ -22,7 +22,7 @@ from tests.builders import (
 from tests.interruptions import stop_at_move
 from tillbook.schema import REQUESTS
 from tillbook.sources.parquet import read_processed, write_partitioned
-from tillbook.streaming.incremental import incremental_load
+from tillbook.streaming.incremental import incremental_load, unseen_transactions
 from tillbook.streaming.summaries import (
     stream_customer_totals,
     stream_daily_sales,
@@ -71,6 +71,12 @@ def test_incremental_load_appends_each_unseen_transaction_once(spark, inbox, fol
     assert stored_files.items() <= data_files(folder).items()
 
 
+def test_stored_ids_are_skipped_however_often_they_are_stored(spark, join_strategy):
+    stored = sales_table(spark, *[sale("A")] * 20, sale(""))
+    unseen = unseen_transactions(raw_table(spark, raw_row("A"), raw_row(" "), raw_row("a")), stored)
+    assert values(unseen, "transaction_id") == ["a"]
+
+
 def test_incremental_load_reads_csv_and_stops_at_a_reordered_header(spark, inbox, folder, tmp_path):
     def load() -> int:
         return incremental_load(spark, inbox, folder, str(tmp_path / "bookmark"), file_format="csv")

@@ -206,7 +206,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"tillbook {command.__name__}")
     for name, folder in tables:
         database, _, table = name.rpartition(".")
-        CatalogTable(spark, database or RETAIL_DATABASE, table).register_as_found(folder)
+        CatalogTable(spark, database or RETAIL_DATABASE, table).register_as_found(folder, merge_schemas=True)
     result = command(spark, **options)
     if isinstance(result, DataFrame):
         result.show(shown, truncate=60)

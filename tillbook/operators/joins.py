@@ -35,12 +35,12 @@ class Lookup:
         self.keys = tuple(keys)
         self.rows = checkpoint(rows.observe(measured, row_count().alias("rows"), size))
         self.row_count: int = measured.get["rows"]
-        self.size_bytes: int = measured.get["bytes"] or 0
+        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_broadcast: bool = (measured.get["bytes"] or 0) <= limit
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if self.size_bytes <= limit:
+        if self.is_broadcast:
             return _join_on(facts, F.broadcast(self.rows), self.keys, how)
 
         key_hash = F.xxhash64(*map(named, self.keys))

@@ -60,17 +60,25 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
     """
 
     def latest(column: str) -> Column:
-        return F.max(F.when(F.col(column).isNotNull(), F.struct("date", column)))[column]
+        return F.max(F.when(F.col(column).isNotNull(), F.struct("last_date", column)))[column]
 
     identified = sales.where(is_identified(F.col("customer_id")))
-    attributes = aggregate(
+    # Comparing text and structs makes Spark sort, so the rows are first reduced with plain numbers.
+    spans = aggregate(
         identified,
+        ["customer_id", "gender", "age"],
+        first_date=F.min("date"),
+        last_date=F.max("date"),
+        amount=money_sum(),
+    )
+    attributes = aggregate(
+        spans,
         ["customer_id"],
         gender=latest("gender"),
         age=latest("age"),
-        first_date=F.min("date"),
-        last_date=F.max("date"),
-        customer_value=money_sum(),
+        first_date=F.min("first_date"),
+        last_date=F.max("last_date"),
+        customer_value=money_sum("amount"),
         gender_conflict=~F.min("gender").eqNullSafe(F.max("gender")),
     )
     # Counted apart, so that the shuffle of transaction ids doesn't carry every other aggregate along.

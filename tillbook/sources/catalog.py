@@ -91,9 +91,9 @@ class CatalogTable:
         self._create(layout, folder)
         return schema.names
 
-    def register_as_found(self, folder: str) -> None:
-        """Publish Parquet files that all have the same schema, with whatever partitions they lie in."""
-        self._create("USING parquet", folder)
+    def register_as_found(self, folder: str, merge_schemas: bool = False) -> None:
+        """Publish Parquet files with the partitions that they lie in and the columns of one file, or of all."""
+        self._create(f"USING parquet OPTIONS (mergeSchema = {merge_schemas})", folder)
         if self.partition_keys():
             self._spark.catalog.recoverPartitions(self.name)
 

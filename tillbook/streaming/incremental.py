@@ -40,10 +40,12 @@ def incremental_load(
 def unseen_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The first delivered version, cleaned, of each transaction whose id is not in ``stored``.
 
-    The stored ids far outnumber the delivered ones. They are therefore filtered by the delivered ids
-    first, during the scan, and only the few that match are joined back.
+    Only the id column of ``stored`` is read. If the delivered ids are few enough to broadcast, they filter
+    it during the scan and just the matches are shuffled. Copies of an id are merged before the shuffle.
     """
     key = ["transaction_id"]
     candidates = spool(earliest_delivery(clean_transactions(deliveries)))
-    resent = Lookup(candidates.select(*key), key).join(stored.select(*key), "left_semi")
-    return candidates.join(resent.distinct(), key, "left_anti")
+    delivered_ids, stored_ids = Lookup(candidates.select(*key), key), stored.select(*key)
+    if delivered_ids.is_broadcast:
+        stored_ids = delivered_ids.join(stored_ids, "left_semi")
+    return candidates.join(stored_ids.distinct(), key, "left_anti")

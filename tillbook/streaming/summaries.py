@@ -17,6 +17,7 @@ from tillbook.functions.text import ascii_lower
 from tillbook.operators.cleaning import clean_transactions, is_rejected
 from tillbook.operators.grouping import aggregate
 from tillbook.schema import PROCESSED, REQUESTS
+from tillbook.session import default_settings
 from tillbook.sources.commits import CommitLog
 from tillbook.sources.parquet import distinct_partitions, in_partitions, read_processed
 from tillbook.streaming.arrivals import catch_up, read_arrivals, read_deliveries
@@ -27,6 +28,14 @@ ALERT_PERCENT = 5
 REQUESTS_PER_HOUR = 5
 
 _JOB = "summary"
+# Spark's default store holds all state on the heap. This one spills, and saves only each batch's changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -119,7 +128,8 @@ def stream_customer_totals(
     table = SummaryTable(folder, ["year", "customer_id"], {"year": F.col("year")}, additive=False)
     sales = read_arrivals(spark, processed_folder, PROCESSED, max_files_per_batch=max_files_per_batch)
     totals = aggregate(sales, table.keys, transactions=row_count(), spending=money_sum(), last_date=F.max("date"))
-    catch_up(totals, table.bookmark, table.apply, output_mode="update")
+    with default_settings(spark, _STATE_ON_DISK):
+        catch_up(totals, table.bookmark, table.apply, output_mode="update")
     return table.read(spark, totals)
 
 
