@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.builders import HEADER, csv_line, write_files
+from tests.builders import HEADER, csv_line, raw_row, raw_table, sale, sales_table, values, write_files
 from tillbook.cli import COMMANDS, main
+from tillbook.sources.parquet import write_partitioned
+from tillbook.sources.tables import table_path
 
 
 @pytest.mark.parametrize("command", [command.__name__.replace("_", "-") for command in COMMANDS])
@@ -29,6 +31,42 @@ def test_nightly_run_then_reload_then_query(spark, tmp_path, folder, database, c
         main([*query, "DROP TABLE again"])
 
 
+def test_a_command_that_changes_the_folder_keeps_its_table_in_step(spark, folder, database):
+    write_partitioned(sales_table(spark, sale("A", "2024-01-01")), folder)
+    raw_table(spark, raw_row("A", date="2024-02-02")).write.saveAsTable(f"{database}.raw_zone")
+    for command in ("crawl-processed", "upsert"):
+        main([command, "--folder", folder, "--database", database])
+    assert values(spark.table(f"{database}.processed_zone"), "transaction_id", "month") == [("A", 2)]
+
+
+def test_every_other_command_runs(spark, tmp_path, folder, database, data_root, capsys):
+    lines = [HEADER, csv_line("A"), csv_line("B", date="n/a")]
+    raw = ["--raw-folder", write_files(tmp_path / "raw", {"delivery_date=2024-01-16/a.csv": lines})]
+    stored, named_database = ["--folder", folder], ["--database", database]
+    requests = ["--requests", table_path(str(data_root / "sf0.001"), "stakeholder_requests")]
+    steps = [
+        (["crawl-raw", *raw, *named_database], "raw_year"),
+        (["incremental", *raw, *stored, *named_database, "--bookmark"], "1 rows appended"),
+        (["load", *stored, *named_database], "1 rows loaded"),
+        (["crawl-processed", *stored, *named_database], "year=2024/month=1/day=15"),
+        (["deduplicate", *stored, "--new-folder"], "1 rows kept"),
+        (["compact", *stored, "--new-folder"], "20.00"),
+        (["repair-types", *stored, "--new-folder"], "found_type"),
+        (["check-files", *stored], "problem"),
+        (["check-headers", *raw], "change"),
+        (["check-types", *raw], "decimal"),
+        (["check-lines", *raw, "--output-folder"], "reason"),
+        (["daily-sales", *raw, "--output-folder"], "10.00"),
+        (["alerts", *raw, "--output-folder"], "a.csv"),
+        (["report-pack", *named_database, "--output-folder"], "25-34"),
+        (["answer", *requests, *named_database, "--output-folder"], "top_group"),
+    ]
+    for arguments, expected in steps:
+        new_path = [str(tmp_path / arguments[0])] if arguments[-1].startswith("--") else []
+        main(arguments + new_path)
+        assert expected in capsys.readouterr().out, arguments[0]
+
+
 def test_named_reports(spark, data_dir, capsys):
     main(["--show", "1", "report", "--name", "category_performance", "--data-dir", data_dir])
     assert "avg_price" in capsys.readouterr().out

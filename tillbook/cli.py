@@ -42,12 +42,23 @@ def load(
     origin_column: str = "source_file",
 ) -> str:
     """Clean a raw table and append it to the processed folder."""
-    return f"{run_etl(spark, database, raw_table, folder, processed_date, origin_column)} rows loaded"
+    loaded = run_etl(spark, database, raw_table, folder, processed_date, origin_column)
+    _sync_catalog(spark, database, folder)
+    return f"{loaded} rows loaded"
 
 
-def incremental(spark: SparkSession, raw_folder: str, folder: str, bookmark: str, file_format: str = "csv") -> str:
+def incremental(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    bookmark: str,
+    file_format: str = "csv",
+    database: str = RETAIL_DATABASE,
+) -> str:
     """Append the unseen transactions of new deliveries."""
-    return f"{incremental_load(spark, raw_folder, folder, bookmark, file_format)} rows appended"
+    appended = incremental_load(spark, raw_folder, folder, bookmark, file_format)
+    _sync_catalog(spark, database, folder)
+    return f"{appended} rows appended"
 
 
 def crawl_raw(spark: SparkSession, raw_folder: str, database: str = RETAIL_DATABASE) -> DataFrame:
@@ -63,6 +74,7 @@ def crawl_processed(spark: SparkSession, folder: str, database: str = RETAIL_DAT
 def upsert(spark: SparkSession, folder: str, database: str = RETAIL_DATABASE, raw_table: str = RAW_TABLE) -> str:
     """Merge new and corrected transactions into the processed folder."""
     done = corrections.upsert_corrections(read_table(spark, database, raw_table), folder)
+    _sync_catalog(spark, database, folder)
     return f"{done.inserted} inserted, {done.replaced} replaced, {done.unchanged} unchanged"
 
 
@@ -75,8 +87,9 @@ def reload(
     raw_table: str = RAW_TABLE,
 ) -> str:
     """Replace a range of days by a fresh load."""
-    raw = read_table(spark, database, raw_table)
-    return f"{corrections.reload_period(raw, folder, first_day, last_day)} rows reloaded"
+    reloaded = corrections.reload_period(read_table(spark, database, raw_table), folder, first_day, last_day)
+    _sync_catalog(spark, database, folder)
+    return f"{reloaded} rows reloaded"
 
 
 def deduplicate(spark: SparkSession, folder: str, new_folder: str) -> str:
@@ -214,6 +227,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(result)
 
 
+def _sync_catalog(spark: SparkSession, database: str, folder: str) -> None:
+    """If the processed table stands for a folder that has just changed, bring its partitions in step."""
+    table = CatalogTable(spark, database, PROCESSED_TABLE)
+    if table.is_stored_in(folder):
+        table.sync_partitions()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Load, audit and report on retail transactions.")
     parser.add_argument(

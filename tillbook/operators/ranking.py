@@ -49,6 +49,7 @@ def rank_all(rows: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     ordered = checkpoint(sort_by_measure(rows, measure, keys))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    # One text literal, which Spark folds into an array, is built far faster than one literal per range.
     start_of_range = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
 
     position = F.get(start_of_range, F.spark_partition_id()) + index_in_partition()

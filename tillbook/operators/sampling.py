@@ -11,7 +11,7 @@ from tillbook.functions.text import named
 from tillbook.operators.grouping import add_bucket_positions, aggregate
 from tillbook.operators.joins import Lookup
 
-# Each stratum is cut into 2**14 buckets of lots, of which only one is ever sorted.
+# Each stratum is cut into 2**14 buckets of lots, and no task has to sort more than a bucket of it.
 _BUCKET_BITS = 14
 
 

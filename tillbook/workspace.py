@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
+from tillbook.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # On local and mounted disks Hadoop puts a checksum file beside every file, which doubles the files to be
@@ -23,12 +25,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(Folder(spark, configured).root):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
 
 
