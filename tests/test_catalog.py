@@ -11,7 +11,7 @@ from tillbook.plans.crawl import crawl_processed_zone, partition_totals
 from tillbook.reports.sales import category_sales_month
 from tillbook.schema import PARTITION_KEYS, PROCESSED, RAW_TRANSACTION, SchemaError
 from tillbook.sources.catalog import CatalogTable, PartitionChanges
-from tillbook.sources.parquet import read_processed, write_partitioned
+from tillbook.sources.parquet import in_partitions, read_processed, write_partitioned
 
 NO_CHANGES = PartitionChanges(frozenset(), frozenset())
 
@@ -119,6 +119,7 @@ def test_period_filters_open_only_their_partitions(spark, stored):
     next((stored / "year=2024/month=2/day=7").glob("*.parquet")).write_text("reading this file would fail")
     sales = read_processed(spark, str(stored), PROCESSED)
     assert values(filter_period(sales, 2024, month=(None, 1), day=(6, None)), "transaction_id") == ["B"]
+    assert values(sales.where(in_partitions(PARTITION_KEYS, [(2024, 1, 5)])), "transaction_id") == ["A"]
 
     report = category_sales_month(sales, 2024, 1)
     assert values(report) == [("Books", 20)]

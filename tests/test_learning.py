@@ -102,6 +102,12 @@ def test_forecast_follows_the_week_and_ignores_a_spike_and_the_future(spark):
     assert [row[-1] for row in values(forecasts)] == pytest.approx([10, 10, 10, 10, 30, 10, 10] + [0] * 7, rel=0.3)
 
 
+def test_forecast_of_a_category_that_is_two_weeks_old(spark):
+    stored = sales_table(spark, *[sale("T", f"2024-09-{number}") for number in range(17, 31)])
+    forecasts = forecast_daily_sales(stored, table(spark, VOCABULARY, [("Books",)]), day("2024-10-01"), days=7)
+    assert values(forecasts, "forecast_revenue") == pytest.approx([10] * 7)
+
+
 def test_category_suggestions_beat_the_commonest_category_by_far(spark, data_dir):
     known = {entry for (entry,) in fetch(data_dir, "FROM category_vocabulary")}
     suggestions = values(queries.suggest_categories(spark, data_dir), "product_category", "suggested_category")

@@ -75,6 +75,17 @@ def test_type_repair_handles_mixed_files_in_one_partition(spark, folder, tmp_pat
     assert Decimal("-0.07") in values(repaired, "total_amount")
 
 
+def test_type_repair_reads_uniform_and_mixed_partitions_together(spark, folder, tmp_path):
+    as_text = sales_table(spark, sale("A", "2024-01-01"), sale("B", "2024-01-02")).withColumn("age", F.lit("41"))
+    write_partitioned(as_text, folder)
+    write_partitioned(sales_table(spark, sale("C", "2024-01-02"), sale("D", "2024-01-03")), folder)
+    Path(folder, "year=2024/month=1/day=1/load_metadata").write_text("a marker, not data")
+
+    target = str(tmp_path / "repaired")
+    assert repair_column_types(spark, folder, target).count() == 2
+    assert values(read_processed(spark, target), "day", "age") == [(1, 41), (2, 30), (2, 41), (3, 30)]
+
+
 def test_files_are_judged_by_their_content(spark, folder):
     write_partitioned(sales_table(spark, sale()), folder)
     (healthy,) = Path(folder).rglob("*.parquet")

@@ -1,12 +1,14 @@
 """Answering stakeholder requests. The requests and addresses are made up for these tests."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.builders import day, moment, sale, sales_table, table, values
 from tests.comparison import fetch
 from tillbook.learning.routing import RequestRouter
+from tillbook.plans.crawl import crawl_processed_zone
 from tillbook.plans.sql_runner import prepare_query
 from tillbook.questions import queries
 from tillbook.questions.free_text import RESULTS, answer_free_text_requests
@@ -22,6 +24,7 @@ from tillbook.schema import (
     RETAIL_DATABASE,
 )
 from tillbook.sources.catalog import scratch_database
+from tillbook.sources.parquet import write_partitioned
 from tillbook.sources.tables import load_sales, load_table, publish_table
 
 SUBMITTED_AT = moment("2024-08-15 09:00:00")
@@ -76,6 +79,15 @@ def test_labelled_requests_are_answered_or_set_aside(spark, database, tmp_path):
     ]
 
 
+def test_only_the_months_asked_about_are_read(spark, database, folder, tmp_path):
+    write_partitioned(sales_table(spark, sale("A", "2024-08-01"), sale("B", "2024-07-01")), folder)
+    crawl_processed_zone(spark, folder, database)
+    next(Path(folder).glob("*/month=7/*/*.parquet")).write_text("reading this file would fail")
+
+    requests = table(spark, REQUESTS, [(1, SUBMITTED_AT, "in all", ADDRESS, "total", "this_month")])
+    assert values(answer_requests(requests, database, str(tmp_path)), "total_sales") == [10]
+
+
 def test_questions_are_understood(spark, router):
     understood = {}
     for row in interpret(asking(spark, *QUESTIONS), router).collect():

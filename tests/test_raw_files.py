@@ -112,6 +112,18 @@ def test_crawl_follows_new_changed_and_vanished_files(spark, tmp_path, database)
     assert done.partitions.dropped == {(None, None)}
 
 
+def test_a_later_crawl_does_not_open_older_files(spark, tmp_path, database):
+    older = tmp_path / "older.csv.gz"
+    older.write_bytes(gzip.compress(b"a\n1\n"))
+    os.utime(older, (1000, 1000))
+    crawl_raw_zone(spark, str(tmp_path), database)
+
+    older.write_bytes(b"x" * older.stat().st_size)
+    os.utime(older, (1000, 1000))
+    write_files(tmp_path, {"newer.csv": ["a", "2"]})
+    assert values(crawl_raw_zone(spark, str(tmp_path), database).table.read(), "a") == ["1", "2"]
+
+
 def test_crawl_publishes_awkward_column_names(spark, tmp_path, database):
     raw = write_files(tmp_path, {"a.csv": ['file_path,raw_year,"it\'s, (a.b) `c`",', "1,2,3,4"]})
     published = crawl_raw_zone(spark, raw, database).table.read()

@@ -27,6 +27,7 @@ def forecast_daily_sales(sales: DataFrame, vocabulary: DataFrame, first_day: dt.
     daily = aggregate(sales.where(F.col("date").between(start, end)), ["product_category", "date"], revenue=money_sum())
     calendar = vocabulary.select("product_category", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
 
+    category = Window.partitionBy("product_category")
     week = F.floor(F.datediff("date", F.lit(first_day)) / DAYS_PER_WEEK)
     series = (
         calendar.join(daily, ["product_category", "date"], "left")
@@ -34,10 +35,12 @@ def forecast_daily_sales(sales: DataFrame, vocabulary: DataFrame, first_day: dt.
         .withColumns({"actual_revenue": or_zero(F.col("revenue")), "week": week, "weekday": F.weekday("date")})
         .withColumn("known", F.when(F.col("week") < 0, F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0))))
         .withColumn("week_revenue", F.sum("known").over(Window.partitionBy("product_category", "week")))
+        .withColumn("first_week", F.min(F.when(F.col("known") > 0, F.col("week"))).over(category))
     )
 
-    recent_weeks = F.when(F.col("week") >= -LEVEL_WEEKS, F.col("week_revenue"))
-    level = F.median(recent_weeks).over(Window.partitionBy("product_category"))
+    # The weeks before a new category's first sale say nothing about its level.
+    is_recent = F.col("week") >= F.greatest("first_week", F.lit(-LEVEL_WEEKS))
+    level = F.median(F.when(is_recent, F.col("week_revenue"))).over(category)
     share = F.avg(F.try_divide("known", "week_revenue")).over(Window.partitionBy("product_category", "weekday"))
     return (
         series.withColumn("forecast_revenue", F.coalesce(level * share, F.lit(0.0)))

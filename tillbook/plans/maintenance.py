@@ -24,8 +24,8 @@ from tillbook.workspace import checkpoint, collect_bounded, parquet_writer, stor
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 512 * 2**20
-# Spark holds one entry per file to plan any scan; this bounds the lists of paths handed to it.
-MAX_FILES = 10_000_000
+# Spark's reader takes its paths as a list in memory.
+MAX_PATHS = 5_000_000
 TYPE_REPORT = "_reports/mistyped_columns"
 
 _COMPACTION_REPORT = (
@@ -74,12 +74,9 @@ def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFr
     The list of mistyped files and columns is stored under ``target/_reports`` and returned.
     """
     schemas = checkpoint(file_schemas(spark, source))
-    paths_by_schema = defaultdict(list)
-    for path, kind in collect_bounded(schemas.select("file_path", F.xxhash64("column_types")), MAX_FILES, "files"):
-        paths_by_schema[kind].append(path)
-    log.info("Found %d different file schemas in %s", len(paths_by_schema), source)
+    groups = [cast_to_schema(read_files(spark, source, paths), PROCESSED) for paths in _paths_per_schema(schemas)]
+    log.info("Found %d different file schemas in %s", len(groups), source)
 
-    groups = [cast_to_schema(read_files(spark, source, paths), PROCESSED) for paths in paths_by_schema.values()]
     write_partitioned(_union(groups or [empty_table(spark, PROCESSED)]), target, append=False)
     _check_partition_counts(spark, source, target)
     return store(mistyped_columns(schemas), f"{target}/{TYPE_REPORT}")
@@ -103,6 +100,23 @@ def _deal_into_files(rows: DataFrame, sizes: Lookup, file_bytes: int) -> DataFra
     return sizes.join(rows, "left").repartitionById(tasks, task)
 
 
+def _paths_per_schema(schemas: DataFrame) -> list[list[str]]:
+    """For each file schema the paths to read: whole partitions, and single files only where schemas are mixed."""
+    files = schemas.select(
+        "file_path",
+        F.regexp_replace("file_path", "/[^/]*$", "").alias("partition"),
+        F.xxhash64("column_types").alias("schema"),
+    )
+    partitions = aggregate(files, ["partition"], is_mixed=F.min("schema") != F.max("schema"))
+    path = F.when(F.col("is_mixed"), F.col("file_path")).otherwise(F.col("partition"))
+    to_read = Lookup(partitions, ["partition"]).join(files).select("schema", path).distinct()
+
+    paths = defaultdict(list)
+    for schema, found in collect_bounded(to_read, MAX_PATHS, "paths to read"):
+        paths[schema].append(found)
+    return list(paths.values())
+
+
 def _union(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 

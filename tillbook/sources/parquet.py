@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,7 +64,7 @@ def read_processed(spark: SparkSession, folder: str, schema: StructType | None =
     Without ``schema`` all footers are read and merged, so that rows of older files are null in newer
     columns. With it no footer is read, and a folder that doesn't exist yet counts as empty.
     """
-    reader = spark.read.option("pathGlobFilter", not_ending_in(MARKER_ENDINGS))
+    reader = _data_reader(spark)
     if schema is None:
         return reader.parquet(folder, mergeSchema=True)
     if not Folder(spark, folder).exists():
@@ -73,10 +73,10 @@ def read_processed(spark: SparkSession, folder: str, schema: StructType | None =
 
 
 def read_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
-    """Scan some files of a partitioned folder, all with the same schema, keeping their partition keys."""
+    """Scan some files or partitions of a folder, all with the same schema, keeping their partition keys."""
     root = Folder(spark, folder)
     with coarse_listing(spark):
-        return spark.read.option("basePath", root.root).parquet(*map(root.path, paths))
+        return _data_reader(spark).option("basePath", root.root).parquet(*map(root.path, paths))
 
 
 def coarse_listing(spark: SparkSession) -> AbstractContextManager:
@@ -107,6 +107,10 @@ def in_partitions(keys: Sequence[str], partitions: Iterable[Partition]) -> Colum
     return F.expr(f"concat_ws('/', {values}) IN ({names})") if names else F.lit(False)
 
 
+def _data_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("pathGlobFilter", not_ending_in(MARKER_ENDINGS))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are computed from; without files, the optimizer's estimate."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
