@@ -21,9 +21,16 @@ from tests.builders import (
     write_files,
 )
 from tests.interruptions import Stopped, stop_at_move
-from tillbook.plans.corrections import MergeReport, deduplicate_table, reload_period, upsert_corrections
+from tillbook.plans.corrections import (
+    MergeReport,
+    deduplicate_folder,
+    deduplicate_table,
+    reload_period,
+    upsert_corrections,
+)
 from tillbook.plans.dashboards import publish_report_pack
 from tillbook.plans.load import run_etl
+from tillbook.plans.maintenance import compact_partitions, repair_column_types
 from tillbook.plans.nightly import nightly_refresh
 from tillbook.schema import SchemaError
 from tillbook.sources.commits import SUPERSEDED_FOLDER, CommitLog
@@ -95,6 +102,25 @@ def test_nightly_run_loads_each_file_once(spark, tmp_path, folder, database):
     assert values(second.table.read().where("year = 2023"), "transaction_id", "till") == [("C", "7")]
 
 
+def test_a_file_that_was_missing_for_a_night_is_not_loaded_again(spark, tmp_path, folder, database):
+    raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, csv_line("A")]})
+    nightly_refresh(spark, raw, folder, database)
+    Path(raw, "a.csv").rename(tmp_path / "away.csv")
+    nightly_refresh(spark, write_files(raw, {"b.csv": [HEADER, csv_line("B")]}), folder, database)
+    (tmp_path / "away.csv").rename(Path(raw, "a.csv"))
+    assert values(nightly_refresh(spark, raw, folder, database).table.read(), "transaction_id") == ["A", "B"]
+
+
+def test_a_rewritten_folder_can_take_the_place_of_the_original(spark, tmp_path, folder, database):
+    raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, csv_line("A")]})
+    nightly_refresh(spark, raw, folder, database)
+    for rewrite in (compact_partitions, repair_column_types, deduplicate_folder):
+        original, folder = folder, str(tmp_path / rewrite.__name__)
+        rewrite(spark, original, folder)
+    write_files(raw, {"b.csv": [HEADER, csv_line("B")]})
+    assert values(nightly_refresh(spark, raw, folder, database).table.read(), "transaction_id") == ["A", "B"]
+
+
 @pytest.mark.parametrize("step", ["crawl.cleared", "nightly.staged", "day=16", "nightly.done"])
 def test_nightly_run_can_be_stopped_and_restarted(spark, tmp_path, folder, database, step):
     lines = [HEADER, csv_line("A"), csv_line("B", date="2024-01-16")]

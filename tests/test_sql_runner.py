@@ -19,6 +19,7 @@ from tillbook.plans.sql_runner import (
     FAILED,
     SUCCEEDED,
     RefusedQuery,
+    prepare_query,
     run_saved_queries,
     run_sql,
     run_template,
@@ -68,6 +69,26 @@ def test_commands_are_refused_and_never_executed(spark, shop, tmp_path):
     assert spark.catalog.currentDatabase() == "default"
 
 
+@pytest.mark.parametrize(
+    "hiding_place",
+    [
+        "VALUES ({})",
+        "WITH c AS (SELECT {} AS x) SELECT * FROM c",
+        "SELECT CASE WHEN age > 0 THEN {} END FROM sales",
+        "SELECT * FROM explode(array({}))",
+        "SELECT transform(array(1), n -> {})",
+        "SELECT age FROM sales ORDER BY {}",
+        "SELECT count(*) FROM sales GROUP BY ROLLUP ({})",
+        "SELECT rank() OVER (ORDER BY {}) FROM sales",
+        "SELECT * FROM sales, LATERAL (SELECT {})",
+    ],
+)
+def test_java_calls_are_refused_wherever_they_stand(spark, shop, hiding_place):
+    with pytest.raises(RefusedQuery):
+        prepare_query(spark, hiding_place.format("java_method('java.util.UUID', 'randomUUID')"), shop)
+    assert prepare_query(spark, hiding_place.format("upper('x')"), shop).collect()
+
+
 def test_one_failure_does_not_stop_the_other_queries(spark, shop, tmp_path):
     saved = [
         (1, shop, "-- drop; nothing\nSELECT gender, 'a; DROP ${x} reflect(' AS note FROM sales;"),

@@ -20,7 +20,6 @@ from tillbook.reports import queries as report_queries
 from tillbook.schema import ORDERS_DATABASE, ORDERS_TABLE, PROCESSED_TABLE, RAW_TABLE, RETAIL_DATABASE
 from tillbook.session import build_session
 from tillbook.sources.catalog import CatalogTable, read_table
-from tillbook.sources.parquet import read_processed
 from tillbook.sources.raw_csv import read_lines
 from tillbook.sources.results import write_result
 from tillbook.streaming import summaries
@@ -94,7 +93,7 @@ def reload(
 
 def deduplicate(spark: SparkSession, folder: str, new_folder: str) -> str:
     """Copy the processed folder with one row per transaction."""
-    return f"{corrections.deduplicate_table(read_processed(spark, folder), new_folder)} rows kept"
+    return f"{corrections.deduplicate_folder(spark, folder, new_folder)} rows kept"
 
 
 def compact(spark: SparkSession, folder: str, new_folder: str) -> DataFrame:

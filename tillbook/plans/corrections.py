@@ -7,13 +7,13 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.hashing import row_hash
 from tillbook.functions.measures import row_count
 from tillbook.functions.text import named
-from tillbook.operators.cleaning import add_absent_columns, add_date_parts, clean_transactions
+from tillbook.operators.cleaning import add_absent_columns, add_date_parts, clean_transactions, require_columns
 from tillbook.operators.dedup import dedup_by_key, latest_delivery
 from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
@@ -49,7 +49,8 @@ def upsert_corrections(raw: DataFrame, folder: str) -> MergeReport:
     commits = CommitLog(spark, folder)
     has_data = bool(Folder(spark, folder).glob(f"{PARTITION_KEYS[0]}=*"))
     stored = read_processed(spark, folder, None if has_data else PROCESSED)
-    delivered = raw.transform(clean_transactions).transform(latest_delivery).transform(add_date_parts)
+    cleaned = require_columns(clean_transactions(raw), ["delivery_date"])
+    delivered = add_date_parts(latest_delivery(cleaned))
     corrections = spool(add_absent_columns(delivered, stored.schema).select(*map(named, stored.columns)))
 
     matches = spool(_stored_matches(stored, corrections))
@@ -92,6 +93,14 @@ def deduplicate_table(stored: DataFrame, new_folder: str) -> int:
     return write_partitioned(unique, new_folder, append=False)
 
 
+def deduplicate_folder(spark: SparkSession, folder: str, new_folder: str) -> int:
+    """:func:`deduplicate_table` for a processed folder, whose place the new folder can then take."""
+    commits = CommitLog(spark, folder)
+    kept = deduplicate_table(read_processed(spark, folder), new_folder)
+    CommitLog(spark, new_folder).take_over(commits)
+    return kept
+
+
 def _stored_matches(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """One row per delivered id and partition that holds it; ``unchanged`` if it is stored once, as delivered."""
     content = row_hash([F.col(name) for name in STORED_COLUMNS])

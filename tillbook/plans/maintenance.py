@@ -1,4 +1,7 @@
-"""Rewriting a processed folder into a new one, with larger files or with the declared types."""
+"""Rewriting a processed folder into a new one, with larger files or with the declared types.
+
+The new folder also learns which raw files are loaded, so it can take the old one's place.
+"""
 
 import logging
 from collections import defaultdict
@@ -17,6 +20,7 @@ from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
 from tillbook.quality.stored_files import file_schemas, mistyped_columns
 from tillbook.schema import DATE_PARTS, PARTITION_KEYS, PROCESSED, IntegrityError
+from tillbook.sources.commits import CommitLog
 from tillbook.sources.listing import partition_values
 from tillbook.sources.parquet import empty_table, list_data_files, read_files, read_processed, write_partitioned
 from tillbook.workspace import checkpoint, collect_bounded, parquet_writer, store
@@ -41,7 +45,7 @@ def compact_partitions(
     Both folders must turn out to hold the same rows. Returns, per partition, ``row_count``, ``revenue``,
     ``files_before`` and ``files_after``.
     """
-    keys = list(PARTITION_KEYS)
+    keys, source_commits = list(PARTITION_KEYS), CommitLog(spark, source)
     before = Lookup(_files_per_partition(spark, source, "files_before"), keys)
     if before.row_count == 0:
         return empty_table(spark, StructType.fromDDL(_COMPACTION_REPORT))
@@ -61,6 +65,7 @@ def compact_partitions(
     as_observed = found[0] > 0 and found == tuple(scanned.get.values())
     if not as_observed and found != tuple(rows.agg(*fingerprint).first()):
         raise IntegrityError(f"{target} does not hold the same rows as {source}")
+    CommitLog(spark, target).take_over(source_commits)
 
     after = _files_per_partition(spark, target, "files_after")
     return contents.join(before.rows, keys).join(after, keys).select(*StructType.fromDDL(_COMPACTION_REPORT).names)
@@ -73,12 +78,14 @@ def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFr
     no number becomes null, as in a load; nothing else changes. Every partition must keep its row count.
     The list of mistyped files and columns is stored under ``target/_reports`` and returned.
     """
+    source_commits = CommitLog(spark, source)
     schemas = checkpoint(file_schemas(spark, source))
     groups = [cast_to_schema(read_files(spark, source, paths), PROCESSED) for paths in _paths_per_schema(schemas)]
     log.info("Found %d different file schemas in %s", len(groups), source)
 
     write_partitioned(_union(groups or [empty_table(spark, PROCESSED)]), target, append=False)
     _check_partition_counts(spark, source, target)
+    CommitLog(spark, target).take_over(source_commits)
     return store(mistyped_columns(schemas), f"{target}/{TYPE_REPORT}")
 
 

@@ -48,14 +48,15 @@ def nightly_refresh(spark: SparkSession, raw_folder: str, processed_folder: str,
 
 
 def _load_new_files(raw: RawCrawl, commits: CommitLog) -> Commit | None:
-    unloaded = files_not_in(raw.files, commits.source_files(_NIGHTLY_LOAD))
+    loaded = commits.source_files(_NIGHTLY_LOAD)
+    unloaded = files_not_in(raw.files, loaded).select(*loaded.columns)
     new_files = Lookup(unloaded.select("file_path"), ["file_path"])
     if new_files.row_count == 0:
         return None
     partitions = distinct_partitions(raw_path_partitions(new_files.rows), RAW_PARTITION_KEYS)
     candidates = raw.table.read().where(in_partitions(RAW_PARTITION_KEYS, partitions))
     rows = prepare_load(new_files.join(candidates, "left_semi").drop(*RAW_PARTITION_KEYS))
-    return commits.commit(_NIGHTLY_LOAD, rows, source_files=raw.files)
+    return commits.commit(_NIGHTLY_LOAD, rows, source_files=loaded.union(unloaded))
 
 
 def _refresh_table(spark: SparkSession, folder: str, database: str, commits: CommitLog) -> ProcessedCrawl:

@@ -106,6 +106,17 @@ class CommitLog:
             return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(self._folder.path(f"{latest.staging}/files"))
 
+    def take_over(self, original: "CommitLog") -> None:
+        """Record, in a copy of a folder, which files were loaded into the ``original``.
+
+        Otherwise a job that is pointed at the copy would load all of them again.
+        """
+        records = original._folder.glob(f"{RECORDS_FOLDER}/*.done")
+        for job in sorted({record.partition("-")[2].removesuffix(".done") for record in records}):
+            latest = original.latest(job)
+            if original._folder.exists(f"{latest.staging}/files"):
+                self.commit(job, empty_table(self._spark, latest.schema), source_files=original.source_files(job))
+
     def _read(self, record: str) -> Commit:
         return Commit(**json.loads(self._folder.read_text(record)))
 
