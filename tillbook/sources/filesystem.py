@@ -47,10 +47,13 @@ class Folder:
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}")
 
     def write_text(self, relative: str, text: str) -> None:
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
         """Create a small file. An existing one is an error."""
         stream = self._files.create(self._entry(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
