@@ -8,19 +8,21 @@ from tillbook.operators.joins import Lookup
 from tillbook.workspace import spool
 
 
-def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(pairs: DataFrame, left: str, right: str, tasks: int | None = None) -> DataFrame:
     """Label every linked ``node`` with ``component``, the smallest node that chains of pairs lead to.
 
     Follows the connect, shortcut and alter scheme of Liu and Tarjan, "Simple Concurrent Labeling
     Algorithms for Connected Components" (2019). The number of passes grows with the logarithm of the
     longest chain. Every pass is stored, and no step gathers a component or a node's neighbours in one task.
+    A caller that knows the graph to be small can limit the ``tasks`` per step.
     """
-    distinct_ends = pairs.where(F.col(left) != F.col(right))
-    links = spool(distinct_ends.select(F.inline(F.array(_link(F.col(left), F.col(right), True)))).distinct())
+    tasks = tasks or int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    directed = pairs.where(F.col(left) != F.col(right)).select(_link(F.col(left), F.col(right), True).alias("link"))
+    links = spool(directed.select("link.*").distinct().coalesce(tasks))
     unsettled = True
     while unsettled:
         progress = Observation()
-        links = spool(_contract(links).observe(progress, F.count_if("joins_trees").alias("open")))
+        links = spool(_contract(links, tasks).observe(progress, F.count_if("joins_trees").alias("open")))
         unsettled = progress.get["open"] > 0
 
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -28,13 +30,13 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return members.unionByName(roots)
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, tasks: int) -> DataFrame:
     """Move every link to its ends' parents and tie every node to its grandparent.
 
     A node's parent is its smallest smaller neighbour, or the node itself. Once no link joins two
     different parents, the links that are left point from each node to its component's smallest one.
     """
-    parents = Lookup(aggregate(links, [F.col("high").alias("node")], parent=F.min("low")), ["node"])
+    parents = Lookup(aggregate(links, [F.col("high").alias("node")], parent=F.min("low")).coalesce(tasks), ["node"])
     for end in ("high", "low"):
         links = (
             parents.join(links.withColumn("node", F.col(end)), "left")
@@ -45,7 +47,7 @@ def _contract(links: DataFrame) -> DataFrame:
     between_parents = F.when(high_parent != low_parent, _link(high_parent, low_parent, True))
     to_grandparent = F.when(F.col("low") == high_parent, _link(F.col("high"), low_parent, False))
     moved = links.select(F.inline(F.array(between_parents, to_grandparent))).where(F.col("high").isNotNull())
-    return aggregate(moved, ["high", "low"], joins_trees=F.bool_or("joins_trees"))
+    return aggregate(moved, ["high", "low"], joins_trees=F.bool_or("joins_trees")).coalesce(tasks)
 
 
 def _link(one: Column, other: Column, joins_trees: bool) -> Column:

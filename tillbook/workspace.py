@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from tillbook.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROWS_PER_TASK, _BYTES_PER_TASK = 500_000, 32 * 2**20
 
 # On local and mounted disks Hadoop puts a checksum file beside every file, which doubles the files to be
 # created. Parquet pages carry checksums of their own. Other file systems ignore these options.
@@ -63,6 +64,14 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def task_count(spark: SparkSession, rows: int, size: int = 0) -> int:
+    """How many tasks so many narrow rows, or ``size`` bytes, call for; never fewer than there are cores.
+
+    Coalescing a small intermediate result to this keeps it from being stored as one tiny file per shuffle partition.
+    """
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK, size // _BYTES_PER_TASK)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of Snappy Parquet."""
     return rows.write.format("parquet").options(compression="snappy", **_WITHOUT_CHECKSUM_FILES)
