@@ -2,20 +2,19 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillbook.sources.tables import TABLE_SCHEMAS, table_path
-
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for every table of the data folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
     return connection
 
 
