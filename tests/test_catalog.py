@@ -1,8 +1,10 @@
 """Publishing processed folders and keeping their tables in step."""
 
+import os
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import HEADER, csv_line, data_files, plan_of, sale, sales_table, values, write_files
@@ -43,6 +45,36 @@ def test_crawl_reads_padded_folders_and_ignores_markers(spark, stored, database)
     assert (again.columns_added, again.partitions) == ([], NO_CHANGES)
 
 
+def test_a_cut_file_fails_every_reader_even_beside_a_marker(spark, stored, database):
+    write_files(stored, {"orders_metadata": ["marker"], "year=2024/month=2/day=7/orders_metadata": ["marker"]})
+    crawled = crawl_processed_zone(spark, str(stored), database)
+    assert (crawled.markers_hidden, crawled.table.read().count()) == (1, 3) and (stored / "orders_metadata").exists()
+
+    file = stored / min(data_files(str(stored)))
+    file.write_bytes(file.read_bytes()[:100])
+    spark.catalog.refreshTable(crawled.table.name)
+    with pytest.raises(Py4JJavaError):
+        crawled.table.read().count()
+
+
+def test_a_later_crawl_reads_only_new_footers(spark, stored, database):
+    old = stored / min(data_files(str(stored)))
+    crawl_processed_zone(spark, str(stored), database)
+    old.write_text("reading this file would fail")
+    os.utime(old, (1000, 1000))
+    write_outside(spark, stored / "year=2024/month=3/day=1", "D")
+    assert crawl_processed_zone(spark, str(stored), database).partitions.added == {(2024, 3, 1)}
+
+
+def test_a_table_is_pointed_elsewhere_only_on_request(spark, stored, tmp_path, database):
+    crawl_processed_zone(spark, str(stored), database)
+    write_partitioned(sales_table(spark, sale("Z")), str(tmp_path / "other"))
+    with pytest.raises(SchemaError, match="already stands for"):
+        crawl_processed_zone(spark, str(tmp_path / "other"), database)
+    repointed = crawl_processed_zone(spark, str(tmp_path / "other"), database, repoint=True)
+    assert values(repointed.table.read(), "transaction_id") == ["Z"]
+
+
 def test_data_files_need_no_parquet_ending(spark, stored):
     for file, name in zip(sorted(data_files(str(stored))), ["000000_0", "data", "c"], strict=True):
         (stored / file).rename((stored / file).with_name(name))

@@ -82,7 +82,7 @@ def test_type_repair_reads_uniform_and_mixed_partitions_together(spark, folder,
     Path(folder, "year=2024/month=1/day=1/load_metadata").write_text("a marker, not data")
 
     target = str(tmp_path / "repaired")
-    assert repair_column_types(spark, folder, target).count() == 2
+    assert repair_column_types(spark, folder, target, paths_at_once=3).count() == 2
     assert values(read_processed(spark, target), "day", "age") == [(1, 41), (2, 30), (2, 41), (3, 30)]
 
 

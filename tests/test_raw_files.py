@@ -66,14 +66,28 @@ def test_every_line_is_either_a_record_or_reported(spark, tmp_path, line_end):
     ]
 
 
-def test_a_file_split_over_many_tasks_reads_like_the_csv_module(spark, tmp_path):
+def test_names_that_spark_would_skip_are_read_and_checked(spark, tmp_path):
+    names = ["2024/12/a.csv", "2024/12/_b.csv", "_late/c.csv", ".d.csv", "x[1]{y}/e.csv", "_k=v/f.csv"]
+    raw = write_files(tmp_path, {name: ["a,extra", f"{name},1"] for name in names})
+    write_files(raw, {"_SUCCESS": [], "_g.tmp": ["a", "1"]})
+    assert values(read_raw_csv(spark, raw, ["a"])) == [(name, name) for name in sorted(names)]
+    assert values(schema_drift(spark, raw, expected=["a"]), "file_path") == sorted(names)
+
+
+def test_a_file_of_one_column_keeps_values_of_white_space(spark, tmp_path):
+    raw = write_files(tmp_path, {"one.csv": ["a", "  ", "", "\t", "x"], "two.csv": ["a,b", "  ", "y,"]})
+    assert values(read_raw_csv(spark, raw, ["a"]), "a") == ["\t", "  ", "x", "y"]
+
+
+@pytest.mark.parametrize("name", ["large.csv", "_large.csv"])
+def test_a_file_split_over_many_tasks_reads_like_the_csv_module(spark, tmp_path, name):
     chance = random.Random(6)
     records = [["".join(chance.choices('ab ,"\\é\t', k=chance.randrange(6))) for _ in range(3)] for _ in range(2000)]
     records += [['"' * 20_000, "a," * 20_000, "end"], ["x", "y", "z"]]
     text = io.StringIO()
     csv.writer(text).writerows([["x", "y", "z"], *records])
     lines = text.getvalue().splitlines()
-    raw = write_files(tmp_path, {"large.csv": lines})
+    raw = write_files(tmp_path, {name: lines})
 
     with default_settings(spark, TINY_SPLITS):
         read = read_raw_csv(spark, raw, ["x", "y", "z"]).drop("file_path")
@@ -120,8 +134,9 @@ def test_a_later_crawl_does_not_open_older_files(spark, tmp_path, database):
 
     older.write_bytes(b"x" * older.stat().st_size)
     os.utime(older, (1000, 1000))
-    write_files(tmp_path, {"newer.csv": ["a", "2"]})
-    assert values(crawl_raw_zone(spark, str(tmp_path), database).table.read(), "a") == ["1", "2"]
+    write_files(tmp_path, {"newer.csv": ["a", "2"], "back-filled.csv": ["a", "3"]})
+    os.utime(tmp_path / "back-filled.csv", (1, 1))
+    assert values(crawl_raw_zone(spark, str(tmp_path), database).table.read(), "a") == ["1", "2", "3"]
 
 
 def test_crawl_publishes_awkward_column_names(spark, tmp_path, database):

@@ -20,9 +20,10 @@ from tests.builders import (
     write_files,
 )
 from tests.interruptions import stop_at_move
-from tillbook.schema import REQUESTS
+from tillbook.plans.corrections import MergeReport, upsert_corrections
+from tillbook.schema import REQUESTS, IntegrityError
 from tillbook.sources.parquet import read_processed, write_partitioned
-from tillbook.streaming.incremental import incremental_load, unseen_transactions
+from tillbook.streaming.incremental import incremental_load, merge_raw_folder, unseen_transactions
 from tillbook.streaming.summaries import (
     stream_customer_totals,
     stream_daily_sales,
@@ -77,9 +78,9 @@ def test_stored_ids_are_skipped_however_often_they_are_stored(spark, join_strate
     assert values(unseen, "transaction_id") == ["a"]
 
 
-def test_incremental_load_reads_csv_and_stops_at_a_reordered_header(spark, inbox, folder, tmp_path):
+def test_incremental_load_reads_csv_as_the_crawl_does(spark, inbox, folder, tmp_path):
     def load() -> int:
-        return incremental_load(spark, inbox, folder, str(tmp_path / "bookmark"), file_format="csv")
+        return incremental_load(spark, inbox, folder, str(tmp_path / "bookmark"), "csv", day("2025-01-13"))
 
     quoted = csv_line("A", product_category='"Bed, ""Bath"""')
     files = {"a b.csv": [HEADER, quoted], "b.csv.tmp": [HEADER, csv_line("B")]}
@@ -87,10 +88,14 @@ def test_incremental_load_reads_csv_and_stops_at_a_reordered_header(spark, inbox
     assert load() == 1
     assert values(read_processed(spark, folder), "product_category", "source_file") == [('Bed, "Bath"', "a b.csv")]
 
-    reordered = HEADER.replace("gender,age", "age,gender")
-    write_files(f"{inbox}/delivery_date=2024-01-17", {"c.csv": [reordered, csv_line("C")]})
-    with pytest.raises(StreamingQueryException):
-        load()
+    reordered = HEADER.replace("gender,age", "age,gender").replace("_", " ").title() + ",Till"
+    decimal_commas = csv_line("D", price_per_unit="4,99", total_amount="4,99")
+    name = "2024/12/transactions_20241223.csv"
+    write_files(inbox, {name: [reordered, csv_line("C", gender="41", age="Male") + ",7", decimal_commas + ",7"]})
+    assert (load(), load()) == (1, 0)
+    loaded = read_processed(spark, folder).where("transaction_id = 'C'")
+    assert values(loaded, "age", "gender", "till", "delivery_date") == [(41, "Male", "7", day("2024-12-24"))]
+    assert values(loaded, "processed_date", "data_source") == [(day("2025-01-13"), name)]
 
 
 def test_daily_sales_count_a_transaction_once_and_take_late_rows(spark, inbox, folder):
@@ -123,6 +128,61 @@ def test_customer_totals_count_repeated_rows_but_not_repeated_batches(spark, inb
     ]
 
 
+def test_customer_totals_append_small_batches_and_fold_them_in_later(spark, inbox, folder):
+    def append(*customers: str) -> list:
+        write_partitioned(sales_table(spark, *[sale(customer_id=customer) for customer in customers]), inbox)
+        return values(stream_customer_totals(spark, inbox, folder, fold_every=3), "customer_id", "transactions")
+
+    append("C1", "C2")
+    first_files = data_files(folder)
+    assert append("C1") == [("C1", 2), ("C2", 1)] and first_files.items() < data_files(folder).items()
+    assert append("C1") == [("C1", 3), ("C2", 1)] and read_processed(spark, folder).count() == 2
+
+
+def test_customer_totals_refuse_to_recount_rewritten_partitions(spark, inbox, folder, tmp_path):
+    write_partitioned(sales_table(spark, sale("A"), sale("B")), inbox)
+    stream_customer_totals(spark, inbox, folder)
+    upsert_corrections(raw_table(spark, raw_row("A", total_amount="15")), inbox)
+    with pytest.raises(IntegrityError, match="rebuild"):
+        stream_customer_totals(spark, inbox, folder)
+    assert values(stream_customer_totals(spark, inbox, str(tmp_path / "anew")), "transactions", "spending") == [(2, 25)]
+
+
+def test_a_csv_file_that_comes_again_is_not_counted_twice(spark, inbox, folder):
+    name = "2024/12/transactions_20241223.csv"
+    for lines in ([csv_line("A")], [csv_line("A"), csv_line("B", date="n/a")]):
+        write_files(inbox, {name: [HEADER, *lines]})
+        monitored = stream_quality_monitor(spark, inbox, folder, file_format="csv")
+    assert values(monitored) == [(day("2024-12-24"), name, 2, 1, 0.5, True)]
+
+
+def test_merge_keeps_the_newest_file_whatever_the_order_of_arrival(spark, inbox, folder, database, tmp_path):
+    def merge(processed_date: str = "2025-01-13") -> MergeReport:
+        return merge_raw_folder(spark, inbox, folder, database, str(tmp_path / "bookmark"), day(processed_date))[1]
+
+    write_partitioned(sales_table(spark, sale("A", "2024-01-01"), *[sale("S", "2023-05-05")] * 2), folder)
+    untouched = {file: time for file, time in data_files(folder).items() if "year=2023" in file}
+    newer = {"2024/12/t_20241224.csv": [HEADER + ",Till", csv_line("A", total_amount="7") + ", 3 "]}
+    older = {"2024/12/_t_20241223.csv": [HEADER + ",data_source", csv_line("A", age="1") + ",", csv_line("B") + ",web"]}
+    write_files(inbox, newer)
+    with pytest.raises(StreamingQueryException), stop_at_move(lambda target: target.endswith("upsert.cleared")):
+        merge()
+    write_files(inbox, older)
+    assert merge() == MergeReport(inserted=1, replaced=0, unchanged=1, partitions_rewritten=0)
+
+    files = data_files(folder)
+    write_files(inbox, newer | older)
+    assert (merge("2025-02-02").unchanged, merge().unchanged) == (2, 0)
+    assert untouched.items() <= files.items() == data_files(folder).items()
+    merged = spark.table(f"{database}.processed_zone")
+    assert values(merged, "transaction_id", "total_amount", "processed_date", "data_source", "till") == [
+        ("A", 7, day("2025-01-13"), "2024/12/t_20241224.csv", "3"),
+        ("B", 10, day("2025-01-13"), "web", None),
+        *[("S", 10, None, None, None)] * 2,
+    ]
+    assert spark.sql(f"SHOW PARTITIONS {database}.processed_zone").count() == 2
+
+
 def test_an_alert_needs_more_than_five_percent_and_can_be_lifted(spark, inbox, folder):
     deliver(spark, inbox, "2024-01-16", raw_row(None, date=None), *[raw_row()] * 18)
     monitored = stream_quality_monitor(spark, inbox, folder)

@@ -48,10 +48,10 @@ def add_absent_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
-def trim_values(rows: DataFrame) -> DataFrame:
-    """Trim spaces from every text column. Tabs and other white space stay."""
+def trim_values(rows: DataFrame, exact: Sequence[str] = ()) -> DataFrame:
+    """Trim spaces from every text column that is not to stay ``exact``. Tabs and other white space stay."""
     text_columns = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: F.trim(named(name)) for name in text_columns})
+    return rows.withColumns({name: F.trim(named(name)) for name in text_columns if name not in exact})
 
 
 def cast_to_schema(rows: DataFrame, schema: StructType = TRANSACTION) -> DataFrame:
@@ -93,17 +93,26 @@ def add_lineage(rows: DataFrame, processed_date: dt.date, data_source: Column |
     return rows.withColumns({"processed_date": F.lit(processed_date), "data_source": F.lit(data_source)})
 
 
+def stamp_lineage(rows: DataFrame, processed_date: dt.date | None) -> DataFrame:
+    """:func:`add_lineage` with the delivered ``data_source``, or else the row's file. Without a day, do nothing."""
+    if processed_date is None:
+        return rows
+    origins = [name for name in ("data_source", "file_path", "source_file") if name in rows.columns]
+    return add_lineage(rows, processed_date, F.coalesce(*origins, F.lit(None).cast("string")))
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Turn delivered rows into typed transactions, without deduplicating them.
 
     Mandatory values are checked before the numbers are typed, so a sale with an unusable amount is kept,
     with a null amount. The transaction columns come first; any further source columns follow.
+    ``file_path`` is a name and not a delivered value, so it is not trimmed.
     """
     cleaned = (
         raw.transform(normalize_columns)
         .transform(require_columns, MANDATORY_VALUES + POSITIVE_MEASURES)
         .transform(add_absent_columns, TRANSACTION)
-        .transform(trim_values)
+        .transform(trim_values, exact=["file_path"])
         .transform(parse_date)
         .transform(drop_null_keys)
         .transform(cast_to_schema, StructType([*TRANSACTION, *LINEAGE]))

@@ -8,8 +8,9 @@ from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tillbook.functions.measures import row_count
 from tillbook.functions.text import named
+from tillbook.operators.bloom import possible_matches
 from tillbook.operators.sketches import frequent_items
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, spool
 
 BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -51,6 +52,15 @@ class Lookup:
         repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
         return _join_on(salted, repeated.hint("merge"), (*self.keys, "_salt"), how).drop("_salt")
 
+    def matches(self, facts: DataFrame) -> DataFrame:
+        """An inner :meth:`join` for ``facts`` of which few match, such as all stored ids against a day's.
+
+        ``facts`` are scanned once, and what is shuffled follows the size of this table, not theirs.
+        """
+        if not self.is_broadcast:
+            facts = spool(possible_matches(facts, self.rows, self.keys, self.row_count))
+        return self.join(facts)
+
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}

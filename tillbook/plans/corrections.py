@@ -1,6 +1,6 @@
-"""Putting stored transactions right: merging corrections, reloading days and removing repeats.
+"""Putting stored transactions right: merging corrections, reloading days, refiling rows and removing repeats.
 
-A catalog table over a changed folder needs :meth:`CatalogTable.sync_partitions` afterwards.
+A catalog table over a changed folder needs :func:`tillbook.plans.crawl.refresh_processed_table` afterwards.
 """
 
 import datetime as dt
@@ -11,22 +11,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.hashing import row_hash
-from tillbook.functions.measures import row_count
+from tillbook.functions.measures import money_sum, row_count
 from tillbook.functions.text import named
-from tillbook.operators.cleaning import add_absent_columns, add_date_parts, clean_transactions, require_columns
+from tillbook.operators.cleaning import (
+    add_absent_columns,
+    add_date_parts,
+    clean_transactions,
+    require_columns,
+    stamp_lineage,
+)
 from tillbook.operators.dedup import dedup_by_key, latest_delivery
 from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
+from tillbook.plans.crawl import crawl_processed_zone, refresh_processed_table
 from tillbook.plans.load import prepare_load
-from tillbook.schema import PARTITION_KEYS, PROCESSED, STORED_COLUMNS
+from tillbook.schema import PARTITION_KEYS, PROCESSED, PROCESSED_TABLE
+from tillbook.sources.catalog import check_types
 from tillbook.sources.commits import CommitLog
 from tillbook.sources.filesystem import Folder
-from tillbook.sources.parquet import distinct_partitions, in_partitions, read_processed, write_partitioned
-from tillbook.workspace import spool
+from tillbook.sources.parquet import (
+    coarse_listing,
+    distinct_partitions,
+    in_partitions,
+    read_processed,
+    write_partitioned,
+)
+from tillbook.sources.raw_csv import RAW_PARTITION_KEYS, delivery_date
+from tillbook.workspace import checkpoint, spool
 
 log = logging.getLogger(__name__)
 
 _KEY = ("transaction_id",)
+# These say how a transaction came, not what it is. Sending it again in another file is no correction.
+_DELIVERY_COLUMNS = ("file_path", "source_file", "delivery_date", "processed_date")
 
 
 @dataclass(frozen=True)
@@ -39,21 +56,34 @@ class MergeReport:
     partitions_rewritten: int
 
 
-def upsert_corrections(raw: DataFrame, folder: str) -> MergeReport:
+def upsert_corrections(raw: DataFrame, folder: str, processed_date: dt.date | None = None) -> MergeReport:
     """Merge raw rows into the processed folder; each id's latest delivery replaces all its stored rows.
 
-    Only the partitions that lose a row are rewritten; those that just gain rows get new files. Merging the
-    same input again touches no file, and a run that was stopped is completed by the next one.
+    Rows need a ``delivery_date``, or a ``file_path`` that :func:`tillbook.sources.raw_csv.delivery_date` takes it
+    from. All their further columns are stored, and with ``processed_date`` their lineage too. Merging the same input
+    again touches no file, and a run that was stopped is completed by the next one.
     """
     spark = raw.sparkSession
     commits = CommitLog(spark, folder)
     has_data = bool(Folder(spark, folder).glob(f"{PARTITION_KEYS[0]}=*"))
     stored = read_processed(spark, folder, None if has_data else PROCESSED)
-    cleaned = require_columns(clean_transactions(raw), ["delivery_date"])
-    delivered = add_date_parts(latest_delivery(cleaned))
-    corrections = spool(add_absent_columns(delivered, stored.schema).select(*map(named, stored.columns)))
+    cleaned = clean_transactions(raw).drop(*RAW_PARTITION_KEYS)
+    if "delivery_date" not in cleaned.columns and "file_path" in cleaned.columns:
+        cleaned = cleaned.withColumn("delivery_date", delivery_date(F.col("file_path")))
+    delivered = add_date_parts(latest_delivery(require_columns(cleaned, ["delivery_date"])))
+    compared = [name for name in delivered.columns if name not in _DELIVERY_COLUMNS]
+    return merge_transactions(stamp_lineage(delivered, processed_date), stored, commits, compared)
 
-    matches = spool(_stored_matches(stored, corrections))
+
+def merge_transactions(delivered: DataFrame, stored: DataFrame, commits: CommitLog, compared: list[str]) -> MergeReport:
+    """Let each ``delivered`` row, one per id, replace all rows that are ``stored`` under its id in a folder.
+
+    An id that is stored once and agrees in the ``compared`` columns stays as it is. Only the partitions that lose a
+    row are rewritten; those that just gain rows get new files.
+    """
+    check_types(delivered.schema, stored.schema)
+    corrections, stored = spool(delivered), add_absent_columns(stored, delivered.schema)
+    matches = spool(_stored_matches(stored, corrections, compared))
     outdated = matches.where(~F.col("unchanged"))
     replaced = Lookup(outdated.select(*_KEY).distinct(), _KEY)
     unchanged = Lookup(matches.where("unchanged").select(*_KEY), _KEY)
@@ -63,21 +93,26 @@ def upsert_corrections(raw: DataFrame, folder: str) -> MergeReport:
 
     if report.inserted or report.replaced:
         kept = replaced.join(stored.where(in_partitions(PARTITION_KEYS, rewritten)), "left_anti")
-        commits.commit("upsert", kept.unionByName(unchanged.join(corrections, "left_anti")), replace=rewritten)
-    log.info("Merged into %s: %s", folder, report)
+        rows = kept.unionByName(unchanged.join(corrections, "left_anti"), allowMissingColumns=True)
+        commits.commit("upsert", rows, replace=rewritten)
+    log.info("Merged into %s: %s", commits.root, report)
     return report
 
 
-def reload_period(raw: DataFrame, folder: str, first_day: dt.date, last_day: dt.date) -> int:
+def reload_period(
+    raw: DataFrame, folder: str, first_day: dt.date, last_day: dt.date, processed_date: dt.date | None = None
+) -> int:
     """Make the partitions from ``first_day`` to ``last_day`` hold exactly what a load of ``raw`` gives them.
 
     Duplicates are removed before the range is applied, so an id whose first version lies outside the range
-    stays outside. A day for which the load has no rows ends up empty. Returns the rows written.
+    stays outside. A day for which the load has no rows ends up empty. With ``processed_date`` the rows get
+    their lineage. Returns the rows written.
     """
     if last_day < first_day:
         raise ValueError(f"The last day {last_day} is before the first day {first_day}")
     days = (first_day + dt.timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    rows = prepare_load(raw).where(F.col("date").between(first_day, last_day))
+    in_range = prepare_load(raw.drop(*RAW_PARTITION_KEYS)).where(F.col("date").between(first_day, last_day))
+    rows = stamp_lineage(in_range, processed_date)
     commit = CommitLog(raw.sparkSession, folder).commit(
         "reload", rows, replace=[(day.year, day.month, day.day) for day in days]
     )
@@ -85,6 +120,35 @@ def reload_period(raw: DataFrame, folder: str, first_day: dt.date, last_day: dt.
     return commit.row_count
 
 
+def repair_misplaced_rows(spark: SparkSession, folder: str, database: str, table: str = PROCESSED_TABLE) -> DataFrame:
+    """Move every row that lies in another partition than that of its ``date``, where period filters would miss it.
+
+    Partitions that lose rows are rewritten, those that only gain rows get new files, and all others stay untouched.
+    A row without a date stays where it is. The catalog table follows, and a run that was stopped is completed by the
+    next one. Returns, per partition, ``rows_before``, ``moved_out``, ``moved_in``, and ``rows_after`` and ``revenue``
+    as read through the repaired table.
+    """
+    keys, commits = list(PARTITION_KEYS), CommitLog(spark, folder)
+    published = crawl_processed_zone(spark, folder, database, table).table
+    stored = read_processed(spark, folder, published.read().schema)
+    is_misplaced = F.col("date").isNotNull() & ~F.expr(" AND ".join(f"{key} <=> {key}(date)" for key in keys))
+    flows = spool(aggregate(stored, [*keys, "date"], rows_before=row_count()))
+    losing = distinct_partitions(flows.where(is_misplaced), keys)
+    if losing:
+        rewritten = stored.where(in_partitions(keys, losing))
+        refiled = rewritten.withColumns({key: F.expr(f"coalesce({key}(date), {key})") for key in keys})
+        commits.commit("refile", refiled, replace=losing)
+        refresh_processed_table(spark, folder, database, table)
+
+    leaving = flows.withColumn("moved_out", F.when(is_misplaced, F.col("rows_before")))
+    arriving = add_date_parts(flows.where(is_misplaced)).withColumnRenamed("rows_before", "moved_in")
+    after = aggregate(published.read(), keys, rows_after=row_count(), revenue=money_sum())
+    figures = leaving.unionByName(arriving, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
+    counts = {name: F.nvl(F.sum(name), F.lit(0)) for name in ("rows_before", "moved_out", "moved_in", "rows_after")}
+    with coarse_listing(spark):
+        return checkpoint(aggregate(figures, keys, **counts, revenue=money_sum("revenue")))
+
+
 def deduplicate_table(stored: DataFrame, new_folder: str) -> int:
     """Write one row per transaction, with its number of ``copies``, to a new folder; return the rows kept."""
     declared = [name for name in PROCESSED.names if name in stored.columns]
@@ -101,11 +165,11 @@ def deduplicate_folder(spark: SparkSession, folder: str, new_folder: str) -> int
     return kept
 
 
-def _stored_matches(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+def _stored_matches(stored: DataFrame, corrections: DataFrame, compared: list[str]) -> DataFrame:
     """One row per delivered id and partition that holds it; ``unchanged`` if it is stored once, as delivered."""
-    content = row_hash([F.col(name) for name in STORED_COLUMNS])
+    content = row_hash([named(name) for name in compared])
     delivered = Lookup(corrections.select(*_KEY, content.alias("delivered")), _KEY)
-    matched = delivered.join(stored.select(*_KEY, *PARTITION_KEYS, content.alias("stored")))
+    matched = delivered.matches(stored.select(*_KEY, *PARTITION_KEYS, content.alias("stored")))
 
     # After this aggregation an id has at most one row per day, however many copies are stored.
     places = aggregate(

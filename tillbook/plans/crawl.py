@@ -1,10 +1,14 @@
 """Publishing the raw and the processed folder as catalog tables, and keeping them in step."""
 
 import logging
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.operators.cleaning import require_columns
 from tillbook.operators.joins import Lookup
@@ -12,21 +16,26 @@ from tillbook.reports.sales import daily_totals
 from tillbook.schema import PARTITION_KEYS, PROCESSED, PROCESSED_TABLE, RAW_TABLE, STORED_COLUMNS
 from tillbook.sources.catalog import CatalogTable, PartitionChanges, check_types, create_database
 from tillbook.sources.commits import CommitLog
-from tillbook.sources.filesystem import Folder
-from tillbook.sources.listing import files_not_in, has_ending, list_files
+from tillbook.sources.filesystem import Folder, Partition, in_parallel
+from tillbook.sources.listing import files_not_in, has_ending, list_files, partition_values
 from tillbook.sources.parquet import (
     MARKER_ENDINGS,
     coarse_listing,
     distinct_partitions,
     in_partitions,
+    read_files,
     read_processed,
 )
+from tillbook.sources.probes import column_types, probe_files
 from tillbook.sources.raw_csv import RAW_PARTITION_KEYS, list_raw_files, raw_path_partitions, read_records
 from tillbook.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 _RAW_CRAWL = "crawl"
+_MARKERS_AT_ONCE = 1000
+# Table properties: the last change to the folder that the table knows of, and the time of the newest file crawled.
+_LAST_COMMIT, _NEWEST_FILE = "tillbook.last_commit", "tillbook.newest_file_micros"
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,7 @@ class ProcessedCrawl:
     table: CatalogTable
     columns_added: list[str]
     partitions: PartitionChanges
+    markers_hidden: int
 
 
 def crawl_raw_zone(
@@ -74,37 +84,90 @@ def crawl_raw_zone(
         latest = commits.commit(_RAW_CRAWL, rows, replace=outdated_partitions, source_files=files)
 
     published = CatalogTable(spark, database, table)
-    published.register(table_folder, latest.schema, RAW_PARTITION_KEYS)
-    return RawCrawl(published, files, published.sync_partitions())
+    is_known = published.is_stored_in(table_folder)
+    before = _listed(published) if is_known else frozenset()
+    if not is_known or follow_commits(published, commits) is None:
+        published.register(table_folder, latest.schema, RAW_PARTITION_KEYS)
+        folders = Folder(spark, table_folder).partition_folders(RAW_PARTITION_KEYS)
+        published.update_partitions([name for (name,) in folders.values()], ())
+        published.set_properties({_LAST_COMMIT: latest.name})
+    after = _listed(published)
+    return RawCrawl(published, files, PartitionChanges(after - before, before - after))
 
 
 def crawl_processed_zone(
-    spark: SparkSession, folder: str, database: str, table: str = PROCESSED_TABLE
+    spark: SparkSession,
+    folder: str,
+    database: str,
+    table: str = PROCESSED_TABLE,
+    all_footers: bool = False,
+    repoint: bool = False,
 ) -> ProcessedCrawl:
     """Publish a processed folder as an external table, or bring that table up to date.
 
-    The columns come from the footers of all files and must agree with the declared schema. Columns that
-    only newer files have are added to the table, and read as null in the older ones.
-    """
-    kinds = _file_kinds(spark, folder)
-    schema = PROCESSED
-    if "data" in kinds:
-        schema = require_columns(read_processed(spark, folder), STORED_COLUMNS).schema
-        check_types(schema, PROCESSED)
+    The columns come from the files' footers and must agree with the declared schema. Columns that only newer files
+    have are added to the table, and read as null in the older ones. The folder is listed once. A later crawl reads
+    only the footers in new partitions and of files newer than the last crawl's, unless ``all_footers`` is set.
 
-    published = CatalogTable(spark, database, table)
-    columns_added = published.register(folder, schema, PARTITION_KEYS)
-    # Spark skips only markers whose names begin with a dot or an underscore, and applies no name filter to a
-    # partitioned table. Every data file's footer has just been read, so this option skips only markers.
-    published.set_read_options({"ignoreCorruptFiles": str("marker" in kinds).lower()})
-    if "marker" in kinds:
-        log.warning("%s holds marker files; %s will skip files that aren't Parquet", folder, published.name)
-
-    crawled = ProcessedCrawl(published, columns_added, published.sync_partitions())
+    A table takes every visible file in a partition for data, so a marker such as ``orders_metadata`` is renamed
+    there to begin with a dot. A damaged data file always makes a query fail; none is ever skipped.
+    """
+    published, last_commit = CatalogTable(spark, database, table, repoint), CommitLog(spark, folder).last_name()
+    is_known, is_marker = published.is_stored_in(folder), has_ending(MARKER_ENDINGS)
+    if not Folder(spark, folder).exists():
+        columns_added = published.register(folder, PROCESSED, PARTITION_KEYS)
+        return ProcessedCrawl(published, columns_added, published.sync_partitions(), 0)
+
+    found, in_partition = Observation(), is_marker & F.col("file_path").contains("/")
+    summary = (F.count_if(in_partition).alias("markers"), F.max("modified_micros").alias("newest"))
+    files = checkpoint(list_files(spark, folder).observe(found, *summary))
+    if found.get["markers"]:
+        _hide(files.where(in_partition), Folder(spark, folder))
+        log.warning("Renamed %d marker files in the partitions of %s to hidden names", found.get["markers"], folder)
+
+    data_files = unread = files.where(~is_marker)
+    if is_known and not all_footers:
+        listed = Lookup(published.list_partitions(), PARTITION_KEYS)
+        located = listed.join(data_files.select("*", *partition_values(PARTITION_KEYS)), "left")
+        crawled_until = int(published.properties().get(_NEWEST_FILE, 0))
+        unread = located.where(F.col("partition_name").isNull() | (F.col("modified_micros") >= crawled_until))
+    schema = _merged_schema(unread, folder, () if is_known else STORED_COLUMNS)
+    columns_added = published.register(folder, schema if is_known or schema else PROCESSED, PARTITION_KEYS)
+    crawled = ProcessedCrawl(published, columns_added, published.sync_partitions(data_files), found.get["markers"])
+    published.set_properties({_LAST_COMMIT: last_commit, _NEWEST_FILE: str(found.get["newest"] or 0)})
     log.info("Crawled %s into %s; new columns: %s", folder, published.name, ", ".join(columns_added) or "none")
     return crawled
 
 
+def refresh_processed_table(
+    spark: SparkSession, folder: str, database: str, table: str = PROCESSED_TABLE
+) -> tuple[CatalogTable, list[str]]:
+    """Bring a table up to date with the changes committed to its folder; return it and the columns that it gained.
+
+    Only a table that has never been crawled costs a listing of the folder.
+    """
+    published = CatalogTable(spark, database, table)
+    columns_added = follow_commits(published, CommitLog(spark, folder)) if published.is_stored_in(folder) else None
+    if columns_added is None:
+        columns_added = crawl_processed_zone(spark, folder, database, table).columns_added
+    return published, columns_added
+
+
+def follow_commits(table: CatalogTable, commits: CommitLog) -> list[str] | None:
+    """Register the columns and partitions of the changes that the table has not seen, and return the new columns.
+
+    Returns none if the table has no record of what it has seen.
+    """
+    seen, columns_added = table.properties().get(_LAST_COMMIT), []
+    if seen is None:
+        return None
+    for commit in commits.since(seen):
+        columns_added += table.merge_new_columns(commit.schema)
+        table.update_partitions(commit.written_folders, set(commit.replaced_folders) - set(commit.written_folders))
+        table.set_properties({_LAST_COMMIT: commit.name})
+    return columns_added
+
+
 def partition_totals(table: CatalogTable) -> DataFrame:
     """Each partition that the catalog lists, with the rows and revenue that a query finds in it now."""
     contents = daily_totals(table.read())
@@ -125,9 +188,25 @@ def sync_report(table: CatalogTable) -> DataFrame:
     return listings.select(*PARTITION_KEYS, change.alias("change"), "row_count").fillna(0, ["row_count"])
 
 
-def _file_kinds(spark: SparkSession, folder: str) -> set[str]:
-    """Which of ``data`` and ``marker`` files Spark's readers can see in the folder."""
-    if not Folder(spark, folder).exists():
-        return set()
-    found = list_files(spark, folder).select(has_ending(MARKER_ENDINGS)).distinct().collect()
-    return {"marker" if is_marker else "data" for (is_marker,) in found}
+def _listed(table: CatalogTable) -> frozenset[Partition]:
+    return frozenset(tuple(values) for _, *values in table.list_partitions().collect())
+
+
+def _hide(markers: DataFrame, folder: Folder) -> None:
+    def hide(path: str) -> None:
+        parent, _, name = path.rpartition("/")
+        folder.move(path, f"{parent}/.{name}.{uuid.uuid4().hex}")
+
+    for batch in batched(markers.toLocalIterator(), _MARKERS_AT_ONCE):
+        in_parallel(hide, [marker["file_path"] for marker in batch])
+
+
+def _merged_schema(files: DataFrame, folder: str, required: Sequence[str]) -> StructType:
+    """The columns of all ``files``. The executors read the footers, and one file per distinct footer is merged."""
+    footers = probe_files(files.select("file_path"), folder, column_types, "footer")
+    samples = [path for _, path in footers.groupBy("footer").agg(F.min("file_path")).collect()]
+    if not samples:
+        return StructType()
+    schema = require_columns(read_files(files.sparkSession, folder, samples, merge_schemas=True), required).schema
+    check_types(schema, PROCESSED)
+    return schema

@@ -4,9 +4,10 @@ The new folder also learns which raw files are loaded, so it can take the old on
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ from tillbook.operators.joins import Lookup
 from tillbook.quality.stored_files import file_schemas, mistyped_columns
 from tillbook.schema import DATE_PARTS, PARTITION_KEYS, PROCESSED, IntegrityError
 from tillbook.sources.commits import CommitLog
-from tillbook.sources.listing import partition_values
+from tillbook.sources.listing import parent_folder, partition_values
 from tillbook.sources.parquet import empty_table, list_data_files, read_files, read_processed, write_partitioned
-from tillbook.workspace import checkpoint, collect_bounded, parquet_writer, store
+from tillbook.workspace import checkpoint, parquet_writer, store
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 512 * 2**20
 # Spark's reader takes its paths as a list in memory.
-MAX_PATHS = 5_000_000
+PATHS_AT_ONCE = 50_000
 TYPE_REPORT = "_reports/mistyped_columns"
 
 _COMPACTION_REPORT = (
@@ -71,7 +72,7 @@ def compact_partitions(
     return contents.join(before.rows, keys).join(after, keys).select(*StructType.fromDDL(_COMPACTION_REPORT).names)
 
 
-def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFrame:
+def repair_column_types(spark: SparkSession, source: str, target: str, paths_at_once: int = PATHS_AT_ONCE) -> DataFrame:
     """Copy ``source``, whose files disagree on column types, to the new folder ``target`` as declared.
 
     Files are grouped by the schema in their footers and each group is converted on its own. Text that is
@@ -80,10 +81,11 @@ def repair_column_types(spark: SparkSession, source: str, target: str) -> DataFr
     """
     source_commits = CommitLog(spark, source)
     schemas = checkpoint(file_schemas(spark, source))
-    groups = [cast_to_schema(read_files(spark, source, paths), PROCESSED) for paths in _paths_per_schema(schemas)]
-    log.info("Found %d different file schemas in %s", len(groups), source)
-
-    write_partitioned(_union(groups or [empty_table(spark, PROCESSED)]), target, append=False)
+    parquet_writer(empty_table(spark, PROCESSED)).partitionBy(*PARTITION_KEYS).save(target)
+    for batch in _path_batches(schemas, paths_at_once):
+        groups = [cast_to_schema(read_files(spark, source, paths), PROCESSED) for paths in batch]
+        copied = write_partitioned(_union(groups), target)
+        log.info("Copied %d rows with %d different file schemas from %s", copied, len(groups), source)
     _check_partition_counts(spark, source, target)
     CommitLog(spark, target).take_over(source_commits)
     return store(mistyped_columns(schemas), f"{target}/{TYPE_REPORT}")
@@ -107,21 +109,14 @@ def _deal_into_files(rows: DataFrame, sizes: Lookup, file_bytes: int) -> DataFra
     return sizes.join(rows, "left").repartitionById(tasks, task)
 
 
-def _paths_per_schema(schemas: DataFrame) -> list[list[str]]:
-    """For each file schema the paths to read: whole partitions, and single files only where schemas are mixed."""
-    files = schemas.select(
-        "file_path",
-        F.regexp_replace("file_path", "/[^/]*$", "").alias("partition"),
-        F.xxhash64("column_types").alias("schema"),
-    )
+def _path_batches(schemas: DataFrame, size: int) -> Iterator[list[list[str]]]:
+    """The paths to read, ``size`` at a time and grouped by schema: whole partitions, or the files of mixed ones."""
+    files = schemas.select("file_path", parent_folder().alias("partition"), F.xxhash64("column_types").alias("schema"))
     partitions = aggregate(files, ["partition"], is_mixed=F.min("schema") != F.max("schema"))
     path = F.when(F.col("is_mixed"), F.col("file_path")).otherwise(F.col("partition"))
-    to_read = Lookup(partitions, ["partition"]).join(files).select("schema", path).distinct()
-
-    paths = defaultdict(list)
-    for schema, found in collect_bounded(to_read, MAX_PATHS, "paths to read"):
-        paths[schema].append(found)
-    return list(paths.values())
+    to_read = Lookup(partitions, ["partition"]).join(files).select("schema", path.alias("path")).distinct()
+    for batch in batched(to_read.orderBy("path").toLocalIterator(), size):
+        yield [[found for _, found in group] for _, group in groupby(sorted(batch), itemgetter(0))]
 
 
 def _union(tables: Sequence[DataFrame]) -> DataFrame:

@@ -1,19 +1,25 @@
-"""The daily run: catalog the new CSV files, load them once, and refresh the processed table."""
+"""The daily run: catalog the new CSV files, load them once, account for every line, and refresh the table."""
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.hashing import row_hash
+from tillbook.operators.cleaning import add_absent_columns, require_columns, stamp_lineage
 from tillbook.operators.joins import Lookup
-from tillbook.plans.crawl import ProcessedCrawl, RawCrawl, crawl_processed_zone, crawl_raw_zone
+from tillbook.plans.crawl import RawCrawl, crawl_raw_zone, refresh_processed_table
 from tillbook.plans.load import prepare_load
-from tillbook.schema import PROCESSED_TABLE
+from tillbook.quality.audit import LoadAudit, publish_audits
+from tillbook.schema import MANDATORY_VALUES, POSITIVE_MEASURES, PROCESSED, RAW_TRANSACTION, TRANSACTION_COLUMNS
 from tillbook.sources.catalog import CatalogTable
 from tillbook.sources.commits import Commit, CommitLog
 from tillbook.sources.listing import files_not_in
-from tillbook.sources.parquet import distinct_partitions, in_partitions
-from tillbook.sources.raw_csv import RAW_PARTITION_KEYS, raw_path_partitions
+from tillbook.sources.parquet import distinct_partitions, in_partitions, read_processed
+from tillbook.sources.raw_csv import RAW_PARTITION_KEYS, raw_path_partitions, read_lines
+from tillbook.workspace import spool
 
 log = logging.getLogger(__name__)
 
@@ -30,38 +36,69 @@ class NightlyReport:
     columns_added: list[str]
 
 
-def nightly_refresh(spark: SparkSession, raw_folder: str, processed_folder: str, database: str) -> NightlyReport:
+def nightly_refresh(
+    spark: SparkSession,
+    raw_folder: str,
+    processed_folder: str,
+    database: str,
+    processed_date: dt.date | None = None,
+    audit_folder: str | None = None,
+) -> NightlyReport:
     """Load the raw files that no earlier run has loaded, as one load, and publish the result.
 
-    The list of loaded files is stored together with the rows, so the run can be stopped at any point and
-    started again. The catalog learns of new partitions and columns only once the load has succeeded.
-    Ids are made unique within the load; a transaction that is already stored is added again.
+    Ids are made unique within the load; a transaction that is already stored is added again. A file that comes again
+    under its path, touched, extended or amended, adds only the records that this path has not delivered before.
+
+    With ``processed_date`` the rows get their lineage. With ``audit_folder`` the run also keeps there what
+    :class:`tillbook.quality.audit.LoadAudit` describes, and stores nothing unless its counts add up. A column that
+    all new files lack then leads to rejected rows; without an audit it stops the run.
+
+    What was loaded is recorded together with the rows, so the run can be stopped at any point and started again.
+    The catalog learns of new partitions and columns only once the load has succeeded.
     """
     commits = CommitLog(spark, processed_folder)
-    load = _load_new_files(crawl_raw_zone(spark, raw_folder, database), commits)
-    refreshed = _refresh_table(spark, processed_folder, database, commits)
+    raw = crawl_raw_zone(spark, raw_folder, database)
+    load = _load_new_files(raw, raw_folder, commits, processed_date, audited=audit_folder is not None)
+    if audit_folder is not None:
+        publish_audits(spark, commits, _NIGHTLY_LOAD, audit_folder)
+    table, columns_added = refresh_processed_table(spark, processed_folder, database)
 
     counts = (0, 0) if load is None else (load.row_count, load.new_partition_count)
-    report = NightlyReport(refreshed.table, *counts, refreshed.columns_added)
+    report = NightlyReport(table, *counts, columns_added)
     log.info("Loaded %d rows and added %d partitions", report.rows_loaded, report.partitions_added)
     return report
 
 
-def _load_new_files(raw: RawCrawl, commits: CommitLog) -> Commit | None:
-    loaded = commits.source_files(_NIGHTLY_LOAD)
-    unloaded = files_not_in(raw.files, loaded).select(*loaded.columns)
-    new_files = Lookup(unloaded.select("file_path"), ["file_path"])
+def _load_new_files(
+    raw: RawCrawl, raw_folder: str, commits: CommitLog, processed_date: dt.date | None, audited: bool
+) -> Commit | None:
+    spark, loaded = raw.files.sparkSession, commits.source_files(_NIGHTLY_LOAD)
+    new_files = Lookup(files_not_in(raw.files, loaded), ["file_path"])
     if new_files.row_count == 0:
         return None
     partitions = distinct_partitions(raw_path_partitions(new_files.rows), RAW_PARTITION_KEYS)
-    candidates = raw.table.read().where(in_partitions(RAW_PARTITION_KEYS, partitions))
-    rows = prepare_load(new_files.join(candidates, "left_semi").drop(*RAW_PARTITION_KEYS))
-    return commits.commit(_NIGHTLY_LOAD, rows, source_files=loaded.union(unloaded))
-
-
-def _refresh_table(spark: SparkSession, folder: str, database: str, commits: CommitLog) -> ProcessedCrawl:
-    """A table that is already published takes new columns from the load, which spares reading all footers."""
-    table, load = CatalogTable(spark, database, PROCESSED_TABLE), commits.latest(_NIGHTLY_LOAD)
-    if load is None or not table.is_stored_in(folder):
-        return crawl_processed_zone(spark, folder, database)
-    return ProcessedCrawl(table, table.merge_new_columns(load.schema), table.sync_partitions())
+    candidates = raw.table.read().where(in_partitions(RAW_PARTITION_KEYS, partitions)).drop(*RAW_PARTITION_KEYS)
+    if not audited:
+        require_columns(candidates, MANDATORY_VALUES + POSITIVE_MEASURES)
+    records = add_absent_columns(new_files.join(candidates, "left_semi"), RAW_TRANSACTION)
+
+    unseen = records.withColumn("_record_hash", _record_hash())
+    if not new_files.join(loaded, "left_semi").isEmpty():
+        earlier = new_files.join(commits.receipts(_NIGHTLY_LOAD), "left_semi").distinct()
+        keys = ["file_path", "_record_hash"]
+        unseen = Lookup(earlier.toDF(*keys), keys).join(unseen, "left_anti")
+    rows = stamp_lineage(prepare_load(unseen.drop("_record_hash")), processed_date)
+
+    progress = {
+        "source_files": new_files.join(loaded, "left_anti").unionByName(new_files.rows),
+        "receipts": unseen.select("file_path", F.col("_record_hash").alias("record_hash")),
+    }
+    if not audited:
+        return commits.commit(_NIGHTLY_LOAD, rows, **progress)
+    rows, stored = spool(rows), read_processed(spark, commits.root, PROCESSED)
+    audit = LoadAudit(read_lines(spark, raw_folder, new_files.rows), records, rows, stored, processed_date)
+    return commits.commit(_NIGHTLY_LOAD, rows, attachments=audit.tables, check_row_count=audit.check, **progress)
+
+
+def _record_hash() -> Column:
+    return row_hash([F.col(name) for name in TRANSACTION_COLUMNS])

@@ -26,15 +26,12 @@ _TYPE_BITS = {"int": 1, "decimal": 2, "date": 4}
 
 def schema_drift(spark: SparkSession, folder: str, expected: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
     """Per raw file, each column that its header has ``added`` or is ``missing``. Only headers are read."""
-    names, declared = F.coalesce("names", F.array().cast("array<string>")), F.lit(list(expected))
+    return _drift(read_headers(list_raw_files(spark, folder), folder), expected)
 
-    def changes(columns: Column, change: str) -> Column:
-        return F.transform(columns, lambda name: F.struct(name.alias("column_name"), F.lit(change).alias("change")))
 
-    drift = F.concat(
-        changes(F.array_except(names, declared), "added"), changes(F.array_except(declared, names), "missing")
-    )
-    return read_headers(list_raw_files(spark, folder), folder).select("file_path", F.inline(drift))
+def header_drift(lines: DataFrame, expected: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
+    """:func:`schema_drift` for files whose ``lines`` have been read already."""
+    return _drift(lines.where(F.col("line_no") == 1).withColumn("names", header_names(F.col("line_text"))), expected)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -82,6 +79,18 @@ def infer_table_types(rows: DataFrame) -> DataFrame:
     return columns.join(profiles, "position", "left").select("column_name", *_verdict())
 
 
+def _drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
+    names, declared = F.coalesce("names", F.array().cast("array<string>")), F.lit(list(expected))
+
+    def changes(columns: Column, change: str) -> Column:
+        return F.transform(columns, lambda name: F.struct(name.alias("column_name"), F.lit(change).alias("change")))
+
+    drift = F.concat(
+        changes(F.array_except(names, declared), "added"), changes(F.array_except(declared, names), "missing")
+    )
+    return headers.select("file_path", F.inline(drift))
+
+
 def _profile(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the number of non-empty values and the bits of the types that all of them fit."""
     value = F.col("value")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.schema import PARTITION_KEYS, PROCESSED
+from tillbook.schema import PROCESSED
 from tillbook.sources.parquet import list_data_files
 from tillbook.sources.probes import HEALTHY, column_types, parquet_health, probe_files, walk_files
 
 
 def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.parquet`` files that yield no row, with the ``problem``: ``corrupt`` or ``no_rows``."""
-    files = walk_files(spark, folder, depth=len(PARTITION_KEYS)).where(F.col("file_path").endswith(".parquet"))
+    files = walk_files(spark, folder).select("file_path").where(F.col("file_path").endswith(".parquet"))
     return probe_files(files, folder, parquet_health, "problem").where(F.col("problem") != HEALTHY)
 
 

@@ -1,6 +1,7 @@
 """The declared names and types of the retail tables."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -82,6 +83,23 @@ REQUESTS = StructType(
         label_period=StringType(),
     )
 )
+DETAILED_REQUESTS = StructType(
+    _fields(
+        request_id=LongType(),
+        submitted_at=TimestampNTZType(),
+        request_text=StringType(),
+        stakeholder_email=StringType(),
+        label_answerable=BooleanType(),
+        label_table=StringType(),
+        label_measures=StringType(),
+        label_dimension=StringType(),
+        label_split=StringType(),
+        label_filter=StringType(),
+        label_first_day=DateType(),
+        label_last_day=DateType(),
+        label_top=IntegerType(),
+    )
+)
 QUERY_RUNS = StructType(
     _fields(
         run_id=LongType(),

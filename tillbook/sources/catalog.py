@@ -3,9 +3,10 @@
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillbook.schema import SchemaError
 from tillbook.sources.filesystem import NULL_PARTITION_VALUE, Folder, Partition, parse_partition
 from tillbook.sources.listing import partition_values
 from tillbook.sources.parquet import MAX_PARTITIONS, list_data_files
-from tillbook.workspace import collect_bounded, new_folder
+from tillbook.workspace import collect_bounded, new_folder, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,14 @@ def scratch_database(spark: SparkSession, name: str | None = None) -> str:
     return name
 
 
+def is_scratch_database(spark: SparkSession, name: str) -> bool:
+    """Whether this application has made the database in its work folder, so that nobody else relies on its tables."""
+    if not spark.catalog.databaseExists(quote_name(name)):
+        return False
+    location = Folder(spark, unquote(spark.catalog.getDatabase(quote_name(name)).locationUri))
+    return location.root.startswith(Folder(spark, shared_folder(spark)).root)
+
+
 @dataclass(frozen=True)
 class PartitionChanges:
     """What a synchronisation did to the catalog's list of partitions."""
@@ -45,10 +54,14 @@ class PartitionChanges:
 
 
 class CatalogTable:
-    """An external table with integer partition keys, which need not exist yet."""
+    """An external table with integer partition keys, which need not exist yet.
+
+    If the name is taken by an external table over another folder, publishing fails unless ``repoint`` is set.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, table: str):
+    def __init__(self, spark: SparkSession, database: str, table: str, repoint: bool = False):
         self._spark = spark
+        self._repoint = repoint
         self._database = database
         self.name = f"{quote_name(database)}.{quote_name(table)}"
 
@@ -109,9 +122,11 @@ class CatalogTable:
             self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_list(new)})")
         return new.names
 
-    def set_read_options(self, options: Mapping[str, str]) -> None:
-        """Change options of the file reader for everyone who queries the table."""
-        self._spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({_property_list(options)})")
+    def properties(self) -> dict[str, str]:
+        return self._describe().get("table_properties", {})
+
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        self._spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_property_list(properties)})")
 
     def list_partitions(self) -> DataFrame:
         """The catalog's partitions: an unpadded ``partition_name`` and one integer column per key."""
@@ -123,31 +138,43 @@ class CatalogTable:
         ]
         return values.select(F.concat_ws("/", *parts).alias("partition_name"), *keys)
 
-    def sync_partitions(self) -> PartitionChanges:
+    def sync_partitions(self, data_files: DataFrame | None = None) -> PartitionChanges:
         """Register the folders that hold data and unregister the partitions whose data is gone.
 
+        The executors list the ``data_files`` unless the caller has done so, and one name per partition is fetched.
         A partition that was pointed at a folder elsewhere stays for as long as that folder holds data.
         """
         self._require_external()
         keys, before = self.partition_keys(), self._partition_names()
-        found = self._folders_with_data(keys)
-        if before:
+        found, listed = self._folders_with_data(keys, data_files), dict(before)
+        if before.keys() - found.keys() or any(not found[values].endswith(name) for values, name in before.items()):
             self._spark.sql(f"MSCK REPAIR TABLE {self.name} DROP PARTITIONS")
-        listed = self._partition_names() if before else {}
+            listed = self._partition_names()
 
         for partition in listed.keys() - found.keys():
             clause = _partition_clause(listed[partition])
             if list_data_files(self._spark, self._partition_location(clause)).isEmpty():
                 self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
-        for batch in batched(found.keys() - listed.keys(), _PARTITIONS_PER_STATEMENT):
-            self._add_partitions(keys, {partition: found[partition] for partition in batch})
+                del listed[partition]
+        self._add_partitions(keys, {partition: found[partition] for partition in found.keys() - listed.keys()})
 
         self._spark.catalog.refreshTable(self.name)
-        after = self._partition_names()
-        changes = PartitionChanges(frozenset(after.keys() - before.keys()), frozenset(before.keys() - after.keys()))
+        after = listed.keys() | found.keys()
+        changes = PartitionChanges(frozenset(after - before.keys()), frozenset(before.keys() - after))
         log.info("%s gained %d partitions and lost %d", self.name, len(changes.added), len(changes.dropped))
         return changes
 
+    def update_partitions(self, filled: Iterable[str], emptied: Iterable[str]) -> None:
+        """Register and unregister the partitions in these folders of the table, without listing any others."""
+        self._require_external()
+        keys, root = self.partition_keys(), Folder(self._spark, self.location())
+        spellings = {name for folder in emptied for name in (folder, _partition_name(keys, parse_partition(folder)))}
+        for names in batched(spellings, _PARTITIONS_PER_STATEMENT):
+            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(_partition_clause, names))}")
+        unlisted = [folder for folder in filled if not self._lists_padded(keys, folder)]
+        self._add_partitions(keys, {parse_partition(folder): root.path(folder) for folder in unlisted})
+        self._spark.catalog.refreshTable(self.name)
+
     def set_partition(self, values: Mapping[str, int], folder: str) -> None:
         """Make one partition read from ``folder``, adding it if it is absent. Its old files stay in place."""
         keys = self.partition_keys()
@@ -169,6 +196,8 @@ class CatalogTable:
         create_database(self._spark, self._database)
         if self.exists():
             self._require_external()
+            if not self._repoint and not self.is_stored_in(folder):
+                raise SchemaError(f"{self.name} already stands for {self.location()}; it is not pointed elsewhere")
             self._spark.sql(f"DROP TABLE {self.name}")
         location = quote_text(Folder(self._spark, folder).root)
         self._spark.sql(f"CREATE TABLE {self.name} {layout} LOCATION {location}")
@@ -191,12 +220,19 @@ class CatalogTable:
         listing = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {parse_partition(name): name for (name,) in listing}
 
-    def _folders_with_data(self, keys: Sequence[str]) -> dict[Partition, str]:
+    def _lists_padded(self, keys: Sequence[str], folder: str) -> bool:
+        """Whether a folder like ``month=01`` is registered under that spelling, as Spark's own discovery does it."""
+        if folder == _partition_name(keys, parse_partition(folder)):
+            return False
+        return not self._spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clause(folder)}").isEmpty()
+
+    def _folders_with_data(self, keys: Sequence[str], files: DataFrame | None) -> dict[Partition, str]:
         root = Folder(self._spark, self.location())
         if not root.exists():
             return {}
         layout = "^(" + "/".join(f"{key}=[^/]+" for key in keys) + ")/[^/]+$"
-        names = list_data_files(self._spark, root.root).select(F.regexp_extract("file_path", layout, 1).alias("name"))
+        files = list_data_files(self._spark, root.root) if files is None else files
+        names = files.select(F.regexp_extract("file_path", layout, 1).alias("name"))
         found = {}
         for (name,) in collect_bounded(names.where("name != ''").distinct(), MAX_PARTITIONS, "partitions"):
             other = found.setdefault(parse_partition(name), root.path(name))
@@ -205,12 +241,12 @@ class CatalogTable:
         return found
 
     def _add_partitions(self, keys: Sequence[str], folders: Mapping[Partition, str]) -> None:
-        clauses = []
-        for partition, folder in folders.items():
-            values = [NULL_PARTITION_VALUE if value is None else value for value in partition]
-            name = "/".join(f"{key}={value}" for key, value in zip(keys, values))
-            clauses.append(f"{_partition_clause(name)} LOCATION {quote_text(folder)}")
-        self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        for batch in batched(folders.items(), _PARTITIONS_PER_STATEMENT):
+            clauses = [
+                f"{_partition_clause(_partition_name(keys, partition))} LOCATION {quote_text(folder)}"
+                for partition, folder in batch
+            ]
+            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -237,6 +273,10 @@ def _property_list(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in properties.items())
 
 
+def _partition_name(keys: Sequence[str], partition: Partition) -> str:
+    return "/".join(f"{key}={NULL_PARTITION_VALUE if value is None else value}" for key, value in zip(keys, partition))
+
+
 def _partition_clause(name: str) -> str:
     """``PARTITION (year = '2024', month = '1')`` for ``year=2024/month=1``."""
     assignments = []

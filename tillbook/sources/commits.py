@@ -11,20 +11,24 @@ only one writer per folder at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.schema import PARTITION_KEYS
-from tillbook.sources.filesystem import Folder, Partition
+from tillbook.sources.filesystem import Folder, Partition, in_parallel, parse_partition
 from tillbook.sources.listing import FILE_LIST_SCHEMA
 from tillbook.sources.parquet import empty_table, write_partitioned
+from tillbook.workspace import parquet_writer
 
 RECORDS_FOLDER = "_commits"
 STAGING_FOLDER = "_staging"
 SUPERSEDED_FOLDER = "_superseded"
+# Which records each source file has delivered.
+RECEIPT_SCHEMA = "file_path string, record_hash bigint"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class Commit:
     schema_json: dict
     replaced_folders: list[str]
     batch_id: int | None
+    written_folders: list[str] = field(default_factory=list)
 
     @property
     def schema(self) -> StructType:
@@ -52,6 +57,7 @@ class CommitLog:
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._keys = tuple(keys)
+        self.root = self._folder.root
         for record in self._folder.glob(f"{RECORDS_FOLDER}/*.{{staged,cleared}}"):
             self._complete(self._read(record))
 
@@ -62,27 +68,35 @@ class CommitLog:
         replace: Iterable[Partition] = (),
         source_files: DataFrame | None = None,
         batch_id: int | None = None,
+        receipts: DataFrame | None = None,
+        attachments: Mapping[str, DataFrame] | None = None,
+        check_row_count: Callable[[int], None] | None = None,
     ) -> Commit:
         """Add ``rows`` in place of whatever the partitions in ``replace`` hold.
 
-        ``source_files`` and ``batch_id`` say how far ``job`` has come in its input. They take effect
-        together with the rows.
+        ``source_files``, ``batch_id`` and ``receipts`` say how far ``job`` has come in its input. They and any
+        further ``attachments`` take effect together with the rows. ``check_row_count`` is told how many rows were
+        written and can call the change off by raising.
         """
-        staging = f"{STAGING_FOLDER}/{uuid.uuid4().hex}"
+        staging, replace = f"{STAGING_FOLDER}/{uuid.uuid4().hex}", set(replace)
         row_count = write_partitioned(rows, self._folder.path(f"{staging}/rows"), self._keys, append=False)
-        if source_files is not None:
-            source_files.to(StructType.fromDDL(FILE_LIST_SCHEMA)).write.parquet(self._folder.path(f"{staging}/files"))
-
-        live = self._folder.partition_folders(self._keys)
-        staged = self._folder.partition_folders(self._keys, under=f"{staging}/rows")
+        for name, table in {"files": source_files, "receipts": receipts, **(attachments or {})}.items():
+            if table is not None:
+                parquet_writer(table).save(self._folder.path(f"{staging}/{name}"))
+        if check_row_count is not None:
+            check_row_count(row_count)
+
+        staged = self._staged_folders(staging)
+        live = self._folder.find_partitions(self._keys, staged.keys() | replace)
         commit = Commit(
             name=f"{len(self._folder.glob(f'{RECORDS_FOLDER}/*')):010d}-{job}",
             staging=staging,
             row_count=row_count,
             new_partition_count=len(staged.keys() - live.keys()),
             schema_json=rows.schema.jsonValue(),
-            replaced_folders=[folder for partition in set(replace) for folder in live.get(partition, [])],
+            replaced_folders=[folder for partition in replace for folder in live.get(partition, [])],
             batch_id=batch_id,
+            written_folders=[live.get(partition, [name])[0] for partition, name in staged.items()],
         )
         self._folder.write_text(f"{staging}/record", json.dumps(asdict(commit)))
         self._folder.move(f"{staging}/record", f"{RECORDS_FOLDER}/{commit.name}.staged")
@@ -94,6 +108,29 @@ class CommitLog:
         records = self._folder.glob(f"{RECORDS_FOLDER}/{'[0-9]' * 10}-{job}.done")
         return self._read(records[-1]) if records else None
 
+    def since(self, name: str = "", job: str = "*") -> list[Commit]:
+        """The changes after the one with this name, oldest first; by default all changes of all jobs."""
+        records = self._folder.glob(f"{RECORDS_FOLDER}/{'[0-9]' * 10}-{job}.done")
+        return in_parallel(self._read, [record for record in records if record > f"{RECORDS_FOLDER}/{name}.done"])
+
+    def last_name(self) -> str:
+        """The name of the last change; empty before the first."""
+        records = self._folder.glob(f"{RECORDS_FOLDER}/*.done")
+        return records[-1].removeprefix(f"{RECORDS_FOLDER}/").removesuffix(".done") if records else ""
+
+    def attachment(self, commit: Commit, name: str) -> DataFrame | None:
+        """The table that was stored with a change under this name, if any."""
+        path = f"{commit.staging}/{name}"
+        return self._spark.read.parquet(self._folder.path(path)) if self._folder.exists(path) else None
+
+    def receipts(self, job: str) -> DataFrame:
+        """The receipts of all changes that ``job`` has made."""
+        schema = StructType.fromDDL(RECEIPT_SCHEMA)
+        paths = list(filter(self._folder.exists, (f"{commit.staging}/receipts" for commit in self.since(job=job))))
+        if not paths:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*map(self._folder.path, paths))
+
     def has_batch(self, job: str, batch_id: int) -> bool:
         """Whether the streaming ``job`` has already stored this batch."""
         latest = self.latest(job)
@@ -115,7 +152,8 @@ class CommitLog:
         for job in sorted({record.partition("-")[2].removesuffix(".done") for record in records}):
             latest = original.latest(job)
             if original._folder.exists(f"{latest.staging}/files"):
-                self.commit(job, empty_table(self._spark, latest.schema), source_files=original.source_files(job))
+                no_rows = empty_table(self._spark, latest.schema)
+                self.commit(job, no_rows, source_files=original.source_files(job), receipts=original.receipts(job))
 
     def _read(self, record: str) -> Commit:
         return Commit(**json.loads(self._folder.read_text(record)))
@@ -124,21 +162,25 @@ class CommitLog:
         """Carry out a recorded change. The record's ending tells which half is still to do."""
         record = f"{RECORDS_FOLDER}/{commit.name}"
         if self._folder.exists(f"{record}.staged"):
-            for folder in filter(self._folder.exists, commit.replaced_folders):
-                self._move_files(folder, f"{SUPERSEDED_FOLDER}/{commit.name}/{folder}")
+            self._move_all({name: f"{SUPERSEDED_FOLDER}/{commit.name}/{name}" for name in commit.replaced_folders})
             self._folder.move(f"{record}.staged", f"{record}.cleared")
 
-        rows = f"{commit.staging}/rows"
-        live = self._folder.partition_folders(self._keys)
-        for partition, (staged,) in self._folder.partition_folders(self._keys, under=rows).items():
-            self._move_files(staged, live.get(partition, [staged.removeprefix(f"{rows}/")])[0])
+        staged = self._staged_folders(commit.staging)
+        targets = {parse_partition(folder): folder for folder in commit.written_folders}
+        self._move_all({f"{commit.staging}/rows/{name}": targets.get(values, name) for values, name in staged.items()})
         self._folder.move(f"{record}.cleared", f"{record}.done")
 
-    def _move_files(self, source: str, target: str) -> None:
-        if not self._folder.exists(target):
-            self._folder.move(source, target)
-            return
-        for file in self._folder.glob(f"{source}/*"):
-            destination = target + file.removeprefix(source)
-            if not self._folder.exists(destination):
-                self._folder.move(file, destination)
+    def _staged_folders(self, staging: str) -> dict[Partition, str]:
+        folders = self._folder.partition_folders(self._keys, under=f"{staging}/rows")
+        return {partition: folder.removeprefix(f"{staging}/rows/") for partition, (folder,) in folders.items()}
+
+    def _move_all(self, targets: Mapping[str, str]) -> None:
+        """Move what is left of each folder: as a whole if its target is new, and else file by file."""
+
+        def moves_for(source: str) -> list[tuple[str, str]]:
+            if not self._folder.exists(targets[source]):
+                return [(source, targets[source])] if self._folder.exists(source) else []
+            moves = [(file, targets[source] + file.removeprefix(source)) for file in self._folder.glob(f"{source}/*")]
+            return [(file, target) for file, target in moves if not self._folder.exists(target)]
+
+        in_parallel(lambda move: self._folder.move(*move), chain.from_iterable(in_parallel(moves_for, targets)))

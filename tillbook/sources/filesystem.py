@@ -1,7 +1,9 @@
 """Metadata operations on a folder, through the same Hadoop file system that Spark uses for it."""
 
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,8 @@ Partition = tuple[int | None, ...]
 # How Spark writes a null partition value in folder names and listings.
 NULL_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_CALLS_AT_ONCE = 16
+
 
 class Folder:
     """A folder on any file system. Methods take and return paths relative to it, and none deletes."""
@@ -66,10 +70,16 @@ class Folder:
 
     def partition_folders(self, keys: Sequence[str], under: str = "") -> dict[Partition, list[str]]:
         """The ``key=value`` folders of each partition. ``month=01`` and ``month=1`` are the same partition."""
-        folders = defaultdict(list)
-        for folder in self.glob("/".join(filter(None, [under, *(f"{key}=*" for key in keys)]))):
-            folders[parse_partition(folder.removeprefix(under).lstrip("/"))].append(folder)
-        return dict(folders)
+        return _by_partition(self.glob("/".join(filter(None, [under, *(f"{key}=*" for key in keys)]))), under)
+
+    def find_partitions(self, keys: Sequence[str], wanted: Collection[Partition]) -> dict[Partition, list[str]]:
+        """Like :meth:`partition_folders` for the ``wanted`` ones, listing only the folders that lead to them."""
+        folders = [""]
+        for depth, key in enumerate(keys, start=1):
+            beginnings = {partition[:depth] for partition in wanted}
+            below = (child for parent in folders for child in self.glob(f"{parent}/{key}=*".lstrip("/")))
+            folders = [folder for folder in below if parse_partition(folder) in beginnings]
+        return _by_partition(folders)
 
     def _entry(self, relative: str):
         return self._hadoop_path(self.path(relative))
@@ -79,3 +89,21 @@ def parse_partition(name: str) -> Partition:
     """The values in a name like ``year=2024/month=01/day=5``."""
     values = [part.partition("=")[2] for part in name.split("/")]
     return tuple(None if value == NULL_PARTITION_VALUE else int(value) for value in values)
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def in_parallel[T, R](call: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
+    """Make file system calls side by side. On an object store each one is slow, and a rename is a copy."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, arguments))
+
+
+def _by_partition(folders: Iterable[str], under: str = "") -> dict[Partition, list[str]]:
+    grouped = defaultdict(list)
+    for folder in folders:
+        grouped[parse_partition(folder.removeprefix(under).lstrip("/"))].append(folder)
+    return dict(grouped)

@@ -8,23 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.filesystem import Folder
+from tillbook.sources.probes import walk_files
 
 # A file counts as unchanged while these three values stay the same.
 FILE_LIST_SCHEMA = "file_path string, bytes bigint, modified_micros bigint"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's readers see in all subfolders; their content is not read.
+    """The files that Spark's readers see in all subfolders, listed by the executors; their content is not read."""
+    return walk_files(spark, folder).where((F.col("bytes") > 0) & ~is_hidden(F.col("file_path")))
 
-    Like those readers, this leaves out empty files and names that begin with a dot or an underscore.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        scanned_file_path(spark, folder).alias("file_path"),
-        F.col("length").alias("bytes"),
-        F.unix_micros("modificationTime").alias("modified_micros"),
-        F.col("_metadata.file_path").alias("file_uri"),
-    )
+
+def is_hidden(path: Column) -> Column:
+    """True for the relative paths that Spark's readers skip."""
+    return path.rlike(r"(^|/)[._]|\._COPYING_(/|\z)")
+
+
+def parent_folder(column: str = "file_path") -> Column:
+    """The folder part of a relative path; empty for a file at the top."""
+    return F.regexp_replace(column, r"(^|/)[^/]*\z", "")
 
 
 def scanned_file_path(spark: SparkSession, folder: str) -> Column:

@@ -11,7 +11,7 @@ from tillbook.functions.measures import row_count
 from tillbook.functions.text import named
 from tillbook.schema import PARTITION_KEYS
 from tillbook.session import COMPILABLE_CODE, default_settings
-from tillbook.sources.filesystem import Folder, Partition
+from tillbook.sources.filesystem import Folder, Partition, escape_glob
 from tillbook.sources.listing import has_ending, list_files, not_ending_in
 from tillbook.workspace import collect_bounded, parquet_writer
 
@@ -72,11 +72,12 @@ def read_processed(spark: SparkSession, folder: str, schema: StructType | None =
     return reader.schema(schema).parquet(folder).select(*map(named, schema.names))
 
 
-def read_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
-    """Scan some files or partitions of a folder, all with the same schema, keeping their partition keys."""
+def read_files(spark: SparkSession, folder: str, paths: Sequence[str], merge_schemas: bool = False) -> DataFrame:
+    """Scan some files or partitions of a folder with their partition keys and the columns of one file, or of all."""
     root = Folder(spark, folder)
     with coarse_listing(spark):
-        return _data_reader(spark).option("basePath", root.root).parquet(*map(root.path, paths))
+        reader = _data_reader(spark).options(basePath=root.root, mergeSchema=merge_schemas)
+        return reader.parquet(*(escape_glob(root.path(path)) for path in paths))
 
 
 def coarse_listing(spark: SparkSession) -> AbstractContextManager:

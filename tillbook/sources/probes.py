@@ -1,12 +1,14 @@
 """Looking into many files one by one, spread over the executors.
 
-Spark's readers apply one schema to a whole folder and scan files from end to end. The questions here
-concern single files and need only their first line or their footer, so the tasks open the files with Arrow.
+Spark's readers list a folder on one machine, skip some names, apply one schema to all files and scan them from
+end to end. Listing every file, or asking for only a first line or a footer, is therefore done by tasks with Arrow.
 """
 
+import io
 import json
 import sys
 from collections.abc import Callable, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,6 +32,9 @@ HEALTHY, NO_ROWS, CORRUPT = "healthy", "no_rows", "corrupt"
 # Hadoop's names for file systems that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READ_BYTES = 64 * 1024
+_ROWS_AT_ONCE = 10_000
+_COMPRESSED = r"\.(bz2|gz|lz4|zst)\z"
+_ENTRIES = "file_path string, bytes bigint, modified_micros bigint"
 
 
 def first_line(storage: arrow_fs.FileSystem, path: str) -> str:
@@ -77,42 +83,78 @@ def probe_files(files: DataFrame, folder: str, probe: Probe, name: str) -> DataF
     return spread.mapInArrow(probe_batches, StructType([*files.schema, StructField(name, StringType())]))
 
 
-def walk_files(spark: SparkSession, folder: str, depth: int) -> DataFrame:
-    """The ``file_path`` of every file under ``folder``, including the empty ones that Spark never lists.
+def walk_files(spark: SparkSession, folder: str, hidden_folders: bool = False) -> DataFrame:
+    """``file_path``, ``bytes`` and ``modified_micros`` of every file under ``folder``, whatever its name or size.
 
-    One task walks down ``depth`` levels; the folders found there are shared out among the executors.
-    Folders that Spark's readers skip, whose names begin with a dot or an underscore, are skipped too.
+    One task lists the top two levels, which name years and months; the folders found there are shared out among
+    the executors. Folders whose names begin with a dot or an underscore are entered only with ``hidden_folders``.
+    The checksum that Hadoop keeps beside a file on a local disk is part of that file and is not listed.
     """
     uri = arrow_uri(spark, folder)
-    entries_schema = "file_path string, is_folder boolean"
 
     def descend(levels: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = arrow_fs.FileSystem.from_uri(uri)
             for batch in batches:
-                for entry in batch.to_pylist():
-                    found = _entries_below(storage, root, entry["file_path"], entry["is_folder"], levels)
-                    yield pa.RecordBatch.from_pylist(list(found), batch.schema)
+                yield batch.filter(batch["bytes"].is_valid())
+                for path in batch["file_path"].filter(batch["bytes"].is_null()).to_pylist():
+                    for found in batched(_entries_below(storage, root, path, levels, hidden_folders), _ROWS_AT_ONCE):
+                        yield pa.RecordBatch.from_pylist(list(found), batch.schema)
 
         return walk
 
-    top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
-    shared_out = top.mapInArrow(descend(depth), entries_schema).repartition(
-        spark.sparkContext.defaultParallelism, "file_path"
-    )
-    return shared_out.mapInArrow(descend(float("inf")), entries_schema).select("file_path")
-
-
-def _entries_below(
-    storage: arrow_fs.FileSystem, root: str, path: str, is_folder: bool, levels: float
-) -> Iterator[dict]:
-    if not is_folder or levels == 0:
-        yield {"file_path": path, "is_folder": is_folder}
-        return
-    for child in storage.get_file_info(arrow_fs.FileSelector(f"{root}/{path}")):
-        if child.is_file or not child.base_name.startswith((".", "_")):
-            child_path = f"{path}/{child.base_name}".lstrip("/")
-            yield from _entries_below(storage, root, child_path, not child.is_file, levels - 1)
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path").to(StructType.fromDDL(_ENTRIES))
+    shared_out = top.mapInArrow(descend(2), _ENTRIES).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return shared_out.mapInArrow(descend(float("inf")), _ENTRIES)
+
+
+def _entries_below(storage: arrow_fs.FileSystem, root: str, path: str, levels: float, hidden: bool) -> Iterator[dict]:
+    """The files down to ``levels`` below a folder, and the folders at that depth, which have no size."""
+    children = storage.get_file_info(arrow_fs.FileSelector(f"{root}/{path}"))
+    checksums = {f".{child.base_name}.crc" for child in children}
+    for child in children:
+        child_path = f"{path}/{child.base_name}".lstrip("/")
+        if child.is_file:
+            if child.base_name not in checksums:
+                yield {"file_path": child_path, "bytes": child.size, "modified_micros": child.mtime_ns // 10**6 * 1000}
+        elif hidden or not child.base_name.startswith((".", "_")):
+            if levels > 1:
+                yield from _entries_below(storage, root, child_path, levels - 1, hidden)
+            else:
+                yield {"file_path": child_path}
+
+
+def read_file_lines(files: DataFrame, folder: str) -> DataFrame:
+    """Every line of the listed ``files`` as ``file_path``, ``split``, ``serial`` and ``value``, whatever their names.
+
+    A file that is not compressed is cut into splits like in Spark's own scans. ``split`` is the offset at which a
+    line's split begins, and ``serial`` numbers the lines of that split from 0.
+    """
+    spark = files.sparkSession
+    uri, split_bytes = arrow_uri(spark, folder), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = arrow_fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path, start, end in zip(*batch.to_pydict().values()):
+                for lines in batched(enumerate(_lines_between(storage, f"{root}/{path}", start, end)), _ROWS_AT_ONCE):
+                    columns = [[path] * len(lines), [start] * len(lines), *zip(*lines)]
+                    yield pa.record_batch(columns, names=["file_path", "split", "serial", "value"])
+
+    step = F.when(F.col("file_path").rlike(_COMPRESSED), 2**62).otherwise(split_bytes)
+    splits = files.select("file_path", F.explode(F.sequence(F.lit(0), F.col("bytes"), step)).alias("split"))
+    spread = splits.withColumn("end", F.col("split") + step).repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read_splits, "file_path string, split bigint, serial bigint, value string")
+
+
+def _lines_between(storage: arrow_fs.FileSystem, path: str, start: int, end: int) -> Iterator[str]:
+    """The lines that begin from byte ``start`` to before ``end``."""
+    opened = storage.open_input_file(path) if start else storage.open_input_stream(path, compression="detect")
+    with io.BufferedReader(opened, _READ_BYTES) as file:
+        position = file.seek(start - 1) + len(file.readline()) if start else 0
+        while position < end and (line := file.readline()):
+            position += len(line)
+            yield line.removesuffix(b"\n").decode(errors="replace")
 
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:

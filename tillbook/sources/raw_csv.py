@@ -6,8 +6,10 @@ files are still split over many tasks.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_syntax import header_names, split_record, unquote
@@ -15,8 +17,9 @@ from tillbook.functions.measures import row_count
 from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
 from tillbook.schema import TRANSACTION_COLUMNS
-from tillbook.sources.listing import has_ending, list_files, scanned_file_path
-from tillbook.sources.probes import first_line, probe_files
+from tillbook.sources.filesystem import Folder, escape_glob
+from tillbook.sources.listing import has_ending, is_hidden, not_ending_in, parent_folder, scanned_file_path
+from tillbook.sources.probes import first_line, probe_files, read_file_lines, walk_files
 from tillbook.workspace import collect_bounded, spool
 
 # Unfinished uploads, logs and folder placeholders, which are never data whatever they hold.
@@ -25,6 +28,9 @@ RAW_PARTITION_KEYS = ("raw_year", "raw_month")
 FILE_COLUMNS = ("file_path", *RAW_PARTITION_KEYS)
 MAX_COLUMNS = 10_000
 
+# A scan opens a file only if its path hashes to the slot of a wanted one. This bounds the list of slots.
+_PATH_SLOTS = 2**16
+
 
 def is_data_file() -> Column:
     """True if ``file_path`` does not have one of the excluded endings."""
@@ -32,8 +38,8 @@ def is_data_file() -> Column:
 
 
 def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The data files in all subfolders of a raw folder."""
-    return list_files(spark, folder).where(is_data_file())
+    """The data files that aren't empty in all subfolders of a raw folder, however their names begin."""
+    return walk_files(spark, folder, hidden_folders=True).where(is_data_file() & (F.col("bytes") > 0))
 
 
 def read_headers(files: DataFrame, folder: str) -> DataFrame:
@@ -68,31 +74,29 @@ def read_records(
     positions = [F.nullif(F.array_position("names", name), F.lit(0)).cast("int") for name in columns]
     layouts = Lookup(
         headers.where(F.col("names").isNotNull()).select(
-            "file_uri",
             "file_path",
             *file_columns,
             F.array_size("names").alias("field_count"),
             F.array(*positions).alias("positions"),
         ),
-        ["file_uri", "field_count"],
+        ["file_path", "field_count"],
     )
 
-    # Files older than all the listed ones are not even opened, which keeps a daily run to the day's files.
-    oldest = headers.agg(F.min("modified_micros")).first()[0]
-    lines = _lines_after_header(files.sparkSession, folder).where(
-        F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
-    )
-    records = lines.select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        split_record(_without_carriage_return(F.col("value"))).alias("fields"),
-    ).withColumn("field_count", F.array_size("fields"))
+    # Only the CSV reader can skip each file's first line; no line holds its separator. It also skips lines of
+    # white space, which are records in a file of one column.
+    reader = files.sparkSession.read.format("csv").options(header=True, sep="\n", quote="")
+    lines = _lines_of(headers, folder, reader, 1, F.array_size("names").eqNullSafe(1)).where(F.col("line_text") != "")
+    records = lines.select("file_path", split_record(F.col("line_text")).alias("fields"))
+    records = records.withColumn("field_count", F.array_size("fields"))
 
     picked = layouts.join(records).select(
         "file_path",
         *file_columns,
         *[F.try_element_at("fields", F.col("positions")[index]).alias(f"_{index}") for index in range(len(columns))],
     )
-    values = [_field_value(F.col(f"_{index}")).alias(_column_name(name)) for index, name in enumerate(columns)]
+    # A delivered column keeps its name unless that is empty or describes the file itself.
+    names = [f"_delivered_{name}" if name in ("", *FILE_COLUMNS, *file_columns) else name for name in columns]
+    values = [_field_value(F.col(f"_{index}")).alias(name) for index, name in enumerate(names)]
     return picked.select("file_path", *file_columns, *values)
 
 
@@ -106,20 +110,28 @@ def raw_path_partitions(rows: DataFrame, column: str = "file_path") -> DataFrame
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a raw folder as ``file_path``, ``line_no`` (from 1) and ``line_text``.
+def file_stamp(path: Column) -> Column:
+    """The first eight consecutive digits in a file's name, normally its day as ``yyyyMMdd``; empty without."""
+    return F.regexp_extract(F.substring_index(path, "/", -1), "[0-9]{8}", 0)
+
+
+def delivery_date(path: Column) -> Column:
+    """The day that a ``delivery_date=`` folder in the path names, or else the day after that in the file's name.
+
+    Null for a path with neither. The file's time plays no part, so uploading it again changes nothing.
+    """
+    in_folder = F.try_to_date(F.regexp_extract(path, r"(?:^|/)delivery_date=(\d{4}-\d\d-\d\d)/", 1))
+    return F.coalesce(in_folder, F.try_to_date(F.regexp_replace(file_stamp(path), "(....)(..)(..)", "$1-$2-$3")) + 1)
+
+
+def read_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """Every line of a raw folder, or of its listed ``files``, as ``file_path``, ``line_no`` (from 1) and ``line_text``.
 
     Each split of a file numbers its own lines and starts after the splits before it, so a large file
     needs no single task.
     """
-    lines = spool(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            scanned_file_path(spark, folder).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            _without_carriage_return(F.col("value")).alias("line_text"),
-        )
-    )
+    files = spool(list_raw_files(spark, folder)) if files is None else files
+    lines = spool(_lines_of(files, folder, spark.read.format("text"), 0, F.lit(False)))
     splits = aggregate(lines, ["file_path", "split"], line_count=row_count(), last_serial=F.max("serial"))
     last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split"))
     offsets = Lookup(
@@ -130,11 +142,43 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.join(lines).select("file_path", line_no.alias("line_no"), "line_text")
 
 
-def _lines_after_header(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole lines. Only the CSV reader can skip each file's first line; no line holds its separator."""
-    return spark.read.csv(
-        folder, schema="value string", header=True, sep="\n", lineSep="\n", quote="", recursiveFileLookup=True
-    )
+def _lines_of(files: DataFrame, folder: str, reader: DataFrameReader, skipped: int, unsuited: Column) -> DataFrame:
+    """``file_path``, ``split``, ``serial`` and ``line_text`` for the lines of ``files`` after the first ``skipped``.
+
+    Spark's ``reader`` takes the files that it can. The hidden and the ``unsuited`` ones are read with Arrow.
+    """
+    spark, by_arrow = files.sparkSession, is_hidden(F.col("file_path")) | unsuited
+
+    def slot(path: Column) -> Column:
+        return F.pmod(F.hash(path), F.lit(_PATH_SLOTS))
+
+    needs_arrow, parents, oldest, slots = files.agg(
+        F.bool_or(by_arrow),
+        F.collect_set(F.when(~by_arrow, parent_folder())),
+        F.min("modified_micros"),
+        F.array_join(F.collect_set(slot(F.col("file_path"))), ","),
+    ).first()
+    parts = []
+    if needs_arrow or not parents:
+        others = read_file_lines(files.where(by_arrow), folder)
+        parts.append(others.where((F.col("split") > 0) | (F.col("serial") >= skipped)))
+    if parents:
+        # Only the folders of these files are listed, and the conditions on file metadata apply before any is opened.
+        root, folders = Folder(spark, folder).root, set(map(PurePosixPath, parents))
+        topmost = ["/".join((root, *path.parts)) for path in folders if folders.isdisjoint(path.parents)]
+        reader.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=not_ending_in(EXCLUDED_ENDINGS))
+        scanned = (
+            reader.load(list(map(escape_glob, topmost)), schema="value string")
+            .where(F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(oldest // 10**6)))
+            .withColumns({"file_path": scanned_file_path(spark, folder), "split": F.col("_metadata.file_block_start")})
+            .withColumn("slot", slot(F.col("file_path")))
+            .where(F.expr(f"slot IN ({slots})") & ~is_hidden(F.col("file_path")))
+            .select("file_path", "split", F.monotonically_increasing_id().alias("serial"), "value")
+        )
+        exactly = files.where(~by_arrow).select("file_path")
+        parts.append(Lookup(exactly, ["file_path"]).join(scanned, "left_semi"))
+    lines = reduce(DataFrame.unionByName, parts)
+    return lines.withColumn("line_text", _without_carriage_return(F.col("value"))).drop("value")
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -150,8 +194,3 @@ def _combined_names(headers: DataFrame) -> list[str]:
     distinct = headers.select(F.explode("names").alias("name")).distinct()
     found = {row["name"] for row in collect_bounded(distinct, MAX_COLUMNS, "different column names")}
     return [name for name in TRANSACTION_COLUMNS if name in found] + sorted(found - set(TRANSACTION_COLUMNS))
-
-
-def _column_name(header_name: str) -> str:
-    """A delivered column keeps its name unless that is empty or describes the file itself."""
-    return f"_delivered_{header_name}" if header_name in ("", *FILE_COLUMNS) else header_name

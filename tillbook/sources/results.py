@@ -7,7 +7,8 @@ stands for null, so no text can be mistaken for it.
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -19,9 +20,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tillbook.functions.text import named
-from tillbook.operators.cleaning import add_absent_columns
-from tillbook.sources.filesystem import Folder
+from tillbook.functions.csv_syntax import unquote
+from tillbook.functions.text import fill, named
+from tillbook.operators.ranking import index_in_partition
+from tillbook.sources.filesystem import Folder, in_parallel
 
 _DIALECT = {
     "header": True,
@@ -34,7 +36,8 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _CSV_TYPES = (StringType, NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
-_PADDING_LABEL = "_padding"
+# Files of one column are read back whole, so they are kept small.
+_SINGLE_COLUMN_FILE_ROWS = 100_000
 
 
 def result_folder(output_folder: str, query_id: int | str) -> str:
@@ -48,33 +51,65 @@ def write_result(result: DataFrame, output_folder: str, query_id: int | str) ->
     """Write a whole result, in parallel, to a folder of its own, and return that folder.
 
     An existing result is never overwritten. Nested and binary values are written as text, and a repeated
-    label gets a number. A result of one column gets an empty second one, since a null alone on its line
-    would be a blank line, which readers skip.
+    label gets a number. In a result of one column, a null is a blank line.
     """
     path = result_folder(output_folder, query_id)
     if Folder(result.sparkSession, path).glob("{_SUCCESS,[!_.]*}"):
         raise FileExistsError(f"{path} already holds a result")
 
     stored = _stored_schema(result.schema)
-    relabelled = result.toDF(*stored.names[: len(result.columns)]).transform(add_absent_columns, stored)
-    rows = relabelled.select(*[named(field.name).cast(field.dataType) for field in stored])
+    rows = result.toDF(*stored.names).select(*[named(field.name).cast(field.dataType) for field in stored])
     # Appending lets a query be retried in the empty folder that a failed attempt leaves behind.
-    rows.write.options(**_DIALECT).csv(path, mode="append")
+    if len(stored) > 1:
+        rows.write.options(**_DIALECT).csv(path, mode="append")
+    else:
+        _write_single_column(rows, path)
     return path
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_result` stored for a result with this ``schema``."""
     stored = _stored_schema(schema)
+    if len(stored) == 1:
+        return _read_single_column(spark, path).select(F.col("value").cast(stored[0].dataType)).toDF(*schema.names)
     # Spark turns every value equal to nullValue into null, so that must be a text that cannot occur.
     rows = spark.read.schema(stored).options(**_DIALECT).csv(path, multiLine=True, nullValue=uuid.uuid4().hex)
-    return rows.select(*map(named, stored.names[: len(schema)])).toDF(*schema.names)
+    return rows.toDF(*schema.names)
+
+
+def _write_single_column(rows: DataFrame, path: str) -> None:
+    """Spark's CSV writer and reader both skip blank lines, so these files are written as plain text."""
+
+    def field(text: Column) -> Column:
+        quoted = fill('"{}"', F.replace(text, F.lit('"'), F.lit('""')))
+        return F.when(text.rlike('[",\r\n]|^\\s*\\z'), quoted).otherwise(F.nvl(text, F.lit("")))
+
+    (column,) = rows.schema
+    value, header = named(column.name), field(F.lit(column.name))
+    if isinstance(column.dataType, TimestampType):
+        value = F.date_format(value, _DIALECT["timestampFormat"])
+    opens_file = index_in_partition() % _SINGLE_COLUMN_FILE_ROWS == 0
+    written, line = Observation(), F.concat_ws("\n", F.when(opens_file, header), field(value.cast("string")))
+    # Counting first also keeps Spark from numbering literal rows while it plans, before they are dealt to tasks.
+    lines = rows.observe(written, F.count(F.lit(1)).alias("rows")).select(line)
+    lines.write.option("maxRecordsPerFile", _SINGLE_COLUMN_FILE_ROWS).mode("append").text(path)
+
+    folder = Folder(rows.sparkSession, path)
+    if written.get["rows"]:
+        in_parallel(lambda name: folder.move(name, name.removesuffix(".txt") + ".csv"), folder.glob("part-*.txt"))
+    else:
+        rows.limit(0).write.options(**_DIALECT).csv(path, mode="append")
+
+
+def _read_single_column(spark: SparkSession, path: str) -> DataFrame:
+    fields = F.regexp_extract_all("value", F.lit('("(?:[^"]++|"")*+"|[^"\n]*+)\n'), 1)
+    records = spark.read.text(path, wholetext=True).select(F.posexplode(fields).alias("line", "field"))
+    return records.where("line > 0").select(F.when(F.col("field") != "", unquote(F.col("field"))).alias("value"))
 
 
 def _stored_schema(schema: StructType) -> StructType:
-    labels = schema.names if len(schema) > 1 else [*schema.names, _PADDING_LABEL]
     types = [field.dataType if isinstance(field.dataType, _CSV_TYPES) else StringType() for field in schema]
-    return StructType([StructField(*column) for column in zip(_distinct_labels(labels), [*types, StringType()])])
+    return StructType([StructField(*column) for column in zip(_distinct_labels(schema.names), types)])
 
 
 def _distinct_labels(labels: list[str]) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schema
-from tillbook.sources.catalog import CatalogTable
+from tillbook.sources.catalog import CatalogTable, is_scratch_database
 
 TABLE_SCHEMAS = {
     schema.PROCESSED_TABLE: schema.PROCESSED,
@@ -11,6 +11,7 @@ TABLE_SCHEMAS = {
     schema.ORDERS_TABLE: schema.ORDER_LINES,
     "raw_lines": schema.RAW_LINES,
     "stakeholder_requests": schema.REQUESTS,
+    "detailed_requests": schema.DETAILED_REQUESTS,
     "query_runs": schema.QUERY_RUNS,
     "saved_queries": schema.SAVED_QUERIES,
     "category_vocabulary": schema.VOCABULARY,
@@ -38,7 +39,10 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, data_dir: str, name: str, database: str) -> CatalogTable:
-    """Make a table known to the catalog where it lies. No data is copied."""
-    table = CatalogTable(spark, database, name)
+    """Make a table known to the catalog where it lies. No data is copied.
+
+    A table of that name over another folder is replaced only in one of this application's scratch databases.
+    """
+    table = CatalogTable(spark, database, name, repoint=is_scratch_database(spark, database))
     table.register_as_found(table_path(data_dir, name))
     return table

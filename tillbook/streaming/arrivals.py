@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.cleaning import add_absent_columns
 from tillbook.schema import RAW, RAW_TRANSACTION
-from tillbook.sources.listing import not_ending_in, scanned_file_path
-from tillbook.sources.parquet import MARKER_ENDINGS
-from tillbook.sources.raw_csv import EXCLUDED_ENDINGS
+from tillbook.sources.commits import CommitLog
+from tillbook.sources.listing import FILE_LIST_SCHEMA, files_not_in, not_ending_in
+from tillbook.sources.parquet import MARKER_ENDINGS, read_processed
+from tillbook.sources.raw_csv import EXCLUDED_ENDINGS, delivery_date, list_raw_files, read_records
+from tillbook.workspace import spool
+
+_DISCOVERY = "discovery"
 
 
 def read_arrivals(
@@ -19,32 +24,54 @@ def read_arrivals(
     file_format: str = "parquet",
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the data files that appear in ``folder``, with a declared schema.
-
-    A CSV file whose header differs from the schema stops the stream rather than fill the wrong columns.
-    """
+    """Stream the data files that appear in ``folder``, with a declared schema."""
     reader = spark.readStream.format(file_format).schema(schema)
     reader.option("pathGlobFilter", not_ending_in(MARKER_ENDINGS + EXCLUDED_ENDINGS))
     # By default Spark ignores files a week older than the newest one, such as a restored backlog.
     reader.option("maxFileAge", "36500d")
-    if file_format == "csv":
-        reader.options(header=True, enforceSchema=False, escape='"')
     if max_files_per_batch is not None:
         reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.load(folder)
 
 
-def read_deliveries(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Stream raw transactions from ``delivery_date=yyyy-MM-dd`` folders.
+def read_raw_arrivals(spark: SparkSession, raw_folder: str, bookmark: str) -> DataFrame:
+    """Stream the list of the files that appear or change in any subfolder of a raw folder.
 
-    A delivery must appear whole, for example by renaming its folder, and not before earlier ones. There is
-    no limit on the files per batch, so that a batch never splits a delivery.
+    Spark's file source would list the folder on one machine, skip some names and never look at a path twice. So the
+    executors list it as the crawl does, what is new is appended to a log beside the bookmark, and that log is streamed.
     """
-    if file_format != "csv":
-        return read_arrivals(spark, folder, RAW, file_format)
-    files = read_arrivals(spark, folder, StructType([*RAW_TRANSACTION, RAW["delivery_date"]]), file_format)
-    source_file = F.regexp_replace(scanned_file_path(spark, folder), "^delivery_date=[^/]*/", "")
-    return files.withColumn("source_file", source_file).select(*RAW.names)
+    folder, schema = f"{bookmark}/arrivals", StructType.fromDDL(f"{FILE_LIST_SCHEMA}, listing int")
+    arrivals = CommitLog(spark, folder, ["listing"])
+    latest = arrivals.latest(_DISCOVERY)
+    new = spool(files_not_in(list_raw_files(spark, raw_folder), read_processed(spark, folder, schema)))
+    if latest is None or not new.isEmpty():
+        number = 0 if latest is None else latest.batch_id + 1
+        arrivals.commit(_DISCOVERY, new.withColumn("listing", F.lit(number)), batch_id=number)
+    return read_arrivals(spark, folder, schema).drop("listing")
+
+
+def catch_up_on_deliveries(
+    spark: SparkSession, folder: str, file_format: str, bookmark: str, store_batch: Callable[[DataFrame, int], None]
+) -> None:
+    """Hand the raw transactions delivered since the ``bookmark`` to ``store_batch``, as :func:`catch_up` does.
+
+    CSV files lie in any subfolders and are read exactly as the crawl reads them, further columns included. They get
+    their path as ``source_file`` and a ``delivery_date`` by :func:`tillbook.sources.raw_csv.delivery_date`. Files of
+    other formats have the raw table's columns and lie in ``delivery_date=yyyy-MM-dd`` folders.
+
+    A delivery must appear whole and not before earlier ones. A batch has no size limit and so never splits one.
+    """
+
+    def parse(files: DataFrame, batch_id: int) -> None:
+        source_file = F.regexp_replace("file_path", "^delivery_date=[^/]*/", "")
+        origin = {"source_file": source_file, "delivery_date": delivery_date(F.col("file_path"))}
+        records = read_records(files.withColumns(origin), folder, file_columns=list(origin))
+        store_batch(add_absent_columns(records.drop("file_path"), RAW_TRANSACTION), batch_id)
+
+    if file_format == "csv":
+        catch_up(read_raw_arrivals(spark, folder, bookmark), bookmark, parse)
+    else:
+        catch_up(read_arrivals(spark, folder, RAW, file_format), bookmark, store_batch)
 
 
 def catch_up(

@@ -1,51 +1,108 @@
-"""Loading only new deliveries and only transactions that are not stored yet."""
+"""Keeping the processed folder current as deliveries arrive: appending unseen transactions, or merging corrections."""
 
+import datetime as dt
 import logging
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillbook.operators.cleaning import add_date_parts, clean_transactions
-from tillbook.operators.dedup import earliest_delivery
+from tillbook.functions.text import named
+from tillbook.operators.cleaning import add_absent_columns, add_date_parts, clean_transactions, stamp_lineage
+from tillbook.operators.dedup import dedup_by_key, earliest_delivery
 from tillbook.operators.joins import Lookup
-from tillbook.schema import PROCESSED
+from tillbook.plans.corrections import MergeReport, merge_transactions
+from tillbook.plans.crawl import refresh_processed_table
+from tillbook.schema import LINEAGE, PARTITION_KEYS, PROCESSED, RAW_TRANSACTION, TRANSACTION_COLUMNS
+from tillbook.sources.catalog import CatalogTable
 from tillbook.sources.commits import CommitLog
-from tillbook.sources.parquet import read_processed
-from tillbook.streaming.arrivals import catch_up, read_deliveries
+from tillbook.sources.parquet import distinct_partitions, in_partitions, read_processed
+from tillbook.sources.raw_csv import file_stamp, read_records
+from tillbook.streaming.arrivals import catch_up, catch_up_on_deliveries, read_raw_arrivals
 from tillbook.workspace import spool
 
 log = logging.getLogger(__name__)
 
+_KEY = ["transaction_id"]
+
 
 def incremental_load(
-    spark: SparkSession, raw_folder: str, target: str, bookmark: str, file_format: str = "parquet"
+    spark: SparkSession,
+    raw_folder: str,
+    target: str,
+    bookmark: str,
+    file_format: str = "parquet",
+    processed_date: dt.date | None = None,
 ) -> int:
     """Append the transactions of new deliveries to the processed folder; return how many were appended.
 
     ``bookmark`` remembers the files that were read. Stored rows never change and no row is too late. A copy
     can come at any time, so no watermark could bound a state of seen ids; the target itself is asked
-    instead, which also makes a repeated batch harmless.
+    instead, which also makes a repeated batch harmless. With ``processed_date`` the rows get their lineage.
     """
     appended = []
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         commits = CommitLog(batch.sparkSession, target)
         unseen = unseen_transactions(batch, read_processed(batch.sparkSession, target, PROCESSED))
-        appended.append(commits.commit("incremental", add_date_parts(unseen), batch_id=batch_id).row_count)
+        rows = stamp_lineage(add_date_parts(unseen), processed_date)
+        appended.append(commits.commit("incremental", rows, batch_id=batch_id).row_count)
         log.info("Batch %d appended %d transactions to %s", batch_id, appended[-1], target)
 
-    catch_up(read_deliveries(spark, raw_folder, file_format), bookmark, store_batch)
+    catch_up_on_deliveries(spark, raw_folder, file_format, bookmark, store_batch)
     return sum(appended)
 
 
 def unseen_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The first delivered version, cleaned, of each transaction whose id is not in ``stored``.
 
-    Only the id column of ``stored`` is read. If the delivered ids are few enough to broadcast, they filter
-    it during the scan and just the matches are shuffled. Copies of an id are merged before the shuffle.
+    Only the id column of ``stored`` is read, and the delivered ids filter it during the scan, so what is shuffled
+    follows the size of the delivery. Copies of an id are merged before the shuffle.
     """
-    key = ["transaction_id"]
     candidates = spool(earliest_delivery(clean_transactions(deliveries)))
-    delivered_ids, stored_ids = Lookup(candidates.select(*key), key), stored.select(*key)
-    if delivered_ids.is_broadcast:
-        stored_ids = delivered_ids.join(stored_ids, "left_semi")
-    return candidates.join(stored_ids.distinct(), key, "left_anti")
+    already_stored = Lookup(candidates.select(*_KEY), _KEY).matches(stored.select(*_KEY))
+    return candidates.join(already_stored.distinct(), _KEY, "left_anti")
+
+
+def merge_raw_folder(
+    spark: SparkSession, raw_folder: str, target: str, database: str, bookmark: str, processed_date: dt.date
+) -> tuple[CatalogTable, MergeReport]:
+    """Merge the new CSV files of a raw folder into the processed folder, and bring its catalog table up to date.
+
+    Of all versions of a transaction, that from the file with the greatest :func:`tillbook.sources.raw_csv.file_stamp`
+    replaces what is stored. Every further source column is kept, and the rows get their lineage. A stored row
+    remembers its ``file_path``, so an older file that arrives late does not undo a correction: the result does not
+    depend on the order of arrival, on stops, or on files uploaded again.
+    """
+    table, _ = refresh_processed_table(spark, target, database)
+    reports = [MergeReport(0, 0, 0, 0)]
+
+    def merge_batch(files: DataFrame, _batch_id: int) -> None:
+        session = files.sparkSession
+        commits = CommitLog(session, target)
+        stored = read_processed(session, target, table.read().schema)
+        records = add_absent_columns(read_records(files, raw_folder), StructType([*RAW_TRANSACTION, *LINEAGE]))
+        winners, holding = _newer_versions(clean_transactions(records).drop("processed_date", *PARTITION_KEYS), stored)
+        rows = stamp_lineage(add_date_parts(winners), processed_date)
+        reports.append(merge_transactions(rows, holding, commits, rows.drop("processed_date").columns))
+        refresh_processed_table(spark, target, database)
+
+    catch_up(read_raw_arrivals(spark, raw_folder, bookmark), bookmark, merge_batch)
+    return table, MergeReport(*map(sum, zip(*map(astuple, reports))))
+
+
+def _newer_versions(cleaned: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivered versions that beat all others, stored ones included, and the partitions that hold their ids."""
+    first_columns = [*TRANSACTION_COLUMNS, "file_path", "data_source"]
+    further = sorted(set(cleaned.columns) - set(first_columns), key=lambda name: (name != "cashier_note", name))
+    columns = [named(name) for name in first_columns + further]
+    newest_first = [-F.coalesce(file_stamp(F.col("file_path")).try_cast("int"), F.lit(0))]
+    delivered = spool(dedup_by_key(cleaned.select(*columns), prefer=newest_first))
+
+    known = spool(Lookup(delivered.select(*_KEY), _KEY).matches(add_absent_columns(stored, delivered.schema)))
+    rivals = known.where(F.col("file_path").isNotNull()).withColumn("data_source", F.nullif("data_source", "file_path"))
+    # On a complete tie the delivered row wins, and the merge then finds that nothing has changed.
+    versions = delivered.select("*", F.lit(False).alias("_stored")).union(rivals.select(*columns, F.lit(True)))
+    winners = dedup_by_key(versions, prefer=newest_first).where(~F.col("_stored")).drop("_stored")
+    return winners, stored.where(in_partitions(PARTITION_KEYS, distinct_partitions(known, PARTITION_KEYS)))

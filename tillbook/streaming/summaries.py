@@ -6,6 +6,7 @@ partitions that a batch touches. Each job keeps its bookmark inside its table's
 get out of step.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -15,17 +16,20 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import money_sum, ratio, row_count
 from tillbook.functions.text import ascii_lower
 from tillbook.operators.cleaning import clean_transactions, is_rejected
+from tillbook.operators.dedup import dedup_by_key
 from tillbook.operators.grouping import aggregate
-from tillbook.schema import PROCESSED, REQUESTS
+from tillbook.schema import PROCESSED, RAW, REQUESTS, IntegrityError
 from tillbook.session import default_settings
 from tillbook.sources.commits import CommitLog
-from tillbook.sources.parquet import distinct_partitions, in_partitions, read_processed
-from tillbook.streaming.arrivals import catch_up, read_arrivals, read_deliveries
+from tillbook.sources.filesystem import Folder
+from tillbook.sources.parquet import distinct_partitions, empty_table, in_partitions, read_processed
+from tillbook.streaming.arrivals import catch_up, catch_up_on_deliveries, read_arrivals
 from tillbook.streaming.incremental import unseen_transactions
 from tillbook.workspace import spool
 
 ALERT_PERCENT = 5
 REQUESTS_PER_HOUR = 5
+FOLD_EVERY_BATCHES = 30
 
 _JOB = "summary"
 # Spark's default store holds all state on the heap. This one spills, and saves only each batch's changes.
@@ -62,12 +66,14 @@ class SummaryTable:
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch's keys and measures into the partitions that they touch."""
-        spark, partition_keys = changes.sparkSession, list(self.partitions)
         # Computed even for a repeated batch, because a stateful stream saves its state only as it is read.
         changes = spool(changes)
-        commits = CommitLog(spark, self.folder, partition_keys)
-        if commits.has_batch(_JOB, batch_id):
-            return
+        commits = CommitLog(changes.sparkSession, self.folder, list(self.partitions))
+        if not commits.has_batch(_JOB, batch_id):
+            self._store(changes, batch_id, commits)
+
+    def _store(self, changes: DataFrame, batch_id: int, commits: CommitLog) -> None:
+        spark, partition_keys = changes.sparkSession, list(self.partitions)
         touched = distinct_partitions(changes.withColumns(dict(self.partitions)), partition_keys)
         stored = self._stored(spark, changes).where(in_partitions(partition_keys, touched)).select(*changes.columns)
         merged = self._add(stored, changes) if self.additive else self._replace(stored, changes)
@@ -89,6 +95,34 @@ class SummaryTable:
         return read_processed(spark, self.folder, self._completed(changes).schema)
 
 
+@dataclass(frozen=True)
+class ChangeLogTable(SummaryTable):
+    """A summary with too many keys to rewrite a partition for each batch. Read it through :meth:`read`.
+
+    A batch appends the new values of the keys that it has changed, with its number as ``batch``, and the latest
+    values of a key count. Every ``fold_every`` batches, the partitions touched are rewritten with only those.
+    """
+
+    fold_every: int = FOLD_EVERY_BATCHES
+
+    def read(self, spark: SparkSession, changes: DataFrame) -> DataFrame:
+        return self._latest(self._stored(spark, self._numbered(changes, 0))).select(*changes.columns, *self.derived)
+
+    def _store(self, changes: DataFrame, batch_id: int, commits: CommitLog) -> None:
+        rows, folded = self._completed(self._numbered(changes, batch_id)), []
+        if (batch_id + 1) % self.fold_every == 0:
+            folded = distinct_partitions(rows, list(self.partitions))
+            stored = self._stored(rows.sparkSession, rows).where(in_partitions(list(self.partitions), folded))
+            rows = self._latest(stored.unionByName(rows))
+        commits.commit(_JOB, rows, replace=folded, batch_id=batch_id)
+
+    def _numbered(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        return changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return dedup_by_key(rows, self.keys, prefer=[-F.col("batch")])
+
+
 def stream_daily_sales(spark: SparkSession, raw_folder: str, folder: str, file_format: str = "parquet") -> DataFrame:
     """Update and return the transactions and revenue per day and category, straight from raw deliveries.
 
@@ -112,20 +146,25 @@ def stream_daily_sales(spark: SparkSession, raw_folder: str, folder: str, file_f
         counted = read_processed(session, ledger_folder, schema).where(F.col("batch") == batch_id)
         table.apply(summarise(counted), batch_id)
 
-    deliveries = read_deliveries(spark, raw_folder, file_format)
-    catch_up(deliveries, table.bookmark, store_batch)
-    return table.read(spark, summarise(clean_transactions(deliveries)))
+    catch_up_on_deliveries(spark, raw_folder, file_format, table.bookmark, store_batch)
+    return table.read(spark, summarise(empty_table(spark, PROCESSED)))
 
 
 def stream_customer_totals(
-    spark: SparkSession, processed_folder: str, folder: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    processed_folder: str,
+    folder: str,
+    max_files_per_batch: int | None = None,
+    fold_every: int = FOLD_EVERY_BATCHES,
 ) -> DataFrame:
     """Update and return every customer's yearly totals from the files appended to a processed folder.
 
     The running totals are Spark's streaming state, one entry per customer and year, and each batch hands on
-    those that changed. Every new file counts, so the folder must only ever be appended to.
+    those that changed. Every new file counts, so once an upsert, reload or repair has rewritten partitions,
+    the job raises :class:`IntegrityError` rather than count their rows again. Start it on a new ``folder`` then.
     """
-    table = SummaryTable(folder, ["year", "customer_id"], {"year": F.col("year")}, additive=False)
+    table = ChangeLogTable(folder, ["year", "customer_id"], {"year": F.col("year")}, fold_every=fold_every)
+    _require_appends_only(CommitLog(spark, processed_folder), Folder(spark, table.bookmark))
     sales = read_arrivals(spark, processed_folder, PROCESSED, max_files_per_batch=max_files_per_batch)
     totals = aggregate(sales, table.keys, transactions=row_count(), spending=money_sum(), last_date=F.max("date"))
     with default_settings(spark, _STATE_ON_DISK):
@@ -147,9 +186,18 @@ def stream_quality_monitor(
         ["delivery_date", "source_file"],
         _month_of("delivery_date"),
         derived={"reject_rate": ratio(rejected, rows), "alert": rejected * 100 > rows * alert_percent},
+        # A CSV file is always read whole, so if it comes again its figures take the place of the old ones.
+        additive=file_format != "csv",
     )
-    deliveries = read_deliveries(spark, raw_folder, file_format)
-    return _count_into(table, deliveries, row_count=row_count(), rejected_rows=F.count_if(is_rejected()))
+
+    def summarise(deliveries: DataFrame) -> DataFrame:
+        return aggregate(deliveries, table.keys, row_count=row_count(), rejected_rows=F.count_if(is_rejected()))
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        table.apply(summarise(batch), batch_id)
+
+    catch_up_on_deliveries(spark, raw_folder, file_format, table.bookmark, store_batch)
+    return table.read(spark, summarise(empty_table(spark, RAW)))
 
 
 def stream_request_rates(
@@ -160,24 +208,31 @@ def stream_request_rates(
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Update and return the requests per sender and hour, flagging senders with more than ``limit``."""
-    table = SummaryTable(
-        folder, ["sender", "hour_start"], _month_of("hour_start"), {"over_limit": F.col("request_count") > limit}
-    )
+    days = _month_of("hour_start") | {"day": F.dayofmonth("hour_start")}
+    table = SummaryTable(folder, ["sender", "hour_start"], days, {"over_limit": F.col("request_count") > limit})
     # Built from its parts, since date_trunc would pass through the session's time zone.
     parts = [part("submitted_at") for part in (F.year, F.month, F.dayofmonth, F.hour)]
     requests = read_arrivals(spark, requests_folder, REQUESTS, max_files_per_batch=max_files_per_batch).select(
         ascii_lower(F.trim("stakeholder_email")).alias("sender"),
         F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)).alias("hour_start"),
     )
-    return _count_into(table, requests.where(F.col("sender") != ""), request_count=row_count())
 
+    def summarise(arrived: DataFrame) -> DataFrame:
+        return aggregate(arrived.where(F.col("sender") != ""), table.keys, request_count=row_count())
+
+    catch_up(requests, table.bookmark, lambda batch, batch_id: table.apply(summarise(batch), batch_id))
+    return table.read(spark, summarise(requests))
 
-def _count_into(table: SummaryTable, stream: DataFrame, **counts: Column) -> DataFrame:
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(aggregate(batch, table.keys, **counts), batch_id)
 
-    catch_up(stream, table.bookmark, store_batch)
-    return table.read(stream.sparkSession, aggregate(stream, table.keys, **counts))
+def _require_appends_only(source: CommitLog, bookmark: Folder) -> None:
+    """Fail if partitions of the source were replaced since the stream first ran."""
+    if not bookmark.exists("source_commit"):
+        draft = f"source_commit.{uuid.uuid4().hex}"
+        bookmark.write_text(draft, source.last_name())
+        bookmark.move(draft, "source_commit")
+    for commit in source.since(bookmark.read_text("source_commit")):
+        if commit.replaced_folders:
+            raise IntegrityError(f"{commit.name} rewrote counted rows in {source.root}; rebuild in a new folder")
 
 
 def _month_of(column: str) -> dict[str, Column]:
