@@ -6,11 +6,13 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import day, moment, raw_row, raw_table, sale, sales_table, table, values
 from tests.comparison import fetch
 from tillbook.learning import queries
 from tillbook.learning.categories import suggest_categories, train_category_model
+from tillbook.learning.classifier import TermClassifier
 from tillbook.learning.forecast import forecast_daily_sales
 from tillbook.learning.routing import classify_requests
 from tillbook.learning.segments import customer_segments
@@ -75,6 +77,19 @@ def test_routing_ignores_case_spacing_and_later_labels(spark, folder):
     assert predictions[2][1] in ("customer_id", "gender")
 
 
+def test_classifier_keeps_every_term(spark):
+    examples = spark.range(70_000).selectExpr("array(string(id)) AS terms", "string(id % 2) AS label")
+    predicted = TermClassifier.train(examples, F.col("terms"), "label").predict(examples, F.col("terms"), "predicted")
+    assert predicted.where("predicted = label").count() == 70_000
+
+
+def test_forecast_learns_from_sales_of_any_age(spark):
+    mondays = [sale("T", str(day("2024-09-30") - dt.timedelta(weeks=week))) for week in range(8)]
+    stored, vocabulary = sales_table(spark, *mondays, sale("T", "2023-10-04")), table(spark, VOCABULARY, [("Books",)])
+    forecasts = dict(values(forecast_daily_sales(stored, vocabulary, day("2024-10-01"), 7), "date", "forecast_revenue"))
+    assert forecasts[day("2024-10-07")] > forecasts[day("2024-10-02")] > forecasts[day("2024-10-03")] == 0
+
+
 @pytest.mark.parametrize("first_day", ["2024-04-01", "2024-08-01", "2024-10-01"])
 def test_forecast_beats_repeating_the_last_week(spark, data_dir, first_day):
     start, vocabulary = day(first_day), load_table(spark, data_dir, "category_vocabulary")

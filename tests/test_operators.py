@@ -13,11 +13,12 @@ from tests.brute_force import edit_distance
 from tests.builders import day, plan_of, table, values
 from tests.comparison import assert_same_rows
 from tillbook.functions.periods import RELATIVE_PERIODS, Period, month_start, resolve_period
+from tillbook.operators.bloom import SIZE_LIMIT_SETTING, possible_matches
 from tillbook.operators.components import connected_components
 from tillbook.operators.grouping import add_age_group
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from tillbook.operators.percentiles import exact_percentiles
-from tillbook.operators.ranking import rank_all, top_k, top_k_per_group
+from tillbook.operators.ranking import preview_rows, rank_all, top_k, top_k_per_group
 from tillbook.operators.sampling import stratified_sample
 from tillbook.operators.shaping import mask_columns, result_records
 from tillbook.operators.sketches import frequent_items
@@ -55,6 +56,31 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 15_000
 
 
+def test_bloom_filter_passes_every_match_and_few_other_rows(spark):
+    stored, keys = spark.range(200_000), spark.range(0, 200_000, 40)
+    passed = possible_matches(stored, keys, ["id"], 5000)
+    assert passed.where("id % 40 = 0").count() == 5000 and passed.count() < 7000
+    assert "SortMergeJoin" not in plan_of(passed)
+    with default_settings(spark, {SIZE_LIMIT_SETTING: "1"}):
+        assert possible_matches(stored, keys, ["id"], 5000).where("id % 40 = 0").count() == 5000
+
+
+def test_matches_equal_the_inner_join(spark, join_strategy):
+    lookup = Lookup(table(spark, "key string, value int", [("a", 1), (None, 2), ("", 3)]), ["key"])
+    facts = table(spark, "key string", zip(["a", "a", None, "b", ""]))
+    assert values(lookup.matches(facts)) == [(None, 2), ("", 3), ("a", 1), ("a", 1)]
+
+
+def test_a_long_top_list_is_still_limited_before_the_shuffle(spark):
+    ranked = top_k_per_group(spark.range(5000).selectExpr("id % 2 AS parity", "id"), ["parity"], "id", [], 2000)
+    assert ranked.count() == 4000 and "2000, Partial" in plan_of(ranked)
+
+
+def test_preview_shows_the_first_rows_by_the_chosen_columns(spark):
+    rows = table(spark, "a string, b int, c int", [(None, 0, 0), ("b", 1, 0), ("a", 2, 0), ("a", 1, 0)])
+    assert list(map(tuple, preview_rows(rows, ["a", "b"], 3).collect())) == [("a", 1), ("a", 2), ("b", 1)]
+
+
 def test_rank_all_numbers_across_many_ranges(spark):
     chance = random.Random(2)
     rows = [(f"k{number:04}", chance.choice([None, 5, 5, 5, chance.randrange(100)])) for number in range(2000)]

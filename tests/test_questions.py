@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import day, moment, sale, sales_table, table, values
 from tests.comparison import fetch
@@ -11,11 +12,13 @@ from tillbook.learning.routing import RequestRouter
 from tillbook.plans.crawl import crawl_processed_zone
 from tillbook.plans.sql_runner import prepare_query
 from tillbook.questions import queries
-from tillbook.questions.free_text import RESULTS, answer_free_text_requests
+from tillbook.questions.custom import LABELS, RESULTS, run_custom_reports
+from tillbook.questions.free_text import answer_free_text_requests, usual_values
 from tillbook.questions.intents import interpret
 from tillbook.questions.labelled import OUTBOX, SET_ASIDE, answer_requests
 from tillbook.questions.narrative import SECTIONS
 from tillbook.schema import (
+    DETAILED_REQUESTS,
     ORDER_LINES,
     ORDERS_DATABASE,
     ORDERS_TABLE,
@@ -30,20 +33,38 @@ from tillbook.sources.tables import load_sales, load_table, publish_table
 SUBMITTED_AT = moment("2024-08-15 09:00:00")
 ADDRESS = "someone@shop.example"
 
-# Each question with its measure, dimension, first month, number of months and requested length.
+VALUES = {"product_category": ["Electronics", "Books", "Café & Deli"], "region": ["North"]}
+YEAR, JULY, AUGUST = "2024-01-01 2024-12-31", "2024-07-01 2024-07-31", "2024-08-01 2024-08-31"
+THIRD_QUARTER = "2024-07-01 2024-09-30"
+
+# Each question with its period, measures, breakdowns, filter value and list length, as far as it has them.
 QUESTIONS = {
-    "Show me sales by gender for this month": ("sales", "gender", (2024, 8), 1, None),
-    "What are our top 5 product categories by revenue this quarter?": ("sales", "product_category", (2024, 7), 3, 5),
-    "Average customer age by product category": ("avg_age", "product_category", (2024, 1), 12, None),
-    "Total sales for this month": ("sales", "total", (2024, 8), 1, None),
-    "Top 5 customers by spending last month": ("sales", "customer_id", (2024, 7), 1, 5),
-    "Gender-based purchasing patterns by product category": ("avg_spend", "gender_and_category", (2024, 1), 12, None),
-    "How many transactions per age group in December?": ("transactions", "age_group", (2023, 12), 1, None),
-    "May I have the units sold in Q1 2024": ("units", "total", (2024, 1), 3, None),
-    "Revenue by region for May 2024": ("sales", "region", (2024, 5), 1, None),
-    "Average order per region and category in 2023": ("avg_spend", "region_and_category", (2023, 1), 12, None),
-    "takings by kind of goods for the month just closed": ("sales", "product_category", (2024, 7), 1, None),
-    "sales per customer last quarter'; DROP TABLE processed_zone; --": ("sales", "customer_id", (2024, 4), 3, None),
+    "Show me sales by gender for this month": f"{AUGUST} revenue gender",
+    "What are our top 5 product categories by revenue this quarter?": f"{THIRD_QUARTER} revenue product_category 5",
+    "Average customer age by product category": f"{YEAR} avg_age product_category",
+    "Total sales for this month": f"{AUGUST} revenue",
+    "Top 5 customers by spending last month": f"{JULY} revenue customer_id 5",
+    "Gender-based purchasing patterns by product category": f"{YEAR} transactions,avg_spend gender product_category",
+    "How many transactions per age group in December?": "2024-12-01 2024-12-31 transactions age_group",
+    "May I have the units sold in Q1 2024": "2024-01-01 2024-03-31 units",
+    "Revenue by region for May 2024": "2024-05-01 2024-05-31 revenue region",
+    "Average order per region and category in 2023": "2023-01-01 2023-12-31 avg_spend region product_category",
+    "takings by kind of goods for the month just closed": f"{JULY} revenue product_category",
+    "Total sales of Electronics last month": f"{JULY} revenue Electronics",
+    "Sales by category from January to March 2024": "2024-01-01 2024-03-31 revenue product_category",
+    "Sales by category in November last year": "2023-11-01 2023-11-30 revenue product_category",
+    "Sales in the fourth quarter of last year": "2023-10-01 2023-12-31 revenue",
+    "Total sales on 2024-03-15": "2024-03-15 2024-03-15 revenue",
+    "Average price by category this year": f"{YEAR} avg_price product_category",
+    "Sales by age group and category this year": f"{YEAR} revenue age_group product_category",
+    "Top 5 customers per category this year": f"{YEAR} revenue customer_id product_category 5",
+    "Bottom 5 categories by revenue this quarter": f"{THIRD_QUARTER} revenue product_category -5",
+    "Compare sales by category 2023 vs 2024": "2023-01-01 2024-12-31 revenue product_category year",
+    "Top 2000 customers": f"{YEAR} revenue customer_id 2000",
+    "Order count and unique buyers in the North region yesterday": "2024-08-14 2024-08-14 orders,customers North",
+    "Turnover for ages 55+ by month, November through February 2024": "2023-11-01 2024-02-29 revenue month 55+",
+    "the three weakest accounts for CAFÉ & DELI on 3 July": "2024-07-03 2024-07-03 revenue customer_id Café & Deli -3",
+    "sles forwomen lsat month\n\n> what about profit in 2019?": f"{JULY} revenue Female",
 }
 
 
@@ -90,10 +111,10 @@ def test_only_the_months_asked_about_are_read(spark, database, folder, tmp_path)
 
 def test_questions_are_understood(spark, router):
     understood = {}
-    for row in interpret(asking(spark, *QUESTIONS), router).collect():
-        year, months_before = divmod(row.period_start or 0, 12)
-        first_month = (year, months_before + 1)
-        understood[row.request_text] = (row.measure, row.dimension, first_month, row.period_months, row.top_n)
+    for row in interpret(asking(spark, *QUESTIONS), router, VALUES).collect():
+        parts = (row.first_day, row.last_day, ",".join(row.measures or ()), row.dimension, row.split, row.filter_value)
+        stated = [str(part) for part in (*parts, row.top) if part not in ("total", 0)]
+        understood[row.request_text] = row.reasons or " ".join(stated)
     assert understood == QUESTIONS
 
 
@@ -105,18 +126,30 @@ def test_what_is_not_understood_is_declined_with_a_reason(spark, router):
         "Sales by weather this month": "unknown_breakdown",
         "Sales by gender last week": "unknown_period",
         "Average age by region": "measure_not_recorded",
+        "sales per customer last quarter'; DROP TABLE processed_zone; --": "unknown_words",
+        "Sales of Furniture last month": "unknown_words",
+        "Sales by category without Books": "unknown_words",
+        "Sales over 100 by gender": "unknown_words",
+        "Sales of Books for women": "several_filters",
+        "Sales by gender, age group and category": "too_many_breakdowns",
+        "Sales by gender and kind of goods": "unknown_breakdown",
+        "Sales in January and March": "unknown_period",
+        "Sales before March 2024": "unknown_period",
+        "Sales in the last 3 months": "unknown_period",
+        "Sales on 2024-02-30": "unknown_period",
+        "Top 10 transactions": "unknown_ranking",
     }
-    declined = interpret(asking(spark, *reasons), router)
+    declined = interpret(asking(spark, *reasons), router, VALUES)
     assert dict(values(declined, "request_text", "reasons")) == reasons
     assert set(values(declined, "sql_text")) == {None}
-    misaddressed = interpret(asking(spark, "Total sales", address="someone at shop.example"), router)
+    misaddressed = interpret(asking(spark, "Total sales", address="someone at shop.example"), router, VALUES)
     assert values(misaddressed, "reasons") == ["invalid_stakeholder_email"]
 
 
 def test_a_learned_label_that_is_no_known_breakdown_is_declined(spark):
     examples = [("sales by the weather outside", "weather"), ("sales by gender", "gender")] * 50
     labelled = table(spark, REQUESTS, [{"request_text": text, "label_dimension": label} for text, label in examples])
-    declined = interpret(asking(spark, "sales by the weather outside"), RequestRouter.train(labelled))
+    declined = interpret(asking(spark, "sales by the weather outside"), RequestRouter.train(labelled), VALUES)
     assert values(declined, "reasons") == ["unknown_breakdown"]
 
 
@@ -127,15 +160,73 @@ def test_stored_results_equal_running_each_statement(spark, data_dir, router, tm
     publish_table(spark, data_dir, PROCESSED_TABLE, scratch_database(spark, RETAIL_DATABASE))
     publish_table(spark, data_dir, ORDERS_TABLE, scratch_database(spark, ORDERS_DATABASE))
 
-    def as_floats(rows) -> dict:
-        return {group: None if value is None else float(value) for group, value in rows}
-
     assert [answer.status for answer in answers] == ["answered"] * len(QUESTIONS)
     for answer in answers:
-        direct = as_floats(prepare_query(spark, answer.sql_text, answer.database).collect())
-        shared = as_floats(row[1:] for row in stored if row.statement_id == answer.statement_id)
+        rows = prepare_query(spark, answer.sql_text, answer.database).collect()
+        direct = {(*row[:2], name): row[name] and float(row[name]) for row in rows for name in row.__fields__[2:]}
+        shared = {tuple(row[1:4]): row.value for row in stored if row.statement_id == answer.statement_id}
         assert shared == pytest.approx(direct, abs=1e-6), answer.sql_text
-        assert answer.top_group == next(iter(direct))
+        assert len(answer.key_findings) < 5000
+        if " DESC " in answer.sql_text:
+            assert answer.top_group == f"{rows[0].group_value} / {rows[0].split_value}".removesuffix(" / total")
+
+
+def test_detailed_questions_are_read_as_their_labels_say(spark, data_dir, router):
+    requests = load_table(spark, data_dir, "detailed_requests").withColumn("stakeholder_email", F.lit(ADDRESS))
+    known = usual_values(load_sales(spark, data_dir), load_table(spark, data_dir, ORDERS_TABLE))
+    rows = interpret(requests, router, known).collect()
+
+    def as_labels(row) -> tuple:
+        only = "none" if row.filter_column == "total" else f"{row.filter_column}={row.filter_value}"
+        measures = ",".join(row.measures or ())
+        return (True, row.table, measures, row.dimension, row.split, only, row.first_day, row.last_day, row.top)
+
+    labelled = [(row, tuple(row[name] for name in LABELS)) for row in rows]
+    agreeing = [as_labels(row) == labels for row, labels in labelled if None not in labels]
+    declined = [row.reasons != "" for row in rows if row.label_answerable is False]
+    assert sum(agreeing) >= 0.94 * len(agreeing) and sum(declined) >= 0.85 * len(declined)
+
+
+def test_custom_reports_are_run_or_set_aside(spark, database, tmp_path, join_strategy):
+    stored = [sale("A", amount="5", gender=None), sale("B", amount="5", customer_id="C2"), sale("C", customer_id="C2")]
+    stored += [sale("D", amount=None, gender="Male"), sale("misfiled", "2024-02-01", "100", month=1, gender="Other")]
+    sales_table(spark, *stored).write.saveAsTable(f"{database}.{PROCESSED_TABLE}")
+    usual = (True, PROCESSED_TABLE, "revenue", "total", "total", "none", day("2024-01-01"), day("2024-01-31"), 0)
+    changes = [
+        {"measures": "revenue,customers,revenue"},
+        {"last_day": day("2024-01-30")},
+        {"dimension": "gender", "top": -2},
+        {"dimension": "gender", "split": "customer_id", "measures": "transactions,avg_spend", "top": 1},
+        {"filter": "gender=Male"},
+        {"filter": "gender=' OR 1=1 --"},
+        {"measures": "orders", "dimension": "region", "filter": "year=2024"},
+        {"table": "raw_zone"},
+        {"top": None},
+        {"answerable": False},
+    ]
+    requests = [
+        dict(zip(LABELS, usual), request_id=number) | {f"label_{name}": value for name, value in changed.items()}
+        for number, changed in enumerate(changes)
+    ]
+    results = run_custom_reports(table(spark, DETAILED_REQUESTS, requests), str(tmp_path), {PROCESSED_TABLE: database})
+    assert values(results) == [
+        (0, "total", "total", "customers", 2),
+        (0, "total", "total", "revenue", 120),
+        (1, "total", "total", "revenue", 20),
+        (2, "total", "", "revenue", 5),
+        (2, "total", "Female", "revenue", 15),
+        (3, "C1", "", "avg_spend", 5),
+        (3, "C1", "", "transactions", 1),
+        (3, "C2", "Female", "avg_spend", 7.5),
+        (3, "C2", "Female", "transactions", 2),
+        (4, "total", "total", "revenue", None),
+    ]
+    assert values(spark.read.parquet(str(tmp_path / SET_ASIDE)), "request_id", "reasons") == [
+        (6, "unknown_measure,unknown_breakdown,unknown_filter"),
+        (7, "unknown_table"),
+        (8, "missing_label"),
+        (9, "not_answerable"),
+    ]
 
 
 def test_the_summary_states_figures_advice_and_gaps(spark, router, tmp_path):

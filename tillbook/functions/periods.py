@@ -28,7 +28,6 @@ RELATIVE_PERIODS = {
 }
 # The periods that the request form and the period overview offer.
 STANDARD_PERIODS = ("this_month", "last_month", "this_quarter", "this_year")
-PERIOD_LENGTHS = tuple(sorted({period.months for period in RELATIVE_PERIODS.values()}))
 
 
 @dataclass(frozen=True)

@@ -1,77 +1,81 @@
-"""Naive Bayes over a bag of terms: one pass to train, and no shuffle to predict."""
+"""Naive Bayes over a bag of terms. The model is a table, so it holds any number of terms and labels."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import row_count
 from tillbook.operators.grouping import aggregate
-from tillbook.sources.filesystem import Folder
-from tillbook.workspace import collect_bounded, spool
+from tillbook.operators.joins import Lookup
+from tillbook.workspace import checkpoint, parquet_writer
 
-# The model is a table of labels by terms that every executor holds; these two bound it to 256 MB.
-MAX_LABELS = 512
-MAX_TERMS = 65_536
-
-# Present in every row, so that there is something to learn from even if all texts are empty.
+# Present in every row. Its counts are those of the labels, and it makes every label a candidate for every row.
 _CONSTANT_TERM = "*"
 
 
 class TermClassifier:
-    """Predicts a text label from an array of terms. Trained on no examples, it predicts null."""
+    """Predicts a text label from an array of terms. Trained on no examples, it predicts null.
+
+    The table has a row for each ``term`` and ``label`` seen together, in so many ``examples``. A label's score is
+    the sum of its rows' ``weight``, plus its ``unseen`` log probability for every term that the model knows.
+    """
 
-    def __init__(self, model: PipelineModel | None):
-        self._model = model
+    def __init__(self, table: DataFrame):
+        self._table = Lookup(table, ["term"])
 
     @classmethod
     def train(cls, rows: DataFrame, terms: Column, label: str, smoothing: float = 1.0) -> "TermClassifier":
-        """Learn from the rows that have a label.
+        """Learn from all rows that have a label.
 
         Equal rows are merged into one weighted example before their terms are worked out, so ``rows``
         should hold only the label and the columns that ``terms`` needs.
         """
         distinct = aggregate(rows.where(F.col(label).isNotNull()), rows.columns, _weight=row_count())
-        examples = spool(distinct.select(_with_constant(terms), label, "_weight").toDF("_terms", "_label", "_weight"))
-        if not collect_bounded(examples.select("_label").distinct(), MAX_LABELS, f"different values of {label}"):
-            return cls(None)
-        stages = [
-            StringIndexer(inputCol="_label", outputCol="_label_index", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=MAX_TERMS, binary=True),
-            NaiveBayes(
-                featuresCol="_features",
-                labelCol="_label_index",
-                weightCol="_weight",
-                predictionCol="_prediction",
-                probabilityCol="_probability",
-                rawPredictionCol="_scores",
-                smoothing=smoothing,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples))
+        pairs = distinct.select(F.explode(_term_set(terms)).alias("term"), F.col(label).alias("label"), "_weight")
+        counts = aggregate(pairs, ["term", "label"], examples=F.sum("_weight"))
+        counts = checkpoint(counts.withColumn("share", 1 / row_count().over(Window.partitionBy("term"))))
+
+        vocabulary_size = counts.agg(F.sum("share")).scalar()
+        unseen = F.log(smoothing / (F.col("occurrences") + smoothing * vocabulary_size))
+        is_constant, examples = F.col("term") == _CONSTANT_TERM, F.col("examples")
+        labels = aggregate(counts, ["label"], occurrences=F.sum(examples))
+        constants = counts.where(is_constant).join(labels, "label").select(*counts.columns, unseen.alias("unseen"))
+        weight = F.log1p(examples / smoothing) + F.when(is_constant, F.log(examples)).otherwise(0)
+        table = constants.unionByName(counts.where(~is_constant), allowMissingColumns=True)
+        return cls(table.withColumn("weight", weight))
 
     def save(self, folder: str) -> None:
-        """Store the model in a new folder. An untrained classifier stores nothing."""
-        if self._model is not None:
-            self._model.save(folder)
+        """Store the model in a new folder."""
+        parquet_writer(self._table.rows).save(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TermClassifier":
-        return cls(PipelineModel.read().session(spark).load(folder) if Folder(spark, folder).exists() else None)
+        return cls(spark.read.parquet(folder))
+
+    def common_terms(self, min_share: float) -> DataFrame:
+        """Each ``term`` that occurs in at least this share of the examples, with their number as ``examples``."""
+        terms = aggregate(self._table.rows, ["term"], examples=F.sum("examples"))
+        is_common = F.col("examples") >= min_share * terms.agg(F.max("examples")).scalar()
+        return terms.where(is_common & (F.col("term") != _CONSTANT_TERM))
 
     def predict(self, rows: DataFrame, terms: Column, output: str, min_confidence: float = 0.0) -> DataFrame:
-        """Add the likeliest label as ``output``, or null if its probability is below ``min_confidence``."""
-        if self._model is None:
-            return rows.withColumn(output, F.lit(None).cast("string"))
-        indexer, vectorizer, bayes = self._model.stages
-        scored = bayes.transform(vectorizer.transform(rows.withColumn("_terms", _with_constant(terms))))
-        label = F.get(F.lit(indexer.labels), F.col("_prediction").cast("int"))
-        if min_confidence > 0:
-            label = F.when(F.array_max(vector_to_array(F.col("_probability"))) >= min_confidence, label)
-        return scored.withColumn(output, label).drop("_terms", "_features", "_scores", "_probability", "_prediction")
-
-
-def _with_constant(terms: Column) -> Column:
-    return F.array_append(terms, _CONSTANT_TERM)
+        """Add the likeliest label as ``output``, or null if its probability is below ``min_confidence``.
+
+        Each distinct bag of terms is scored once. Ties go to the smaller label.
+        """
+        keyed = rows.withColumn("_bag", F.xxhash64(terms))
+        bags = rows.select(terms.alias("terms")).distinct()
+        mentions = bags.select(F.xxhash64("terms").alias("_bag"), F.explode(_term_set(F.col("terms"))).alias("term"))
+        sums = {name: F.sum(name) for name in ("weight", "unseen", "share")}
+        bag = Window.partitionBy("_bag")
+        scored = (
+            aggregate(self._table.join(mentions), ["_bag", "label"], **sums)
+            .withColumn("score", F.round(F.col("weight") + F.col("unseen") * F.sum("share").over(bag), 9))
+            .withColumn("odds", F.exp(F.col("score") - F.max("score").over(bag)))
+        )
+        best = F.when(F.sum("odds") * min_confidence <= 1, F.min(F.when(F.col("odds") == 1, F.col("label"))))
+        predictions = Lookup(aggregate(scored, ["_bag"], **{output: best}), ["_bag"])
+        return predictions.join(keyed.drop(output), "left").drop("_bag")
+
+
+def _term_set(terms: Column) -> Column:
+    return F.array_distinct(F.array_append(terms, _CONSTANT_TERM))

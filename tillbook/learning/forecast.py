@@ -2,48 +2,66 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import money_sum, or_zero
 from tillbook.operators.grouping import aggregate
+from tillbook.workspace import checkpoint
 
 DAYS_PER_WEEK = 7
-# The weekday pattern is steady and needs many weeks to show; the level moves and is taken from few.
-PATTERN_WEEKS = 26
-LEVEL_WEEKS = 6
+# The weekday pattern is steady and needs many weeks to show; the level moves, so older weeks fade fast.
+PATTERN_HALF_LIFE_WEEKS = 26
+LEVEL_HALF_LIFE_WEEKS = 3
+# A day counts as at most this many median days.
+SPIKE_FACTOR = 5
 
 
 def forecast_daily_sales(sales: DataFrame, vocabulary: DataFrame, first_day: dt.date, days: int = 28) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` for every vocabulary entry, beside the actual revenue.
 
-    A forecast is the category's median revenue per week lately, times the share of a week that this weekday
-    takes on average. The median and the shares, which cannot exceed 1, keep sale days and mistyped amounts
-    from carrying over. Only days before ``first_day`` are learned from.
+    A forecast is the category's median revenue per week, times the share of a week that this weekday takes on
+    average. Both are taken over all weeks from the category's first sale to ``first_day``, weighted by their age.
+    The median and a ceiling on single days keep sale days and mistyped amounts from carrying over.
 
-    After one aggregation there is a fixed number of rows per category, and all windows are per category.
+    After one aggregation there is one row per category and day, and all windows are per category.
     """
-    start, end = first_day - dt.timedelta(weeks=PATTERN_WEEKS), first_day + dt.timedelta(days - 1)
-    daily = aggregate(sales.where(F.col("date").between(start, end)), ["product_category", "date"], revenue=money_sum())
-    calendar = vocabulary.select("product_category", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+    last_day, category = first_day + dt.timedelta(days - 1), Window.partitionBy("product_category")
+    daily = aggregate(sales.where(F.col("date") <= last_day), ["product_category", "date"], revenue=money_sum())
+    daily = checkpoint(daily.join(vocabulary, "product_category", "left_semi"))
 
-    category = Window.partitionBy("product_category")
-    week = F.floor(F.datediff("date", F.lit(first_day)) / DAYS_PER_WEEK)
-    series = (
-        calendar.join(daily, ["product_category", "date"], "left")
-        .repartition("product_category")
-        .withColumns({"actual_revenue": or_zero(F.col("revenue")), "week": week, "weekday": F.weekday("date")})
-        .withColumn("known", F.when(F.col("week") < 0, F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0))))
-        .withColumn("week_revenue", F.sum("known").over(Window.partitionBy("product_category", "week")))
-        .withColumn("first_week", F.min(F.when(F.col("known") > 0, F.col("week"))).over(category))
+    age = F.floor((F.datediff(F.lit(first_day), "date") - 1) / DAYS_PER_WEEK)
+    history = (
+        daily.where((F.col("date") < first_day) & (F.col("revenue") > 0))
+        .withColumns({"age": age, "revenue": F.least("revenue", SPIKE_FACTOR * F.median("revenue").over(category))})
+        .withColumn("week_revenue", F.sum("revenue").over(Window.partitionBy("product_category", "age")))
     )
+    weighted_share = _fading(F.col("age"), PATTERN_HALF_LIFE_WEEKS) * F.col("revenue") / F.col("week_revenue")
+    shares = aggregate(history, ["product_category", F.weekday("date").alias("weekday")], share=F.sum(weighted_share))
+    shares = shares.withColumn("share", F.try_divide("share", F.sum("share").over(category)))
+
+    # Weeks without sales have no row and come last in this order, but weigh in the total, a geometric series.
+    weeks = history.select("product_category", "age", "week_revenue").distinct()
+    so_far = F.sum(_fading(F.col("age"), LEVEL_HALF_LIFE_WEEKS)).over(category.orderBy(F.desc("week_revenue")))
+    beyond_first = _fading(F.max("age").over(category) + 1, LEVEL_HALF_LIFE_WEEKS)
+    total = (1 - beyond_first) / (1 - _fading(F.lit(1), LEVEL_HALF_LIFE_WEEKS))
+    upper_half = weeks.withColumn("reaches_half", so_far * 2 >= total).where("reaches_half")
+    levels = aggregate(upper_half, ["product_category"], level=F.max("week_revenue"))
 
-    # The weeks before a new category's first sale say nothing about its level.
-    is_recent = F.col("week") >= F.greatest("first_week", F.lit(-LEVEL_WEEKS))
-    level = F.median(F.when(is_recent, F.col("week_revenue"))).over(category)
-    share = F.avg(F.try_divide("known", "week_revenue")).over(Window.partitionBy("product_category", "weekday"))
+    dates = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date")
+    calendar = vocabulary.select("product_category", dates).withColumn("weekday", F.weekday("date"))
     return (
-        series.withColumn("forecast_revenue", F.coalesce(level * share, F.lit(0.0)))
-        .where(F.col("week") >= 0)
-        .select("product_category", "date", "actual_revenue", "forecast_revenue")
+        calendar.join(daily, ["product_category", "date"], "left")
+        .join(shares, ["product_category", "weekday"], "left")
+        .join(levels, "product_category", "left")
+        .select(
+            "product_category",
+            "date",
+            or_zero(F.col("revenue")).alias("actual_revenue"),
+            F.coalesce(F.col("level") * F.col("share"), F.lit(0.0)).alias("forecast_revenue"),
+        )
     )
+
+
+def _fading(age: Column, half_life: int) -> Column:
+    return F.pow(0.5, age / half_life)

@@ -58,13 +58,14 @@ class RequestRouter:
         jobs = [partial(TermClassifier.load, spark, f"{folder}/{label}") for label in PREDICTIONS]
         return cls(dict(zip(PREDICTIONS, run_side_by_side(spark, jobs))))
 
-    def predict(self, requests: DataFrame, min_confidence: float = 0.0) -> DataFrame:
-        """Add ``predicted_dimension`` and ``predicted_period``.
+    def common_words(self, min_share: float) -> DataFrame:
+        """Each ``word`` in at least this share of the requests labelled with a breakdown, counted in ``weight``."""
+        terms = self._classifiers["label_dimension"].common_terms(min_share)
+        return terms.where(~F.col("term").contains(" ")).toDF("word", "weight")
 
-        Reading a text costs far more than moving it, so the requests are first spread over all cores.
-        """
-        spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
-        routed = spread.withColumn("_request_terms", request_terms())
+    def predict(self, requests: DataFrame, min_confidence: float = 0.0) -> DataFrame:
+        """Add ``predicted_dimension`` and ``predicted_period``."""
+        routed = requests.withColumn("_request_terms", request_terms())
         for label, output in PREDICTIONS.items():
             routed = self._classifiers[label].predict(routed, F.col("_request_terms"), output, min_confidence)
         return routed.drop("_request_terms")

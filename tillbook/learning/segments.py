@@ -15,8 +15,6 @@ from tillbook.workspace import spool
 
 # Customers closer than this many standard deviations are merged into one weighted point for training.
 _CELL_WIDTH = 0.05
-# With fewer cells than this per segment the grid is too coarse, and the exact points are used.
-_MIN_CELLS_PER_SEGMENT = 20
 
 
 def customer_segments(sales: DataFrame, segments: int = 5, restarts: int = 4, seed: int = 42) -> DataFrame:
@@ -55,17 +53,11 @@ def _standardised(rows: DataFrame, features: list[Column]) -> list[Column]:
 
 
 def _best_model(customers: DataFrame, features: list[Column], segments: int, seeds: range) -> KMeansModel | None:
-    def weighted_points(cell: list[Column]) -> DataFrame:
-        center = array_to_vector(F.array(*map(F.avg, features)))
-        points = aggregate(customers, [F.struct(*cell).alias("cell")], features=center, weight=row_count())
-        return spool(points.sortWithinPartitions("cell").drop("cell"))
-
-    points = weighted_points([F.floor(feature / _CELL_WIDTH) for feature in features])
-    cells = points.count()
-    if cells < 2:
+    cell = F.struct(*[F.floor(feature / _CELL_WIDTH) for feature in features]).alias("cell")
+    cells = aggregate(customers, [cell], features=array_to_vector(F.array(*map(F.avg, features))), weight=row_count())
+    points = spool(cells.sortWithinPartitions("cell").drop("cell"))
+    if points.count() < 2:
         return None
-    if cells < _MIN_CELLS_PER_SEGMENT * segments:
-        points = weighted_points(features)
 
     trainers = [
         KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01)

@@ -10,6 +10,7 @@ from tillbook.workspace import checkpoint
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row's index below it.
 _ROW_INDEX_BITS = 33
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def best_first(measure: str, keys: Sequence[str]) -> list[Column]:
@@ -32,9 +33,12 @@ def top_k_per_group(
 ) -> DataFrame:
     """The best ``n`` rows of each group, numbered from 1 in ``position``.
 
-    Spark applies the limit inside each task before the shuffle (for ``n`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group never gathers in one place.
+    Spark applies the limit inside each task before the shuffle, so a huge group never gathers in one place. By
+    default it does so only up to 1000 rows; for a larger ``n`` the session's threshold is raised.
     """
+    settings = rows.sparkSession.conf
+    if n > int(settings.get(_GROUP_LIMIT_SETTING)):
+        settings.set(_GROUP_LIMIT_SETTING, min(n, 2**31 - 1))
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*best_first(measure, keys)))
     return rows.withColumn("position", position).where(F.col("position") <= n)
 

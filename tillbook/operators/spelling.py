@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import ascii_lower
 from tillbook.operators.grouping import aggregate
+from tillbook.operators.joins import Lookup
 
 _SEGMENT_KEYS = ["entry_length", "segment", "segment_text"]
+_LONGEST_TWO_WORDS = 64
 
 
 def nearest_entries(values: DataFrame, vocabulary: DataFrame, column: str, max_distance: int) -> DataFrame:
@@ -43,6 +45,38 @@ def nearest_entries(values: DataFrame, vocabulary: DataFrame, column: str, max_d
     return nearest.select(column, "best.suggestion", "best.distance")
 
 
+def mend_words(texts: DataFrame, column: str, vocabulary: DataFrame, output: str) -> DataFrame:
+    """Add ``output``: the words of ``column``, which single spaces separate, as structs of ``word`` and ``weight``.
+
+    A word outside the ``vocabulary`` (``word``, ``weight``) is replaced by the weightiest entry that it equals but for
+    one missing letter or two swapped ones, or else by two entries that lack the space between them. Any other stays,
+    with a null weight. Letters are never changed or dropped, since that would turn too many real words into others.
+    """
+    known = Lookup(aggregate(vocabulary, ["word"], weight=F.max("weight")), ["word"])
+    slips = F.expr(
+        "flatten(transform(sequence(1, length(word)), i -> array("
+        " left(word, i - 1) || substr(word, i + 1),"
+        " left(word, i - 1) || reverse(substr(word, i, 2)) || substr(word, i + 2))))"
+    )
+    entry = F.array(F.struct("word", "weight"))
+    single = known.rows.select(F.explode(slips).alias("spelling"), entry.alias("meant"))
+
+    words = F.posexplode(F.split(column, " ")).alias("place", "spelling")
+    typed = texts.select(column).distinct().select(column, words)
+    cuts = typed.select("spelling").distinct().where(F.length("spelling").between(4, _LONGEST_TWO_WORDS))
+    cuts = cuts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("spelling") - 2)))
+    heads = known.join(cuts.withColumn("word", F.left("spelling", "cut")))
+    tails = known.join(heads.select("spelling", entry.alias("head"), F.expr("substr(spelling, cut + 1) AS word")))
+    readings = single.unionByName(tails.select("spelling", F.concat("head", entry).alias("meant")))
+
+    first = F.col("meant")[0]
+    likeliest = F.min(F.struct(first.word != F.col("spelling"), F.size("meant"), -first.weight, "meant"))["meant"]
+    read = Lookup(aggregate(readings, ["spelling"], meant=likeliest), ["spelling"]).join(typed, "left")
+    as_typed = F.array(F.struct(F.col("spelling").alias("word"), F.lit(None).cast("bigint").alias("weight")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.nvl("meant", as_typed).alias("meant"))))["meant"]
+    return Lookup(aggregate(read, [column], **{output: F.flatten(in_order)}), [column]).join(texts)
+
+
 def _segment_of(text: Column, segment_count: int, shift: Column) -> Column:
     """The characters of ``text`` where an entry of ``entry_length`` has its ``segment``, moved by ``shift``."""
     start = F.floor(F.col("entry_length") * F.col("segment") / segment_count).cast("int")

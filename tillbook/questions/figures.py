@@ -1,42 +1,47 @@
-"""What can be asked about, and the totals from which any number of questions are answered together.
+"""What can be asked about, and the totals from which any number of reports are computed together.
 
-Running one query per question would scan the tables once per question. Instead the rows are summed per
-month and group, and every question's figures are put together from these sums.
+A *scope* is a table, a period, at most one value filter and up to two breakdowns. A *report* adds the ``measures``
+wanted and ``top``. Running one query per report would scan the tables once per report. Instead the rows are summed
+per month or day and combination of groups, and every scope is put together from these sums.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.demographics import AGE_GROUP_EXPRESSION
+from tillbook.functions.hashing import row_hash
 from tillbook.functions.measures import money_sum, row_count
-from tillbook.functions.periods import PERIOD_LENGTHS, month_number, period_start, period_struct
+from tillbook.functions.periods import month_number, month_number_of
 from tillbook.operators.cleaning import add_absent_columns
-from tillbook.operators.grouping import aggregate, stack_dimensions
+from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
-from tillbook.schema import ORDERS_DATABASE, ORDERS_TABLE, PROCESSED_TABLE, RETAIL_DATABASE, TRANSACTION
+from tillbook.operators.ranking import top_k_per_group
+from tillbook.schema import ORDER_LINES, ORDERS_DATABASE, ORDERS_TABLE, PROCESSED, PROCESSED_TABLE, RETAIL_DATABASE
+
+# As a breakdown, the one group of all rows. As a filter's column and value, no filter.
+TOTAL = "total"
 
 
 @dataclass(frozen=True)
 class Source:
-    """A table of sales and the column that holds their amount."""
+    """Where a table of sales lies, and the column that holds their amount."""
 
     database: str
-    table: str
     amount: str
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A way to break sales down. ``label`` is the SQL expression that names a row's group."""
+    """A way to break sales down. ``label`` is the SQL that names a row's group; ``only_in`` limits it to a table."""
 
-    source: Source
     label: str
     wording: str
-    has_many_groups: bool = False
+    only_in: str | None = None
 
 
 @dataclass(frozen=True)
@@ -46,95 +51,187 @@ class Measure:
     wording: str
     over_rows: str
     over_totals: str
-    is_additive: bool
-    decimals: int
+    decimals: int = 0
     unit: str = ""
-    retail_only: bool = False
+    is_additive: bool = False
+    only_in: str | None = None
 
 
-RETAIL = Source(RETAIL_DATABASE, PROCESSED_TABLE, "total_amount")
-ORDERS = Source(ORDERS_DATABASE, ORDERS_TABLE, "sales_amount")
+def _mean(total: str, count: str) -> str:
+    """Whole cents are exact as doubles, so means that are equal on paper are equal here too and tie."""
+    return f"try_divide(double({total} * 100), {count} * 100)"
 
-_GENDER, _CATEGORY, _REGION = (f"coalesce({name}, '')" for name in ("gender", "product_category", "region"))
 
+SOURCES = {
+    PROCESSED_TABLE: Source(RETAIL_DATABASE, "total_amount"),
+    ORDERS_TABLE: Source(ORDERS_DATABASE, "sales_amount"),
+}
 DIMENSIONS = {
-    "total": Dimension(RETAIL, "'total'", "overall"),
-    "gender": Dimension(RETAIL, _GENDER, "by gender"),
-    "product_category": Dimension(RETAIL, _CATEGORY, "by product category"),
-    "age_group": Dimension(RETAIL, AGE_GROUP_EXPRESSION, "by age group"),
-    "customer_id": Dimension(RETAIL, "customer_id", "by customer", has_many_groups=True),
-    "gender_and_category": Dimension(RETAIL, f"{_GENDER} || ' / ' || {_CATEGORY}", "by gender and category"),
-    "region": Dimension(ORDERS, _REGION, "by region"),
-    "region_and_category": Dimension(ORDERS, f"{_REGION} || ' / ' || {_CATEGORY}", "by region and category"),
+    TOTAL: Dimension(f"'{TOTAL}'", "overall"),
+    "product_category": Dimension("coalesce(product_category, '')", "product category"),
+    "customer_id": Dimension("coalesce(customer_id, '')", "customer"),
+    "year": Dimension("string(year)", "year"),
+    "month": Dimension("string(month)", "month"),
+    "gender": Dimension("coalesce(gender, '')", "gender", PROCESSED_TABLE),
+    "age_group": Dimension(AGE_GROUP_EXPRESSION, "age group", PROCESSED_TABLE),
+    "region": Dimension("coalesce(region, '')", "region", ORDERS_TABLE),
 }
-
+FILTER_COLUMNS = ("product_category", "gender", "age_group", "region")
 MEASURES = {
-    "sales": Measure("Sales", "sum({amount})", "amount", is_additive=True, decimals=2, unit="$"),
-    "transactions": Measure("Transactions", "count(*)", "row_count", is_additive=True, decimals=0),
-    "units": Measure("Units sold", "sum(quantity)", "units", is_additive=True, decimals=0, retail_only=True),
-    "avg_spend": Measure(
-        "Average spend", "avg({amount})", "try_divide(amount, amount_rows)", is_additive=False, decimals=2, unit="$"
-    ),
-    "avg_age": Measure(
-        "Average age", "avg(age)", "try_divide(age_sum, age_rows)", is_additive=False, decimals=1, retail_only=True
+    "revenue": Measure("Sales", "sum({amount})", "amount", 2, "$", is_additive=True),
+    "avg_spend": Measure("Average spend", "avg({amount})", _mean("amount", "amount_rows"), 2, "$"),
+    "customers": Measure("Customers", "count(DISTINCT customer_id)", "customers"),
+    "transactions": Measure("Transactions", "count(*)", "row_count", is_additive=True, only_in=PROCESSED_TABLE),
+    "units": Measure("Units sold", "sum(quantity)", "units", is_additive=True, only_in=PROCESSED_TABLE),
+    "avg_price": Measure(
+        "Average price", "avg(price_per_unit)", _mean("price_sum", "price_rows"), 2, "$", only_in=PROCESSED_TABLE
     ),
+    "avg_age": Measure("Average age", "avg(age)", _mean("age_sum", "age_rows"), 1, only_in=PROCESSED_TABLE),
+    "orders": Measure("Orders", "count(DISTINCT order_id)", "orders", only_in=ORDERS_TABLE),
 }
 
-# A report is one dimension over one period.
-REPORT_KEYS = ("dimension", "period_start", "period_months")
+SCOPE_COLUMNS = ("table", "dimension", "split", "filter_column", "filter_value", "first_day", "last_day")
+REPORT_COLUMNS = (*SCOPE_COLUMNS, "measures", "top")
+
+_COUNTED_IDS = {"customers": "customer_id", "orders": "order_id"}
+
+
+def scope_id() -> Column:
+    return row_hash([F.col(name) for name in SCOPE_COLUMNS])
+
+
+def is_whole_months() -> Column:
+    """Such a period is read by the partition keys ``year`` and ``month``, any other by ``date``."""
+    return (F.dayofmonth("first_day") == 1) & (F.col("last_day") == F.last_day("last_day"))
+
+
+def is_recorded(names: Column, known: Mapping[str, Dimension | Measure], table: Column) -> Column:
+    """Whether ``table`` has all the dimensions or measures in the array ``names``."""
+    usable = {source: [name for name, entry in known.items() if entry.only_in in (None, source)] for source in SOURCES}
+    fits = [(table == source) & (F.size(F.array_except(names, F.lit(usable[source]))) == 0) for source in SOURCES]
+    return reduce(or_, fits).eqNullSafe(True)
+
 
+def measure_value(name: Column) -> Column:
+    """The measure with this name, as a double, from a row of :func:`group_totals`."""
+    values = {key: F.expr(measure.over_totals).cast("double") for key, measure in MEASURES.items()}
+    return F.coalesce(*[F.when(name == key, value) for key, value in values.items()])
 
-def group_totals(reports: DataFrame, tables: Mapping[Source, DataFrame]) -> DataFrame:
-    """For each of the ``reports``, one row per ``group_value`` with the sums of :func:`combined_totals`.
 
-    Only the months and dimensions that some report needs are read. The dimensions with few groups share
-    one scan of their table.
+def group_totals(reports: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``scope_id`` of the ``reports``, ``split_value`` and ``group_value``, the sums behind all their measures.
+
+    Only the periods and columns that some report needs are read. A table is scanned at most twice: once for all
+    reports that need single customers or orders, and once for all others.
+    """
+    counted = {name: F.bool_or(F.array_contains("measures", name)) for name in _COUNTED_IDS}
+    breakdowns = F.array("dimension", "split")
+    scopes = aggregate(reports, SCOPE_COLUMNS, **counted).withColumns(
+        {
+            "scope_id": scope_id(),
+            "by_month": is_whole_months(),
+            "by_id": F.col("customers") | F.col("orders") | F.array_contains(breakdowns, "customer_id"),
+            "slot": F.explode(F.sequence(month_number_of(F.col("first_day")), month_number_of(F.col("last_day")))),
+        }
+    )
+    wanted = Lookup(scopes, ["table", "by_id", "by_month", "slot", "filter_column", "filter_value"])
+    by_month = F.col("by_month")
+    scans = aggregate(
+        wanted.rows,
+        ["table", "by_id"],
+        months=F.array(F.min(F.when(by_month, F.col("slot"))), F.max(F.when(by_month, F.col("slot")))),
+        days=F.array(F.min(F.when(~by_month, F.col("first_day"))), F.max(F.when(~by_month, F.col("last_day")))),
+        dimensions=F.array_distinct(F.flatten(F.collect_set(breakdowns))),
+        filters=F.collect_set("filter_column"),
+        **{name: F.bool_or(name) for name in _COUNTED_IDS},
+    ).collect()
+    if not scans:
+        nothing = {"months": [1, 0], "days": [None, None], "dimensions": [TOTAL], "filters": [TOTAL]}
+        scans = [Row(table=PROCESSED_TABLE, by_id=False, customers=False, orders=False, **nothing)]
+    return reduce(DataFrame.unionByName, (_scope_totals(tables[scan.table], scan, wanted) for scan in scans))
+
+
+def group_values(reports: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each of the distinct ``reports`` with all its groups and their ``values``, in the order of its measures.
+
+    ``merit`` is the first value, negated for a list of the lowest.
     """
-    wanted = Lookup(reports.select(*REPORT_KEYS).distinct(), REPORT_KEYS)
-    last_month = F.col("period_start") + F.col("period_months") - 1
-    spans = aggregate(wanted.rows, ["dimension"], first=F.min("period_start"), last=F.max(last_month)).collect()
-
-    scans: dict[tuple[Source, bool], list] = {}
-    for span in spans:
-        dimension = DIMENSIONS[span["dimension"]]
-        scans.setdefault((dimension.source, dimension.has_many_groups), []).append(span)
-
-    monthly = [_monthly_totals(tables[RETAIL].limit(0), RETAIL, ["total"])]
-    for (source, _), shared in scans.items():
-        names, firsts, lasts = zip(*shared)
-        in_range = month_number(F.col("year"), F.col("month")).between(min(firsts), max(lasts))
-        rows = tables[source].where(in_range & F.col("month").between(1, 12))
-        monthly.append(_monthly_totals(rows, source, names))
-
-    periods = [period_struct(period_start(F.col("month_number"), F.lit(months)), months) for months in PERIOD_LENGTHS]
-    in_periods = reduce(DataFrame.unionByName, monthly).select("*", F.inline(F.array(*periods)))
-    return aggregate(wanted.join(in_periods, "left_semi"), [*REPORT_KEYS, "group_value"], **combined_totals())
-
-
-def combined_totals() -> dict[str, Column]:
-    """The aggregates that merge rows of totals into one."""
-    counts = ("row_count", "amount_rows", "units", "age_sum", "age_rows")
-    return {
-        "amount": money_sum("amount"),
-        "first_date": F.min("first_date"),
-        "last_date": F.max("last_date"),
-        **{name: F.sum(name) for name in counts},
-    }
-
-
-def _monthly_totals(rows: DataFrame, source: Source, dimensions: Sequence[str]) -> DataFrame:
-    labels = [F.expr(DIMENSIONS[name].label).alias(f"{name}_label") for name in dimensions]
-    totals = aggregate(
-        add_absent_columns(rows, TRANSACTION),
-        [month_number(F.col("year"), F.col("month")).alias("month_number"), *labels],
-        amount=money_sum(source.amount),
+    groups = Lookup(reports.withColumn("scope_id", scope_id()), ["scope_id"]).join(totals)
+    valued = groups.withColumn("values", F.transform("measures", measure_value))
+    return valued.withColumn("merit", F.col("values")[0] * F.when(F.col("top") < 0, -1).otherwise(1))
+
+
+def keep_top(values: DataFrame, report_key: str, longest: int) -> DataFrame:
+    """Per report and ``split_value``, the ``abs(top)`` groups of most merit, or all for 0, as rows per ``measure``.
+
+    ``longest`` is the largest ``abs(top)``. Nulls come last and ties go to the smaller group.
+    """
+    length = F.abs(F.col("top").cast("bigint"))
+    ranked = top_k_per_group(values.where(length > 0), [report_key, "split_value"], "merit", ["group_value"], longest)
+    kept = values.where(length == 0).unionByName(ranked.where(F.col("position") <= length).drop("position"))
+    figures = F.inline(F.arrays_zip("measures", "values")).alias("measure", "value")
+    return kept.select(report_key, "split_value", "group_value", figures)
+
+
+def longest_list(reports: DataFrame) -> int:
+    """The most groups per list that any of the ``reports`` asks for."""
+    return reports.agg(F.max(F.abs(F.col("top").cast("bigint")))).first()[0] or 0
+
+
+def _scope_totals(rows: DataFrame, scan: Row, wanted: Lookup) -> DataFrame:
+    filters = [F.struct(F.lit(name).alias("column"), F.col(f"{name}_label").alias("value")) for name in scan.filters]
+    offered = _cells(rows, scan).select(
+        "*",
+        F.inline(F.array(*filters)).alias("filter_column", "filter_value"),
+        F.lit(scan.table).alias("table"),
+        F.lit(scan.by_id).alias("by_id"),
+        F.col("slot_day").isNull().alias("by_month"),
+    )
+    in_period = F.col("by_month") | F.col("slot_day").between(F.col("first_day"), F.col("last_day"))
+
+    def label_of(breakdown: str) -> Column:
+        return F.coalesce(*[F.when(F.col(breakdown) == name, F.col(f"{name}_label")) for name in scan.dimensions])
+
+    def distinct(name: str) -> Column:
+        count = F.count_distinct(F.when(F.col(name), F.col(_COUNTED_IDS[name])))
+        return count if scan[name] else F.lit(None).cast("bigint")
+
+    return aggregate(
+        wanted.join(offered).where(in_period),
+        ["scope_id", label_of("split").alias("split_value"), label_of("dimension").alias("group_value")],
+        first_date=F.min("first_date"),
+        last_date=F.max("last_date"),
+        **{name: money_sum(name) for name in ("amount", "price_sum")},
+        **{name: F.sum(name) for name in ("row_count", "amount_rows", "units", "price_rows", "age_sum", "age_rows")},
+        **{name: distinct(name) for name in _COUNTED_IDS},
+    )
+
+
+def _cells(rows: DataFrame, scan: Row) -> DataFrame:
+    """Sums per combination of labels and month (``slot``), and again per ``slot_day`` if any period goes by date."""
+    month, amount = month_number(F.col("year"), F.col("month")), SOURCES[scan.table].amount
+    slots: list[tuple[Column, Sequence[Column]]] = []
+    if scan.months[0] is not None:
+        slots.append((month.between(*scan.months) & F.col("month").between(1, 12), (month, F.lit(None).cast("date"))))
+    if scan.days[0] is not None:
+        slots.append((F.col("date").between(*scan.days), (month_number_of(F.col("date")), F.col("date"))))
+    places = [F.when(applies, F.struct(slot.alias("slot"), day.alias("slot_day"))) for applies, (slot, day) in slots]
+    relevant = rows.where(reduce(or_, (applies for applies, _ in slots)))
+    complete = add_absent_columns(add_absent_columns(relevant, PROCESSED), ORDER_LINES)
+
+    names = sorted({*scan.dimensions, *scan.filters})
+    labels = [F.expr(DIMENSIONS[name].label).alias(f"{name}_label") for name in names]
+    return aggregate(
+        complete.select("*", F.inline(F.array(*places))).where(F.col("slot").isNotNull()),
+        ["slot", "slot_day", *labels, *(column for name, column in _COUNTED_IDS.items() if scan[name])],
+        amount=F.sum(amount),
         first_date=F.min("date"),
         last_date=F.max("date"),
         row_count=row_count(),
-        amount_rows=F.count(source.amount),
+        amount_rows=F.count(amount),
         units=F.sum("quantity"),
+        price_sum=F.sum("price_per_unit"),
+        price_rows=F.count("price_per_unit"),
         age_sum=F.sum("age"),
         age_rows=F.count("age"),
     )
-    stacked = stack_dimensions(totals, {name: F.col(f"{name}_label") for name in dimensions})
-    return stacked.select("month_number", "dimension", "group_value", *combined_totals())

@@ -4,27 +4,34 @@ Questions that mean the same share one statement. All statements are evaluated t
 which gives the rows that running each ``sql_text`` would give without scanning the tables for each.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import month_start
+from tillbook.functions.periods import month_number_of
 from tillbook.functions.text import fill, is_blank
-from tillbook.learning.routing import RequestRouter
+from tillbook.learning.routing import RequestRouter, plain_words
 from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.questions.figures import MEASURES, ORDERS, REPORT_KEYS, RETAIL, combined_totals, group_totals
+from tillbook.operators.sketches import frequent_items
+from tillbook.questions import figures
+from tillbook.questions.custom import RESULTS
+from tillbook.questions.figures import TOTAL, is_whole_months
 from tillbook.questions.intents import INTENT_COLUMNS, interpret
 from tillbook.questions.labelled import OUTBOX
 from tillbook.questions.narrative import SECTIONS, describe, formatted, group_name, html_message
-from tillbook.reports.findings import key_findings
+from tillbook.schema import ORDERS_TABLE, PROCESSED_TABLE
+from tillbook.session import run_side_by_side
 from tillbook.workspace import checkpoint, spool, store
 
-RESULTS = "results"
-# How many groups a summary names when the question doesn't ask for a number.
-DEFAULT_LEADERS = 3
+# How many groups a summary names by default and at most. The stored result always has all that were asked for.
+DEFAULT_LEADERS, MAX_LEADERS = 3, 10
 # A period counts as fully stored if its first and last sale span this share of its days.
 MIN_COVERAGE = 0.9
+# A category or region can be asked about by name if this share of its table's rows has it.
+MIN_VALUE_SHARE = 0.001
 _VALUE_TYPE = "decimal(26,6)"
 
 
@@ -34,86 +41,99 @@ def answer_free_text_requests(
     order_lines: DataFrame,
     output_folder: str,
     router: RequestRouter | None = None,
+    values: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Answer every request from its text and return one row per request, as stored in the outbox.
 
     ``status`` is ``answered``, ``no_data`` if the period has no figures, or ``declined`` with ``reasons``.
     Each statement's whole result goes to ``output_folder/results``, by ``statement_id``. Without a saved
-    ``router``, one is trained on those of the requests that have labels. Nothing is sent.
+    ``router``, one is trained on those of the requests that have labels. ``values`` lists the categories and regions
+    that questions may name; by default these are the :func:`usual_values` of the tables. Nothing is sent.
     """
-    router = router or RequestRouter.train(requests)
-    understood = spool(interpret(requests, router).withColumn("statement_id", F.md5("sql_text")))
-    statements = Lookup(
-        understood.where(F.col("reasons") == "").select("statement_id", *INTENT_COLUMNS).distinct(), REPORT_KEYS
+    spark, tables = requests.sparkSession, {PROCESSED_TABLE: sales, ORDERS_TABLE: order_lines}
+    preparations = [lambda: router or RequestRouter.train(requests), lambda: values or usual_values(sales, order_lines)]
+    interpreted = interpret(requests, *run_side_by_side(spark, preparations))
+    understood = spool(interpreted.withColumn("statement_id", F.md5("sql_text")))
+    statements = understood.where(F.col("reasons") == "").select("statement_id", *INTENT_COLUMNS).distinct()
+
+    reports = checkpoint(_with_companions(statements))
+    groups = spool(figures.group_values(reports, figures.group_totals(reports, tables)).drop("sql_text"))
+    asked = groups.where(F.col("role") == "asked")
+    results = figures.keep_top(asked, "statement_id", figures.longest_list(reports))
+
+    def write_outbox() -> DataFrame:
+        described = describe(checkpoint(_figures(reports.where(F.col("role") == "asked"), groups)))
+        key_figures = ("group_count", "overall", "top_group", "top_value")
+        texts = described.select("statement_id", *key_figures, "subject", *SECTIONS)
+        return store(_messages(Lookup(texts, ["statement_id"]).join(understood, "left")), f"{output_folder}/{OUTBOX}")
+
+    return run_side_by_side(spark, [write_outbox, lambda: store(results, f"{output_folder}/{RESULTS}")])[0]
+
+
+def usual_values(sales: DataFrame, order_lines: DataFrame) -> dict[str, list[str]]:
+    """The common categories and regions, each in its commonest spelling. Their share bounds their number."""
+
+    def usual(rows: DataFrame, column: str) -> list[str]:
+        common = frequent_items(rows, F.col(column), MIN_VALUE_SHARE, MIN_VALUE_SHARE / 2).dropna()
+        spellings = aggregate(common, [plain_words(F.col("item"))], value=F.max_by("item", "approx_rows"))
+        return [row["value"] for row in spellings.collect()]
+
+    return {"product_category": usual(sales, "product_category"), "region": usual(order_lines, "region")}
+
+
+def _with_companions(statements: DataFrame) -> DataFrame:
+    """Each statement in three roles: as ``asked``, ``overall`` without breakdowns, and that for the period before."""
+    first, last, role = F.col("first_day"), F.col("last_day"), F.col("role")
+    months_earlier = F.add_months(first, month_number_of(first) - month_number_of(last) - 1)
+    earlier = F.when(is_whole_months(), months_earlier).otherwise(first - (F.datediff(last, first) + 1))
+    return statements.withColumn("role", F.explode(F.lit(["asked", "overall", "previous"]))).withColumns(
+        {
+            **{name: F.when(role == "asked", F.col(name)).otherwise(TOTAL) for name in ("dimension", "split")},
+            "first_day": F.when(role == "previous", earlier).otherwise(first),
+            "last_day": F.when(role == "previous", first - 1).otherwise(last),
+        }
     )
-    earlier = _shifted(statements.rows, periods=-1)
-    totals = spool(group_totals(statements.rows.unionByName(earlier), {RETAIL: sales, ORDERS: order_lines}))
 
-    values = statements.join(totals).select("statement_id", "measure", "top_n", "group_value", _value().alias("value"))
-    leaders = _leaders(values, statements.rows)
-    result_columns = ["statement_id", "group_value", "value"]
-    unlimited, limited = values.where("top_n IS NULL"), leaders.where("top_n IS NOT NULL")
-    store(unlimited.select(*result_columns).union(limited.select(*result_columns)), f"{output_folder}/{RESULTS}")
 
-    texts = describe(_figures(statements.rows, totals, values, leaders)).select(
-        "statement_id", "group_count", "overall", "top_group", "top_value", "subject", *SECTIONS
+def _figures(statements: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per statement with everything that its summary mentions. ``measure`` is the first one asked for."""
+    groups = groups.withColumns({"measure": F.col("measures")[0], "value": F.col("values")[0].cast(_VALUE_TYPE)})
+    is_complete = F.datediff("last_date", "first_date") + 1 >= (F.datediff("last_day", "first_day") + 1) * MIN_COVERAGE
+    counts = ("row_count", "amount_rows", "age_rows", "first_date", "last_date", "values")
+    overall = groups.where(F.col("role") == "overall").select(
+        "statement_id", *counts, F.col("value").alias("overall"), is_complete.alias("is_complete")
     )
-    return store(_messages(Lookup(texts, ["statement_id"]).join(understood, "left")), f"{output_folder}/{OUTBOX}")
-
-
-def _value() -> Column:
-    """The row's ``measure``, computed from its totals."""
-    return F.coalesce(
-        *[
-            F.when(F.col("measure") == name, F.expr(measure.over_totals).cast(_VALUE_TYPE))
-            for name, measure in MEASURES.items()
-        ]
+    previous = groups.where((F.col("role") == "previous") & is_complete).select(
+        "statement_id", F.col("value").alias("previous"), F.col("first_day").alias("previous_first_day")
     )
 
-
-def _shifted(reports: DataFrame, periods: int) -> DataFrame:
-    return reports.withColumn("period_start", F.col("period_start") + F.col("period_months") * periods)
-
-
-def _is_complete() -> Column:
-    """Whether the stored sales span enough of a report's period for it to be compared with another."""
-    start = F.col("period_start")
-    period_days = F.datediff(month_start(start + F.col("period_months")), month_start(start))
-    return F.datediff("last_date", "first_date") + 1 >= period_days * MIN_COVERAGE
-
-
-def _leaders(values: DataFrame, statements: DataFrame) -> DataFrame:
-    """The groups that each summary names."""
-    wanted = F.coalesce("top_n", F.lit(DEFAULT_LEADERS))
-    most = statements.agg(F.max(wanted)).first()[0] or DEFAULT_LEADERS
-    ranked = top_k_per_group(values, ["statement_id"], "value", ["group_value"], most)
-    return checkpoint(ranked.where(F.col("position") <= wanted))
-
-
-def _figures(statements: DataFrame, totals: DataFrame, values: DataFrame, leaders: DataFrame) -> DataFrame:
-    """One row per statement with everything that its summary mentions."""
-    unnamed_rows = F.sum(F.when(is_blank(F.col("group_value")), F.col("row_count")))
-    reports = aggregate(totals, REPORT_KEYS, unnamed_rows=unnamed_rows, **combined_totals())
-    reports = reports.withColumn("is_complete", _is_complete())
-    moved_forward = _shifted(reports.where("is_complete"), periods=1)
-    previous = statements.join(moved_forward, list(REPORT_KEYS)).select("statement_id", _value().alias("previous"))
-
-    extremes = key_findings(values, "group_value", "value", per=["statement_id"]).select(
-        "statement_id",
-        "group_count",
-        "top_group",
-        F.col("top_sales").alias("top_value"),
-        "bottom_group",
-        F.col("bottom_sales").alias("bottom_value"),
+    name = F.concat_ws(" / ", "group_value", F.when(F.col("split") != TOTAL, F.col("split_value")))
+    asked = groups.where(F.col("role") == "asked").withColumn("name", name)
+
+    def first_by(rank: Column) -> Column:
+        return F.min(F.when(rank.isNotNull(), F.struct(rank.alias("rank"), "name", "value")))
+
+    top, bottom = first_by(-F.col("value")), first_by(F.col("value"))
+    extremes = aggregate(
+        asked,
+        ["statement_id"],
+        group_count=F.count("value"),
+        unnamed_rows=F.sum(F.when(is_blank(F.col("group_value")), F.col("row_count"))),
+        top_group=top["name"],
+        top_value=top["value"],
+        bottom_group=bottom["name"],
+        bottom_value=bottom["value"],
     )
-    entry = fill("{} ({})", group_name(F.col("group_value")), formatted(F.col("value")))
+    ranked = top_k_per_group(asked, ["statement_id"], "merit", ["name"], MAX_LEADERS)
+    named = ranked.where(F.col("position") <= F.nvl(F.abs(F.nullif("top", F.lit(0))), F.lit(DEFAULT_LEADERS)))
+    entry = fill("{} ({})", group_name(F.col("name")), formatted(F.col("value")))
     in_order = F.array_sort(F.collect_list(F.struct("position", entry.alias("entry"))))
-    lists = aggregate(leaders, ["statement_id"], leaders=F.array_join(in_order["entry"], "; "))
+    lists = aggregate(named, ["statement_id"], leaders=F.array_join(in_order["entry"], "; "))
 
-    figures = statements.join(reports, list(REPORT_KEYS), "left").withColumn("overall", _value())
-    for part in (previous, extremes, lists):
-        figures = figures.join(part, "statement_id", "left")
-    return figures
+    summary = statements.withColumn("measure", F.col("measures")[0])
+    for part in (overall, previous, extremes, lists):
+        summary = summary.join(part, "statement_id", "left")
+    return summary
 
 
 def _messages(answers: DataFrame) -> DataFrame:

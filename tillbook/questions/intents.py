@@ -1,190 +1,263 @@
-"""Reading from a free-text question its measure, breakdown, period and length, and writing these as SQL.
+"""Reading from a free-text question the report that it asks for, and writing that as SQL.
 
-Plain wording is recognised by the patterns below. The model learned from labelled requests covers a team's
-own turns of phrase and typing mistakes. What is understood by neither is sent back with a reason.
+Slips of the keyboard are mended first. Plain wording is then recognised by :mod:`tillbook.questions.wording`, and the
+model learned from labelled requests covers a team's own turns of phrase. Every word must be accounted for by one of
+these: a question with anything left over is sent back with a reason, not answered in part.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from tillbook.functions.parsing import strict_cast
-from tillbook.functions.periods import month_number, month_number_of, period_struct, resolve_period
-from tillbook.functions.text import fill, list_flags, pick
+from tillbook.functions.periods import month_start, resolve_period
+from tillbook.functions.text import fill, list_flags, pick, quote_text
 from tillbook.learning.routing import RequestRouter, plain_words
-from tillbook.questions.figures import DIMENSIONS, MEASURES, ORDERS
-from tillbook.questions.labelled import missing_fields
-
-# The wording of each measure, breakdown and period, in lower case without punctuation. The first match wins.
-MEASURE_WORDING = {
-    "avg_age": r"(average|avg|mean)( customer)? age",
-    "avg_spend": r"(average|avg|mean) (spend|spending|sale|transaction|order|basket)|purchasing patterns?",
-    "units": r"units|quantity|quantities",
-    "transactions": r"transactions|purchases|records|transaction counts?|(how many|number of) sales",
-    "sales": r"sales|revenue|turnover|takings|spend|spending|spent|money|value",
-}
-DIMENSION_WORDING = {
-    "region": r"regions?|regional",
-    "gender": r"genders?|men|women|males?|females?",
-    "age_group": r"age (groups?|bands?|brackets?|ranges?)|(by|per)( customer)? age",
-    "product_category": r"category|categories|departments?|product (lines?|types?)",
-    "customer_id": r"(by|per|each|best|biggest|top|top \d+) (customers?|buyers?|shoppers?|spenders?)",
-}
-PERIOD_WORDING = {
-    f"{which}_{unit}": rf"({words}) (calendar )?{unit}"
-    for unit in ("month", "quarter", "year")
-    for which, words in (("last", "last|previous|prior"), ("this", "this|current|present"))
-}
-# Periods that are not whole calendar months, quarters or years. They are declined rather than guessed.
-OTHER_PERIOD_WORDING = r"today|yesterday|days?|weeks?|weekends?|months|quarters|years"
-BREAKDOWN_WORDING = r"by|per|each|across|split"
-TOTAL_WORDING = r"total|overall"
-MONTH_NAMES = (
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
+from tillbook.operators.joins import Lookup
+from tillbook.operators.spelling import mend_words
+from tillbook.questions import wording
+from tillbook.questions.figures import (
+    DIMENSIONS,
+    MEASURES,
+    REPORT_COLUMNS,
+    SOURCES,
+    TOTAL,
+    is_recorded,
+    is_whole_months,
 )
+from tillbook.questions.labelled import missing_fields
+from tillbook.schema import ORDERS_TABLE, PROCESSED_TABLE
+from tillbook.workspace import checkpoint
 
-DEFAULT_PERIOD = "this_year"
 MIN_CONFIDENCE = 0.99
-_ADDRESS = r"^[^@\s]++@[^@\s.]++(\.[^@\s.]++)++\z"
+# A word belongs to the team's own wording if this share of the labelled requests has it.
+MIN_WORD_SHARE = 0.005
 
 # What decides a statement, and the statement itself.
-INTENT_COLUMNS = ("measure", "dimension", "period_start", "period_months", "top_n", "database", "sql_text")
+INTENT_COLUMNS = (*REPORT_COLUMNS, "database", "sql_text")
+
+_ADDRESS = r"^[^@\s]++@[^@\s.]++(\.[^@\s.]++)++\z"
+_QUOTES_AND_MARKUP = r"(?m)^>.*$|</?\w+>"
+_LARGEST_LIMIT = 2**31 - 1
 
 
-def interpret(requests: DataFrame, router: RequestRouter) -> DataFrame:
+def interpret(requests: DataFrame, router: RequestRouter, values: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add the :data:`INTENT_COLUMNS`, or leave them null and say in ``reasons`` what stands in the way.
 
-    ``period_assumed`` marks the questions that name no period and are taken to mean the current year.
+    ``values`` lists the entries of ``product_category`` and ``region`` that can be asked about. A month or quarter
+    without a year lies in the year of submission. ``period_assumed`` marks the questions that name no period and are
+    taken to mean that whole year. Each distinct wording is read once per day on which it was sent.
     """
-    read = (
-        router.predict(requests, MIN_CONFIDENCE)
-        .withColumn("words", fill(" {} ", plain_words(F.col("request_text"))))
-        .withColumns(_mentions())
-        .withColumns({"dimension": _dimension(), "period": _period()})
+    own_text = F.replace(F.regexp_replace("request_text", _QUOTES_AND_MARKUP, " "), F.lit("+"), F.lit(" plus "))
+    asked = requests.withColumns({"typed": plain_words(own_text), "asked_on": F.to_date("submitted_at")})
+    rules = wording.Wording(values)
+    tagged = _tagged(asked.select("typed", "asked_on").distinct(), rules, router)
+    read = checkpoint(router.predict(tagged, MIN_CONFIDENCE).withColumns(_mentions()))
+    described = checkpoint(_with_period(read).withColumns(_report(rules)).withColumn("table", _table()))
+    databases = {name: source.database for name, source in SOURCES.items()}
+    intents = described.select(
+        "typed",
+        "asked_on",
+        list_flags(_doubts()).alias("doubts"),
+        "period_assumed",
+        *REPORT_COLUMNS,
+        pick(F.col("table"), databases).alias("database"),
+        _sql_text(rules).alias("sql_text"),
     )
-    checked = read.withColumn("reasons", list_flags(missing_fields() | _doubts()))
-
-    period = F.coalesce("period", resolve_period(F.lit(DEFAULT_PERIOD), F.col("submitted_at")))
-    intent = {
-        "measure": F.coalesce("measure", F.lit("sales")),
-        "dimension": F.coalesce("dimension", F.lit("total")),
-        "period_start": period["period_start"],
-        "period_months": period["period_months"],
-        "top_n": F.col("top_n"),
-        "period_assumed": F.col("period").isNull(),
-    }
-    databases = {name: dimension.source.database for name, dimension in DIMENSIONS.items()}
+
+    address = F.trim("stakeholder_email")
+    faults = list_flags(missing_fields() | {"invalid_stakeholder_email": (address != "") & ~address.rlike(_ADDRESS)})
+    doubts = F.when(F.trim("request_text") != "", F.col("doubts"))
+    reasons = F.concat_ws(",", F.nullif(faults, F.lit("")), F.nullif(doubts, F.lit("")))
+    checked = Lookup(intents, ["typed", "asked_on"]).join(asked).withColumn("reasons", reasons)
+    intent = [F.when(F.col("reasons") == "", F.col(name)).alias(name) for name in ("period_assumed", *INTENT_COLUMNS)]
+    return checked.select(*requests.columns, "reasons", *intent)
+
+
+def _tagged(questions: DataFrame, rules: wording.Wording, router: RequestRouter) -> DataFrame:
+    """Add ``tagged``; the words left over as ``request_text``; and among these the ``telling`` and ``unknown`` ones."""
+    spark = questions.sparkSession
+    learned = router.common_words(MIN_WORD_SHARE)
+    built_in = spark.range(1).select(F.explode(_array(rules.known_words())).alias("word"), F.lit(0).alias("weight"))
+    spread = checkpoint(questions.repartition(spark.sparkContext.defaultParallelism, "typed"))
+    mended = mend_words(spread, "typed", learned.unionByName(built_in), "words")
+    tagged = checkpoint(mended.withColumn("tagged", rules.tagged(F.array_join("words.word", " "))))
+
+    left_over = F.regexp_extract_all("tagged", F.lit(r"(?<= )[^A-Z ]\S*"), 0)
+    team_words = F.filter("words", lambda word: word.weight > 0)["word"]
     return (
-        checked.withColumns({name: F.when(F.col("reasons") == "", value) for name, value in intent.items()})
-        .withColumns({"database": pick(F.col("dimension"), databases), "sql_text": _sql_text()})
-        .select(*requests.columns, "reasons", "period_assumed", *INTENT_COLUMNS)
+        tagged.withColumn("request_text", F.array_join(left_over, " "))
+        .withColumn("telling", F.array_except(left_over, _array(wording.FILLER_WORDS)))
+        .withColumn("unknown", F.array_except("telling", F.array_except(team_words, _array(wording.CONDITION_WORDS))))
+        .drop("words")
     )
 
 
 def _mentions() -> dict[str, Column]:
-    """Everything that the patterns find in ``words``, each searched for once."""
+    """Everything that the tags and the learned model say, each searched for once."""
 
-    def says(wording: str) -> Column:
-        return F.col("words").rlike(f" (?:{wording}) ")
+    def tags(kind: str) -> Column:
+        return F.array_distinct(F.regexp_extract_all("tagged", F.lit(rf" {kind}:(\S+)"), 1))
 
-    def first_of(wordings: Mapping[str, str]) -> Column:
-        return F.coalesce(*[F.when(says(wording), name) for name, wording in wordings.items()])
+    # The model sees only what the rules left over, and is asked only if that is more than connecting words.
+    has_own_wording = (F.size("telling") > 0) & (F.size("unknown") == 0)
+    learned = F.col("predicted_dimension")
+    return {
+        "named_measures": tags("M"),
+        "named_dimensions": tags("D"),
+        "filters": tags("F"),
+        "tops": tags("T"),
+        "points": tags("P"),
+        "ranked": F.nullif(F.regexp_extract("tagged", r" T:\S+ D:(\S+)", 1), F.lit("")),
+        "is_range": F.col("tagged").rlike(wording.RANGE_WORDING),
+        "is_comparison": F.col("tagged").rlike(wording.COMPARISON_WORDING),
+        "learned_dimension": F.when(has_own_wording & learned.isin(*DIMENSIONS), learned),
+        "learned_period": F.when(has_own_wording & (F.size(tags("P")) == 0), F.col("predicted_period")),
+    }
 
-    def found(wording: str) -> Column:
-        return F.regexp_extract("words", f" {wording} ", 1)
 
-    def number(wording: str) -> Column:
-        return strict_cast(found(wording), IntegerType())
+def _with_period(questions: DataFrame) -> DataFrame:
+    """Add the first day of the first point in time named and the last day of the last; null for impossible days."""
+    assumed = F.array(F.nvl("learned_period", F.lit("this_year")))
+    named = F.when(F.col("is_comparison"), F.sort_array("points")).otherwise(F.col("points"))
+    parsed = F.transform(F.when(F.size("points") > 0, named).otherwise(assumed), _parse_point)
+    start, end = F.element_at("parsed", 1), F.element_at("parsed", -1)
 
-    # "May" is a month only with "in" before it or a year after it.
-    month_name = found(rf"(?!(?<!in )may\b(?! \d{{4}}))({'|'.join(MONTH_NAMES)})")
-    return {
-        "measure": first_of(MEASURE_WORDING),
-        **{f"says_{name}": says(wording) for name, wording in DIMENSION_WORDING.items()},
-        "says_breakdown": says(BREAKDOWN_WORDING),
-        "says_total": says(TOTAL_WORDING),
-        "says_other_period": says(OTHER_PERIOD_WORDING),
-        "relative_period": first_of(PERIOD_WORDING),
-        "named_month": F.array_position(F.lit(list(MONTH_NAMES)), month_name),
-        "named_quarter": number(r"q([1-4])"),
-        "named_year": number(r"((?:19|20)\d\d)"),
-        "top_n": number(r"top ([1-9]\d{0,2})"),
-    }
+    # An end without a year takes that of the other end, or the next one over if the range crosses New Year.
+    crosses = (start.month > end.month).cast("int")
+    end_year = F.coalesce(end.year, start.year + crosses, F.year("asked_on"))
 
+    def first_day(point: Column, year: Column) -> Column:
+        return fill("{}-{}-{}", year, point.month, F.nvl(point.day, F.lit(1))).try_cast("date")
 
-def _dimension() -> Column:
-    with_category = [
-        F.when(F.col(f"says_{name}") & F.col("says_product_category"), f"{name}_and_category")
-        for name in ("region", "gender")
-    ]
-    single = [F.when(F.col(f"says_{name}"), name) for name in DIMENSION_WORDING]
-    plain_total = F.when(F.col("says_total") & ~F.col("says_breakdown"), "total")
-    learned = F.when(F.col("predicted_dimension").isin(*DIMENSIONS), F.col("predicted_dimension"))
-    return F.coalesce(*with_category, *single, plain_total, learned)
-
-
-def _period() -> Column:
-    """A named month, quarter or year, or else a relative period. Without a year, the latest such one counts."""
-    submitted_at, year = F.col("submitted_at"), F.col("named_year")
-    now = month_number_of(submitted_at)
-
-    def named(first_month: Column, months: int) -> Column:
-        start = F.coalesce(month_number(year, first_month), now - F.pmod(now - first_month + 1, F.lit(12)))
-        return F.when(first_month > 0, period_struct(start, months))
-
-    return F.coalesce(
-        named(F.col("named_month"), 1),
-        named(F.col("named_quarter") * 3 - 2, 3),
-        resolve_period(F.col("relative_period"), submitted_at),
-        named(F.when(year.isNotNull(), 1), 12),
-        F.when(~F.col("says_other_period"), resolve_period(F.col("predicted_period"), submitted_at)),
+    closing = first_day(end, end_year)
+    return questions.withColumn("parsed", parsed).withColumns(
+        {
+            "first_day": first_day(start, F.nvl(start.year, end_year - crosses)),
+            "last_day": F.nvl2(end.day, closing, F.add_months(closing, end.months) - 1),
+            "period_assumed": (F.size("points") == 0) & F.col("learned_period").isNull(),
+        }
     )
 
 
-def _doubts() -> dict[str, Column]:
-    measure, dimension, address = F.col("measure"), F.col("dimension"), F.trim("stakeholder_email")
-    about_sales = measure.isNotNull() | (dimension.isNotNull() & F.col("period").isNotNull())
-    retail_measures = [name for name, known in MEASURES.items() if known.retail_only]
-    order_dimensions = [name for name, known in DIMENSIONS.items() if known.source == ORDERS]
+def _parse_point(point: Column) -> Column:
+    """A period tag as its ``day`` and ``year``, if it names them, its first ``month`` and its length in ``months``."""
+
+    def part(index: int, names: Sequence[str] = ()) -> Column:
+        text = F.split_part(point, F.lit(":"), F.lit(index))
+        numbers = [text.try_cast("int")]
+        if names:
+            numbers.append(F.nullif(F.array_position(_array(names), text), F.lit(0)).cast("int"))
+        return F.coalesce(*numbers)
+
+    month, quarter = part(2, [name[:3] for name in wording.MONTH_NAMES]), part(3, wording.ORDINALS)
+    relative = resolve_period(point, F.col("asked_on"))
+    opening = month_start(relative["period_start"])
+    return F.struct(
+        part(1).alias("day"),
+        F.coalesce(month, quarter * 3 - 2, F.month(opening), F.lit(1)).alias("month"),
+        F.coalesce(part(4), F.year(opening)).alias("year"),
+        F.coalesce(F.when(month >= 0, 1).when(quarter > 0, 3), relative["period_months"], F.lit(12)).alias("months"),
+    )
+
+
+def _report(rules: wording.Wording) -> dict[str, Column]:
+    learned = F.when(F.size("named_dimensions") == 0, F.nullif("learned_dimension", F.lit(TOTAL)))
+    others = F.concat("named_dimensions", F.array(learned, F.when(F.col("is_comparison"), "year")))
+    breakdowns = F.array_distinct(F.array_compact(F.array_prepend(others, F.col("ranked"))))
+
+    def of_filter(entries: Sequence[str]) -> Column:
+        return F.nvl(F.get(F.lit(list(entries)), F.get("filters", 0).cast("int")), F.lit(TOTAL))
+
+    top = F.get("tops", 0)
+    number = F.ltrim(top, F.lit("-"))
+    length = F.least(F.coalesce(number.try_cast("double"), pick(number, wording.NUMBER_WORDS)), F.lit(_LARGEST_LIMIT))
     return {
-        "invalid_stakeholder_email": (address != "") & ~address.rlike(_ADDRESS),
-        "not_a_sales_question": (F.trim("request_text") != "") & ~about_sales,
-        "unknown_breakdown": about_sales & dimension.isNull() & F.col("says_breakdown"),
-        "unknown_period": about_sales & F.col("period").isNull() & F.col("says_other_period"),
-        "measure_not_recorded": measure.isin(retail_measures) & dimension.isin(order_dimensions),
+        "breakdowns": breakdowns,
+        "dimension": F.nvl(F.get(breakdowns, 0), F.lit(TOTAL)),
+        "split": F.nvl(F.get(breakdowns, 1), F.lit(TOTAL)),
+        **dict(zip(("filter_column", "filter_value"), map(of_filter, zip(*rules.filters)))),
+        "measures": F.when(F.size("named_measures") > 0, F.col("named_measures")).otherwise(F.lit(["revenue"])),
+        "top": F.when(top.isNull(), 0).when(top.startswith("-"), -length).otherwise(length).cast("int"),
     }
 
 
-def _sql_text() -> Column:
-    """The statement for an intent. It is made of fixed fragments and numbers, never of the question's text."""
-    selects = {
-        f"{measure_name} {dimension_name}": (
-            f"SELECT {dimension.label} AS group_value,"
-            f" {measure.over_rows.format(amount=dimension.source.amount)} AS {measure_name}"
-            f" FROM {dimension.source.table}"
-        )
-        for measure_name, measure in MEASURES.items()
-        for dimension_name, dimension in DIMENSIONS.items()
+def _table() -> Column:
+    """The first table that has all that is asked for, if any has."""
+    columns = F.array_append("breakdowns", F.col("filter_column"))
+
+    def fits(table: str) -> Column:
+        return is_recorded(F.col("measures"), MEASURES, F.lit(table)) & is_recorded(columns, DIMENSIONS, F.lit(table))
+
+    return F.when(fits(PROCESSED_TABLE), PROCESSED_TABLE).when(fits(ORDERS_TABLE), ORDERS_TABLE)
+
+
+def _doubts() -> dict[str, Column]:
+    points, learned, tagged = F.size("points"), F.col("learned_dimension"), F.col("tagged")
+    about_sales = (F.size("named_measures") > 0) | ((F.size("breakdowns") > 0) & ((points > 0) | (F.col("top") != 0)))
+    about_sales |= learned.isNotNull() & ~F.col("period_assumed")
+
+    # Wording that points to a breakdown besides the named ones must not be passed over.
+    is_named = F.size("named_dimensions") > 0
+    unplaced = tagged.contains(" BY ") & (is_named | learned.isNull() | (learned == TOTAL))
+    contradicted = is_named & (learned != TOTAL) & ~F.array_contains("named_dimensions", learned)
+
+    compares_years = F.col("is_comparison") & F.forall("points", lambda point: point.startswith(":::"))
+    is_one_period = F.when(points == 2, F.col("is_range") | compares_years).otherwise(
+        (points < 2) & ~tagged.rlike(wording.OPEN_PERIOD_WORDING)
+    )
+    other_period = F.arrays_overlap("telling", _array(wording.PERIOD_WORDS)) & F.col("learned_period").isNull()
+    is_possible = (F.col("first_day") <= F.col("last_day")).eqNullSafe(True)
+    doubts = {
+        "unknown_breakdown": (unplaced | contradicted).eqNullSafe(True),
+        "too_many_breakdowns": F.size("breakdowns") > 2,
+        "unknown_period": ~is_one_period | other_period | ~is_possible,
+        "unknown_ranking": (F.size("tops") > 1) | ((F.size("tops") == 1) & F.col("ranked").isNull()),
+        "several_filters": F.size("filters") > 1,
+        "measure_not_recorded": F.col("table").isNull(),
     }
-    months_before = F.pmod("period_start", F.lit(12))
-    return fill(
-        "{} WHERE year = {} AND month BETWEEN {} AND {} GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1{}",
-        pick(F.concat_ws(" ", "measure", "dimension"), selects),
-        F.floor(F.col("period_start") / 12),
-        months_before + 1,
-        months_before + F.col("period_months"),
-        F.coalesce(fill(" LIMIT {}", F.col("top_n")), F.lit("")),
+    unexplained = (F.size("unknown") > 0) | F.col("request_text").rlike(r"\d")
+    doubts["unknown_words"] = unexplained & ~doubts["unknown_breakdown"] & ~doubts["unknown_period"]
+    return {"not_a_sales_question": ~about_sales} | {name: about_sales & doubt for name, doubt in doubts.items()}
+
+
+def _sql_text(rules: wording.Wording) -> Column:
+    """The statement for a report. It is made of fixed fragments, dates and numbers, never of the question's text."""
+    labels = {name: dimension.label for name, dimension in DIMENSIONS.items()}
+    selected = {name: f"{measure.over_rows} AS {name}" for name, measure in MEASURES.items()}
+    amount = pick(F.col("table"), {name: source.amount for name, source in SOURCES.items()})
+    figures = F.array_join(F.transform("measures", lambda name: pick(name, selected)), ", ")
+
+    first, last = F.col("first_day"), F.col("last_day")
+    one_year = fill("year = {} AND month BETWEEN {} AND {}", F.year(first), F.month(first), F.month(last))
+    years = fill("year * 100 + month BETWEEN {} AND {}", *(F.date_format(day, "yyyyMM") for day in (first, last)))
+    by_date = fill("date BETWEEN DATE '{}' AND DATE '{}'", first, last)
+    period = F.when(~is_whole_months(), by_date).when(F.year(first) == F.year(last), one_year).otherwise(years)
+    conditions = F.lit([f" AND {labels[column]} = {quote_text(value)}" for column, value in rules.filters])
+    grouped = fill(
+        "SELECT {} AS split_value, {} AS group_value, {} FROM {} WHERE {}{} GROUP BY 1, 2",
+        pick(F.col("split"), labels),
+        pick(F.col("dimension"), labels),
+        F.replace(figures, F.lit("{amount}"), amount),
+        F.col("table"),
+        period,
+        F.nvl(F.get(conditions, F.get("filters", 0).cast("int")), F.lit("")),
+    )
+
+    top = F.col("top")
+    direction = F.when(top < 0, "ASC").otherwise("DESC")
+    order = fill("ORDER BY {} {} NULLS LAST, group_value", F.get("measures", 0), direction)
+    per_split = (
+        "SELECT * EXCEPT (place) FROM (SELECT *, row_number() OVER (PARTITION BY split_value {}) AS place FROM ({}))"
+        " WHERE place <= {} {}"
+    )
+    return (
+        F.when(top == 0, fill("{} {}", grouped, order))
+        .when(F.col("split") == TOTAL, fill("{} {} LIMIT {}", grouped, order, F.abs(top)))
+        .otherwise(fill(per_split, order, grouped, F.abs(top), order))
     )
+
+
+def _array(words: Sequence[str]) -> Column:
+    """An array literal. Spark folds one text into it far faster than it takes over one literal per word."""
+    return F.split(F.lit(" ".join(words)), " ")

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import STANDARD_PERIODS, resolve_period
+from tillbook.functions.periods import STANDARD_PERIODS, month_start, resolve_period
 from tillbook.functions.text import is_blank, list_flags
 from tillbook.operators.cleaning import require_columns
 from tillbook.operators.joins import Lookup
-from tillbook.questions.figures import REPORT_KEYS, RETAIL, group_totals
+from tillbook.questions.figures import TOTAL, group_totals, scope_id
 from tillbook.reports.findings import key_findings
-from tillbook.schema import REQUESTS
+from tillbook.schema import PROCESSED_TABLE, REQUESTS
 from tillbook.sources.catalog import read_table
 from tillbook.workspace import store
 
@@ -39,15 +39,18 @@ def answer_requests(requests: DataFrame, database: str, output_folder: str) -> D
     period = resolve_period(F.col("label_period"), F.col("submitted_at"))
     valid = checked.where(F.col("reasons") == "").withColumns(
         {
+            "table": F.lit(PROCESSED_TABLE),
             "dimension": F.col("label_dimension"),
-            "period_start": period["period_start"],
-            "period_months": period["period_months"],
+            **dict.fromkeys(("split", "filter_column", "filter_value"), F.lit(TOTAL)),
+            "first_day": month_start(period["period_start"]),
+            "last_day": month_start(period["period_start"] + period["period_months"]) - 1,
+            "measures": F.lit(["revenue"]),
         }
     )
-    totals = group_totals(valid, {RETAIL: read_table(requests.sparkSession, database, RETAIL.table)})
-    findings = Lookup(key_findings(totals, "group_value", "amount", per=REPORT_KEYS), REPORT_KEYS)
+    totals = group_totals(valid, {PROCESSED_TABLE: read_table(requests.sparkSession, database, PROCESSED_TABLE)})
+    findings = Lookup(key_findings(totals, "group_value", "amount", per=["scope_id"]), ["scope_id"])
 
-    answers = findings.join(valid, "left").select(
+    answers = findings.join(valid.withColumn("scope_id", scope_id()), "left").select(
         "request_id",
         F.trim("stakeholder_email").alias("recipient"),
         "request_text",

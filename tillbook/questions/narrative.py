@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.demographics import OLDEST_BAND
 from tillbook.functions.measures import ratio
-from tillbook.functions.periods import month_start
 from tillbook.functions.text import escape_html, fill, pick
-from tillbook.questions.figures import DIMENSIONS, MEASURES
+from tillbook.questions.figures import DIMENSIONS, MEASURES, TOTAL, is_whole_months
 from tillbook.schema import WALK_IN_CUSTOMER
 
 # The parts of an answer, by column, with their headings.
@@ -23,27 +22,29 @@ DOMINANT_SHARE = 0.3
 
 def describe(figures: DataFrame) -> DataFrame:
     """From one row of figures per statement, its ``subject`` and the texts of the :data:`SECTIONS`."""
-    start, months = F.col("period_start"), F.col("period_months")
+    only_for = F.when(F.col("filter_column") != TOTAL, F.col("filter_value"))
     is_additive = F.col("measure").isin([name for name, measure in MEASURES.items() if measure.is_additive])
     context = figures.withColumns(
         {
-            "what": _of_measure("wording"),
-            "period": _period_name(start, months),
-            "previous_period": _period_name(start - months, months),
+            "what": F.concat_ws(" for ", _of_measure("wording"), only_for),
+            "period": _period_name(F.col("first_day"), F.col("last_day")),
+            "previous_period": _period_name(F.col("previous_first_day"), F.col("first_day") - 1),
             "change": F.when(F.col("is_complete"), ratio(F.col("overall") - F.col("previous"), F.abs("previous"))),
             "top_share": F.when(is_additive, ratio(F.col("top_value"), F.col("overall"))),
         }
     )
-    breakdown = pick(F.col("dimension"), {name: dimension.wording for name, dimension in DIMENSIONS.items()})
+    wordings = {name: dimension.wording for name, dimension in DIMENSIONS.items() if name != TOTAL}
+    by = F.concat_ws(" and ", pick(F.col("dimension"), wordings), pick(F.col("split"), wordings))
+    breakdown = F.when(by == "", DIMENSIONS[TOTAL].wording).otherwise(fill("by {}", by))
     texts = dict(zip(SECTIONS, (_summary(), _findings(), _advice(), _quality_notes())))
     subject = fill("{} {}, {}", F.col("what"), breakdown, F.col("period"))
     return context.withColumns({"subject": subject, **texts}).select(*figures.columns, "subject", *SECTIONS)
 
 
-def formatted(value: Column) -> Column:
-    """``value`` as the row's ``measure`` is written, such as ``$1,234.50``."""
-    digits = F.call_function("format_number", F.abs(value), _of_measure("decimals"))
-    return F.concat(F.when(value < 0, "-").otherwise(""), _of_measure("unit"), digits)
+def formatted(value: Column, measure: Column | None = None) -> Column:
+    """``value`` as a measure, by default the row's ``measure``, is written, such as ``$1,234.50``."""
+    digits = F.call_function("format_number", F.abs(value), _of_measure("decimals", measure))
+    return F.concat(F.when(value < 0, "-").otherwise(""), _of_measure("unit", measure), digits)
 
 
 def group_name(group: Column) -> Column:
@@ -59,6 +60,10 @@ def html_message() -> Column:
 
 
 def _summary() -> Column:
+    def stated(measure: Column, value: Column) -> Column:
+        sentence = fill("{}: {}.", _of_measure("wording", measure), formatted(value, measure))
+        return F.when(measure != F.col("measure"), sentence)
+
     change = F.col("change")
     return _paragraph(
         fill(
@@ -74,16 +79,19 @@ def _summary() -> Column:
             F.when(change < 0, "less").otherwise("more"),
             F.col("previous_period"),
         ),
+        F.zip_with("measures", "values", stated),
         otherwise=fill("No figures are stored for {}.", F.col("period")),
     )
 
 
 def _findings() -> Column:
-    several = F.col("group_count") > 1
+    several, from_below = F.col("group_count") > 1, F.col("top") < 0
+    end = F.when(from_below, "Lowest").otherwise("Highest")
+    lowest = fill("Lowest: {} ({}).", group_name(F.col("bottom_group")), formatted(F.col("bottom_value")))
     return _paragraph(
-        F.when(several, fill("Highest of {} groups: {}.", _count(F.col("group_count")), F.col("leaders"))),
+        F.when(several, fill("{} of {} groups: {}.", end, _count(F.col("group_count")), F.col("leaders"))),
         F.when(several, fill("{} accounts for {}.", group_name(F.col("top_group")), _percent(F.col("top_share")))),
-        F.when(several, fill("Lowest: {} ({}).", group_name(F.col("bottom_group")), formatted(F.col("bottom_value")))),
+        F.when(several & ~from_below, lowest),
         fill("The figure for {} was {}.", F.col("previous_period"), formatted(F.col("previous"))),
         otherwise=F.lit("There is nothing to compare."),
     )
@@ -92,7 +100,8 @@ def _findings() -> Column:
 def _advice() -> Column:
     top, change = F.col("top_group"), F.col("change")
     walk_in_leads = (F.col("dimension") == "customer_id") & (top == WALK_IN_CUSTOMER)
-    dominant = (F.col("top_share") >= DOMINANT_SHARE) & ~F.col("dimension").isin("total", "gender") & ~walk_in_leads
+    is_plannable = ~F.col("dimension").isin(TOTAL, "gender", "year", "month") & ~walk_in_leads
+    dominant = (F.col("top_share") >= DOMINANT_SHARE) & is_plannable
     return _paragraph(
         F.when(F.col("overall").isNull(), "Ask again once this period has been loaded, or name an earlier one."),
         F.when(~F.col("is_complete"), "Only part of the period is stored; don't judge it against whole ones."),
@@ -124,15 +133,20 @@ def _paragraph(*sentences: Column, otherwise: Column) -> Column:
     return F.when(text != "", text).otherwise(otherwise)
 
 
-def _of_measure(attribute: str) -> Column:
-    return pick(F.col("measure"), {name: getattr(measure, attribute) for name, measure in MEASURES.items()})
+def _of_measure(attribute: str, measure: Column | None = None) -> Column:
+    choices = {name: getattr(known, attribute) for name, known in MEASURES.items()}
+    return pick(F.col("measure") if measure is None else measure, choices)
 
 
-def _period_name(start: Column, months: Column) -> Column:
-    patterns = {1: "MMMM yyyy", 3: "QQQ yyyy", 12: "yyyy"}
-    return F.coalesce(
-        *[F.when(months == length, F.date_format(month_start(start), pattern)) for length, pattern in patterns.items()]
-    )
+def _period_name(first: Column, last: Column) -> Column:
+    """A calendar month, quarter or year by its name, and any other period by its ends."""
+    units = {"month": (1, "MMMM yyyy"), "quarter": (3, "QQQ yyyy"), "year": (12, "yyyy")}
+    whole = [
+        F.when((F.trunc(first, unit) == first) & (F.add_months(first, months) == last + 1), F.date_format(first, name))
+        for unit, (months, name) in units.items()
+    ]
+    months = F.when(is_whole_months(), fill("{} to {}", *(F.date_format(day, "MMMM yyyy") for day in (first, last))))
+    return F.coalesce(*whole, months, F.when(first == last, first.cast("string")), fill("{} to {}", first, last))
 
 
 def _count(number: Column) -> Column:

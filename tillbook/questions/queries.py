@@ -1,12 +1,12 @@
 """The stakeholder requests of a data folder, answered. Output goes to the shared work folder.
 
-``ANSWER_REQUESTS_SQL`` states the same result in DuckDB's SQL; the tests compare the two.
+Each ``*_SQL`` constant states the same result in DuckDB's SQL; the tests compare the two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.queries import AGE_GROUP_SQL, REVENUE_SQL
-from tillbook.questions import free_text, labelled
+from tillbook.questions import custom, free_text, labelled
 from tillbook.schema import ORDERS_TABLE, PROCESSED_TABLE
 from tillbook.sources.catalog import scratch_database
 from tillbook.sources.tables import load_sales, load_table, publish_table
@@ -60,3 +60,51 @@ def answer_free_text_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, ORDERS_TABLE),
         new_folder(spark, "answers"),
     )
+
+
+def run_custom_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole result of every report that a detailed request's labels describe."""
+    databases = dict.fromkeys((PROCESSED_TABLE, ORDERS_TABLE), scratch_database(spark))
+    for table, database in databases.items():
+        publish_table(spark, data_dir, table, database)
+    requests = load_table(spark, data_dir, "detailed_requests")
+    return custom.run_custom_reports(requests, new_folder(spark, "reports"), databases)
+
+
+RUN_CUSTOM_REPORTS_SQL = f"""
+WITH facts AS (
+    SELECT 'processed_zone' AS label_table, *, total_amount AS amount, {AGE_GROUP_SQL} AS age_group FROM processed_zone
+    UNION ALL BY NAME SELECT 'sales_data' AS label_table, *, sales_amount AS amount FROM sales_data),
+labelled AS (
+    SELECT *, [coalesce(label, '') FOR label IN ['total', product_category, customer_id, year::VARCHAR,
+                                                month::VARCHAR, gender, age_group, region]] AS labels
+    FROM facts),
+asked AS (
+    SELECT *, string_split(label_measures, ',') AS measures, split_part(label_filter, '=', 1) AS filter_column,
+           ['total', 'product_category', 'customer_id', 'year', 'month', 'gender', 'age_group', 'region'] AS names,
+           if(label_table = 'sales_data', ['region'], ['gender', 'age_group']) AS own
+    FROM detailed_requests
+    WHERE label_answerable AND label_top IS NOT NULL
+      AND list_contains(names[:5] || own, label_dimension) AND list_contains(names[:5] || own, label_split)
+      AND (label_filter = 'none' OR '=' IN label_filter AND list_contains(own || ['product_category'], filter_column))
+      AND list_has_all(['revenue', 'avg_spend', 'customers'] || if(label_table = 'sales_data', ['orders'],
+                       ['transactions', 'units', 'avg_price', 'avg_age']), measures)),
+grouped AS (
+    SELECT request_id, measures, label_top, labels[list_position(names, label_split)] AS split_value,
+           labels[list_position(names, label_dimension)] AS group_value,
+           MAP {{'revenue': sum(amount)::DOUBLE, 'avg_spend': sum(amount * 100)::BIGINT / (100 * count(amount)),
+                'customers': count(DISTINCT customer_id), 'transactions': count(*), 'units': sum(quantity),
+                'avg_price': sum(price_per_unit * 100)::BIGINT / (100 * count(price_per_unit)),
+                'avg_age': sum(age) / count(age), 'orders': count(DISTINCT order_id)}} AS figures
+    FROM asked JOIN labelled USING (label_table)
+    WHERE if(day(label_first_day) = 1 AND label_last_day = last_day(label_last_day),
+             try(make_date(year, month, 1)), date) BETWEEN label_first_day AND label_last_day
+      AND (label_filter = 'none' OR label_filter = filter_column || '=' || labels[list_position(names, filter_column)])
+    GROUP BY ALL),
+kept AS (
+    SELECT * FROM grouped QUALIFY label_top = 0 OR abs(label_top) >= row_number() OVER (
+        PARTITION BY request_id, split_value
+        ORDER BY sign(label_top) * figures[measures[1]] DESC NULLS LAST, group_value))
+SELECT request_id, split_value, group_value, measure, figures[measure] AS value
+FROM (SELECT *, unnest(list_distinct(measures)) AS measure FROM kept)
+"""
