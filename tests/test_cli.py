@@ -29,14 +29,17 @@ def test_nightly_run_then_reload_then_query(spark, tmp_path, folder, database, c
     assert "12.50" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="FAILED"):
         main([*query, "DROP TABLE again"])
+    main(["sql-health", "--log-folder", str(tmp_path / "results/_log")])
+    assert "0.5" in capsys.readouterr().out
 
 
 def test_a_command_that_changes_the_folder_keeps_its_table_in_step(spark, folder, database):
     write_partitioned(sales_table(spark, sale("A", "2024-01-01")), folder)
-    raw_table(spark, raw_row("A", date="2024-02-02")).write.saveAsTable(f"{database}.raw_zone")
+    corrected = raw_table(spark, raw_row("A", date="2024-02-02")).selectExpr("*", "'7' AS till")
+    corrected.write.saveAsTable(f"{database}.raw_zone")
     for command in ("crawl-processed", "upsert"):
         main([command, "--folder", folder, "--database", database])
-    assert values(spark.table(f"{database}.processed_zone"), "transaction_id", "month") == [("A", 2)]
+    assert values(spark.table(f"{database}.processed_zone"), "transaction_id", "month", "till") == [("A", 2, "7")]
 
 
 def test_every_other_command_runs(spark, tmp_path, folder, database, data_root, capsys):
@@ -44,6 +47,8 @@ def test_every_other_command_runs(spark, tmp_path, folder, database, data_root,
     raw = ["--raw-folder", write_files(tmp_path / "raw", {"delivery_date=2024-01-16/a.csv": lines})]
     stored, named_database = ["--folder", folder], ["--database", database]
     requests = ["--requests", table_path(str(data_root / "sf0.001"), "stakeholder_requests")]
+    vocabulary = ["--vocabulary", table_path(str(data_root / "sf0.001"), "category_vocabulary")]
+    one_day = ["--first-day", "2024-01-15", "--last-day", "2024-01-15"]
     steps = [
         (["crawl-raw", *raw, *named_database], "raw_year"),
         (["incremental", *raw, *stored, *named_database, "--bookmark"], "1 rows appended"),
@@ -60,6 +65,11 @@ def test_every_other_command_runs(spark, tmp_path, folder, database, data_root,
         (["alerts", *raw, "--output-folder"], "a.csv"),
         (["report-pack", *named_database, "--output-folder"], "25-34"),
         (["answer", *requests, *named_database, "--output-folder"], "top_group"),
+        (["train-router", *requests, "--model-folder"], "Stored in"),
+        (["custom-report", *one_day, "--by", "gender", *named_database, "--output-folder"], "20.0"),
+        (["standardize", *vocabulary, *named_database, "--output-folder"], "in_vocabulary"),
+        (["refile", *stored, *named_database], "moved_in"),
+        (["merge", *raw, *stored, *named_database, "--processed-date", "2025-01-13", "--bookmark"], "1 replaced"),
     ]
     for arguments, expected in steps:
         new_path = [str(tmp_path / arguments[0])] if arguments[-1].startswith("--") else []
@@ -70,5 +80,9 @@ def test_every_other_command_runs(spark, tmp_path, folder, database, data_root,
 def test_named_reports(spark, data_dir, capsys):
     main(["--show", "1", "report", "--name", "category_performance", "--data-dir", data_dir])
     assert "avg_price" in capsys.readouterr().out
+    main(["report", "--name", "record_count", "--data-dir", data_dir, "--year", "1999"])
+    assert " 0|" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="set by: year"):
+        main(["report", "--name", "record_count", "--data-dir", data_dir, "--month", "3"])
     with pytest.raises(SystemExit, match="choose from"):
         main(["report", "--name", "nonsense", "--data-dir", data_dir])

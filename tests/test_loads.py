@@ -1,7 +1,9 @@
 """The batch load, the nightly run and corrections, including stops and restarts."""
 
+import os
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,22 +19,28 @@ from tests.builders import (
     raw_table,
     sale,
     sales_table,
+    table,
     values,
     write_files,
 )
 from tests.interruptions import Stopped, stop_at_move
+from tillbook.plans.conformed import publish_conformed_table, standardize_values
 from tillbook.plans.corrections import (
     MergeReport,
     deduplicate_folder,
     deduplicate_table,
     reload_period,
+    repair_misplaced_rows,
     upsert_corrections,
 )
+from tillbook.plans.crawl import crawl_processed_zone, crawl_raw_zone
 from tillbook.plans.dashboards import publish_report_pack
 from tillbook.plans.load import run_etl
 from tillbook.plans.maintenance import compact_partitions, repair_column_types
 from tillbook.plans.nightly import nightly_refresh
-from tillbook.schema import SchemaError
+from tillbook.plans.queries import load_row_count
+from tillbook.quality.audit import BAD_LINES, HEADER_DRIFT, REJECTED_ROWS, read_audit
+from tillbook.schema import VOCABULARY, IntegrityError, SchemaError
 from tillbook.sources.commits import SUPERSEDED_FOLDER, CommitLog
 from tillbook.sources.parquet import read_processed, write_partitioned
 
@@ -55,6 +63,12 @@ def test_load_appends_snappy_partitions_with_all_source_columns(spark, folder, d
     assert stored_ids(spark, folder) == ["A", "A", "B", "B"]
 
 
+def test_a_dry_run_counts_the_rows_that_a_load_would_store(spark, tmp_path):
+    raw = raw_table(spark, raw_row("A"), raw_row(" A "), raw_row("B", total_amount="void"), raw_row("C", date="n/a"))
+    raw.write.parquet(str(tmp_path / "raw_zone.parquet"))
+    assert values(load_row_count(spark, str(tmp_path))) == [(2,)]
+
+
 def test_lineage_names_the_first_file_of_equal_copies(spark, folder, database):
     raw_table(spark, raw_row(source_file="b.csv"), raw_row(source_file="a.csv ")).write.saveAsTable(f"{database}.raw")
     run_etl(spark, database, "raw", folder, processed_date=day("2025-01-13"))
@@ -102,6 +116,57 @@ def test_nightly_run_loads_each_file_once(spark, tmp_path, folder, database):
     assert values(second.table.read().where("year = 2023"), "transaction_id", "till") == [("C", "7")]
 
 
+def test_a_file_that_comes_again_adds_only_its_new_records(spark, tmp_path, folder, database):
+    raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, csv_line("A"), csv_line("B")]})
+    nightly_refresh(spark, raw, folder, database)
+    os.utime(f"{raw}/a.csv", (1, 1))
+    assert nightly_refresh(spark, raw, folder, database).rows_loaded == 0
+
+    extended = [HEADER, csv_line("A"), csv_line("B"), csv_line("C", date="2024-02-02")]
+    write_files(raw, {"a.csv": extended, "other.csv": [HEADER, csv_line("A")]})
+    with patch("tillbook.sources.listing.walk_files", side_effect=AssertionError("The processed folder was listed")):
+        report = nightly_refresh(spark, raw, folder, database)
+    assert values(report.table.read(), "transaction_id") == ["A", "A", "B", "C"]
+
+
+def test_the_audit_accounts_for_every_line_once_across_stops_and_uploads(spark, tmp_path, folder, database):
+    write_partitioned(sales_table(spark, sale("A"), sale("A")), folder)
+    lines = [HEADER, csv_line("A"), csv_line("B"), csv_line("B"), "", "cut,short", HEADER, csv_line("", date="n/a")]
+    with_source = [HEADER + ",Data Source", csv_line("B") + ",web", csv_line("C", total_amount="0") + ", app"]
+    files = {"a.csv": lines, "b.csv": with_source, "header.csv": ["transaction_id,note"]}
+    raw, audit = write_files(tmp_path / "raw", files), str(tmp_path / "audit")
+
+    def run():
+        return nightly_refresh(spark, raw, folder, database, day("2025-01-13"), audit)
+
+    with pytest.raises(Stopped), stop_at_move(lambda target: target.endswith("audit.done")):
+        run()
+    write_files(raw, files)
+    stored = run().table.read().where("processed_date = '2025-01-13'")
+
+    assert values(stored, "transaction_id", "data_source") == [("A", "a.csv"), ("B", "a.csv"), ("C", "app")]
+    assert values(read_audit(spark, audit).drop("processed_date", "checksum", "load_id")) == [
+        ("a.csv", 7, 1, 1, 2, 1, 2, 1, 20, 0, 0),
+        ("b.csv", 2, 0, 0, 0, 1, 1, 0, None, 1, 0),
+        ("header.csv", 0, 0, 0, 0, 0, 0, 0, None, 1, 8),
+    ]
+    assert values(read_audit(spark, audit, BAD_LINES), "line_no", "reason") == [(6, "too_few_fields")]
+    assert values(read_audit(spark, audit, REJECTED_ROWS), "reasons") == ["bad_date", "missing_transaction_id,bad_date"]
+    added = read_audit(spark, audit, HEADER_DRIFT).where("change = 'added'")
+    assert values(added, "column_name") == ["data_source", "note"]
+
+
+def test_nothing_is_stored_if_the_counts_do_not_add_up(spark, tmp_path, folder, database):
+    raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, csv_line("A")]})
+    os.utime(f"{raw}/a.csv", (1, 1))
+    crawl_raw_zone(spark, raw, database)
+    write_files(raw, {"a.csv": [HEADER, csv_line("A").replace(",", ";")]})
+    os.utime(f"{raw}/a.csv", (1, 1))
+    with pytest.raises(IntegrityError, match="a.csv"):
+        nightly_refresh(spark, raw, folder, database, audit_folder=str(tmp_path / "audit"))
+    assert data_files(folder) == {}
+
+
 def test_a_file_that_was_missing_for_a_night_is_not_loaded_again(spark, tmp_path, folder, database):
     raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, csv_line("A")]})
     nightly_refresh(spark, raw, folder, database)
@@ -117,7 +182,8 @@ def test_a_rewritten_folder_can_take_the_place_of_the_original(spark, tmp_path,
     for rewrite in (compact_partitions, repair_column_types, deduplicate_folder):
         original, folder = folder, str(tmp_path / rewrite.__name__)
         rewrite(spark, original, folder)
-    write_files(raw, {"b.csv": [HEADER, csv_line("B")]})
+    crawl_processed_zone(spark, folder, database, repoint=True)
+    write_files(raw, {"a.csv": [HEADER, csv_line("A")], "b.csv": [HEADER, csv_line("B")]})
     assert values(nightly_refresh(spark, raw, folder, database).table.read(), "transaction_id") == ["A", "B"]
 
 
@@ -174,6 +240,56 @@ def test_upsert_replaces_every_copy_and_leaves_other_partitions_alone(spark, fol
     assert data_files(folder) == files
 
 
+def test_upsert_takes_the_crawled_table_and_keeps_new_columns(spark, tmp_path, folder, database):
+    write_partitioned(sales_table(spark, sale("A"), sale("B")), folder)
+    files = {
+        "2024/01/t_20240116.csv": [HEADER, csv_line("A", total_amount="1")],
+        "2024/01/t_20240117.csv": [HEADER + ",Note", csv_line("A", total_amount="2") + ",", csv_line("B") + ",ok"],
+    }
+    crawled = crawl_raw_zone(spark, write_files(tmp_path / "raw", files), database).table.read()
+    assert upsert_corrections(crawled, folder, day("2024-02-01")).replaced == 2
+    stored = read_processed(spark, folder)
+    assert values(stored, "transaction_id", "total_amount", "note") == [("A", 2, None), ("B", 10, "ok")]
+    assert set(values(stored, "processed_date", "data_source")) == {(day("2024-02-01"), "2024/01/t_20240117.csv")}
+
+
+def test_misplaced_rows_move_to_their_dates_even_across_a_stop(spark, folder, database):
+    misplaced = [sale("M", "2024-01-02", day=9)] * 2 + [sale("N", "2024-03-01", month=1, day=5)]
+    write_partitioned(sales_table(spark, *misplaced, *(sale("S", f"2024-01-0{n}", "1") for n in (1, 2, 5))), folder)
+    untouched = {file: time for file, time in data_files(folder).items() if "day=1/" in file or "day=2/" in file}
+    with pytest.raises(Stopped), stop_at_move(lambda target: target.endswith(".staged")):
+        repair_misplaced_rows(spark, folder, database)
+
+    assert values(repair_misplaced_rows(spark, folder, database).drop("year")) == [
+        (1, 1, 1, 0, 0, 1, 1),
+        (1, 2, 1, 0, 2, 3, 21),
+        (1, 5, 2, 1, 0, 1, 1),
+        (1, 9, 2, 2, 0, 0, None),
+        (3, 1, 0, 0, 1, 1, 10),
+    ]
+    files = data_files(folder)
+    assert untouched.items() <= files.items() and spark.sql(f"SHOW PARTITIONS {database}.processed_zone").count() == 4
+    assert set(values(repair_misplaced_rows(spark, folder, database), "moved_in")) == {0}
+    assert data_files(folder) == files
+
+
+def test_conformed_table_has_standard_values_and_names_the_changes(spark, folder, database):
+    stored = sales_table(
+        spark,
+        sale("A", gender=" m ", age=0, product_category="boks"),
+        *[sale("B", gender=None, age=None)] * 2,
+        sale("C", gender="FEMALE\t", age=999, product_category="Groceries"),
+    )
+    vocabulary, columns = table(spark, VOCABULARY, [("Books",)]), ("gender", "age", "product_category", "in_vocabulary")
+    conformed = publish_conformed_table(stored, vocabulary, database, folder).read()
+    assert values(conformed, "transaction_id", *columns, "changed_columns") == [
+        ("A", "Male", None, "Books", True, "gender,age,product_category"),
+        *[("B", None, None, "Books", True, "")] * 2,
+        ("C", None, 999, "Groceries", False, "gender"),
+    ]
+    assert set(values(standardize_values(conformed, vocabulary), "changed_columns")) == {""}
+
+
 def test_a_stopped_upsert_loses_no_row(spark, folder):
     write_partitioned(sales_table(spark, sale("A", amount="1"), sale("B", amount="2")), folder)
     raw = raw_table(spark, raw_row("A", total_amount="3"))

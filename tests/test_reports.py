@@ -35,6 +35,70 @@ def test_rows_without_an_amount_are_counted_but_not_averaged(spark):
     assert values(sales.gender_summary(stored, 2024)) == [(None, 1, None, None), ("Female", 3, Decimal("1.01"), 0.505)]
 
 
+@pytest.fixture(scope="module")
+def ledger(spark):
+    other = {"customer_id": "C2", "gender": "Male", "age": 50, "product_category": "Toys"}
+    return sales_table(
+        spark,
+        sale("T0", "2023-12-31", "1000"),
+        sale("T1", "2024-01-01", "1"),
+        *[sale("T2", "2024-03-31", "2", age=33)] * 2,
+        sale("T3", "2024-04-01", "40", **other),
+        sale("T4", "2024-04-30", None, **other | {"age": None}),
+        sale("T5", "2024-06-30", "7", gender=None),
+    )
+
+
+@pytest.mark.parametrize(
+    ("report", "arguments", "expected"),
+    [
+        (sales.category_sales_from_month, (2024, 3), [("Books", 11), ("Toys", 40)]),
+        (sales.category_sales_from_month, (2024, 5), [("Books", 7)]),
+        (sales.category_avg_age, (2024,), [("Books", 31.5), ("Toys", 50)]),
+        (sales.gender_avg_spend, (2024,), [(None, 1, 7), ("Female", 3, 5 / 3), ("Male", 2, 40)]),
+        (
+            sales.gender_category_patterns,
+            (2024,),
+            [(None, "Books", 1, 7), ("Female", "Books", 3, 5 / 3), ("Male", "Toys", 2, 40)],
+        ),
+        (sales.gender_revenue_month_range, (2024, 3, 4), [("Female", 2, 4), ("Male", 2, 40)]),
+        (sales.category_sales_last_month, (day("2024-01-31"),), [("Books", 1000)]),
+        (sales.top_categories_this_quarter, (day("2024-05-05"), 1), [("Toys", 40)]),
+        (sales.top_categories_this_quarter, (day("2024-04-01"),), [("Books", 7), ("Toys", 40)]),
+        (sales.gender_sales_this_month, (day("2024-06-01"),), [(None, 7)]),
+        (customers.top_customers_by_value, (2024,), [("C1", 3, 12, 3), ("C2", 2, 40, 40)]),
+        (customers.top_customers_by_value, (2024, 1), [("C2", 2, 40, 40)]),
+        (customers.top_customers_month, (2024, 3), [("C1", 4)]),
+    ],
+)
+def test_reports_give_hand_computed_figures(ledger, report, arguments, expected):
+    assert values(report(ledger, *arguments)) == expected
+
+
+def test_cohorts_count_returning_customers(spark):
+    stored = [sale(date="2023-12-31", customer_id=customer) for customer in ("C1", "C2", "", WALK_IN_CUSTOMER)]
+    stored += [sale(date="2024-02-01", amount="3")] * 2 + [sale(date="2024-02-02", customer_id="C3")]
+    assert values(customers.customer_cohort_retention(sales_table(spark, *stored))) == [
+        (day("2023-12-01"), 0, 2, 2, 1.0, 20),
+        (day("2023-12-01"), 2, 1, 2, 0.5, 6),
+        (day("2024-02-01"), 0, 1, 1, 1.0, 10),
+    ]
+
+
+def test_regional_sales_count_orders_once_and_deduct_refunds(spark):
+    lines = [(1, "C1", 8, 2024), (1, "C1", -3, 2024), (2, None, 1, 2024), (None, "C1", 1, 2024), (3, "C2", 9, 2023)]
+    rows = [(order, None, "North", "Books", Decimal(amount), buyer, year, 5) for order, buyer, amount, year in lines]
+    report = sales.region_category_sales(table(spark, ORDER_LINES, rows), 2024)
+    assert values(report) == [(5, "North", "Books", 2, 1, 7)]
+
+
+def test_run_health_counts_a_run_that_was_logged_twice_once(spark):
+    ended = [(1, "SUCCEEDED", 10, 5), (1, "SUCCEEDED", 10, 5), (2, "FAILED", 20, None), (3, "CANCELLED", 300_000, None)]
+    runs = [(number, None, moment("2024-01-01"), "db", "h", state, ms, 100, rows) for number, state, ms, rows in ended]
+    health = operations.query_run_health(table(spark, QUERY_RUNS, runs))
+    assert values(health) == [(day("2024-01-01"), "db", 3, 1, 1 / 3, 1, 20, 300_000, 300, 5)]
+
+
 def test_an_empty_period(spark):
     stored = sales_table(spark, sale())
     assert values(sales.record_count(stored, 1999)) == [(0,)]

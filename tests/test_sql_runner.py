@@ -19,11 +19,14 @@ from tillbook.plans.sql_runner import (
     FAILED,
     SUCCEEDED,
     RefusedQuery,
+    log_saved_queries,
     prepare_query,
+    read_run_log,
     run_saved_queries,
     run_sql,
     run_template,
 )
+from tillbook.reports.operations import query_run_health
 from tillbook.schema import SAVED_QUERIES
 from tillbook.sources.results import read_result, write_result
 from tillbook.sources.tables import table_path
@@ -162,6 +165,55 @@ def test_template_values_cannot_change_the_statement(spark, shop):
         run_template(spark, template, [{"month": F.lit(1), "customer": "C1", "note": ""}])
 
 
+def test_a_quoted_placeholder_is_bound_or_refused_by_name(spark):
+    template = "SELECT '${g}', 'it''s', ${n} -- don't mind ${comment}"
+    bindings = [{"g": f"O'Neil {number}", "n": number} for number in range(5)]
+    assert values(run_template(spark, template, bindings, at_once=2)) == [(f"O'Neil {n}", "it's", n) for n in range(5)]
+    for text in ("SELECT '${gender}'", "SELECT 'a' LIKE '%${gender}%'"):
+        with pytest.raises(RefusedQuery, match="gender"):
+            run_template(spark, text, [{"other": 1}])
+
+
+def test_any_number_of_statements_runs_in_batches(spark, shop, tmp_path):
+    saved = table(spark, SAVED_QUERIES, [(number, shop, f"SELECT {number} AS n") for number in range(5)])
+    records = run_saved_queries(saved, str(tmp_path), at_once=2)
+    assert values(records, "query_id", "record") == [(number, f'{{"n":"{number}"}}') for number in range(5)]
+
+
+def test_every_run_is_logged_with_what_it_scanned(spark, shop, tmp_path):
+    spark.table(f"{shop}.sales").write.partitionBy("month").saveAsTable(f"{shop}.monthly")
+    whole, log_folder = "SELECT * FROM monthly", str(tmp_path / "log")
+    texts = [whole, whole, f"{whole} WHERE month = 1", "SELECT (SELECT max(age) FROM monthly)", "DROP TABLE t", None]
+    saved = table(spark, SAVED_QUERIES, [(number, shop, text) for number, text in enumerate(texts)])
+    run_sql(spark, "SELECT 1 WHERE false", shop, str(tmp_path), log_folder=log_folder, request_id=77)
+
+    runs = log_saved_queries(saved, str(tmp_path), log_folder).orderBy("query_id").collect()
+    assert [run.rows_returned for run in runs] == [2, 2, 1, 1, None, None]
+    assert [run.state for run in runs] == [SUCCEEDED] * 4 + [FAILED] * 2
+    first, again, pruned, nested, refused, empty = (run.scanned_bytes for run in runs)
+    assert first == again == nested > pruned > refused == empty == 0
+    hashes = [run.statement_hash for run in runs]
+    assert hashes[0] == hashes[1] and len(set(hashes)) == 5 and hashes[-1] is None
+
+    log = read_run_log(spark, log_folder)
+    assert len(set(values(log, "run_id"))) == 7 and not query_run_health(log).isEmpty()
+    assert values(log.where("request_id = 77"), "rows_returned", "scanned_bytes") == [(0, 0)]
+
+
+def test_a_result_of_one_column_has_one_column(spark, tmp_path):
+    texts = [None, "", " ", 'a,"b"\r\nc', "\n", "NULL", None]
+    result = table(spark, "`a, b` string", zip(texts)).coalesce(1)
+    path = write_result(result, str(tmp_path), "texts")
+    with next(Path(path).glob("*.csv")).open(encoding="utf-8", newline="") as lines:
+        assert list(csv.reader(lines)) == [["a, b"], *([] if text is None else [text] for text in texts)]
+    assert values(read_result(spark, path, result.schema)) == values(result)
+
+    for size in (0, 250_001):
+        numbers = spark.range(size, numPartitions=2)
+        read = read_result(spark, write_result(numbers, str(tmp_path), size), numbers.schema)
+        assert read.count() == read.intersect(numbers).count() == size
+
+
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     chance = random.Random(7)
     texts = [None, "", " ", "NULL", "\\N", '""', "#", "\ufeff", "a\r\nb", "\r", "\x00", "x" * 100_000]

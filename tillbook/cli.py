@@ -10,25 +10,42 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.learning import queries as learning_queries
+from tillbook.learning.routing import RequestRouter
 from tillbook.plans import corrections, crawl, dashboards, maintenance, sql_runner
+from tillbook.plans.conformed import publish_conformed_table
 from tillbook.plans.load import run_etl
 from tillbook.plans.nightly import nightly_refresh
 from tillbook.quality import queries as quality_queries
 from tillbook.quality import raw_files, stored_files
-from tillbook.questions import free_text, labelled
+from tillbook.questions import custom, free_text, labelled
 from tillbook.reports import queries as report_queries
-from tillbook.schema import ORDERS_DATABASE, ORDERS_TABLE, PROCESSED_TABLE, RAW_TABLE, RETAIL_DATABASE
+from tillbook.reports.operations import query_run_health
+from tillbook.schema import (
+    DETAILED_REQUESTS,
+    ORDERS_DATABASE,
+    ORDERS_TABLE,
+    PROCESSED_TABLE,
+    RAW_TABLE,
+    RETAIL_DATABASE,
+)
 from tillbook.session import build_session
 from tillbook.sources.catalog import CatalogTable, read_table
 from tillbook.sources.raw_csv import read_lines
 from tillbook.sources.results import write_result
 from tillbook.streaming import summaries
-from tillbook.streaming.incremental import incremental_load
+from tillbook.streaming.incremental import incremental_load, merge_raw_folder
 
 
-def nightly(spark: SparkSession, raw_folder: str, folder: str, database: str = RETAIL_DATABASE) -> str:
-    """Catalog new CSV files, load them once and refresh the processed table."""
-    done = nightly_refresh(spark, raw_folder, folder, database)
+def nightly(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    database: str = RETAIL_DATABASE,
+    processed_date: dt.date | None = None,
+    audit_folder: str | None = None,
+) -> str:
+    """Catalog new CSV files, load them once, account for their lines and refresh the processed table."""
+    done = nightly_refresh(spark, raw_folder, folder, database, processed_date, audit_folder or f"{folder}/_audit")
     return f"{done.rows_loaded} rows loaded, {done.partitions_added} partitions added"
 
 
@@ -42,7 +59,7 @@ def load(
 ) -> str:
     """Clean a raw table and append it to the processed folder."""
     loaded = run_etl(spark, database, raw_table, folder, processed_date, origin_column)
-    _sync_catalog(spark, database, folder)
+    _sync_catalog(spark, database, folder, crawl.crawl_processed_zone)
     return f"{loaded} rows loaded"
 
 
@@ -53,13 +70,27 @@ def incremental(
     bookmark: str,
     file_format: str = "csv",
     database: str = RETAIL_DATABASE,
+    processed_date: dt.date | None = None,
 ) -> str:
     """Append the unseen transactions of new deliveries."""
-    appended = incremental_load(spark, raw_folder, folder, bookmark, file_format)
+    appended = incremental_load(spark, raw_folder, folder, bookmark, file_format, processed_date)
     _sync_catalog(spark, database, folder)
     return f"{appended} rows appended"
 
 
+def merge(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    bookmark: str,
+    processed_date: dt.date,
+    database: str = RETAIL_DATABASE,
+) -> str:
+    """Merge the new and corrected transactions of new CSV files into the processed table."""
+    _, done = merge_raw_folder(spark, raw_folder, folder, database, bookmark, processed_date)
+    return f"{done.inserted} inserted, {done.replaced} replaced, {done.unchanged} unchanged"
+
+
 def crawl_raw(spark: SparkSession, raw_folder: str, database: str = RETAIL_DATABASE) -> DataFrame:
     """Publish a folder of CSV files as the raw table."""
     return crawl.crawl_raw_zone(spark, raw_folder, database).table.list_partitions()
@@ -70,9 +101,15 @@ def crawl_processed(spark: SparkSession, folder: str, database: str = RETAIL_DAT
     return crawl.crawl_processed_zone(spark, folder, database).table.list_partitions()
 
 
-def upsert(spark: SparkSession, folder: str, database: str = RETAIL_DATABASE, raw_table: str = RAW_TABLE) -> str:
+def upsert(
+    spark: SparkSession,
+    folder: str,
+    database: str = RETAIL_DATABASE,
+    raw_table: str = RAW_TABLE,
+    processed_date: dt.date | None = None,
+) -> str:
     """Merge new and corrected transactions into the processed folder."""
-    done = corrections.upsert_corrections(read_table(spark, database, raw_table), folder)
+    done = corrections.upsert_corrections(read_table(spark, database, raw_table), folder, processed_date)
     _sync_catalog(spark, database, folder)
     return f"{done.inserted} inserted, {done.replaced} replaced, {done.unchanged} unchanged"
 
@@ -84,13 +121,26 @@ def reload(
     last_day: dt.date,
     database: str = RETAIL_DATABASE,
     raw_table: str = RAW_TABLE,
+    processed_date: dt.date | None = None,
 ) -> str:
     """Replace a range of days by a fresh load."""
-    reloaded = corrections.reload_period(read_table(spark, database, raw_table), folder, first_day, last_day)
+    raw = read_table(spark, database, raw_table)
+    reloaded = corrections.reload_period(raw, folder, first_day, last_day, processed_date)
     _sync_catalog(spark, database, folder)
     return f"{reloaded} rows reloaded"
 
 
+def refile(spark: SparkSession, folder: str, database: str = RETAIL_DATABASE) -> DataFrame:
+    """Move rows to the partitions of their dates and list the partitions that changed."""
+    return corrections.repair_misplaced_rows(spark, folder, database).where("moved_out + moved_in > 0")
+
+
+def standardize(spark: SparkSession, vocabulary: str, output_folder: str, database: str = RETAIL_DATABASE) -> DataFrame:
+    """Publish a copy of the processed table with standard genders, ages and the categories of a Parquet vocabulary."""
+    sales = read_table(spark, database, PROCESSED_TABLE)
+    return publish_conformed_table(sales, spark.read.parquet(vocabulary), database, output_folder).read()
+
+
 def deduplicate(spark: SparkSession, folder: str, new_folder: str) -> str:
     """Copy the processed folder with one row per transaction."""
     return f"{corrections.deduplicate_folder(spark, folder, new_folder)} rows kept"
@@ -141,18 +191,36 @@ def sql(
     query: str,
     output_folder: str,
     database: str = RETAIL_DATABASE,
-    timeout_seconds: float | None = None,
+    timeout_seconds: float = sql_runner.TIME_LIMIT_SECONDS,
+    log_folder: str | None = None,
+    request_id: int | None = None,
 ) -> DataFrame:
-    """Run one read-only query and store its whole result."""
-    outcome = sql_runner.run_sql(spark, query, database, output_folder, timeout_seconds=timeout_seconds)
+    """Run one read-only query, store its whole result and log the run."""
+    log_folder = log_folder or f"{output_folder}/_log"
+    outcome = sql_runner.run_sql(spark, query, database, output_folder, None, timeout_seconds, log_folder, request_id)
     if outcome.state != sql_runner.SUCCEEDED:
         raise SystemExit(f"{outcome.state}: {outcome.error}")
     print(f"Stored in {outcome.location}")
     return outcome.result
 
 
-def report(spark: SparkSession, name: str, data_dir: str, output_folder: str | None = None) -> DataFrame | str:
-    """Run a named report, audit or model over the tables of a data folder."""
+def sql_health(spark: SparkSession, log_folder: str) -> DataFrame:
+    """Show the daily success rate, times and data scanned of the logged runs."""
+    return query_run_health(sql_runner.read_run_log(spark, log_folder))
+
+
+def report(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_folder: str | None = None,
+    year: int | None = None,
+    month: int | None = None,
+    first_month: int | None = None,
+    last_month: int | None = None,
+    as_of: dt.date | None = None,
+) -> DataFrame | str:
+    """Run a named report, audit or model over the tables of a data folder, for the period given or its usual one."""
     available = {
         function_name: function
         for module in (report_queries, quality_queries, learning_queries)
@@ -161,10 +229,42 @@ def report(spark: SparkSession, name: str, data_dir: str, output_folder: str | N
     }
     if name not in available:
         raise SystemExit(f"Unknown report {name!r}; choose from {', '.join(sorted(available))}")
-    result = available[name](spark, data_dir)
+    given = {"year": year, "month": month, "first_month": first_month, "last_month": last_month, "as_of": as_of}
+    period = {option: value for option, value in given.items() if value is not None}
+    accepted = list(inspect.signature(available[name]).parameters)[2:]
+    if period.keys() - accepted:
+        raise SystemExit(f"The period of {name} is set by: {', '.join(accepted).replace('_', '-') or 'nothing'}")
+    result = available[name](spark, data_dir, **period)
     return result if output_folder is None else f"Stored in {write_result(result, output_folder, name)}"
 
 
+def custom_report(
+    spark: SparkSession,
+    first_day: dt.date,
+    last_day: dt.date,
+    output_folder: str,
+    source: str = PROCESSED_TABLE,
+    measures: str = "revenue",
+    by: str = "total",
+    split: str = "total",
+    only: str = "none",
+    top: int = 0,
+    database: str | None = None,
+) -> DataFrame:
+    """Run one report for any period, with up to two breakdowns, a filter like gender=Female, and a top or bottom N."""
+    request = (0, None, None, None, True, source, measures, by, split, only, first_day, last_day, top)
+    requests = spark.createDataFrame([request], DETAILED_REQUESTS)
+    result = custom.run_custom_reports(requests, output_folder, {source: database} if database else None)
+    if refused := spark.read.parquet(f"{output_folder}/{labelled.SET_ASIDE}").first():
+        raise SystemExit(f"The report cannot be run: {refused['reasons']}")
+    return result.drop("request_id")
+
+
+def custom_reports(spark: SparkSession, requests: str, output_folder: str) -> DataFrame:
+    """Run all reports that the labels in a Parquet file or folder of detailed requests describe."""
+    return custom.run_custom_reports(spark.read.parquet(requests), output_folder)
+
+
 def report_pack(spark: SparkSession, output_folder: str, database: str = RETAIL_DATABASE) -> DataFrame:
     """Publish the monthly reports as a table for dashboards."""
     return dashboards.publish_report_pack(read_table(spark, database, PROCESSED_TABLE), output_folder, database).read()
@@ -175,11 +275,18 @@ def answer(spark: SparkSession, requests: str, output_folder: str, database: str
     return labelled.answer_requests(spark.read.parquet(requests), database, output_folder)
 
 
-def answer_text(spark: SparkSession, requests: str, output_folder: str) -> DataFrame:
+def train_router(spark: SparkSession, requests: str, model_folder: str) -> str:
+    """Learn a team's wording from the labelled requests in a Parquet file or folder, for answer-text."""
+    RequestRouter.train(spark.read.parquet(requests)).save(spark, model_folder)
+    return f"Stored in {model_folder}"
+
+
+def answer_text(spark: SparkSession, requests: str, output_folder: str, model_folder: str | None = None) -> DataFrame:
     """Answer the stakeholder requests in a Parquet file or folder from their text."""
+    asked, router = spark.read.parquet(requests), RequestRouter.load(spark, model_folder) if model_folder else None
     sales = read_table(spark, RETAIL_DATABASE, PROCESSED_TABLE)
     order_lines = read_table(spark, ORDERS_DATABASE, ORDERS_TABLE)
-    answers = free_text.answer_free_text_requests(spark.read.parquet(requests), sales, order_lines, output_folder)
+    answers = free_text.answer_free_text_requests(asked, sales, order_lines, output_folder, router)
     return answers.select("request_id", "status", "reasons", "subject")
 
 
@@ -187,10 +294,13 @@ COMMANDS = (
     nightly,
     load,
     incremental,
+    merge,
     crawl_raw,
     crawl_processed,
     upsert,
     reload,
+    refile,
+    standardize,
     deduplicate,
     compact,
     repair_types,
@@ -201,9 +311,13 @@ COMMANDS = (
     daily_sales,
     alerts,
     sql,
+    sql_health,
     report,
+    custom_report,
+    custom_reports,
     report_pack,
     answer,
+    train_router,
     answer_text,
 )
 
@@ -212,13 +326,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its message or the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
     command, tables, shown = options.pop("command"), options.pop("table"), options.pop("show")
+    repoint = options.pop("repoint")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session(f"tillbook {command.__name__}")
     for name, folder in tables:
         database, _, table = name.rpartition(".")
-        CatalogTable(spark, database or RETAIL_DATABASE, table).register_as_found(folder, merge_schemas=True)
+        published = CatalogTable(spark, database or RETAIL_DATABASE, table, repoint)
+        published.register_as_found(folder, merge_schemas=True)
     result = command(spark, **options)
     if isinstance(result, DataFrame):
         result.show(shown, truncate=60)
@@ -226,11 +342,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(result)
 
 
-def _sync_catalog(spark: SparkSession, database: str, folder: str) -> None:
-    """If the processed table stands for a folder that has just changed, bring its partitions in step."""
-    table = CatalogTable(spark, database, PROCESSED_TABLE)
-    if table.is_stored_in(folder):
-        table.sync_partitions()
+def _sync_catalog(
+    spark: SparkSession, database: str, folder: str, refresh: Callable = crawl.refresh_processed_table
+) -> None:
+    """If the processed table stands for a folder that has just changed, bring its columns and partitions in step."""
+    if CatalogTable(spark, database, PROCESSED_TABLE).is_stored_in(folder):
+        refresh(spark, folder, database)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -243,6 +360,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "FOLDER"),
         help="publish Parquet data under this name first, for sessions without a lasting catalog",
     )
+    parser.add_argument("--repoint", action="store_true", help="let --table replace a table over another folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -18,7 +18,7 @@ from tillbook.operators.queries import (
     REVENUE_SQL,
     STORED_COLUMNS_SQL,
 )
-from tillbook.plans import corrections, crawl, dashboards, load, sql_runner
+from tillbook.plans import conformed, corrections, crawl, dashboards, load, sql_runner
 from tillbook.reports.queries import YEAR
 from tillbook.reports.sales import monthly_demographics_template
 from tillbook.schema import (
@@ -30,11 +30,11 @@ from tillbook.schema import (
     RETAIL_DATABASE,
     STORED_COLUMNS,
 )
-from tillbook.sources.catalog import scratch_database
+from tillbook.sources.catalog import is_scratch_database, scratch_database
 from tillbook.sources.parquet import read_processed
 from tillbook.sources.queries import store_sales
 from tillbook.sources.tables import load_raw, load_sales, load_table, publish_table
-from tillbook.workspace import new_folder
+from tillbook.workspace import new_folder, store
 
 LOAD_DAY = dt.date(2025, 1, 13)
 
@@ -73,7 +73,8 @@ LOAD_ROW_COUNT_SQL = f"SELECT count(*) AS row_count FROM ({RUN_ETL_SQL})"
 def crawl_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the processed table from day folders and list its partitions with their contents."""
     database = scratch_database(spark, RETAIL_DATABASE)
-    return crawl.partition_totals(crawl.crawl_processed_zone(spark, store_sales(spark, data_dir), database).table)
+    folder, is_own = store_sales(spark, data_dir), is_scratch_database(spark, database)
+    return crawl.partition_totals(crawl.crawl_processed_zone(spark, folder, database, repoint=is_own).table)
 
 
 CRAWL_PROCESSED_ZONE_SQL = f"""
@@ -116,12 +117,55 @@ UNION ALL SELECT {STORED_COLUMNS_SQL} FROM processed_zone ANTI JOIN latest USING
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables in their two databases and run every saved query against them."""
-    homes = {PROCESSED_TABLE: RETAIL_DATABASE, RAW_TABLE: RETAIL_DATABASE, ORDERS_TABLE: ORDERS_DATABASE}
-    for table, database in homes.items():
-        publish_table(spark, data_dir, table, scratch_database(spark, database))
+    _publish_databases(spark, data_dir)
     return sql_runner.run_saved_queries(load_table(spark, data_dir, "saved_queries"), new_folder(spark, "results"))
 
 
+def log_query_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every saved query and append the runs to a copy of the query log."""
+    _publish_databases(spark, data_dir)
+    saved, log_folder = load_table(spark, data_dir, "saved_queries"), new_folder(spark, "query-log")
+    store(load_table(spark, data_dir, "query_runs"), log_folder)
+    return sql_runner.log_saved_queries(saved, new_folder(spark, "results"), log_folder)
+
+
+def standardize_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the processed table with standard genders, ages and categories."""
+    sales, vocabulary = load_sales(spark, data_dir), load_table(spark, data_dir, "category_vocabulary")
+    database, folder = scratch_database(spark), new_folder(spark, "conformed")
+    table = conformed.publish_conformed_table(sales, vocabulary, database, folder)
+    return table.read().select(*PROCESSED.names, "in_vocabulary", "changed_columns")
+
+
+# DuckDB's levenshtein counts bytes, so each pair's characters are first renamed to single bytes.
+STANDARDIZE_VALUES_SQL = """
+WITH pairs AS (
+    SELECT found.product_category, entry.product_category AS suggestion,
+           [string_split(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')
+            FOR text IN [found.product_category, entry.product_category]] AS letters,
+           [array_to_string([chr(list_position(flatten(letters), letter)) FOR letter IN word], '')
+            FOR word IN letters] AS renamed
+    FROM (SELECT DISTINCT product_category FROM processed_zone) found
+    JOIN category_vocabulary entry ON abs(length(found.product_category) - length(entry.product_category)) <= 2),
+nearest AS (
+    SELECT product_category,
+           first(suggestion ORDER BY suggestion <> product_category, levenshtein(renamed[1], renamed[2]), suggestion)
+               AS suggestion
+    FROM pairs WHERE levenshtein(renamed[1], renamed[2]) <= 2 GROUP BY ALL),
+standard AS (
+    SELECT *, CASE WHEN lower(trim(gender, ' ')) IN ('m', 'male') THEN 'Male'
+                   WHEN lower(trim(gender, ' ')) IN ('f', 'female') THEN 'Female' END AS new_gender
+    FROM processed_zone LEFT JOIN nearest USING (product_category))
+SELECT * EXCLUDE (suggestion, new_gender) REPLACE (
+           new_gender AS gender, CASE WHEN age > 0 THEN age END AS age,
+           coalesce(suggestion, product_category) AS product_category),
+       suggestion IS NOT NULL AS in_vocabulary,
+       concat_ws(',', CASE WHEN new_gender IS DISTINCT FROM gender THEN 'gender' END, CASE WHEN age <= 0 THEN 'age' END,
+                 CASE WHEN suggestion <> product_category THEN 'product_category' END) AS changed_columns
+FROM standard
+"""
+
+
 def run_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved demographics report for each month of the year."""
     table = publish_table(spark, data_dir, PROCESSED_TABLE, scratch_database(spark))
@@ -150,6 +194,12 @@ FROM stacked JOIN months USING (year, month) GROUP BY ALL
 """
 
 
+def _publish_databases(spark: SparkSession, data_dir: str) -> None:
+    homes = {PROCESSED_TABLE: RETAIL_DATABASE, RAW_TABLE: RETAIL_DATABASE, ORDERS_TABLE: ORDERS_DATABASE}
+    for table, database in homes.items():
+        publish_table(spark, data_dir, table, scratch_database(spark, database))
+
+
 def _load_raw_table(spark: SparkSession, data_dir: str, processed_date: dt.date | None = None) -> DataFrame:
     database, folder = scratch_database(spark), new_folder(spark, "processed")
     publish_table(spark, data_dir, RAW_TABLE, database)

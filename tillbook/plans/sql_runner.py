@@ -1,36 +1,56 @@
 """Running submitted and saved SQL, in Spark's dialect, without letting it change anything."""
 
+import datetime as dt
+import hashlib
 import logging
 import re
+import secrets
 import threading
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import batched, chain
 from typing import Any
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.functions.measures import row_count
 from tillbook.functions.text import quote_name
 from tillbook.operators.shaping import result_records
+from tillbook.schema import QUERY_RUNS
 from tillbook.session import isolated_session, run_side_by_side
+from tillbook.sources.commits import STAGING_FOLDER
+from tillbook.sources.filesystem import Folder
+from tillbook.sources.parquet import read_processed
 from tillbook.sources.results import read_result, write_result
-from tillbook.workspace import collect_bounded
+from tillbook.workspace import checkpoint, parquet_writer
 
 log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, CANCELLED = "SUCCEEDED", "FAILED", "CANCELLED"
-MAX_STATEMENTS = 10_000
+TIME_LIMIT_SECONDS = 300
+# So many statements are held, and so many results are joined into one plan, at a time.
+STATEMENTS_AT_ONCE = 100
+# The columns that the monitoring reports read, and the saved query, if any, that a run belongs to.
+RUN_LOG = StructType([StructField("query_id", LongType()), *QUERY_RUNS])
 
 # Parts of a query plan that start a program or call an arbitrary Java method.
 _FOREIGN_CODE = re.compile(r'"class":"[\w.]*\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 _DOLLAR_PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
+_TEMPLATE_PART = re.compile(
+    r"""(?P<comment>--[^\n]*|/\*.*?\*/)|(?P<quoted>\b[rR]'[^']*'|'(?:\\.|''|[^'\\])*'|"(?:\\.|""|[^"\\])*"|`[^`]*`)"""
+    rf"|{_DOLLAR_PLACEHOLDER.pattern}",
+    re.DOTALL,
+)
 
 
 class RefusedQuery(ValueError):
@@ -44,10 +64,17 @@ class QueryOutcome:
     query_id: int | str
     state: str
     duration_ms: int
+    started_at: dt.datetime
+    database: str | None
+    statement_hash: str | None
+    request_id: int | None
+    scanned_bytes: int
     result: DataFrame | None = None
     row_count: int | None = None
     location: str | None = None
     error: str | None = None
+    # Random, so that any number of runners can share a log without asking it for the next number.
+    run_id: int = field(default_factory=lambda: secrets.randbits(63))
 
 
 def prepare_query(
@@ -67,31 +94,46 @@ def run_sql(
     database: str | None,
     output_folder: str,
     query_id: int | str | None = None,
-    timeout_seconds: float | None = None,
+    timeout_seconds: float | None = TIME_LIMIT_SECONDS,
+    log_folder: str | None = None,
+    request_id: int | None = None,
 ) -> QueryOutcome:
     """Run one query and store its whole result as CSV under ``output_folder/query_id``.
 
-    A query that is refused, fails or exceeds the time limit is reported in the outcome and raises nothing.
+    A query that is refused, fails or exceeds the time limit is reported in the outcome and raises nothing. With
+    ``log_folder``, every run is also appended to the log there. ``scanned_bytes`` is the size of the files that the
+    query's scans select once partitions are pruned.
     """
     query_id = uuid.uuid4().hex if query_id is None else query_id
-    started, written = time.monotonic(), Observation()
-
-    def outcome(state: str, **details) -> QueryOutcome:
-        ended = QueryOutcome(query_id, state, int((time.monotonic() - started) * 1000), **details)
-        log.info("Query %s %s in %d ms: %s", query_id, state, ended.duration_ms, ended.error or ended.location)
-        return ended
-
+    started_at, started, written = dt.datetime.now(dt.UTC).replace(tzinfo=None), time.monotonic(), Observation()
+    scanned_bytes = 0
     with _time_limit(spark, timeout_seconds) as expired:
         try:
             result = prepare_query(spark, text, database)
+            scanned_bytes = _scanned_bytes(result)
             location = write_result(result.observe(written, row_count().alias("rows")), output_folder, query_id)
+            stored = read_result(spark, location, result.schema)
+            state, details = SUCCEEDED, {"result": stored, "row_count": written.get["rows"], "location": location}
         except (RefusedQuery, FileExistsError, PySparkException, Py4JJavaError) as error:
-            return outcome(CANCELLED if expired.is_set() else FAILED, error=_summary(error))
-    stored = read_result(spark, location, result.schema)
-    return outcome(SUCCEEDED, result=stored, row_count=written.get["rows"], location=location)
+            state, details = CANCELLED if expired.is_set() else FAILED, {"error": _summary(error)}
+
+    duration_ms = int((time.monotonic() - started) * 1000)
+    statement_hash = None if text is None else hashlib.sha256(text.encode()).hexdigest()
+    outcome = QueryOutcome(
+        query_id, state, duration_ms, started_at, database, statement_hash, request_id, scanned_bytes, **details
+    )
+    log.info("Query %s %s in %d ms: %s", query_id, state, duration_ms, outcome.error or outcome.location)
+    if log_folder is not None:
+        _append_to_log(spark, [outcome], log_folder)
+    return outcome
 
 
-def run_saved_queries(saved: DataFrame, output_folder: str, timeout_seconds: float | None = None) -> DataFrame:
+def run_saved_queries(
+    saved: DataFrame,
+    output_folder: str,
+    timeout_seconds: float | None = TIME_LIMIT_SECONDS,
+    at_once: int = STATEMENTS_AT_ONCE,
+) -> DataFrame:
     """Run each row of ``query_id``, ``db`` and ``query_text``, several at a time.
 
     Returns ``query_id``, ``state``, ``record`` and ``error`` with one row per result row. A query without
@@ -99,34 +141,109 @@ def run_saved_queries(saved: DataFrame, output_folder: str, timeout_seconds: flo
     """
     spark = saved.sparkSession
 
-    def run(query_id: int, database: str | None, text: str | None) -> DataFrame:
-        outcome = run_sql(spark, text, database, output_folder, query_id, timeout_seconds)
+    def records_of(outcome: QueryOutcome) -> DataFrame:
         records = result_records(outcome.result) if outcome.row_count else spark.sql("SELECT string(NULL) AS record")
         return records.select(
-            F.lit(query_id).cast("bigint").alias("query_id"),
+            F.lit(outcome.query_id).cast("bigint").alias("query_id"),
             F.lit(outcome.state).alias("state"),
             "record",
             F.lit(outcome.error).cast("string").alias("error"),
         )
 
-    statements = collect_bounded(saved.select("query_id", "db", "query_text"), MAX_STATEMENTS, "statements")
-    if not statements:
-        return spark.createDataFrame([], "query_id bigint, state string, record string, error string")
-    outcomes = run_side_by_side(spark, [partial(run, *statement) for statement in statements])
-    return reduce(DataFrame.unionByName, outcomes)
+    no_records = spark.createDataFrame([], "query_id bigint, state string, record string, error string").limit(0)
+    outcomes = chain.from_iterable(_run_in_batches(saved, output_folder, timeout_seconds, at_once))
+    return _union_in_batches(chain([no_records], map(records_of, outcomes)), at_once)
+
+
+def log_saved_queries(
+    saved: DataFrame, output_folder: str, log_folder: str, timeout_seconds: float | None = TIME_LIMIT_SECONDS
+) -> DataFrame:
+    """Run each row as :func:`run_saved_queries` does, log every run, and return these runs as read from the log."""
+    spark = saved.sparkSession
+    batches = _run_in_batches(saved, output_folder, timeout_seconds, STATEMENTS_AT_ONCE)
+    appended = (_append_to_log(spark, outcomes, log_folder).select("run_id") for outcomes in batches)
+    run_ids = _union_in_batches(chain([spark.range(0).toDF("run_id")], appended), STATEMENTS_AT_ONCE)
+    return read_run_log(spark, log_folder).join(run_ids, "run_id", "left_semi").select(*RUN_LOG.names)
+
+
+def read_run_log(spark: SparkSession, log_folder: str) -> DataFrame:
+    """All logged runs, in the form that the reports of :mod:`tillbook.reports.operations` take."""
+    return read_processed(spark, log_folder, RUN_LOG)
 
 
-def run_template(spark: SparkSession, template: str, bindings: Iterable[Mapping[str, Any]]) -> DataFrame:
+def run_template(
+    spark: SparkSession, template: str, bindings: Iterable[Mapping[str, Any]], at_once: int = STATEMENTS_AT_ONCE
+) -> DataFrame:
     """Run a saved query once for each set of values and return all results together.
 
-    Placeholders are written ``:name`` or ``${name}``. Spark binds each value as a literal, so it cannot
-    change the statement. A placeholder without a value is refused by name.
+    Placeholders are written ``:name``, ``${name}`` or ``'${name}'``. Spark binds each value as a literal, so it
+    cannot change the statement. A placeholder without a value, or as part of a longer quoted text, is refused by name.
     """
-    text = _DOLLAR_PLACEHOLDER.sub(r":\1", template)
-    results = [_checked_query(spark, text, values) for values in bindings]
-    if not results:
+    text = _TEMPLATE_PART.sub(_as_parameter, template)
+    return _union_in_batches((_checked_query(spark, text, values) for values in bindings), at_once)
+
+
+def _as_parameter(part: re.Match) -> str:
+    placeholder = None if part["comment"] else _DOLLAR_PLACEHOLDER.search(part[0])
+    if placeholder is None:
+        return part[0]
+    if part[0] not in (placeholder[0], f"'{placeholder[0]}'", f'"{placeholder[0]}"'):
+        raise RefusedQuery(f"The placeholder {placeholder[1]} is only part of {part[0]}; join it to the rest with ||")
+    return f":{placeholder[1]}"
+
+
+def _run_in_batches(
+    saved: DataFrame, output_folder: str, timeout_seconds: float | None, size: int
+) -> Iterator[list[QueryOutcome]]:
+    spark = saved.sparkSession
+    for batch in batched(saved.select("query_text", "db", "query_id").toLocalIterator(), size):
+        runs = [partial(run_sql, spark, text, db, output_folder, number, timeout_seconds) for text, db, number in batch]
+        yield run_side_by_side(spark, runs)
+
+
+def _union_in_batches(tables: Iterable[DataFrame], size: int) -> DataFrame:
+    """All rows of any number of tables. Every ``size`` of them are stored as one, so that no plan grows large."""
+    unions = [
+        checkpoint(reduce(DataFrame.union, batch)) if len(batch) == size else reduce(DataFrame.union, batch)
+        for batch in batched(tables, max(size, 2))
+    ]
+    if not unions:
         raise ValueError("At least one set of values is needed")
-    return reduce(DataFrame.union, results)
+    return unions[0] if len(unions) == 1 else _union_in_batches(unions, size)
+
+
+def _append_to_log(spark: SparkSession, outcomes: Sequence[QueryOutcome], log_folder: str) -> DataFrame:
+    rows = [
+        vars(outcome)
+        | {"db": outcome.database, "rows_returned": outcome.row_count}
+        | {"query_id": outcome.query_id if isinstance(outcome.query_id, int) else None}
+        for outcome in outcomes
+    ]
+    runs = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(RUN_LOG)), RUN_LOG).coalesce(1)
+    # Two appends to one folder would share its temporary files, so the file is written aside and moved in.
+    folder, staging = Folder(spark, log_folder), f"{STAGING_FOLDER}/{uuid.uuid4().hex}"
+    parquet_writer(runs).save(folder.path(staging))
+    for file in folder.glob(f"{staging}/*.parquet"):
+        folder.move(file, file.removeprefix(f"{staging}/"))
+    return runs
+
+
+def _scanned_bytes(result: DataFrame) -> int:
+    """The size of the files that the query's scans select. An adaptive plan would not show these before it has run."""
+    settings, adaptive = result.sparkSession.conf, "spark.sql.adaptive.enabled"
+    chosen = settings.get(adaptive)
+    settings.set(adaptive, "false")
+    try:
+        plan = result._jdf.queryExecution().executedPlan()
+    finally:
+        settings.set(adaptive, chosen)
+
+    def items(sequence: Any) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    leaves = [leaf for part in (plan, *items(plan.subqueriesAll())) for leaf in items(part.collectLeaves())]
+    scans = [leaf for leaf in leaves if leaf.getClass().getSimpleName() == "FileSourceScanExec"]
+    return sum(scan.selectedPartitions().totalFileSize() for scan in scans)
 
 
 def _session_in(spark: SparkSession, database: str | None) -> SparkSession:

@@ -1,4 +1,4 @@
-"""The reports over the tables of a data folder, for the reporting year 2024.
+"""The reports over the tables of a data folder. The periods named below are their defaults, in the year 2024.
 
 Each ``*_SQL`` constant states the same result in DuckDB's SQL; the tests compare the two.
 """
@@ -14,7 +14,7 @@ from tillbook.sources.tables import load_raw, load_sales, load_table
 from tillbook.workspace import new_folder, store
 
 YEAR = 2024
-MID_AUGUST = dt.date(YEAR, 8, 15)
+MID_JANUARY, MID_AUGUST, NEXT_JANUARY = dt.date(YEAR, 1, 15), dt.date(YEAR, 8, 15), dt.date(YEAR + 1, 1, 15)
 
 _MEAN_AMOUNT = "sum(total_amount)::DOUBLE / count(total_amount)"
 _IDENTIFIED = "customer_id NOT IN ('', 'CUST-00000000')"
@@ -25,49 +25,49 @@ def _sales_sql(key: str, months: str) -> str:
     FROM processed_zone WHERE year = {YEAR} AND {months} GROUP BY ALL"""
 
 
-def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_count(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The number of the year's stored rows."""
-    return sales.record_count(load_sales(spark, data_dir), YEAR)
+    return sales.record_count(load_sales(spark, data_dir), year)
 
 
 RECORD_COUNT_SQL = f"SELECT count(*) FILTER (year = {YEAR}) AS total_records FROM processed_zone"
 
 
-def category_sales_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_year(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Sales per category for the year."""
-    return sales.category_sales_year(load_sales(spark, data_dir), YEAR)
+    return sales.category_sales_year(load_sales(spark, data_dir), year)
 
 
 CATEGORY_SALES_YEAR_SQL = _sales_sql("product_category", "true")
 
 
-def category_sales_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_month(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = 1) -> DataFrame:
     """Sales per category for January."""
-    return sales.category_sales_month(load_sales(spark, data_dir), YEAR, month=1)
+    return sales.category_sales_month(load_sales(spark, data_dir), year, month)
 
 
 CATEGORY_SALES_MONTH_SQL = _sales_sql("product_category", "month = 1")
 
 
-def category_sales_from_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_from_month(spark: SparkSession, data_dir: str, year: int = YEAR, first_month: int = 1) -> DataFrame:
     """Sales per category from January on."""
-    return sales.category_sales_from_month(load_sales(spark, data_dir), YEAR, first_month=1)
+    return sales.category_sales_from_month(load_sales(spark, data_dir), year, first_month)
 
 
 CATEGORY_SALES_FROM_MONTH_SQL = _sales_sql("product_category", "month >= 1")
 
 
-def category_sales_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales_last_month(spark: SparkSession, data_dir: str, as_of: dt.date = NEXT_JANUARY) -> DataFrame:
     """Sales per category for "last month" as seen from the following January."""
-    return sales.category_sales_last_month(load_sales(spark, data_dir), dt.date(YEAR + 1, 1, 15))
+    return sales.category_sales_last_month(load_sales(spark, data_dir), as_of)
 
 
 CATEGORY_SALES_LAST_MONTH_SQL = _sales_sql("product_category", "month = 12")
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Transactions, units, revenue and mean price per category, best first."""
-    return sales.category_performance(load_sales(spark, data_dir), YEAR)
+    return sales.category_performance(load_sales(spark, data_dir), year)
 
 
 CATEGORY_PERFORMANCE_SQL = f"""
@@ -77,9 +77,9 @@ FROM processed_zone WHERE year = {YEAR} GROUP BY ALL ORDER BY revenue DESC NULLS
 """
 
 
-def category_avg_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_avg_age(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The buyers' mean age per category."""
-    return sales.category_avg_age(load_sales(spark, data_dir), YEAR)
+    return sales.category_avg_age(load_sales(spark, data_dir), year)
 
 
 CATEGORY_AVG_AGE_SQL = f"""
@@ -88,9 +88,9 @@ FROM processed_zone WHERE year = {YEAR} GROUP BY ALL
 """
 
 
-def top_categories_this_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories_this_quarter(spark: SparkSession, data_dir: str, as_of: dt.date = MID_AUGUST) -> DataFrame:
     """The five best categories of the quarter around mid-August."""
-    return sales.top_categories_this_quarter(load_sales(spark, data_dir), MID_AUGUST)
+    return sales.top_categories_this_quarter(load_sales(spark, data_dir), as_of)
 
 
 TOP_CATEGORIES_THIS_QUARTER_SQL = f"""
@@ -99,9 +99,9 @@ WHERE year = {YEAR} AND month IN (7, 8, 9) GROUP BY ALL ORDER BY 2 DESC NULLS LA
 """
 
 
-def total_sales_this_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_sales_this_month(spark: SparkSession, data_dir: str, as_of: dt.date = MID_AUGUST) -> DataFrame:
     """The sales of "this month" as seen in mid-August."""
-    return sales.total_sales_this_month(load_sales(spark, data_dir), MID_AUGUST)
+    return sales.total_sales_this_month(load_sales(spark, data_dir), as_of)
 
 
 TOTAL_SALES_THIS_MONTH_SQL = f"""
@@ -109,17 +109,17 @@ SELECT {REVENUE_SQL} AS total_sales FROM processed_zone WHERE year = {YEAR} AND
 """
 
 
-def gender_sales_this_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_sales_this_month(spark: SparkSession, data_dir: str, as_of: dt.date = MID_AUGUST) -> DataFrame:
     """Sales per gender for "this month" as seen in mid-August."""
-    return sales.gender_sales_this_month(load_sales(spark, data_dir), MID_AUGUST)
+    return sales.gender_sales_this_month(load_sales(spark, data_dir), as_of)
 
 
 GENDER_SALES_THIS_MONTH_SQL = _sales_sql("gender", "month = 8")
 
 
-def gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_summary(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Transactions, revenue and mean transaction value per gender."""
-    return sales.gender_summary(load_sales(spark, data_dir), YEAR)
+    return sales.gender_summary(load_sales(spark, data_dir), year)
 
 
 GENDER_SUMMARY_SQL = f"""
@@ -128,9 +128,11 @@ FROM processed_zone WHERE year = {YEAR} GROUP BY ALL
 """
 
 
-def gender_revenue_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_revenue_month_range(
+    spark: SparkSession, data_dir: str, year: int = YEAR, first_month: int = 1, last_month: int = 3
+) -> DataFrame:
     """Transactions and revenue per gender from January to March."""
-    return sales.gender_revenue_month_range(load_sales(spark, data_dir), YEAR, first_month=1, last_month=3)
+    return sales.gender_revenue_month_range(load_sales(spark, data_dir), year, first_month, last_month)
 
 
 GENDER_REVENUE_MONTH_RANGE_SQL = f"""
@@ -139,9 +141,9 @@ FROM processed_zone WHERE year = {YEAR} AND month IN (1, 2, 3) GROUP BY ALL
 """
 
 
-def gender_avg_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_avg_spend(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Transactions and mean spend per gender."""
-    return sales.gender_avg_spend(load_sales(spark, data_dir), YEAR)
+    return sales.gender_avg_spend(load_sales(spark, data_dir), year)
 
 
 GENDER_AVG_SPEND_SQL = f"""
@@ -150,9 +152,9 @@ FROM processed_zone WHERE year = {YEAR} GROUP BY ALL
 """
 
 
-def gender_category_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_category_patterns(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Transactions and mean spend per gender and category."""
-    return sales.gender_category_patterns(load_sales(spark, data_dir), YEAR)
+    return sales.gender_category_patterns(load_sales(spark, data_dir), year)
 
 
 GENDER_CATEGORY_PATTERNS_SQL = f"""
@@ -161,9 +163,9 @@ FROM processed_zone WHERE year = {YEAR} GROUP BY ALL
 """
 
 
-def age_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_group_revenue(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Transactions and revenue per age band, best first."""
-    return sales.age_group_revenue(load_sales(spark, data_dir), YEAR)
+    return sales.age_group_revenue(load_sales(spark, data_dir), year)
 
 
 AGE_GROUP_REVENUE_SQL = f"""
@@ -172,9 +174,9 @@ FROM processed_zone WHERE year = {YEAR} GROUP BY ALL ORDER BY revenue DESC NULLS
 """
 
 
-def monthly_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_demographics(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = 12) -> DataFrame:
     """December by gender and category, best first."""
-    return sales.monthly_demographics(load_sales(spark, data_dir), YEAR, month=12)
+    return sales.monthly_demographics(load_sales(spark, data_dir), year, month)
 
 
 DEMOGRAPHICS_OF_ALL_MONTHS_SQL = f"""
@@ -187,9 +189,9 @@ SELECT * FROM ({DEMOGRAPHICS_OF_ALL_MONTHS_SQL}) WHERE month = 12 ORDER BY reven
 """
 
 
-def region_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_category_sales(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The ordering system's year by month, region and category."""
-    return sales.region_category_sales(load_table(spark, data_dir, ORDERS_TABLE), YEAR)
+    return sales.region_category_sales(load_table(spark, data_dir, ORDERS_TABLE), year)
 
 
 REGION_CATEGORY_SALES_SQL = f"""
@@ -199,9 +201,9 @@ FROM sales_data WHERE year = {YEAR} GROUP BY ALL
 """
 
 
-def top_customers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_by_value(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The year's ten most valuable customers."""
-    return customers.top_customers_by_value(load_sales(spark, data_dir), YEAR)
+    return customers.top_customers_by_value(load_sales(spark, data_dir), year)
 
 
 TOP_CUSTOMERS_BY_VALUE_SQL = f"""
@@ -211,9 +213,9 @@ FROM processed_zone WHERE year = {YEAR} GROUP BY ALL ORDER BY 3 DESC NULLS LAST,
 """
 
 
-def top_customers_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_month(spark: SparkSession, data_dir: str, year: int = YEAR, month: int = 12) -> DataFrame:
     """December's five biggest spenders."""
-    return customers.top_customers_month(load_sales(spark, data_dir), YEAR, month=12)
+    return customers.top_customers_month(load_sales(spark, data_dir), year, month)
 
 
 TOP_CUSTOMERS_MONTH_SQL = f"""
@@ -238,9 +240,9 @@ QUALIFY position <= 5
 """
 
 
-def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ranking(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """All of the year's customers, numbered by value."""
-    return customers.customer_ranking(load_sales(spark, data_dir), YEAR)
+    return customers.customer_ranking(load_sales(spark, data_dir), year)
 
 
 CUSTOMER_RANKING_SQL = f"""
@@ -283,10 +285,10 @@ FROM dated JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since,
 """
 
 
-def cross_database_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_database_customer_sales(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Each customer's year in both databases."""
     order_lines = load_table(spark, data_dir, ORDERS_TABLE)
-    return customers.cross_database_customer_sales(load_sales(spark, data_dir), order_lines, YEAR)
+    return customers.cross_database_customer_sales(load_sales(spark, data_dir), order_lines, year)
 
 
 CROSS_DATABASE_CUSTOMER_SALES_SQL = f"""
@@ -327,9 +329,9 @@ FROM (SELECT customer_id, min(origin) AS group_id FROM reach GROUP BY ALL)
 """
 
 
-def period_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_overview(spark: SparkSession, data_dir: str, as_of: dt.date = MID_JANUARY) -> DataFrame:
     """The four standard periods as seen in mid-January."""
-    return trends.period_overview(load_sales(spark, data_dir), dt.date(YEAR, 1, 15))
+    return trends.period_overview(load_sales(spark, data_dir), as_of)
 
 
 PERIOD_OVERVIEW_SQL = f"""
@@ -362,9 +364,9 @@ LEFT JOIN monthly y ON y.product_category = t.product_category AND y.number = t.
 """
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Every day of the year with its running figures."""
-    return trends.daily_sales_trend(load_sales(spark, data_dir), YEAR)
+    return trends.daily_sales_trend(load_sales(spark, data_dir), year)
 
 
 DAILY_SALES_TREND_SQL = f"""
@@ -380,9 +382,9 @@ FROM averaged WHERE year(date) = {YEAR}
 """
 
 
-def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_findings(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The year's total and its best and worst category and customer."""
-    return findings.yearly_findings(load_sales(spark, data_dir), YEAR)
+    return findings.yearly_findings(load_sales(spark, data_dir), year)
 
 
 KEY_FINDINGS_SQL = f"""
