@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import ranges, sized_slices, starts_run
 from tillbook.llm.documents import ship_library
+from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup
-from tillbook.workspace import spool
+from tillbook.workspace import spool, task_count
 
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 8 * 2**20
 _SCOUTS = 4
+_TILES_PER_TASK = 16
 _PAIRS_AT_ONCE = 2**14
 _BYTES_AT_ONCE = 2 * 2**20
 _LINKS = "group bigint, node bigint, root bigint"
@@ -29,66 +31,83 @@ _LINKS = "group bigint, node bigint, root bigint"
 type Comparison = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def link_groups(
+def connect_groups(
     members: DataFrame, contents: DataFrame, compare: Comparison, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Pairs of ``node`` and ``root`` that connect exactly what all linked pairs within the groups connect.
+    """The ``component`` of each linked ``node``: the smallest node that linked pairs within the groups lead to.
 
     ``members`` has ``group``, ``node`` and ``size``, the bytes of the node's one row in ``contents``. Both are read
     several times. ``compare`` sees the columns of ``contents``.
     """
     ship_library(members.sparkSession)
-
-    def blocks_for(counted: Column) -> Column:
-        by_bytes = F.sum(F.when(counted, F.col("size")).otherwise(0)) / BLOCK_BYTES
-        return F.ceil(F.greatest(F.count_if(counted) / block_rows, by_bytes))
-
-    def block_among(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(blocks))
-
-    def every(blocks: Column) -> Column:
-        return F.sequence(F.lit(0), blocks - 1)
+    rows, size = members.agg(F.count(F.lit(1)), F.sum("size")).first()
+    tasks = task_count(members.sparkSession, rows, size or 0)
 
     scouts = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(number))) for number in range(_SCOUTS)))
-    sizes = members.groupBy("group").agg(blocks_for(F.lit(True)).alias("blocks"), scouts.alias("scouts"))
-    large = Lookup(sizes.where(F.col("blocks") > 1), ["group"])
+    sizes = members.groupBy("group").agg(_blocks_for(F.lit(True), block_rows).alias("blocks"), scouts.alias("scouts"))
+    large = Lookup(sizes.where(F.col("blocks") > 1).coalesce(tasks), ["group"])
     is_scout = F.coalesce(F.array_contains("scouts", F.col("node")), F.lit(False))
-    own_blocks = F.when(is_scout, every(F.col("blocks"))).otherwise(F.array(F.nvl(block_among("blocks"), F.lit(0))))
+    own_blocks = F.when(is_scout, _every(F.col("blocks"))).otherwise(F.array(F.nvl(_block_among("blocks"), F.lit(0))))
     blocked = large.join(members, "left").withColumns({"leads": is_scout, "in_core": F.lit(False)})
-    links = spool(_link_tiles(blocked.withColumn("tile", F.explode(own_blocks)), contents, compare))
-    if not large.row_count:
-        return links.drop("group")
+    links = spool(_link_tiles(blocked.withColumn("tile", F.explode(own_blocks)), contents, compare, tasks))
+    if large.row_count:
+        own_members, own_links = (large.join(table, "left_semi") for table in (members, links))
+        links = links.unionByName(_link_outside_cores(own_members, own_links, contents, compare, block_rows, tasks))
+    return connected_components(links, "node", "root", tasks)
 
-    reach = large.join(links, "left_semi").groupBy("group", "root").count()
-    cores = Lookup(reach.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("core")), ["group"])
-    in_core = cores.join(links).where(F.col("root") == F.col("core")).select("group", "node", "core").distinct()
-    sorted_out = large.join(members, "left_semi").join(in_core, ["group", "node"], "left")
-    sorted_out = spool(sorted_out.select(*members.columns, F.col("core").isNotNull().alias("in_core")))
+
+def _link_outside_cores(
+    members: DataFrame, links: DataFrame, contents: DataFrame, compare: Comparison, block_rows: int, tasks: int
+) -> DataFrame:
+    """Compare the members that the ``links`` don't tie to their group's largest tree with the whole group."""
+    reach = links.groupBy("group", "root").count().coalesce(tasks)
+    cores = reach.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    tied = Lookup(cores.coalesce(tasks), ["group", "root"]).join(links, "left_semi")
+    marked = members.unionByName(tied, allowMissingColumns=True).groupBy("group", "node")
+    sorted_out = spool(marked.agg(F.max("size").alias("size"), (F.count("root") > 0).alias("in_core")).coalesce(tasks))
+
+    is_inner, outer = F.col("in_core"), F.col("outer")
+    counts = sorted_out.groupBy("group").agg(
+        _blocks_for(~is_inner, block_rows).alias("outer"), _blocks_for(is_inner, block_rows).alias("inner")
+    )
+    blocks = Lookup(counts.where(outer > 0).coalesce(tasks), ["group"])
+    tiles = blocks.rows.agg(F.sum(outer * (outer + F.col("inner")))).first()[0] or 0
 
     # Blocks outside the core are numbered first. Each meets itself and every other block; core blocks never meet.
-    is_inner = F.col("in_core")
-    counts = sorted_out.groupBy("group").agg(blocks_for(~is_inner).alias("outer"), blocks_for(is_inner).alias("inner"))
-    block = F.when(is_inner, F.col("outer") + block_among("inner")).otherwise(block_among("outer"))
-    partners = every(F.col("outer") + F.when(is_inner, 0).otherwise(F.col("inner")))
-    tile = F.greatest(block, "partner") * F.col("outer") + F.least(block, "partner")
-    paired = Lookup(counts, ["group"]).join(sorted_out).withColumn("partner", F.explode(partners))
-    tiled = paired.where(F.col("outer") > 0).withColumns({"tile": tile, "leads": is_inner})
-    return links.unionByName(_link_tiles(tiled, contents, compare)).drop("group")
+    block = F.when(is_inner, outer + _block_among("inner")).otherwise(_block_among("outer"))
+    partners = _every(outer + F.when(is_inner, 0).otherwise(F.col("inner")))
+    tile = F.greatest(block, "partner") * outer + F.least(block, "partner")
+    tiled = blocks.join(sorted_out).withColumn("partner", F.explode(partners))
+    tasks = min(max(tasks, tiles // _TILES_PER_TASK), 2**31 - 1)
+    return _link_tiles(tiled.withColumns({"tile": tile, "leads": is_inner}), contents, compare, tasks)
+
+
+def _blocks_for(counted: Column, block_rows: int) -> Column:
+    by_bytes = F.sum(F.when(counted, F.col("size")).otherwise(0)) / BLOCK_BYTES
+    return F.ceil(F.greatest(F.count_if(counted) / block_rows, by_bytes))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _every(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
 
 
-def _link_tiles(tiled: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
-    """Link every node to the first one, leading nodes first, that it is connected with inside a tile."""
+def _link_tiles(tiled: DataFrame, contents: DataFrame, compare: Comparison, tasks: int) -> DataFrame:
+    """Link every node outside a core to the first one, leading nodes first, that it is connected with in a tile."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
             in_core = rows["in_core"].to_numpy(zero_copy_only=False)
             roots = find_roots(np.cumsum(_opens_tile(rows)), in_core, compare(rows))
             linked = rows.select(["group", "node"]).append_column("root", rows["node"].take(roots))
-            yield linked.filter(roots != np.arange(len(rows)))
+            yield linked.filter((roots != np.arange(len(rows))) & ~in_core)
 
     filled = tiled.select("group", "tile", "node", "size", "leads", "in_core").join(contents, "node")
     ordered = filled.repartition("group", "tile").sortWithinPartitions("group", "tile", F.desc("leads"), "node")
-    return ordered.mapInArrow(link, _LINKS)
+    return ordered.coalesce(tasks).mapInArrow(link, _LINKS)
 
 
 def _opens_tile(rows: pa.RecordBatch) -> np.ndarray:

@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, joined_bytes, ranges, starts_run
 from tillbook.llm.documents import Columns, annotate, document_id, identity, keyed, whole_text
-from tillbook.llm.linking import BLOCK_ROWS, link_groups
+from tillbook.llm.linking import BLOCK_ROWS, connect_groups
 from tillbook.llm.minhash import HammingIndex, shingle_sets
-from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup
-from tillbook.workspace import spool
+from tillbook.workspace import spool, task_count
 
 # To find the crowded keys, enough nodes are probed that a key with a block's worth of them shows up this often.
 _PROBES_PER_BLOCK = 16
@@ -73,8 +72,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def hamming_neighbourhoods(signatures: DataFrame, index: HammingIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``component`` of each ``node`` whose ``signature`` lies within ``index.max_distance`` of another."""
     buckets = spool(_shared_buckets(signatures, index, block_rows).withColumn("size", F.lit(index.symbols)))
-    links = link_groups(buckets, signatures.select("node", "signature"), partial(_by_signature, index), block_rows)
-    return connected_components(links, "node", "root")
+    return connect_groups(buckets, signatures.select("node", "signature"), partial(_by_signature, index), block_rows)
 
 
 def _with_first_id(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -82,31 +80,33 @@ def _with_first_id(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_id(), *identity(), whole_text())
     sketched = annotate(texts, partial(_sketch, similarity), "n_shingles bigint, set_hash binary, signature binary")
     sketches = spool(sketched.drop("text"))
+    tasks = task_count(docs.sparkSession, sketches.count())
     nodes = spool(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_hash")
         .agg(F.min(F.struct("id", "version", "signature")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .coalesce(tasks)
         .select(F.monotonically_increasing_id().alias("node"), "set_hash", "copies", "first.*")
     )
 
     nearby = hamming_neighbourhoods(nodes, similarity.index, similarity.block_rows).join(nodes, "node")
-    wanted = Lookup(nearby.select("id", "version", "node", "component", "signature"), ["id", "version"])
+    wanted = Lookup(nearby.select("id", "version", "node", "component", "signature").coalesce(tasks), ["id", "version"])
     with_texts = wanted.join(texts).dropDuplicates(["node"]).withColumn("size", F.octet_length("text"))
-    candidates = spool(with_texts.withColumnRenamed("component", "group"))
-    links = link_groups(
+    candidates = spool(with_texts.withColumnRenamed("component", "group").coalesce(tasks))
+    components = connect_groups(
         candidates.select("group", "node", "size"),
         candidates.select("node", "signature", "text"),
         partial(_by_full_set, similarity),
         similarity.block_rows,
     )
 
-    placed = nodes.join(connected_components(links, "node", "root"), "node", "left")
+    placed = nodes.join(components, "node", "left").coalesce(tasks)
     grouped = spool(
         placed.where(F.col("component").isNotNull() | (F.col("copies") > 1)).select(
             "set_hash", "id", F.coalesce("component", "node").alias("component")
         )
     )
-    firsts = Lookup(grouped.groupBy("component").agg(F.min("id").alias("first_id")), ["component"])
+    firsts = Lookup(grouped.groupBy("component").agg(F.min("id").alias("first_id")).coalesce(tasks), ["component"])
     labelled = Lookup(firsts.join(grouped).select("set_hash", "first_id"), ["set_hash"]).join(sketches, "left")
     return labelled.select("doc_id", "id", "version", "n_shingles", F.coalesce("first_id", "id").alias("first_id"))
 
@@ -127,16 +127,18 @@ def _shared_buckets(signatures: DataFrame, index: HammingIndex, block_rows: int)
     be shared and its nodes are never brought together here. Which keys are crowded is estimated; the estimate moves
     work between tasks and has no effect on which nodes are compared.
     """
+    tasks = task_count(signatures.sparkSession, signatures.count() * index.symbols)
     stride = max(1, block_rows // _PROBES_PER_BLOCK)
     probed = index.keys(signatures.where(F.pmod(F.xxhash64("node"), F.lit(stride)) == 0)).groupBy("key").count()
-    crowded = Lookup(probed.where(F.col("count") * stride > block_rows), ["key"])
+    crowded = Lookup(probed.where(F.col("count") * stride > block_rows).coalesce(tasks), ["key"])
     keys = crowded.join(index.keys(signatures), "left")
     salted = keys.select("key", "node", F.when(F.col("count").isNotNull(), F.col("node")).alias("salt"))
 
     bucket, is_crowded = Window.partitionBy("key", "salt"), F.col("salt").isNotNull()
     described = salted.withColumn("members", F.bit_xor(F.xxhash64("node")).over(bucket))
     shared = described.where(is_crowded | (F.col("members") != F.xxhash64("node")))
-    return shared.select(F.when(is_crowded, F.col("key")).otherwise(F.col("members")).alias("group"), "node").distinct()
+    group = F.when(is_crowded, F.col("key")).otherwise(F.col("members")).alias("group")
+    return shared.select(group, "node").distinct().coalesce(tasks)
 
 
 def _by_signature(index: HammingIndex, rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
