@@ -11,8 +11,10 @@ leaves, and the result is that of one sequential scheduler.
 
 import functools
 import math
+import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,12 @@ from tillbook.functions.text import pick
 from tillbook.llm.arrays import bounds_of, cut_bytes, joined_bytes, sized_slices, starts_run, text_slices
 from tillbook.llm.documents import Columns, annotate, arrow_schema, document_id
 from tillbook.llm.offsets import with_starts
-from tillbook.llm.tokenizing import ChunkCache, read_tokenizer, split_chunks
+from tillbook.llm.tokenizing import ChunkCache, can_cut, read_tokenizer, split_chunks
 from tillbook.workspace import spool
 
 # Deficits are whole numbers of this fraction of a token, so that every task computes exactly the same ones.
 UNITS_PER_TOKEN = 2**16
-_CELL_DOCUMENTS = 4096
+_CELL_DOCUMENTS = 512
 _ENCODE_BYTES = 2**15
 _PLACEMENTS = "row bigint, start bigint, tokens bigint, lengths array<int>, positions array<bigint>"
 _PIECES = (
@@ -225,12 +227,20 @@ def _cut_pieces(placed: pa.RecordBatch, id_type: np.dtype, sequence_tokens: int)
     }
 
 
-class _Encoder:
+class Encoder:
     """Turns texts into packed token ids, calling the tokenizer only for chunks that it has not met."""
 
     def __init__(self, definition: str, id_type: np.dtype):
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._cache = ChunkCache(self._encode_chunks)
+        # A byte-level token is spelt with one character per byte.
+        spellings = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
+        self._token_bytes[list(spellings.values())] = list(map(len, spellings))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def encode(self, texts: pa.Array, separator_id: int) -> Columns:
         chunks, width = split_chunks(texts), self._id_type.itemsize
@@ -240,16 +250,20 @@ class _Encoder:
         return {"doc_tokens": doc_tokens, "ids": cut_bytes(ids, width * bounds_of(doc_tokens))}
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        packed = []
+        """Encode the chunks joined together, except where a seam would not be a cut, and cut the ids apart again."""
+        packed, all_chunks = [], pa.array(chunks, pa.large_binary())
         for part in sized_slices(np.fromiter(map(len, chunks), np.int64), _ENCODE_BYTES):
-            words = [chunk.decode() for chunk in chunks[part]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            bounds = self._id_type.itemsize * bounds_of(np.bincount(encoding.word_ids, minlength=len(words)))
-            packed.extend(cut_bytes(np.array(encoding.ids, self._id_type), bounds).to_numpy(zero_copy_only=False))
+            data, bounds = joined_bytes(all_chunks[part])
+            seams = bounds[1:-1]
+            texts = cut_bytes(data, np.concatenate(([0], seams[~can_cut(data, seams)], [len(data)])))
+            encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._id_type)
+            id_bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+            packed.extend(cut_bytes(ids, self._id_type.itemsize * id_bounds).to_numpy(zero_copy_only=False))
         return packed
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(definition: str, id_type: np.dtype) -> _Encoder:
+def _encoder(definition: str, id_type: np.dtype) -> Encoder:
     """The encoder of this Python worker, so that its cache serves one task after another."""
-    return _Encoder(definition, id_type)
+    return Encoder(definition, id_type)

@@ -1,11 +1,13 @@
 """What token counting and packing share: a byte-level BPE tokenizer on the executors, applied once per distinct word.
 
-Such a tokenizer never joins a visible character with the white space after it. A text can therefore be cut there
-into chunks, each a word with the space before it, and the chunks' tokens add up to those of the text.
+Such a tokenizer never joins a visible character with the white space after it, nor a letter with a punctuation mark.
+A text can therefore be cut there into chunks, most of them a word with the space before it, and the chunks' tokens add
+up to those of the text.
 """
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -20,6 +22,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The definition is broadcast. Published ones have a few megabytes.
 MAX_DEFINITION_BYTES = 64 * 2**20
 
+# The marks that are cut off a word. Those that special tokens are spelt with, such as bars and angles, are not.
+_IS_MARK = np.isin(np.arange(256), list(b"!\"#$%&*,.:;?"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON definition at ``path``, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
@@ -40,7 +46,7 @@ def read_tokenizer(path: str | None = None) -> str:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and all(len(split_chunks(pa.array([token["content"]])).ids) == 1 for token in settings["added_tokens"])
     )
     if not is_plain:
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
@@ -55,15 +61,21 @@ class Chunks(NamedTuple):
     distinct: list[bytes]
 
 
-def split_chunks(texts: pa.Array) -> Chunks:
-    """Cut before every space or line feed that follows a visible character."""
-    data, bounds = joined_bytes(texts)
-    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    last, second_last, third_last = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
+def can_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """True at the places with a space or line feed after a visible character, or a mark after a letter."""
+    here, last, second_last, third_last = (data.take(places - back, mode="clip") for back in range(4))
     # All white space beyond ASCII is written with the lead bytes C2 (two bytes long) or E1 to E3 (three).
     maybe_space = (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
+    opens_gap = ((here == ord(" ")) | (here == ord("\n"))) & (last > ord(" ")) & ~maybe_space
+    return opens_gap | (_IS_MARK.take(here) & _IS_LETTER.take(last))
+
+
+def split_chunks(texts: pa.Array) -> Chunks:
+    """Cut wherever :func:`can_cut` allows it."""
+    data, bounds = joined_bytes(texts)
+    candidates = np.flatnonzero(data < ord("@"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[(last > ord(" ")) & ~maybe_space]] = True
+    is_cut[candidates] = can_cut(data, candidates)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     encoded = cut_bytes(data, cuts).dictionary_encode()
@@ -81,10 +93,11 @@ class ChunkCache[T]:
     def lookup(self, chunks: list[bytes]) -> list[T]:
         values = list(map(self._known.get, chunks))
         missing = [index for index, value in enumerate(values) if value is None]
-        for index, value in zip(missing, self._compute([chunks[index] for index in missing]), strict=True):
+        new = [chunks[index] for index in missing]
+        for index, chunk, value in zip(missing, new, self._compute(new), strict=True):
             values[index] = value
-            if len(chunks[index]) <= self._longest:
-                self._known[chunks[index]] = value
+            if len(chunk) <= self._longest:
+                self._known[chunk] = value
         if len(self._known) > self._capacity:
             # Frequent words are met early, so the newest entries are the ones to forget.
             while len(self._known) > 0.75 * self._capacity:
