@@ -19,7 +19,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup
 from tillbook.workspace import spool, task_count
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 4096
 BLOCK_BYTES = 8 * 2**20
 _SCOUTS = 4
 _TILES_PER_TASK = 16
@@ -49,7 +49,9 @@ def connect_groups(
     is_scout = F.coalesce(F.array_contains("scouts", F.col("node")), F.lit(False))
     own_blocks = F.when(is_scout, _every(F.col("blocks"))).otherwise(F.array(F.nvl(_block_among("blocks"), F.lit(0))))
     blocked = large.join(members, "left").withColumns({"leads": is_scout, "in_core": F.lit(False)})
-    links = spool(_link_tiles(blocked.withColumn("tile", F.explode(own_blocks)), contents, compare, tasks))
+    # Comparing costs far more per byte than the other steps, so it gets more tasks.
+    comparing_tasks = max(tasks, (size or 0) // _BYTES_AT_ONCE)
+    links = spool(_link_tiles(blocked.withColumn("tile", F.explode(own_blocks)), contents, compare, comparing_tasks))
     if large.row_count:
         own_members, own_links = (large.join(table, "left_semi") for table in (members, links))
         links = links.unionByName(_link_outside_cores(own_members, own_links, contents, compare, block_rows, tasks))
@@ -62,7 +64,8 @@ def _link_outside_cores(
     """Compare the members that the ``links`` don't tie to their group's largest tree with the whole group."""
     reach = links.groupBy("group", "root").count().coalesce(tasks)
     cores = reach.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    tied = Lookup(cores.coalesce(tasks), ["group", "root"]).join(links, "left_semi")
+    roots = Lookup(cores.coalesce(tasks), ["group", "root"])
+    tied = roots.join(links, "left_semi").unionByName(roots.rows.withColumn("node", F.col("root")))
     marked = members.unionByName(tied, allowMissingColumns=True).groupBy("group", "node")
     sorted_out = spool(marked.agg(F.max("size").alias("size"), (F.count("root") > 0).alias("in_core")).coalesce(tasks))
 
