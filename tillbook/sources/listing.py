@@ -21,7 +21,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def is_hidden(path: Column) -> Column:
     """True for the relative paths that Spark's readers skip."""
-    return path.rlike(r"(^|/)[._]|\._COPYING_(/|\z)")
+    enclosed = F.concat(F.lit("/"), path, F.lit("/"))
+    return enclosed.contains("/.") | enclosed.contains("/_") | enclosed.contains("._COPYING_/")
 
 
 def parent_folder(column: str = "file_path") -> Column:
@@ -31,7 +32,8 @@ def parent_folder(column: str = "file_path") -> Column:
 
 def scanned_file_path(spark: SparkSession, folder: str) -> Column:
     """In a file scan of ``folder``, the plain path of a row's file relative to that folder."""
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     return F.substr(decoded, F.lit(len(Folder(spark, folder).root) + 2))
 
 
