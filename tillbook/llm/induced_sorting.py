@@ -118,7 +118,7 @@ def _scan(
     """
 
     def keys_at(positions: np.ndarray) -> np.ndarray:
-        return np.multiply(text[positions], 2 * direction, dtype=np.int64)
+        return np.multiply(text.take(positions), 2 * direction, dtype=np.int64)
 
     if direction > 0:
         queue.push(np.array([-1]), np.array([len(text) << _PREFIX_BITS]))
@@ -142,7 +142,7 @@ def _scan(
         queue.drop(count)
         queue.push(new_keys, new_entries)
         yield keys, entries
-        keys, entries = queue.peek(2 * count + 1024)
+        keys, entries = queue.peek(count + count // 2 + 512)
 
 
 class _PrefixInducer:
@@ -193,7 +193,7 @@ def _common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, most:
     most = np.minimum(most, len(text) - np.maximum(left, right))
     common, agreeing, depth = np.zeros(len(left), np.int64), (most > 0).nonzero()[0], 0
     while len(agreeing):
-        agreeing = agreeing.compress(text[depth:][left[agreeing]] == text[depth:][right[agreeing]])
+        agreeing = agreeing.compress(text[depth:].take(left[agreeing]) == text[depth:].take(right[agreeing]))
         depth += 1
         common[agreeing] = depth
         agreeing = agreeing.compress(most[agreeing] > depth)

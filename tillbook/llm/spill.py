@@ -81,7 +81,7 @@ class SpillingQueue:
         self._arrivals: list[tuple[np.ndarray, np.ndarray]] = []
         self._arrived, self._buffer_size = 0, scratch.chunk
         # Inserting costs more with a larger front, and refilling with more runs, of which each front adds one.
-        self._front_size = min(scratch.chunk, 24 * math.isqrt(capacity) + 1)
+        self._front_size = min(scratch.chunk, 16 * math.isqrt(capacity) + 1)
         self._keys = self._values = np.empty(0, np.int64)
         self._limit = np.iinfo(np.int64).min
 
@@ -123,9 +123,12 @@ class SpillingQueue:
         if not self._runs:
             return
         size = room = self._front_size
-        step = max(1, size // (4 * len(self._runs)))
-        marks = np.sort(np.concatenate([keys[:size:step] for keys, _ in self._runs]))
-        self._limit = limit = marks[min(size // step, len(marks)) - 1]
+        # Each run is probed at doubling distances. A probe stands for the keys from there up to the next one.
+        widths = 2 ** np.arange(size.bit_length() + 1)
+        places = widths - 1
+        probes = [keys[places[: len(keys).bit_length()]] for keys, _ in self._runs]
+        marks, covered = _merge([(probed, widths[: len(probed)]) for probed in probes])
+        self._limit = limit = marks[min(covered.cumsum().searchsorted(size), len(marks) - 1)]
         # Fewer than ``size`` keys lie below the limit. Up to as many equal to it follow, from the oldest runs.
         heads, tails = [], []
         for keys, values in self._runs:
