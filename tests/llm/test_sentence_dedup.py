@@ -3,7 +3,7 @@
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tillbook.llm.sentence_dedup import SpanRule, remove_repeated_sentences, split_sentences
 
-PASSAGE = "The mill stands by the river. Its wheel has long been still. Nobody goes there now. "
+PASSAGE = "The old mill stands down by the river. Its great wheel has long been still. Hardly anybody goes there now. "
 
 
 def sequentially_cleaned(texts):
@@ -26,8 +26,8 @@ def test_sentences_add_up_to_the_text():
 
 
 def test_spans_slide_grow_when_short_and_shrink_when_long():
-    assert SpanRule().spans([20] * 5) == [(0, 3), (1, 4), (2, 5)]
-    assert SpanRule().spans([4, 4, 4, 60, 4, 4, 4]) == [(0, 4), (1, 4), (2, 5), (3, 6), (3, 7)]
+    assert SpanRule().spans([40] * 5) == [(0, 3), (1, 4), (2, 5)]
+    assert SpanRule().spans([4, 4, 4, 93, 4, 4, 4]) == [(0, 4), (1, 4), (2, 5), (3, 6), (3, 7)]
     assert SpanRule().spans([200, 10]) == [(0, 1), (0, 2)]
     assert SpanRule().spans([4, 4, 4]) == SpanRule().spans([]) == []
 
