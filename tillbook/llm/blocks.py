@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, starts_run
-from tillbook.llm.documents import Columns, arrow_schema, ship_library
+from tillbook.llm.documents import Columns, arrow_schema, prepare_workers
 
 BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 16
@@ -39,12 +39,13 @@ class TextBlocks:
     """Rows with ``doc_id`` and ``text``, dealt by a hash of both into blocks of about ``block_bytes`` of text.
 
     All steps within one query read the same shuffle of the texts. Blocks depend on the rows alone, so Spark can
-    rebuild any of them after losing an executor.
+    rebuild any of them after losing an executor. Copies of a text spread like other rows; only rows that are equal
+    in both columns always share a block.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
         spark = rows.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
         self._shards = math.ceil(count / _BLOCKS_PER_SHARD)

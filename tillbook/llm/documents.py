@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillbook
-from tillbook.llm.arrays import text_slices
+from tillbook.llm.arrays import SLICE_BYTES, text_slices
 from tillbook.sources.filesystem import Folder
 from tillbook.sources.tables import table_path
 from tillbook.workspace import shared_folder
@@ -25,6 +25,7 @@ from tillbook.workspace import shared_folder
 # Stands in for a null id wherever documents are ordered, so that those without an id come last.
 LAST_ID = 2**63 - 1
 _ARCHIVE_NAME = "tillbook-library.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Columns = Mapping[str, Sequence]
 
@@ -73,13 +74,15 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], fields: str) -> DataFrame:
     """Add the columns ``fields``, which ``describe`` computes for a slice of texts. Only the text leaves the JVM."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added, schema = StructType.fromDDL(fields), arrow_schema(fields)
 
     def describe_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts):
                 yield pa.record_batch(describe(texts[part]), schema=schema).to_struct_array()
+            # Workers outlive their tasks, and Arrow would keep the most memory that any of them has needed.
+            pa.default_memory_pool().release_unused()
 
     # As a generator's input the function runs once, however many of its fields are selected or filtered on.
     described = F.arrow_udf(describe_batches, added)(whole_text())
@@ -91,8 +94,19 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready the session for running this library in the executors' Python workers.
+
+    Unless the session has its own limit, Arrow batches are held to a few megabytes from now on. Spark's default suits
+    short rows; with whole texts, every worker and its JVM thread would keep buffers of a hundred megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make this library importable in the workers, once per application."""
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE_NAME) for path in context.listFiles):
         return

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import ranges, sized_slices, starts_run
-from tillbook.llm.documents import ship_library
+from tillbook.llm.documents import prepare_workers
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup
 from tillbook.workspace import spool, task_count
@@ -39,7 +39,7 @@ def connect_groups(
     ``members`` has ``group``, ``node`` and ``size``, the bytes of the node's one row in ``contents``. Both are read
     several times. ``compare`` sees the columns of ``contents``.
     """
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     rows, size = members.agg(F.count(F.lit(1)), F.sum("size")).first()
     tasks = task_count(members.sparkSession, rows, size or 0)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import text_slices
-from tillbook.llm.documents import arrow_schema, identity, ship_library, whole_text, with_text
+from tillbook.llm.documents import arrow_schema, identity, prepare_workers, whole_text, with_text
 
 # A line break, a stop before white space, or an East Asian stop; with closing marks and the white space after them.
 _SENTENCE_END = re.compile(r"""[\n.!?。！？](?:(?<=\n)|(?<=[.!?])["'”’)\]]*\s|(?<=[。！？])[」』）]*)\s*""")
@@ -56,7 +56,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     later copy becomes empty, and null ids come last. Rows equal in id and text are one document and get one result;
     other texts under one id are ordered by their hashes.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = arrow_schema(_OCCURRENCES)
 
     def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

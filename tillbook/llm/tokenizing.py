@@ -86,7 +86,7 @@ def split_chunks(texts: pa.Array) -> Chunks:
 class ChunkCache[T]:
     """Remembers what ``compute`` gives for up to ``capacity`` chunks of at most ``longest`` bytes."""
 
-    def __init__(self, compute: Callable[[list[bytes]], list[T]], capacity: int = 600_000, longest: int = 48):
+    def __init__(self, compute: Callable[[list[bytes]], list[T]], capacity: int = 400_000, longest: int = 48):
         self._compute, self._capacity, self._longest = compute, capacity, longest
         self._known: dict[bytes, T] = {}
 
