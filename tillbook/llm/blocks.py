@@ -140,9 +140,15 @@ def _add_up(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """Compress each stretch of whole numbers, with their bytes regrouped by significance so that zeros form runs."""
+    """Compress each stretch of whole numbers. Bytes of equal significance are alike, so they are coded together."""
     planes, compressor = values.astype("<u8").view(np.uint8).reshape(-1, 8).T, zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(planes[:, start:end].tobytes()) for start, end in pairwise(bounds.tolist())]
+
+    def compress(stretch: np.ndarray) -> bytes:
+        stream, end_block = compressor.compressobj(stretch.size), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        coded = [stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in stretch]
+        return b"".join(coded) + stream.flush()
+
+    return [compress(planes[:, start:end]) for start, end in pairwise(bounds.tolist())]
 
 
 def _unpack(packets: Iterable[bytes]) -> list[np.ndarray]:
