@@ -67,3 +67,10 @@ def test_held_out_text_scores_better_in_its_word_order(spark):
 def test_nothing_is_known_without_training_rows(spark):
     scored = score_documents(documents(spark, ["a b", None]), F.lit(True))
     assert [row[2:] for row in by_id(scored)] == [(3, 0, 0, 0, 0), (1, 0, 0, 0, 0)]
+
+
+def test_a_row_repeated_over_many_blocks_counts_each_time(spark):
+    texts = [prose(1, 30, 9), *[prose(2, 20, 9)] * 60]
+    model = PlainModel(texts, Smoothing())
+    scored = score_documents(documents(spark, texts, [1, *[None] * 60]), F.lit(False), block_bytes=500)
+    assert [row.score for row in by_id(scored)] == pytest.approx([model.score(text, 3) for text in texts], rel=1e-10)

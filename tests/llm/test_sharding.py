@@ -31,6 +31,13 @@ def test_few_or_repeated_rows_each_get_a_slot(spark, ids):
     assert_even_and_gapless(rows, 7)
 
 
+def test_repeated_rows_are_mixed_into_all_shards(spark):
+    docs = documents(spark, [None] * 1200, [*range(800), *[None] * 400])
+    rows = shuffle_into_shards(docs, 8, bucket_rows=32).collect()
+    per_shard = Counter(row.shard for row in rows if row.doc_id is None)
+    assert len(per_shard) == 8 and max(per_shard.values()) < 80
+
+
 def test_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     docs = documents(spark, ["text"] * 300)
     first, again, other = (

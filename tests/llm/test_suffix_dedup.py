@@ -87,3 +87,9 @@ def test_one_of_repeated_rows_stays_and_null_ids_come_last(spark):
     text = prose(1, 50)
     result = remove_repeated_bytes(documents(spark, [text] * 3, [None, 7, 7])).collect()
     assert len(result) == 3 and [(row.doc_id, row.kept) for row in result if row.kept] == [(7, text.encode())]
+
+
+def test_a_row_repeated_over_many_blocks_stays_once(spark):
+    text = prose(1, 50)
+    result = remove_repeated_bytes(documents(spark, [text] * 90, [7] * 90), RepeatSearch(block_bytes=2000)).collect()
+    assert sorted(row.kept for row in result) == [b""] * 89 + [text.encode()]

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, starts_run
 from tillbook.llm.documents import Columns, arrow_schema, prepare_workers
+from tillbook.llm.draws import draw_for_rows
 
 BLOCK_BYTES = 4 * 2**20
-_ROW_BYTES = 16
+# Repeated rows may stay together while they fill no more than this part of a block.
+_REPEAT_SHARE = 1 / 8
 _BLOCKS_PER_SHARD = 3
 _REQUESTS = "shard bigint, block bigint, length bigint, gaps binary, counts binary"
 _REPLIES = "shard bigint, block bigint, answer binary"
@@ -39,17 +41,16 @@ class TextBlocks:
     """Rows with ``doc_id`` and ``text``, dealt by a hash of both into blocks of about ``block_bytes`` of text.
 
     All steps within one query read the same shuffle of the texts. Blocks depend on the rows alone, so Spark can
-    rebuild any of them after losing an executor. Copies of a text spread like other rows; only rows that are equal
-    in both columns always share a block.
+    rebuild any of them after losing an executor. Copies of a text and repeated rows spread like other rows.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
         spark = rows.sparkSession
         prepare_workers(spark)
-        size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+        drawn = draw_for_rows(rows, tolerated_bytes=int(block_bytes * _REPEAT_SHARE))
+        count = max(spark.sparkContext.defaultParallelism, math.ceil(drawn.size / block_bytes))
         self._shards = math.ceil(count / _BLOCKS_PER_SHARD)
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("block")
+        self._rows = drawn.rows.select("record.*", F.pmod("draw", F.lit(count)).alias("block")).repartition("block")
 
     def apply(
         self, work: Callable[[pa.Table, pa.Table], Columns], fields: str, attached: DataFrame | None = None

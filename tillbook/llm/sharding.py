@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.draws import draw_for_rows
 from tillbook.llm.offsets import with_starts
 from tillbook.workspace import parquet_writer
 
@@ -31,28 +32,19 @@ def shuffle_into_shards(
 
     The order depends on ids, texts and ``seed`` alone, so a retried task or another partitioning gives the same
     one. Buckets hold on average at most ``bucket_rows`` rows and ``bucket_bytes`` of text. Copies of a text scatter
-    like any other rows, as do null ids and texts. Repeated rows each get a slot, in one bucket. No rows give no rows.
+    like any other rows, as do null ids, null texts and repeated rows, which each get a slot. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    text = F.col("text").cast("string")
-    rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text))).first()
-    buckets = max(1, math.ceil(rows / bucket_rows), math.ceil((size or 0) / bucket_bytes))
+    drawn, tally, rows, size = draw_for_rows(docs, seed)
+    buckets = max(1, math.ceil(rows / bucket_rows), math.ceil(size / bucket_bytes))
 
-    drawn = docs.select(F.xxhash64(F.lit(seed), "doc_id", text).alias("draw"), F.struct("*").alias("record"))
-    scattered = drawn.withColumn("cell", F.pmod("draw", F.lit(buckets)))
-    extents = with_starts(scattered.groupBy("cell").agg(F.count(F.lit(1)).alias("size")), [], buckets)
+    bucket = F.pmod("draw", F.lit(buckets)).alias("cell")
+    extents = with_starts(tally.groupBy(bucket).agg(F.sum("copies").alias("size")), [], buckets)
     arrival = F.row_number().over(Window.partitionBy("cell").orderBy("draw", "record.doc_id")) - 1
-    numbered = scattered.join(extents, "cell").withColumn("index", arrival.cast("bigint"))
-
-    # Only rows repeated in id and text can overfill a bucket. It is then shuffled pile by pile, to bound the work.
-    pile_rows = max(4 * bucket_rows, 64)
-    index = F.col("index") % pile_rows
-    pile_start = F.col("start") + F.col("index") - index
-    pile_size = F.least(F.col("start") + F.col("size") - pile_start, F.lit(pile_rows))
-    piled = numbered.select("record", index.alias("index"), pile_start.alias("start"), pile_size.alias("size"))
+    numbered = drawn.select("*", bucket).join(extents, "cell").withColumn("index", arrival.cast("bigint"))
     place = fisher_yates_place(F.col("index"), F.col("size"), F.col("start"), F.lit(seed))
-    placed = piled.select("record", (F.col("start") + place).alias("position"))
+    placed = numbered.select("record", (F.col("start") + place).alias("position"))
 
     # Shard s holds the positions from ceil(s * rows / shards) on.
     shard = f"(position * {shards}) div {max(rows, 1)}"
