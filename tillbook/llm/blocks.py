@@ -38,7 +38,7 @@ class Answer(NamedTuple):
 
 
 class TextBlocks:
-    """Rows with ``doc_id`` and ``text``, dealt by a hash of both into blocks of about ``block_bytes`` of text.
+    """Rows with ``doc_id`` and a ``text`` that is never null, dealt into blocks of about ``block_bytes`` of text.
 
     All steps within one query read the same shuffle of the texts. Blocks depend on the rows alone, so Spark can
     rebuild any of them after losing an executor. Copies of a text and repeated rows spread like other rows.
@@ -50,7 +50,9 @@ class TextBlocks:
         drawn = draw_for_rows(rows, tolerated_bytes=int(block_bytes * _REPEAT_SHARE))
         count = max(spark.sparkContext.defaultParallelism, math.ceil(drawn.size / block_bytes))
         self._shards = math.ceil(count / _BLOCKS_PER_SHARD)
-        self._rows = drawn.rows.select("record.*", F.pmod("draw", F.lit(count)).alias("block")).repartition("block")
+        dealt = drawn.rows.select("record.*", F.pmod("draw", F.lit(count)).alias("block"))
+        # Spark's default shuffle codec has no entropy coder and would leave prose half as large again.
+        self._rows = dealt.withColumn("text", F.arrow_udf(_compress_texts, "binary")("text")).repartition("block")
 
     def apply(
         self, work: Callable[[pa.Table, pa.Table], Columns], fields: str, attached: DataFrame | None = None
@@ -59,7 +61,7 @@ class TextBlocks:
         schema, blocks = arrow_schema(fields), self._rows.groupBy("block")
 
         def with_attached(block: pa.Table, extra: pa.Table) -> pa.Table:
-            return pa.table(work(block, extra), schema=schema)
+            return pa.table(work(_with_plain_texts(block), extra), schema=schema)
 
         def alone(block: pa.Table) -> pa.Table:
             return with_attached(block, pa.table({}))
@@ -132,6 +134,16 @@ def read_answers(attached: pa.Table) -> list[Answer]:
     return [Answer(values >> 1, values & 1 == 1) for values in joined]
 
 
+def _compress_texts(texts: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array(map(compress, texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)), pa.binary())
+
+
+def _with_plain_texts(block: pa.Table) -> pa.Table:
+    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, block["text"].to_numpy()), pa.large_binary())
+    return block.drop_columns("text").append_column("text", texts.view(pa.large_string()))
+
+
 def _add_up(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The number of each fingerprint asked for, and the total count per number."""
     fingerprints = np.concatenate([gaps.cumsum() for gaps in _unpack(shard["gaps"].to_pylist())])
