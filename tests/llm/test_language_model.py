@@ -74,3 +74,11 @@ def test_a_row_repeated_over_many_blocks_counts_each_time(spark):
     model = PlainModel(texts, Smoothing())
     scored = score_documents(documents(spark, texts, [1, *[None] * 60]), F.lit(False), block_bytes=500)
     assert [row.score for row in by_id(scored)] == pytest.approx([model.score(text, 3) for text in texts], rel=1e-10)
+
+
+def test_scores_are_the_same_through_relays(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.llm.blocks.MAX_FANOUT", 3)
+    texts = [prose(seed % 30, 40, 25) for seed in range(40)]
+    model = PlainModel(texts, Smoothing())
+    scored = score_documents(documents(spark, texts), F.lit(False), block_bytes=400)
+    assert [row.score for row in by_id(scored)] == pytest.approx([model.score(text, 3) for text in texts], rel=1e-10)

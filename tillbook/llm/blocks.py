@@ -3,7 +3,12 @@
 A table with a count for every n-gram or substring grows with the corpus and can't be broadcast. Instead each block
 sends the distinct fingerprints that it holds, with its own counts, to the shards that own them. A shard adds up what
 it gets and answers every block with the totals, in the order asked. A fingerprint travels once per block however
-frequent it is, so there is no hot key, and blocks and shards keep their size as the corpus grows.
+frequent it is, and blocks and shards keep their size as the corpus grows.
+
+If every block wrote to every shard, the packets would grow with the square of the corpus, and the shard of a common
+word would hear from all blocks. So nobody writes to more than ``MAX_FANOUT`` others. Where there are more shards,
+requests pass through relays, each of which adds up one range of fingerprints for some of the senders and then asks on
+their behalf. One layer of relays is enough for 200 TB of text. The totals are the same with any number of layers.
 """
 
 import math
@@ -22,10 +27,13 @@ from tillbook.llm.documents import Columns, arrow_schema, prepare_workers
 from tillbook.llm.draws import draw_for_rows
 
 BLOCK_BYTES = 4 * 2**20
+MAX_FANOUT = 4096
 # Repeated rows may stay together while they fill no more than this part of a block.
 _REPEAT_SHARE = 1 / 8
 _BLOCKS_PER_SHARD = 3
-_REQUESTS = "shard bigint, block bigint, length bigint, gaps binary, counts binary"
+# In a packet, ``block`` is who asks and ``shard`` who is asked; a relay plays both parts in turn. A *tally* is twice a
+# count, plus one if several blocks have asked.
+_REQUESTS = "shard bigint, block bigint, length bigint, gaps binary, tallies binary"
 _REPLIES = "shard bigint, block bigint, answer binary"
 _SUMS = "total bigint, distinct bigint"
 
@@ -37,6 +45,27 @@ class Answer(NamedTuple):
     shared: np.ndarray
 
 
+class _Hop(NamedTuple):
+    """One step towards the ``shards``. Each run of ``width`` receivers shares the fingerprints of as many shards."""
+
+    shards: int
+    width: int
+
+    def packets(self, sender: int, fingerprints: np.ndarray, tallies: np.ndarray) -> Columns:
+        owner = ((fingerprints >> 32) * self.shards >> 32).astype(np.int64)
+        starts = np.flatnonzero(starts_run(owner // self.width))
+        bounds = np.append(starts, len(owner))
+        gaps = np.diff(fingerprints, prepend=np.uint64(0))
+        gaps[starts] = fingerprints[starts]
+        return {
+            "shard": owner[starts] // self.width * self.width + sender % self.width,
+            "block": np.full(len(starts), sender),
+            "length": np.diff(bounds),
+            "gaps": _pack(gaps, bounds),
+            "tallies": _pack(tallies, bounds),
+        }
+
+
 class TextBlocks:
     """Rows with ``doc_id`` and a ``text`` that is never null, dealt into blocks of about ``block_bytes`` of text.
 
@@ -49,7 +78,7 @@ class TextBlocks:
         prepare_workers(spark)
         drawn = draw_for_rows(rows, tolerated_bytes=int(block_bytes * _REPEAT_SHARE))
         count = max(spark.sparkContext.defaultParallelism, math.ceil(drawn.size / block_bytes))
-        self._shards = math.ceil(count / _BLOCKS_PER_SHARD)
+        self._hops = _route(math.ceil(count / _BLOCKS_PER_SHARD))
         dealt = drawn.rows.select("record.*", F.pmod("draw", F.lit(count)).alias("block"))
         # Spark's default shuffle codec has no entropy coder and would leave prose half as large again.
         self._rows = dealt.withColumn("text", F.arrow_udf(_compress_texts, "binary")("text")).repartition("block")
@@ -72,58 +101,55 @@ class TextBlocks:
 
     def ask(
         self, count: Callable[[pa.Table, list[Answer]], tuple[np.ndarray, np.ndarray]], earlier: DataFrame | None = None
-    ) -> DataFrame:
-        """The requests of all blocks, for :func:`answer`.
+    ) -> list[DataFrame]:
+        """The requests of all blocks, followed by those of each layer of relays, for :func:`answer`.
 
         ``count`` gets a block and its ``earlier`` answers. It returns sorted, distinct and evenly spread 64-bit
         fingerprints, and the block's count of each.
         """
-        shards = self._shards
+        first, *further = self._hops
 
         def request(block: pa.Table, answers: pa.Table) -> Columns:
             fingerprints, counts = count(block, read_answers(answers))
-            shard = ((fingerprints >> 32) * shards >> 32).astype(np.int64)
-            starts = np.flatnonzero(starts_run(shard))
-            bounds = np.append(starts, len(shard))
-            gaps = np.diff(fingerprints, prepend=np.uint64(0))
-            gaps[starts] = fingerprints[starts]
-            return {
-                "shard": shard[starts],
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "length": np.diff(bounds),
-                "gaps": _pack(gaps, bounds),
-                "counts": _pack(counts, bounds),
-            }
-
-        return self.apply(request, _REQUESTS, earlier).repartition("shard")
-
-
-def answer(requests: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+            return first.packets(block["block"][0].as_py(), fingerprints, 2 * counts)
+
+        requests = [self.apply(request, _REQUESTS, earlier).repartition("shard")]
+        for hop in further:
+            requests.append(_relay(requests[-1], hop))
+        return requests
+
+
+def answer(requests: list[DataFrame], earlier: DataFrame | None = None) -> DataFrame:
     """One row per ``block`` with its ``earlier`` answers and that to ``requests``, for :func:`read_answers`."""
-    schema = arrow_schema(_REPLIES)
 
     def reply(shard: pa.Table) -> pa.Table:
-        numbers, totals = _add_up(shard)
-        answers = (2 * totals + (np.bincount(numbers) > 1))[numbers]
-        packed = _pack(answers, bounds_of(shard["length"].to_numpy()))
-        return pa.table({"shard": shard["shard"], "block": shard["block"], "answer": packed}, schema=schema)
+        _, numbers, tallies = _add_up(shard)
+        return _replies(shard, tallies[numbers])
 
+    def pass_back(relay: pa.Table, replied: pa.Table) -> pa.Table:
+        _, numbers, _ = _add_up(relay)
+        tallies = np.concatenate(_unpack(replied.sort_by("shard")["answer"].to_pylist()))
+        return _replies(relay, tallies[numbers])
+
+    replies = requests[-1].groupBy("shard").applyInArrow(reply, _REPLIES)
+    for relayed in reversed(requests[:-1]):
+        replies = relayed.groupBy("shard").cogroup(replies.groupBy("block")).applyInArrow(pass_back, _REPLIES)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "answer")))["answer"]
-    latest = requests.groupBy("shard").applyInArrow(reply, _REPLIES).groupBy("block").agg(in_order.alias("latest"))
+    latest = replies.groupBy("block").agg(in_order.alias("latest"))
     if earlier is None:
         return latest.select("block", F.array("latest").alias("answers"))
     joined = earlier.join(latest.hint("merge"), "block", "left")
     return joined.select("block", F.array_append("answers", F.col("latest")).alias("answers"))
 
 
-def grand_totals(requests: DataFrame) -> DataFrame:
+def grand_totals(requests: list[DataFrame]) -> DataFrame:
     """One row: the ``total`` of all counts, and how many ``distinct`` fingerprints have a count above zero."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        _, totals = _add_up(shard)
+        totals = _add_up(shard)[2] >> 1
         return pa.table({"total": [int(totals.sum())], "distinct": [int(np.count_nonzero(totals))]})
 
-    sums = requests.groupBy("shard").applyInArrow(add_up, _SUMS)
+    sums = requests[-1].groupBy("shard").applyInArrow(add_up, _SUMS)
     return sums.agg(*(F.sum(name).alias(name) for name in sums.columns))
 
 
@@ -144,12 +170,37 @@ def _with_plain_texts(block: pa.Table) -> pa.Table:
     return block.drop_columns("text").append_column("text", texts.view(pa.large_string()))
 
 
-def _add_up(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each fingerprint asked for, and the total count per number."""
-    fingerprints = np.concatenate([gaps.cumsum() for gaps in _unpack(shard["gaps"].to_pylist())])
-    numbers = np.unique(fingerprints, return_inverse=True)[1]
-    counts = np.concatenate(_unpack(shard["counts"].to_pylist()))
-    return numbers, np.bincount(numbers, counts).astype(np.int64)
+def _route(shards: int) -> list[_Hop]:
+    """The fewest hops of equal fan-out that reach at least so many shards."""
+    hops = 1
+    while MAX_FANOUT**hops < shards:
+        hops += 1
+    fanout = math.ceil(shards ** (1 / hops))
+    return [_Hop(fanout**hops, fanout**remaining) for remaining in reversed(range(hops))]
+
+
+def _relay(requests: DataFrame, hop: _Hop) -> DataFrame:
+    schema = arrow_schema(_REQUESTS)
+
+    def pass_on(relay: pa.Table) -> pa.Table:
+        fingerprints, _, tallies = _add_up(relay)
+        return pa.table(hop.packets(relay["shard"][0].as_py(), fingerprints, tallies), schema=schema)
+
+    return requests.groupBy("shard").applyInArrow(pass_on, _REQUESTS).repartition("shard")
+
+
+def _add_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct fingerprints, the number among them of each one asked for, and their joint tallies."""
+    asked = np.concatenate([gaps.cumsum() for gaps in _unpack(packets["gaps"].to_pylist())])
+    fingerprints, numbers = np.unique(asked, return_inverse=True)
+    tallies = np.concatenate(_unpack(packets["tallies"].to_pylist()))
+    is_shared = np.bincount(numbers, 1 + (tallies & 1)) > 1
+    return fingerprints, numbers, 2 * np.bincount(numbers, tallies >> 1).astype(np.int64) + is_shared
+
+
+def _replies(packets: pa.Table, tallies: np.ndarray) -> pa.Table:
+    packed = _pack(tallies, bounds_of(packets["length"].to_numpy()))
+    return packets.select(["shard", "block"]).append_column("answer", pa.array(packed, pa.binary()))
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
