@@ -3,8 +3,13 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it has kept. All but the last return the columns that they were given. None fails on nulls, repeated rows or
 an empty table; the operators in :mod:`tillbook.llm` state what becomes of each.
+
+As a program, it keeps each stage's result in an output folder and resumes there after a stop.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,9 @@ from tillbook.llm.near_dedup import drop_near_duplicates
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.personal_data import redact_personal_data
 from tillbook.llm.quality import drop_low_quality, train_quality_model
-from tillbook.workspace import spool
+from tillbook.session import build_session
+from tillbook.sources.filesystem import Folder, escape_glob
+from tillbook.workspace import parquet_writer, spool
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +65,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_folder: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep and return the result of every stage, and skip those that an earlier run finished.
+
+    Each attempt at a stage writes its own folder, ``output_folder/<stage>/<attempt>``, and counts once Spark has put
+    ``_SUCCESS`` there. An output folder belongs to one corpus; give other input a new one.
+    """
+    output, docs, results = Folder(spark, output_folder), load_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        if finished := output.glob(f"{name}/*/_SUCCESS"):
+            attempt = finished[0].removesuffix("/_SUCCESS")
+        else:
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            parquet_writer(stage(spark, docs, sf_dir)).save(output.path(attempt))
+        docs = results[name] = spark.read.parquet(escape_glob(output.path(attempt)))
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="holds the tables documents, labels and benchmark")
+    parser.add_argument("--output-folder", required=True, help="takes each stage's result; name it again to resume")
+    arguments = parser.parse_args()
+    results = run_resumably(build_session("corpus pipeline"), arguments.data_dir, arguments.output_folder)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

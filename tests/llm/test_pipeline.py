@@ -76,3 +76,23 @@ def test_every_stage_takes_effect(spark, tmp_path):
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
     decoded = {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in packed.items()}
     assert decoded == dict(enumerate([*clean, f"{prose(41, 150)} [EMAIL]"]))
+
+
+def test_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, folder, monkeypatch):
+    data_dir = store_tables(spark, tmp_path, [(number, "text", "en", "web", 4) for number in range(5)])
+    calls = []
+
+    def drop_first(_spark, docs, _data_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(_spark, docs, _data_dir):
+        calls.append("second")
+        return docs.where("doc_id < 4" if calls.count("second") > 1 else "assert_true(doc_id < 4) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_resumably(spark, data_dir, folder)
+    results = corpus_pipeline.run_resumably(spark, data_dir, folder)
+    assert calls == ["first", "second", "second"]
+    assert {name: rows.count() for name, rows in results.items()} == {"first": 4, "second": 3}
