@@ -58,11 +58,11 @@ class TermClassifier:
         return terms.where(is_common & (F.col("term") != _CONSTANT_TERM))
 
     def predict(self, rows: DataFrame, terms: Column, output: str, min_confidence: float = 0.0) -> DataFrame:
-        """Add the likeliest label as ``output``, or null if its probability is below ``min_confidence``.
+        """Add the likeliest label as ``output``, or null if its probability is below ``min_confidence``."""
+        return with_labels(rows, terms, [self.label_bags(rows, terms, output, min_confidence)])
 
-        Each distinct bag of terms is scored once. Ties go to the smaller label.
-        """
-        keyed = rows.withColumn("_bag", F.xxhash64(terms))
+    def label_bags(self, rows: DataFrame, terms: Column, output: str, min_confidence: float = 0.0) -> Lookup:
+        """Score each distinct bag of terms once, for :func:`with_labels`. Ties go to the smaller label."""
         bags = rows.select(terms.alias("terms")).distinct()
         mentions = bags.select(F.xxhash64("terms").alias("_bag"), F.explode(_term_set(F.col("terms"))).alias("term"))
         sums = {name: F.sum(name) for name in ("weight", "unseen", "share")}
@@ -73,8 +73,16 @@ class TermClassifier:
             .withColumn("odds", F.exp(F.col("score") - F.max("score").over(bag)))
         )
         best = F.when(F.sum("odds") * min_confidence <= 1, F.min(F.when(F.col("odds") == 1, F.col("label"))))
-        predictions = Lookup(aggregate(scored, ["_bag"], **{output: best}), ["_bag"])
-        return predictions.join(keyed.drop(output), "left").drop("_bag")
+        return Lookup(aggregate(scored, ["_bag"], **{output: best}), ["_bag"])
+
+
+def with_labels(rows: DataFrame, terms: Column, labelled_bags: list[Lookup]) -> DataFrame:
+    """Add to each row the labels of its bag of terms. They replace any columns of the same names."""
+    keyed = rows.withColumn("_bag", F.xxhash64(terms))
+    for bags in labelled_bags:
+        _, output = bags.rows.columns
+        keyed = bags.join(keyed.drop(output), "left")
+    return keyed.drop("_bag")
 
 
 def _term_set(terms: Column) -> Column:

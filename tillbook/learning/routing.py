@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import mean
 from tillbook.functions.text import is_blank
-from tillbook.learning.classifier import TermClassifier
+from tillbook.learning.classifier import TermClassifier, with_labels
 from tillbook.operators.grouping import aggregate
 from tillbook.session import run_side_by_side
 from tillbook.workspace import spool
@@ -65,10 +65,12 @@ class RequestRouter:
 
     def predict(self, requests: DataFrame, min_confidence: float = 0.0) -> DataFrame:
         """Add ``predicted_dimension`` and ``predicted_period``."""
-        routed = requests.withColumn("_request_terms", request_terms())
-        for label, output in PREDICTIONS.items():
-            routed = self._classifiers[label].predict(routed, F.col("_request_terms"), output, min_confidence)
-        return routed.drop("_request_terms")
+        terms = request_terms()
+        jobs = [
+            partial(self._classifiers[label].label_bags, requests, terms, output, min_confidence)
+            for label, output in PREDICTIONS.items()
+        ]
+        return with_labels(requests, terms, run_side_by_side(requests.sparkSession, jobs))
 
 
 def routing_accuracy(routed: DataFrame) -> dict[str, float | None]:
