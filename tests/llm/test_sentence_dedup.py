@@ -3,7 +3,7 @@
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tillbook.llm.sentence_dedup import SpanRule, remove_repeated_sentences, split_sentences
 
-PASSAGE = "The old mill stands down by the river. Its great wheel has long been still. Hardly anybody goes there now. "
+PASSAGE = "The mill stands by the river. Its wheel has long been still. Nobody goes there now. "
 
 
 def sequentially_cleaned(texts):
@@ -25,18 +25,26 @@ def test_sentences_add_up_to_the_text():
     assert split_sentences(text) == [' \nHe said "Go." ', "Then 3.5 km!\n\n", "A line\n", "東京。", "大阪！", "end"]
 
 
-def test_spans_slide_grow_when_short_and_shrink_when_long():
-    assert SpanRule().spans([40] * 5) == [(0, 3), (1, 4), (2, 5)]
-    assert SpanRule().spans([4, 4, 4, 93, 4, 4, 4]) == [(0, 4), (1, 4), (2, 5), (3, 6), (3, 7)]
+def test_spans_slide_however_short_and_shrink_when_long():
+    assert SpanRule().spans([20] * 5) == [(0, 3), (1, 4), (2, 5)]
+    assert SpanRule().spans([4, 4, 4, 93, 4, 4, 4]) == [(0, 3), (1, 4), (2, 5), (3, 6), (4, 7)]
     assert SpanRule().spans([200, 10]) == [(0, 1), (0, 2)]
-    assert SpanRule().spans([4, 4, 4]) == SpanRule().spans([]) == []
+    assert [SpanRule().spans([4] * count) for count in range(4)] == [[], [(0, 1)], [(0, 2)], [(0, 3)]]
 
 
 def test_only_the_first_occurrence_of_a_passage_stays(spark):
     texts = ["Yes. No. Maybe.", "Start. " + PASSAGE, "Other.\n" + PASSAGE + "End.", PASSAGE, "Yes. No. Maybe."]
     result = by_id(remove_repeated_sentences(documents(spark, texts)))
-    assert [row.text for row in result] == [texts[0], texts[1], "Other.\nEnd.", "", texts[4]]
-    assert [row.n_removed_chars for row in result] == [0, 0, len(PASSAGE), len(PASSAGE), 0]
+    assert [row.text for row in result] == [texts[0], texts[1], "Other.\nEnd.", "", ""]
+    assert [row.n_removed_chars for row in result] == [0, 0, len(PASSAGE), len(PASSAGE), len(texts[4])]
+
+
+def test_short_boilerplate_and_copies_of_short_texts_go(spark):
+    pages = [(f"{prose(seed, 40)}!\n", prose(seed + 10, 40)) for seed in (1, 2)]
+    texts = [f"{head}Home. Help. Log in.\n{tail}" for head, tail in pages]
+    texts += ["Sold out", "Sold out", "Closed. Back soon.", "Closed.\nBack soon.", "Closed. Back soon. Ring twice."]
+    result = by_id(remove_repeated_sentences(documents(spark, texts)))
+    assert [row.text for row in result] == [texts[0], "".join(pages[1]), texts[2], "", texts[4], "", texts[6]]
 
 
 def test_result_equals_a_sequential_pass(spark):

@@ -3,7 +3,6 @@ Learning with a Unified Text-to-Text Transformer" (2020).
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -26,9 +25,8 @@ _REWRITTEN = "text string, sentences bigint"
 class SpanRule:
     """Which runs of consecutive sentences are compared.
 
-    Every run of ``sentences`` sentences is a span. One under ``min_chars`` characters takes in neighbours until it has
-    that many, because short formulas recur in texts that have nothing else in common. A run of fewer sentences is a
-    span too if it is that long already, so that a passage of one or two long sentences is not missed.
+    Every run of ``sentences`` sentences is a span, however short, and so is a whole text with fewer. A run of fewer
+    sentences is a span too if it has ``min_chars`` characters, so that one or two long sentences are not missed.
     """
 
     sentences: int = 3
@@ -37,12 +35,8 @@ class SpanRule:
     def spans(self, lengths: list[int]) -> list[tuple[int, int]]:
         """The first and past-the-last sentence of each span, in order, given the sentences' lengths."""
         count, before = len(lengths), [0, *accumulate(lengths)]
-        found = set()
-        for first in range(count - self.sentences + 1):
-            end = min(count, max(first + self.sentences, bisect_left(before, before[first] + self.min_chars)))
-            start = min(first, bisect_right(before, before[end] - self.min_chars) - 1)
-            if start >= 0:
-                found.add((start, end))
+        width = min(count, self.sentences)
+        found = {(first, first + width) for first in range(count - width + 1) if width}
         for run in range(1, self.sentences):
             found.update((i, i + run) for i in range(count - run + 1) if before[i + run] - before[i] >= self.min_chars)
         return sorted(found)
