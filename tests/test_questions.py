@@ -25,6 +25,7 @@ from tillbook.schema import (
     PROCESSED_TABLE,
     REQUESTS,
     RETAIL_DATABASE,
+    VOCABULARY,
 )
 from tillbook.sources.catalog import scratch_database
 from tillbook.sources.parquet import write_partitioned
@@ -262,6 +263,38 @@ def test_the_summary_states_figures_advice_and_gaps(spark, router, tmp_path):
     assert "2023" not in partial.executive_summary and "Only part of the period" in partial.actionable_insights
 
 
+def test_every_category_and_region_can_be_asked_about(spark, router, tmp_path):
+    rare = {"Rare Books": "1", "Women's\\Hats": "2", "Sales": "3", '12" Vinyl': "4", "BOOKS": "5"}
+    usual = sales_table(spark, sale("A")).crossJoin(spark.range(5000).select())
+    stored = usual.union(sales_table(spark, *(sale(name, amount=rare[name], product_category=name) for name in rare)))
+    ordered = [("Zone B", "Kites", 6), ("Kites", "Books", 7)]
+    lines = [(1, day("2024-07-02"), region, name, Decimal(amount), None, 2024, 7) for region, name, amount in ordered]
+    expected = {
+        "Sales of Books": ("answered", 50_000),
+        "Sales of rare boks": ("answered", 1),
+        "Sales of women's hats": ("answered", 2),
+        "Revenue for category Sales": ("answered", 3),
+        'Top 2 customers for 12" vinyl': ("answered", 4),
+        "Sales for category Kites": ("answered", 6),
+        "Sales in Zone B": ("answered", 6),
+        "Sales in the Kites region": ("answered", 7),
+        "Sales of Luggage": ("no_data", None),
+        "Sales of Furniture": ("declined", None),
+    }
+    answers = answer_free_text_requests(
+        asking(spark, *expected),
+        stored,
+        table(spark, ORDER_LINES, lines),
+        str(tmp_path),
+        router,
+        vocabulary=table(spark, VOCABULARY, [("Luggage",)]),
+    )
+    answers = dict(zip(expected, answers.orderBy("request_id").collect()))
+    assert {text: (row.status, row.overall_value) for text, row in answers.items()} == expected
+    assert r"= 'Women\'s\\Hats' " in answers["Sales of women's hats"].sql_text
+    assert answers['Top 2 customers for 12" vinyl'].sql_text.endswith("LIMIT 2")
+
+
 def test_answers_from_text_agree_with_answers_from_labels(spark, data_dir):
     answers = {row.request_id: row for row in queries.answer_free_text_requests(spark, data_dir).collect()}
     assert [(len(answers),)] == fetch(data_dir, "SELECT count(*) FROM stakeholder_requests")

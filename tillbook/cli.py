@@ -281,12 +281,19 @@ def train_router(spark: SparkSession, requests: str, model_folder: str) -> str:
     return f"Stored in {model_folder}"
 
 
-def answer_text(spark: SparkSession, requests: str, output_folder: str, model_folder: str | None = None) -> DataFrame:
-    """Answer the stakeholder requests in a Parquet file or folder from their text."""
+def answer_text(
+    spark: SparkSession,
+    requests: str,
+    output_folder: str,
+    model_folder: str | None = None,
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """Answer the requests in a Parquet file or folder from their text. A Parquet vocabulary adds unsold categories."""
     asked, router = spark.read.parquet(requests), RequestRouter.load(spark, model_folder) if model_folder else None
     sales = read_table(spark, RETAIL_DATABASE, PROCESSED_TABLE)
     order_lines = read_table(spark, ORDERS_DATABASE, ORDERS_TABLE)
-    answers = free_text.answer_free_text_requests(asked, sales, order_lines, output_folder, router)
+    listed = spark.read.parquet(vocabulary) if vocabulary else None
+    answers = free_text.answer_free_text_requests(asked, sales, order_lines, output_folder, router, vocabulary=listed)
     return answers.select("request_id", "status", "reasons", "subject")
 
 

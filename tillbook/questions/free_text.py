@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import month_number_of
 from tillbook.functions.text import fill, is_blank
-from tillbook.learning.routing import RequestRouter, plain_words
+from tillbook.learning.routing import RequestRouter
 from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.operators.sketches import frequent_items
 from tillbook.questions import figures
 from tillbook.questions.custom import RESULTS
 from tillbook.questions.figures import TOTAL, is_whole_months
 from tillbook.questions.intents import INTENT_COLUMNS, interpret
 from tillbook.questions.labelled import OUTBOX
+from tillbook.questions.names import name_table
 from tillbook.questions.narrative import SECTIONS, describe, formatted, group_name, html_message
 from tillbook.schema import ORDERS_TABLE, PROCESSED_TABLE
 from tillbook.session import run_side_by_side
@@ -30,8 +30,6 @@ from tillbook.workspace import checkpoint, spool, store
 DEFAULT_LEADERS, MAX_LEADERS = 3, 10
 # A period counts as fully stored if its first and last sale span this share of its days.
 MIN_COVERAGE = 0.9
-# A category or region can be asked about by name if this share of its table's rows has it.
-MIN_VALUE_SHARE = 0.001
 _VALUE_TYPE = "decimal(26,6)"
 
 
@@ -42,16 +40,21 @@ def answer_free_text_requests(
     output_folder: str,
     router: RequestRouter | None = None,
     values: Mapping[str, Sequence[str]] | None = None,
+    vocabulary: DataFrame | None = None,
 ) -> DataFrame:
     """Answer every request from its text and return one row per request, as stored in the outbox.
 
     ``status`` is ``answered``, ``no_data`` if the period has no figures, or ``declined`` with ``reasons``.
     Each statement's whole result goes to ``output_folder/results``, by ``statement_id``. Without a saved
     ``router``, one is trained on those of the requests that have labels. ``values`` lists the categories and regions
-    that questions may name; by default these are the :func:`usual_values` of the tables. Nothing is sent.
+    that questions may name; by default these are the :func:`usual_values` of the tables and the category
+    ``vocabulary``. Nothing is sent.
     """
     spark, tables = requests.sparkSession, {PROCESSED_TABLE: sales, ORDERS_TABLE: order_lines}
-    preparations = [lambda: router or RequestRouter.train(requests), lambda: values or usual_values(sales, order_lines)]
+    preparations = [
+        lambda: router or RequestRouter.train(requests),
+        lambda: values or usual_values(sales, order_lines, vocabulary),
+    ]
     interpreted = interpret(requests, *run_side_by_side(spark, preparations))
     understood = spool(interpreted.withColumn("statement_id", F.md5("sql_text")))
     statements = understood.where(F.col("reasons") == "").select("statement_id", *INTENT_COLUMNS).distinct()
@@ -70,15 +73,16 @@ def answer_free_text_requests(
     return run_side_by_side(spark, [write_outbox, lambda: store(results, f"{output_folder}/{RESULTS}")])[0]
 
 
-def usual_values(sales: DataFrame, order_lines: DataFrame) -> dict[str, list[str]]:
-    """The common categories and regions, each in its commonest spelling. Their share bounds their number."""
+def usual_values(sales: DataFrame, order_lines: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """The :func:`name_table` of every category and region, however rare, each in its usual spelling."""
 
-    def usual(rows: DataFrame, column: str) -> list[str]:
-        common = frequent_items(rows, F.col(column), MIN_VALUE_SHARE, MIN_VALUE_SHARE / 2).dropna()
-        spellings = aggregate(common, [plain_words(F.col("item"))], value=F.max_by("item", "approx_rows"))
-        return [row["value"] for row in spellings.collect()]
+    def values_of(rows: DataFrame, table: str | None, column: str = "product_category") -> DataFrame:
+        return rows.select(F.lit(table).cast("string"), F.lit(column), column).toDF("table", "column", "value")
 
-    return {"product_category": usual(sales, "product_category"), "region": usual(order_lines, "region")}
+    values = values_of(sales, PROCESSED_TABLE).union(values_of(order_lines, ORDERS_TABLE))
+    if vocabulary is not None:
+        values = values.union(values_of(vocabulary, None))
+    return checkpoint(name_table(values.union(values_of(order_lines, ORDERS_TABLE, "region"))))
 
 
 def _with_companions(statements: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import month_start, resolve_period
-from tillbook.functions.text import fill, list_flags, pick, quote_text
-from tillbook.learning.routing import RequestRouter, plain_words
+from tillbook.functions.text import fill, list_flags, pick
+from tillbook.learning.routing import RequestRouter
 from tillbook.operators.joins import Lookup
 from tillbook.operators.spelling import mend_words
 from tillbook.questions import wording
@@ -26,6 +26,7 @@ from tillbook.questions.figures import (
     is_whole_months,
 )
 from tillbook.questions.labelled import missing_fields
+from tillbook.questions.names import listed_names, name_words, tag_names, typed_words
 from tillbook.schema import ORDERS_TABLE, PROCESSED_TABLE
 from tillbook.workspace import checkpoint
 
@@ -41,19 +42,20 @@ _QUOTES_AND_MARKUP = r"(?m)^>.*$|</?\w+>"
 _LARGEST_LIMIT = 2**31 - 1
 
 
-def interpret(requests: DataFrame, router: RequestRouter, values: Mapping[str, Sequence[str]]) -> DataFrame:
+def interpret(requests: DataFrame, router: RequestRouter, values: DataFrame | Mapping[str, Sequence[str]]) -> DataFrame:
     """Add the :data:`INTENT_COLUMNS`, or leave them null and say in ``reasons`` what stands in the way.
 
-    ``values`` lists the entries of ``product_category`` and ``region`` that can be asked about. A month or quarter
-    without a year lies in the year of submission. ``period_assumed`` marks the questions that name no period and are
-    taken to mean that whole year. Each distinct wording is read once per day on which it was sent.
+    ``values`` has the entries of ``product_category`` and ``region`` that can be asked about, as lists or as a
+    :func:`tillbook.questions.names.name_table`. A month or quarter without a year lies in the year of submission.
+    ``period_assumed`` marks the questions that name no period and are taken to mean that whole year. Each distinct
+    wording is read once per day on which it was sent.
     """
-    own_text = F.replace(F.regexp_replace("request_text", _QUOTES_AND_MARKUP, " "), F.lit("+"), F.lit(" plus "))
-    asked = requests.withColumns({"typed": plain_words(own_text), "asked_on": F.to_date("submitted_at")})
-    rules = wording.Wording(values)
-    tagged = _tagged(asked.select("typed", "asked_on").distinct(), rules, router)
+    own_text = F.regexp_replace("request_text", _QUOTES_AND_MARKUP, " ")
+    asked = requests.withColumns({"typed": typed_words(own_text), "asked_on": F.to_date("submitted_at")})
+    names = values if isinstance(values, DataFrame) else checkpoint(listed_names(requests.sparkSession, values))
+    tagged = _tagged(asked.select("typed", "asked_on").distinct(), names, router)
     read = checkpoint(router.predict(tagged, MIN_CONFIDENCE).withColumns(_mentions()))
-    described = checkpoint(_with_period(read).withColumns(_report(rules)).withColumn("table", _table()))
+    described = checkpoint(_with_period(read).withColumns(_report()).withColumn("table", _table()))
     databases = {name: source.database for name, source in SOURCES.items()}
     intents = described.select(
         "typed",
@@ -62,7 +64,7 @@ def interpret(requests: DataFrame, router: RequestRouter, values: Mapping[str, S
         "period_assumed",
         *REPORT_COLUMNS,
         pick(F.col("table"), databases).alias("database"),
-        _sql_text(rules).alias("sql_text"),
+        _sql_text().alias("sql_text"),
     )
 
     address = F.trim("stakeholder_email")
@@ -74,14 +76,16 @@ def interpret(requests: DataFrame, router: RequestRouter, values: Mapping[str, S
     return checked.select(*requests.columns, "reasons", *intent)
 
 
-def _tagged(questions: DataFrame, rules: wording.Wording, router: RequestRouter) -> DataFrame:
+def _tagged(questions: DataFrame, names: DataFrame, router: RequestRouter) -> DataFrame:
     """Add ``tagged``; the words left over as ``request_text``; and among these the ``telling`` and ``unknown`` ones."""
-    spark = questions.sparkSession
+    spark, rules = questions.sparkSession, wording.Wording()
+    rule_words = _array(rules.known_words())
     learned = router.common_words(MIN_WORD_SHARE)
-    built_in = spark.range(1).select(F.explode(_array(rules.known_words())).alias("word"), F.lit(0).alias("weight"))
+    built_in = spark.range(1).select(F.explode(rule_words).alias("word"), F.lit(0).alias("weight"))
     spread = checkpoint(questions.repartition(spark.sparkContext.defaultParallelism, "typed"))
-    mended = mend_words(spread, "typed", learned.unionByName(built_in), "words")
-    tagged = checkpoint(mended.withColumn("tagged", rules.tagged(F.array_join("words.word", " "))))
+    mended = mend_words(spread, "typed", learned.unionByName(built_in).unionByName(name_words(names)), "words")
+    named = tag_names(mended.withColumn("tagged", F.array_join("words.word", " ")), "tagged", names, rule_words)
+    tagged = checkpoint(named.withColumn("tagged", rules.tagged(F.col("tagged"))))
 
     left_over = F.regexp_extract_all("tagged", F.lit(r"(?<= )[^A-Z ]\S*"), 0)
     team_words = F.filter("words", lambda word: word.weight > 0)["word"]
@@ -161,14 +165,12 @@ def _parse_point(point: Column) -> Column:
     )
 
 
-def _report(rules: wording.Wording) -> dict[str, Column]:
+def _report() -> dict[str, Column]:
     learned = F.when(F.size("named_dimensions") == 0, F.nullif("learned_dimension", F.lit(TOTAL)))
     others = F.concat("named_dimensions", F.array(learned, F.when(F.col("is_comparison"), "year")))
     breakdowns = F.array_distinct(F.array_compact(F.array_prepend(others, F.col("ranked"))))
 
-    def of_filter(entries: Sequence[str]) -> Column:
-        return F.nvl(F.get(F.lit(list(entries)), F.get("filters", 0).cast("int")), F.lit(TOTAL))
-
+    only = F.split(F.get("filters", 0), ":")
     top = F.get("tops", 0)
     number = F.ltrim(top, F.lit("-"))
     length = F.least(F.coalesce(number.try_cast("double"), pick(number, wording.NUMBER_WORDS)), F.lit(_LARGEST_LIMIT))
@@ -176,20 +178,23 @@ def _report(rules: wording.Wording) -> dict[str, Column]:
         "breakdowns": breakdowns,
         "dimension": F.nvl(F.get(breakdowns, 0), F.lit(TOTAL)),
         "split": F.nvl(F.get(breakdowns, 1), F.lit(TOTAL)),
-        **dict(zip(("filter_column", "filter_value"), map(of_filter, zip(*rules.filters)))),
+        "filter_column": F.nvl(F.get(only, 0), F.lit(TOTAL)),
+        "filter_value": F.nvl(F.unhex(F.get(only, 1)).cast("string"), F.lit(TOTAL)),
+        "filter_table": F.get(only, 2),
         "measures": F.when(F.size("named_measures") > 0, F.col("named_measures")).otherwise(F.lit(["revenue"])),
         "top": F.when(top.isNull(), 0).when(top.startswith("-"), -length).otherwise(length).cast("int"),
     }
 
 
 def _table() -> Column:
-    """The first table that has all that is asked for, if any has."""
+    """The first table that has all that is asked for, if any has. One that alone has the filter's value goes first."""
     columns = F.array_append("breakdowns", F.col("filter_column"))
 
     def fits(table: str) -> Column:
         return is_recorded(F.col("measures"), MEASURES, F.lit(table)) & is_recorded(columns, DIMENSIONS, F.lit(table))
 
-    return F.when(fits(PROCESSED_TABLE), PROCESSED_TABLE).when(fits(ORDERS_TABLE), ORDERS_TABLE)
+    preferred = F.when((F.col("filter_table") == ORDERS_TABLE) & fits(ORDERS_TABLE), ORDERS_TABLE)
+    return preferred.when(fits(PROCESSED_TABLE), PROCESSED_TABLE).when(fits(ORDERS_TABLE), ORDERS_TABLE)
 
 
 def _doubts() -> dict[str, Column]:
@@ -221,8 +226,8 @@ def _doubts() -> dict[str, Column]:
     return {"not_a_sales_question": ~about_sales} | {name: about_sales & doubt for name, doubt in doubts.items()}
 
 
-def _sql_text(rules: wording.Wording) -> Column:
-    """The statement for a report. It is made of fixed fragments, dates and numbers, never of the question's text."""
+def _sql_text() -> Column:
+    """The statement for a report. It holds fixed fragments, dates, numbers and names, never the question's text."""
     labels = {name: dimension.label for name, dimension in DIMENSIONS.items()}
     selected = {name: f"{measure.over_rows} AS {name}" for name, measure in MEASURES.items()}
     amount = pick(F.col("table"), {name: source.amount for name, source in SOURCES.items()})
@@ -233,7 +238,8 @@ def _sql_text(rules: wording.Wording) -> Column:
     years = fill("year * 100 + month BETWEEN {} AND {}", *(F.date_format(day, "yyyyMM") for day in (first, last)))
     by_date = fill("date BETWEEN DATE '{}' AND DATE '{}'", first, last)
     period = F.when(~is_whole_months(), by_date).when(F.year(first) == F.year(last), one_year).otherwise(years)
-    conditions = F.lit([f" AND {labels[column]} = {quote_text(value)}" for column, value in rules.filters])
+    escaped = F.regexp_replace("filter_value", r"[\\']", r"\\$0")
+    condition = fill(" AND {} = '{}'", pick(F.col("filter_column"), labels), escaped)
     grouped = fill(
         "SELECT {} AS split_value, {} AS group_value, {} FROM {} WHERE {}{} GROUP BY 1, 2",
         pick(F.col("split"), labels),
@@ -241,7 +247,7 @@ def _sql_text(rules: wording.Wording) -> Column:
         F.replace(figures, F.lit("{amount}"), amount),
         F.col("table"),
         period,
-        F.nvl(F.get(conditions, F.get("filters", 0).cast("int")), F.lit("")),
+        F.when(F.col("filter_column") != TOTAL, condition).otherwise(""),
     )
 
     top = F.col("top")

@@ -59,6 +59,7 @@ def answer_free_text_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         load_sales(spark, data_dir),
         load_table(spark, data_dir, ORDERS_TABLE),
         new_folder(spark, "answers"),
+        vocabulary=load_table(spark, data_dir, "category_vocabulary"),
     )
 
 

@@ -1,12 +1,12 @@
 """The phrases that questions are made of, and rewriting a question's words into tags for what they mean.
 
-A tag is a word that begins with a capital: ``M:`` a measure, ``D:`` a breakdown, ``F:`` the number of a filter, ``T:``
+A tag is a word that begins with a capital: ``M:`` a measure, ``D:`` a breakdown, ``F:`` a filter, ``T:``
 a list length, ``P:day:month:quarter:year`` or ``P:last_month`` a period, and ``BY`` the announcement of a breakdown
 that did not follow. Whatever stays in lower case has not been understood by these rules.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ _BEST = "(?:top|best|biggest|largest|highest|strongest|leading)"
 _WORST = "(?:bottom|worst|smallest|lowest|weakest)"
 _MALE, _FEMALE = "(?:men|males|male)", "(?:women|females|female)"
 
+# A filter's column; its value in hexadecimal, which makes one word of any text; and its table if only one has it.
+FILTER_TAG = "F:{}:{}:{}"
+# The columns whose values come from the data, each with what such a value is called.
+NAME_NOUNS = {"product_category": _CATEGORY, "region": _REGION}
+
 # Earlier entries are looked for first.
 MEASURE_WORDING = {
     "avg_age": f"{_AVERAGE}(?: customer| buyer| shopper)? age(?: of(?: our)? {_PEOPLE})?",
@@ -85,19 +90,20 @@ totals until us versus vs want was we were what which who with would you
 
 
 class Wording:
-    """The rewriting rules, given the values of ``product_category`` and ``region`` that a question may name."""
+    """The rewriting rules, for questions in which the names of categories and regions are tagged already."""
 
-    def __init__(self, values: Mapping[str, Sequence[str]]):
+    def __init__(self):
         phrases = {("gender", "Male"): _MALE, ("gender", "Female"): _FEMALE}
         phrases = {key: f"{phrase}(?: {_PEOPLE})?" for key, phrase in phrases.items()}
         for band in (*dict(AGE_BANDS), OLDEST_BAND):
             ages = _plain(band)
             phrases["age_group", band] = f"(?:ages|(?:{_PEOPLE} )?aged|{_AGE_GROUP}) {ages}|{ages} {_AGE_GROUP}"
-        for column, noun in (("product_category", _CATEGORY), ("region", _REGION)):
-            for value in sorted(filter(_plain, values.get(column, ())), key=lambda value: (-len(value), value)):
-                phrases[column, value] = f"(?:(?:for|in|of) {noun} )?{_plain(value)}(?: {noun})?"
-        self.filters: list[tuple[str, str]] = list(phrases)
-        self._rules = _rules(list(phrases.values()))
+        filters = [
+            (phrase, FILTER_TAG.format(column, value.encode().hex(), "")) for (column, value), phrase in phrases.items()
+        ]
+        for column, noun in NAME_NOUNS.items():
+            filters.append((rf"(?:(?:for|in|of) (?:the )?{noun} )?(F:{column}:\S+)(?: {noun})?", "$1"))
+        self._rules = _rules(filters)
 
     def known_words(self) -> list[str]:
         """Every word that some rule or list knows."""
@@ -118,7 +124,7 @@ def _plain(value: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", value.lower().replace("+", " plus")))
 
 
-def _rules(filter_phrases: Sequence[str]) -> list[tuple[str, str | Column]]:
+def _rules(filters: Sequence[tuple[str, str]]) -> list[tuple[str, str | Column]]:
     """Each pattern with what takes its place, in the order of application."""
     today, this, last = F.col("asked_on"), "(?:this|current|present)", "(?:last|previous|prior)"
     count = rf"([1-9]\d*|{'|'.join(NUMBER_WORDS)})"
@@ -132,7 +138,7 @@ def _rules(filter_phrases: Sequence[str]) -> list[tuple[str, str | Column]]:
         (f"{_WORST} {count}", "T:-$1"),
         (rf"(?:the |(?!\d{{4}} )){count} {_BEST}", "T:$1"),
         (rf"(?:the |(?!\d{{4}} )){count} {_WORST}", "T:-$1"),
-        *((phrase, f"F:{number}") for number, phrase in enumerate(filter_phrases)),
+        *filters,
         ("(?:purchasing|buying) (?:patterns|pattern)", "M:transactions M:avg_spend"),
         *((wording, f"M:{name}") for name, wording in MEASURE_WORDING.items()),
         ("today", F.date_format(today, "'P:'d:M::y")),
