@@ -154,6 +154,21 @@ def test_a_learned_label_that_is_no_known_breakdown_is_declined(spark):
     assert values(declined, "reasons") == ["unknown_breakdown"]
 
 
+def test_rare_wording_is_learned_however_many_other_requests_there_are(spark):
+    examples = [("sales by gender last month", "gender"), ("sales by category", "product_category")] * 10_000
+    examples += [("sales by generation cohort bracketing", "age_group")] * 40
+    # The slips are made up, and recur like real ones.
+    examples += [("sles by gender lsat month", "gender"), ("sales of furniture", "product_category")] * 4
+    labelled = table(spark, REQUESTS, [{"request_text": text, "label_dimension": label} for text, label in examples])
+    expected = {
+        "sales by generation cohort bracketing": ("", "age_group"),
+        "sles by gender lsat month": ("", "gender"),
+        "sales of furniture": ("unknown_words", None),
+    }
+    read = interpret(asking(spark, *expected), RequestRouter.train(labelled), VALUES).collect()
+    assert {row.request_text: (row.reasons, row.dimension) for row in read} == expected
+
+
 def test_stored_results_equal_running_each_statement(spark, data_dir, router, tmp_path):
     sales, order_lines = load_sales(spark, data_dir), load_table(spark, data_dir, ORDERS_TABLE)
     answers = answer_free_text_requests(asking(spark, *QUESTIONS), sales, order_lines, str(tmp_path), router).collect()

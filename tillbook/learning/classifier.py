@@ -51,11 +51,11 @@ class TermClassifier:
     def load(cls, spark: SparkSession, folder: str) -> "TermClassifier":
         return cls(spark.read.parquet(folder))
 
-    def common_terms(self, min_share: float) -> DataFrame:
-        """Each ``term`` that occurs in at least this share of the examples, with their number as ``examples``."""
+    def term_counts(self) -> DataFrame:
+        """Each ``term`` with the number of ``examples`` that have it, and their ``share`` of all examples."""
         terms = aggregate(self._table.rows, ["term"], examples=F.sum("examples"))
-        is_common = F.col("examples") >= min_share * terms.agg(F.max("examples")).scalar()
-        return terms.where(is_common & (F.col("term") != _CONSTANT_TERM))
+        share = F.col("examples") / terms.agg(F.max("examples")).scalar()
+        return terms.where(F.col("term") != _CONSTANT_TERM).withColumn("share", share)
 
     def predict(self, rows: DataFrame, terms: Column, output: str, min_confidence: float = 0.0) -> DataFrame:
         """Add the likeliest label as ``output``, or null if its probability is below ``min_confidence``."""

@@ -58,10 +58,10 @@ class RequestRouter:
         jobs = [partial(TermClassifier.load, spark, f"{folder}/{label}") for label in PREDICTIONS]
         return cls(dict(zip(PREDICTIONS, run_side_by_side(spark, jobs))))
 
-    def common_words(self, min_share: float) -> DataFrame:
-        """Each ``word`` in at least this share of the requests labelled with a breakdown, counted in ``weight``."""
-        terms = self._classifiers["label_dimension"].common_terms(min_share)
-        return terms.where(~F.col("term").contains(" ")).toDF("word", "weight")
+    def word_counts(self) -> DataFrame:
+        """Each ``word`` of the requests labelled with a breakdown, with their number as ``weight`` and ``share``."""
+        terms = self._classifiers["label_dimension"].term_counts()
+        return terms.where(~F.col("term").contains(" ")).toDF("word", "weight", "share")
 
     def predict(self, requests: DataFrame, min_confidence: float = 0.0) -> DataFrame:
         """Add ``predicted_dimension`` and ``predicted_period``."""

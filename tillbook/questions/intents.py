@@ -31,8 +31,10 @@ from tillbook.schema import ORDERS_TABLE, PROCESSED_TABLE
 from tillbook.workspace import checkpoint
 
 MIN_CONFIDENCE = 0.99
-# A word belongs to the team's own wording if this share of the labelled requests has it.
-MIN_WORD_SHARE = 0.005
+# A word belongs to the team's own wording once so many labelled requests have it, however many others there are.
+MIN_WORD_EXAMPLES = 3
+# A word in this share of them is a habit of speech, which may stand even if the model draws nothing from it.
+HABIT_SHARE = 0.005
 
 # What decides a statement, and the statement itself.
 INTENT_COLUMNS = (*REPORT_COLUMNS, "database", "sql_text")
@@ -77,26 +79,39 @@ def interpret(requests: DataFrame, router: RequestRouter, values: DataFrame | Ma
 
 
 def _tagged(questions: DataFrame, names: DataFrame, router: RequestRouter) -> DataFrame:
-    """Add ``tagged``; the words left over as ``request_text``; and among these the ``telling`` and ``unknown`` ones."""
+    """Add ``tagged``; the words left over as ``request_text``; and the ``telling``, ``rare`` and ``unknown`` ones."""
     spark, rules = questions.sparkSession, wording.Wording()
     rule_words = _array(rules.known_words())
-    learned = router.common_words(MIN_WORD_SHARE)
     built_in = spark.range(1).select(F.explode(rule_words).alias("word"), F.lit(0).alias("weight"))
     spread = checkpoint(questions.repartition(spark.sparkContext.defaultParallelism, "typed"))
-    mended = mend_words(spread, "typed", learned.unionByName(built_in).unionByName(name_words(names)), "words")
+    vocabulary = _with_learned_words(built_in.unionByName(name_words(names)), router)
+    mended = mend_words(spread, "typed", vocabulary, "words")
     named = tag_names(mended.withColumn("tagged", F.array_join("words.word", " ")), "tagged", names, rule_words)
     tagged = checkpoint(named.withColumn("tagged", rules.tagged(F.col("tagged"))))
 
     left_over = F.regexp_extract_all("tagged", F.lit(r"(?<= )[^A-Z ]\S*"), 0)
     team_words = F.filter("words", lambda word: word.weight > 0)["word"]
+    habit_weight = vocabulary.where(F.col("share") >= HABIT_SHARE).agg(F.min("weight")).scalar()
+    habits = F.filter("words", lambda word: word.weight >= F.col("habit_weight"))["word"]
     return (
-        tagged.withColumn("request_text", F.array_join(left_over, " "))
+        tagged.withColumn("habit_weight", habit_weight)
+        .withColumn("request_text", F.array_join(left_over, " "))
         .withColumn("telling", F.array_except(left_over, _array(wording.FILLER_WORDS)))
         .withColumn("unknown", F.array_except("telling", F.array_except(team_words, _array(wording.CONDITION_WORDS))))
-        .drop("words")
+        .withColumn("rare", F.array_except("telling", habits))
+        .drop("words", "habit_weight")
     )
 
 
+def _with_learned_words(known: DataFrame, router: RequestRouter) -> DataFrame:
+    """``known`` words and the team's own. A recurring slip for a known word or a habit is left out, to be mended."""
+    learned, is_habit = checkpoint(router.word_counts()), F.col("share") >= HABIT_SHARE
+    settled = known.unionByName(learned.where(is_habit), allowMissingColumns=True)
+    others = learned.where(~is_habit & (F.col("weight") >= MIN_WORD_EXAMPLES) & ~F.col("word").rlike(r"\d"))
+    mended = mend_words(others.withColumn("typed", F.col("word")), "typed", settled, "read")
+    return checkpoint(settled.unionByName(mended.where(F.col("read")[0].weight.isNull()).drop("typed", "read")))
+
+
 def _mentions() -> dict[str, Column]:
     """Everything that the tags and the learned model say, each searched for once."""
 
@@ -222,6 +237,7 @@ def _doubts() -> dict[str, Column]:
         "measure_not_recorded": F.col("table").isNull(),
     }
     unexplained = (F.size("unknown") > 0) | F.col("request_text").rlike(r"\d")
+    unexplained |= (F.size("rare") > 0) & learned.isNull() & F.col("learned_period").isNull()
     doubts["unknown_words"] = unexplained & ~doubts["unknown_breakdown"] & ~doubts["unknown_period"]
     return {"not_a_sales_question": ~about_sales} | {name: about_sales & doubt for name, doubt in doubts.items()}
 
