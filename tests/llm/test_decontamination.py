@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark import SparkConf
 
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, prose
-from tillbook.llm import queries
+from tillbook.llm import decontamination, queries
 from tillbook.llm.decontamination import PATTERN_BYTES, drop_contaminated, find_benchmark_overlap
 
 LONG_ITEM = prose(1, 30)
@@ -44,6 +45,34 @@ def test_overlap_equals_brute_force(spark, benchmark, pattern_bytes):
     assert [(row.n_words, row.n_hit, row["items"]) for row in result] == list(map(overlap_by_trying_everything, texts))
 
 
+@pytest.mark.parametrize(
+    "changes, mebibytes",
+    [
+        ({}, 40),
+        ({"executor.pyspark.memory": "32768"}, 81),
+        ({"task.cpus": "4"}, 163),
+        ({"driver.memory": "2GB"}, 20),
+        ({"executor.memory": "512m"}, 4),
+    ],
+)
+def test_automaton_size_follows_the_memory(changes, mebibytes):
+    settings = {"master": "yarn", "driver.memory": "16g", "executor.memory": "32g", "executor.cores": "4"} | changes
+    conf = SparkConf(loadDefaults=False).setAll([(f"spark.{key}", value) for key, value in settings.items()])
+    assert decontamination.pattern_capacity(conf, 400) // 2**20 == mebibytes
+
+
+def test_large_benchmark_takes_one_pass_if_memory_allows(spark, monkeypatch):
+    roomy = SparkConf(loadDefaults=False).setAll([("spark.driver.memory", "16g"), ("spark.executor.memory", "16g")])
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: roomy.set("spark.executor.cores", "4"))
+    passes, scanner = [], decontamination._scanner
+    monkeypatch.setattr(decontamination, "_scanner", lambda patterns: passes.append(patterns) or scanner(patterns))
+    items = [(seed, prose(seed, 100)) for seed in range(900)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    kept = drop_contaminated(documents(spark, ["clean", items[-1][1]]).coalesce(1), benchmark)
+    assert [row.text for row in kept.collect()] == ["clean"]
+    assert len(passes) == 1 and passes[0].selectExpr("sum(octet_length(pattern))").first()[0] > PATTERN_BYTES
+
+
 def test_spans_point_into_the_original_text(spark, benchmark):
     text = "Straße 😀: TWO -- words! and la la\nLA la."
     (row,) = find_benchmark_overlap(documents(spark, [text]), benchmark).collect()

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from tillbook.llm.documents import Columns, annotate, whole_text
 from tillbook.workspace import spool
 
 # An automaton needs about 50 bytes of memory per byte of its patterns.
+_MEMORY_PER_PATTERN_BYTE = 50
+# The patterns that one automaton takes even in the smallest session.
 PATTERN_BYTES = 4 * 2**20
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -32,7 +35,7 @@ _FINDINGS = f"n_words bigint, items array<string>, spans {_SPANS}"
 
 
 def find_benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, pattern_bytes: int = PATTERN_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, pattern_bytes: int | None = None
 ) -> DataFrame:
     """Add to each document what it shares with the ``benchmark`` items (``item_id``, ``text``).
 
@@ -44,18 +47,42 @@ def find_benchmark_overlap(
     with one id are listed once. Every row is judged on its own, and documents are never shuffled.
 
     The patterns are measured before they are fetched and broadcast. Beyond ``pattern_bytes`` they are divided over
-    several automata of about that size, with one pass for each and the same result.
+    several automata of about that size, with one pass for each and the same result. The documents are written out
+    between passes. By default the size is the session's :func:`pattern_capacity`.
     """
     return _with_overlap(docs, benchmark, window_words, pattern_bytes).select("annotated.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_benchmark_overlap` hits no word, unchanged."""
-    found = _with_overlap(docs, benchmark, window_words, PATTERN_BYTES)
+    found = _with_overlap(docs, benchmark, window_words, None)
     return found.where(F.size("spans") == 0).select("record.*")
 
 
-def _with_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, pattern_bytes: int) -> DataFrame:
+def pattern_capacity(conf: SparkConf, total_cores: int) -> int:
+    """How many bytes of patterns one automaton may hold, given that every Python worker keeps its own copy.
+
+    An executor's workers share half of ``spark.executor.pyspark.memory`` for this, or else as much as a quarter of its
+    heap. Building the automaton may take as much as half of ``spark.driver.memory``.
+    """
+    building = _memory(conf.get("spark.driver.memory", "1g"))
+    is_local = re.fullmatch(r"local(\[.*])?", conf.get("spark.master", ""))
+    heap = building if is_local else _memory(conf.get("spark.executor.memory", "1g"))
+    scanning = _memory(conf.get("spark.executor.pyspark.memory", "0")) // 2 or heap // 4
+    cores = total_cores if is_local else int(conf.get("spark.executor.cores", str(total_cores)))
+    workers = max(1, cores // int(conf.get("spark.task.cpus", "1")))
+    return max(PATTERN_BYTES, min(building // 2, scanning // workers) // _MEMORY_PER_PATTERN_BYTE)
+
+
+def _memory(setting: str) -> int:
+    """The bytes of a memory setting such as ``4g``. A bare number counts mebibytes."""
+    number, unit = re.fullmatch(r"(\d+)([bkmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "m")
+
+
+def _with_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, pattern_bytes: int | None) -> DataFrame:
+    context = docs.sparkSession.sparkContext
+    pattern_bytes = pattern_bytes or pattern_capacity(context.getConf(), context.defaultParallelism)
     measured, size = Observation(), F.sum(F.octet_length("pattern")).alias("size")
     patterns = spool(_windows(benchmark, window_words).observe(measured, size))
     automata = max(1, math.ceil((measured.get["size"] or 0) / pattern_bytes))
