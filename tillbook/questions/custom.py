@@ -15,7 +15,7 @@ from tillbook.questions.labelled import SET_ASIDE
 from tillbook.schema import DETAILED_REQUESTS, PROCESSED, PROCESSED_TABLE
 from tillbook.sources.catalog import read_table
 from tillbook.sources.parquet import empty_table
-from tillbook.workspace import checkpoint, spool, store
+from tillbook.workspace import checkpoint, store
 
 RESULTS = "results"
 LABELS = tuple(name for name in DETAILED_REQUESTS.names if name.startswith("label_"))
@@ -45,8 +45,7 @@ def run_custom_reports(
         name: read_table(spark, (databases or {}).get(name, SOURCES[name].database), name)
         for (name,) in reports.select("table").distinct().collect()
     }
-    values = figures.group_values(reports, spool(figures.group_totals(reports, tables)))
-    results = figures.keep_top(values, "report_id", figures.longest_list(reports))
+    results = figures.run_reports(reports, tables, "report_id")
     answered = Lookup(valid.select("report_id", "request_id"), ["report_id"]).join(results)
     ordered = answered.select("request_id", *results.columns[1:]).sortWithinPartitions("request_id")
     return store(ordered, f"{output_folder}/{RESULTS}")

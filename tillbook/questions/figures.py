@@ -2,26 +2,33 @@
 
 A *scope* is a table, a period, at most one value filter and up to two breakdowns. A *report* adds the ``measures``
 wanted and ``top``. Running one query per report would scan the tables once per report. Instead the rows are summed
-per month or day and combination of groups, and every scope is put together from these sums.
+per month or day and combination of groups, and every scope is put together from these sums. Scopes that differ
+only in period and filter value have the same *shape* and share their sums.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.demographics import AGE_GROUP_EXPRESSION
 from tillbook.functions.hashing import row_hash
 from tillbook.functions.measures import money_sum, row_count
 from tillbook.functions.periods import month_number, month_number_of
+from tillbook.functions.text import pick
 from tillbook.operators.cleaning import add_absent_columns
 from tillbook.operators.grouping import aggregate
-from tillbook.operators.joins import Lookup
+from tillbook.operators.joins import HOT_SHARE, Lookup
 from tillbook.operators.ranking import top_k_per_group
+from tillbook.operators.sketches import frequent_items
+from tillbook.questions import tallies
 from tillbook.schema import ORDER_LINES, ORDERS_DATABASE, ORDERS_TABLE, PROCESSED, PROCESSED_TABLE, RETAIL_DATABASE
+from tillbook.workspace import checkpoint, spool, task_count
 
 # As a breakdown, the one group of all rows. As a filter's column and value, no filter.
 TOTAL = "total"
@@ -46,20 +53,25 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Measure:
-    """A figure, as SQL over a source's rows and as SQL over the columns of :func:`group_totals`."""
+    """A figure, as SQL over a source's rows and by the columns of :func:`group_totals`.
+
+    There it is the ``total``, or its mean over the ``known`` rows, which are those that have a value.
+    """
 
     wording: str
     over_rows: str
-    over_totals: str
+    total: str
+    known: str = "row_count"
     decimals: int = 0
     unit: str = ""
     is_additive: bool = False
+    is_mean: bool = False
     only_in: str | None = None
 
-
-def _mean(total: str, count: str) -> str:
-    """Whole cents are exact as doubles, so means that are equal on paper are equal here too and tie."""
-    return f"try_divide(double({total} * 100), {count} * 100)"
+    @property
+    def over_totals(self) -> str:
+        """Whole cents are exact as doubles, so means that are equal on paper are equal here too and tie."""
+        return f"try_divide(double({self.total} * 100), {self.known} * 100)" if self.is_mean else self.total
 
 
 SOURCES = {
@@ -78,15 +90,15 @@ DIMENSIONS = {
 }
 FILTER_COLUMNS = ("product_category", "gender", "age_group", "region")
 MEASURES = {
-    "revenue": Measure("Sales", "sum({amount})", "amount", 2, "$", is_additive=True),
-    "avg_spend": Measure("Average spend", "avg({amount})", _mean("amount", "amount_rows"), 2, "$"),
+    "revenue": Measure("Sales", "sum({amount})", "amount", "amount_rows", 2, "$", is_additive=True),
+    "avg_spend": Measure("Average spend", "avg({amount})", "amount", "amount_rows", 2, "$", is_mean=True),
     "customers": Measure("Customers", "count(DISTINCT customer_id)", "customers"),
     "transactions": Measure("Transactions", "count(*)", "row_count", is_additive=True, only_in=PROCESSED_TABLE),
-    "units": Measure("Units sold", "sum(quantity)", "units", is_additive=True, only_in=PROCESSED_TABLE),
+    "units": Measure("Units sold", "sum(quantity)", "units", "unit_rows", is_additive=True, only_in=PROCESSED_TABLE),
     "avg_price": Measure(
-        "Average price", "avg(price_per_unit)", _mean("price_sum", "price_rows"), 2, "$", only_in=PROCESSED_TABLE
+        "Average price", "avg(price_per_unit)", "price_sum", "price_rows", 2, "$", is_mean=True, only_in=PROCESSED_TABLE
     ),
-    "avg_age": Measure("Average age", "avg(age)", _mean("age_sum", "age_rows"), 1, only_in=PROCESSED_TABLE),
+    "avg_age": Measure("Average age", "avg(age)", "age_sum", "age_rows", 1, is_mean=True, only_in=PROCESSED_TABLE),
     "orders": Measure("Orders", "count(DISTINCT order_id)", "orders", only_in=ORDERS_TABLE),
 }
 
@@ -94,6 +106,13 @@ SCOPE_COLUMNS = ("table", "dimension", "split", "filter_column", "filter_value",
 REPORT_COLUMNS = (*SCOPE_COLUMNS, "measures", "top")
 
 _COUNTED_IDS = {"customers": "customer_id", "orders": "order_id"}
+# Each sum with the count of the rows that have a value for it.
+_SUMS = {"amount": "amount_rows", "units": "unit_rows", "price_sum": "price_rows", "age_sum": "age_rows"}
+_MONEY_SUMS = ("amount", "price_sum")
+_SHAPE = ("clock", "dimension", "split", "filter_column")
+_CELL = (*_SHAPE, "filter_value", "split_value", "group_value", "time")
+# An id with so many rows, such as a shared account, would overfill its bucket.
+_CROWDED_ROWS = 100_000
 
 
 def scope_id() -> Column:
@@ -121,56 +140,68 @@ def measure_value(name: Column) -> Column:
 def group_totals(reports: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``scope_id`` of the ``reports``, ``split_value`` and ``group_value``, the sums behind all their measures.
 
-    Only the periods and columns that some report needs are read. A table is scanned at most twice: once for all
-    reports that need single customers or orders, and once for all others.
+    Only the periods and columns that some report needs are read. Ids are counted without pairing them with scopes:
+    a period has one for each occurrence in it whose predecessor lies before it.
     """
-    counted = {name: F.bool_or(F.array_contains("measures", name)) for name in _COUNTED_IDS}
-    breakdowns = F.array("dimension", "split")
-    scopes = aggregate(reports, SCOPE_COLUMNS, **counted).withColumns(
-        {
-            "scope_id": scope_id(),
-            "by_month": is_whole_months(),
-            "by_id": F.col("customers") | F.col("orders") | F.array_contains(breakdowns, "customer_id"),
-            "slot": F.explode(F.sequence(month_number_of(F.col("first_day")), month_number_of(F.col("last_day")))),
-        }
+    months = F.sequence(month_number_of(F.col("first_day")), month_number_of(F.col("last_day")))
+    scopes = _scopes(reports).withColumn("slot", F.explode(months))
+    wanted = Lookup(scopes, ["table", *_SHAPE, "filter_value", "slot"])
+    cells = _union(
+        [
+            part.withColumn("table", F.lit(table))
+            for table, shapes in _shapes(wanted.rows).items()
+            for part in _cells(tables[table], table, shapes)
+        ]
+    )
+    time, first = F.col("time"), F.col("first")
+    slot = F.when(F.col("clock") == "month_time", time).otherwise(month_number_of(F.date_from_unix_date(time)))
+    counts = time.between(first, F.col("last")) & (F.isnull("gap") | (time - F.col("gap") < first))
+    return aggregate(
+        wanted.join(cells.withColumn("slot", slot)).where(counts),
+        ["scope_id", "split_value", "group_value"],
+        **_added_up(),
+        **{name: F.sum(F.when(F.col(f"counts_{name}"), F.nvl(name, F.lit(0)))) for name in _COUNTED_IDS},
     )
-    wanted = Lookup(scopes, ["table", "by_id", "by_month", "slot", "filter_column", "filter_value"])
-    by_month = F.col("by_month")
-    scans = aggregate(
-        wanted.rows,
-        ["table", "by_id"],
-        months=F.array(F.min(F.when(by_month, F.col("slot"))), F.max(F.when(by_month, F.col("slot")))),
-        days=F.array(F.min(F.when(~by_month, F.col("first_day"))), F.max(F.when(~by_month, F.col("last_day")))),
-        dimensions=F.array_distinct(F.flatten(F.collect_set(breakdowns))),
-        filters=F.collect_set("filter_column"),
-        **{name: F.bool_or(name) for name in _COUNTED_IDS},
-    ).collect()
-    if not scans:
-        nothing = {"months": [1, 0], "days": [None, None], "dimensions": [TOTAL], "filters": [TOTAL]}
-        scans = [Row(table=PROCESSED_TABLE, by_id=False, customers=False, orders=False, **nothing)]
-    return reduce(DataFrame.unionByName, (_scope_totals(tables[scan.table], scan, wanted) for scan in scans))
 
 
 def group_values(reports: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each of the distinct ``reports`` with all its groups and their ``values``, in the order of its measures.
-
-    ``merit`` is the first value, negated for a list of the lowest.
-    """
+    """Each of the distinct ``reports`` with all its groups and their ``values``, in the order of its measures."""
     groups = Lookup(reports.withColumn("scope_id", scope_id()), ["scope_id"]).join(totals)
-    valued = groups.withColumn("values", F.transform("measures", measure_value))
-    return valued.withColumn("merit", F.col("values")[0] * F.when(F.col("top") < 0, -1).otherwise(1))
+    return groups.withColumn("values", F.transform("measures", measure_value))
+
+
+def with_ranking(reports: DataFrame) -> DataFrame:
+    """Add the first ``measure``, a ``sign`` of -1 for a list of the lowest, and the ``ranking_id`` of that order."""
+    ranked = reports.withColumns({"measure": F.col("measures")[0], "sign": F.when(F.col("top") < 0, -1).otherwise(1)})
+    return ranked.withColumn("ranking_id", row_hash([scope_id(), F.col("measure"), F.col("sign")]))
 
 
-def keep_top(values: DataFrame, report_key: str, longest: int) -> DataFrame:
+def group_merits(reports: DataFrame, totals: DataFrame) -> DataFrame:
+    """All groups with their ``merit``, once per ranking, however many of the ``reports`` share it."""
+    rankings = with_ranking(reports).select("ranking_id", scope_id().alias("scope_id"), "split", "measure", "sign")
+    return _with_merit(Lookup(rankings.distinct(), ["scope_id"]).join(totals))
+
+
+def run_reports(reports: DataFrame, tables: Mapping[str, DataFrame], report_key: str) -> DataFrame:
+    """The :func:`report_results` from the tables. Of a list of customers, only those that can be on it are shuffled."""
+    lists_customers = (F.col("dimension") == "customer_id") & (F.col("split") != "customer_id") & (F.col("top") != 0)
+    others = reports.where(~lists_customers)
+    results = [report_results(others, spool(group_totals(others, tables)), report_key)]
+    for (table,) in reports.where(lists_customers).select("table").distinct().collect():
+        lists = reports.where(lists_customers & (F.col("table") == table))
+        results.append(spool(_keep_top(lists, _leading_customers(lists, tables[table], table), report_key)))
+    return _union(results)
+
+
+def report_results(reports: DataFrame, totals: DataFrame, report_key: str) -> DataFrame:
     """Per report and ``split_value``, the ``abs(top)`` groups of most merit, or all for 0, as rows per ``measure``.
 
-    ``longest`` is the largest ``abs(top)``. Nulls come last and ties go to the smaller group.
+    Nulls come last and ties go to the smaller group.
     """
-    length = F.abs(F.col("top").cast("bigint"))
-    ranked = top_k_per_group(values.where(length > 0), [report_key, "split_value"], "merit", ["group_value"], longest)
-    kept = values.where(length == 0).unionByName(ranked.where(F.col("position") <= length).drop("position"))
-    figures = F.inline(F.arrays_zip("measures", "values")).alias("measure", "value")
-    return kept.select(report_key, "split_value", "group_value", figures)
+    whole = reports.where(F.col("top") == 0).select(report_key, "measures", scope_id().alias("scope_id"))
+    lists = reports.where(F.col("top") != 0)
+    listed = _keep_top(lists, group_merits(lists, totals), report_key)
+    return _per_measure(Lookup(whole, ["scope_id"]).join(totals), report_key).unionByName(listed)
 
 
 def longest_list(reports: DataFrame) -> int:
@@ -178,60 +209,183 @@ def longest_list(reports: DataFrame) -> int:
     return reports.agg(F.max(F.abs(F.col("top").cast("bigint")))).first()[0] or 0
 
 
-def _scope_totals(rows: DataFrame, scan: Row, wanted: Lookup) -> DataFrame:
-    filters = [F.struct(F.lit(name).alias("column"), F.col(f"{name}_label").alias("value")) for name in scan.filters]
-    offered = _cells(rows, scan).select(
-        "*",
-        F.inline(F.array(*filters)).alias("filter_column", "filter_value"),
-        F.lit(scan.table).alias("table"),
-        F.lit(scan.by_id).alias("by_id"),
-        F.col("slot_day").isNull().alias("by_month"),
-    )
-    in_period = F.col("by_month") | F.col("slot_day").between(F.col("first_day"), F.col("last_day"))
-
-    def label_of(breakdown: str) -> Column:
-        return F.coalesce(*[F.when(F.col(breakdown) == name, F.col(f"{name}_label")) for name in scan.dimensions])
-
-    def distinct(name: str) -> Column:
-        count = F.count_distinct(F.when(F.col(name), F.col(_COUNTED_IDS[name])))
-        return count if scan[name] else F.lit(None).cast("bigint")
-
-    return aggregate(
-        wanted.join(offered).where(in_period),
-        ["scope_id", label_of("split").alias("split_value"), label_of("dimension").alias("group_value")],
-        first_date=F.min("first_date"),
-        last_date=F.max("last_date"),
-        **{name: money_sum(name) for name in ("amount", "price_sum")},
-        **{name: F.sum(name) for name in ("row_count", "amount_rows", "units", "price_rows", "age_sum", "age_rows")},
-        **{name: distinct(name) for name in _COUNTED_IDS},
+def _with_merit(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("merit", measure_value(F.col("measure")) * F.col("sign"))
+
+
+def _keep_top(lists: DataFrame, merits: DataFrame, report_key: str) -> DataFrame:
+    ranked = top_k_per_group(merits, ["ranking_id", "split_value"], "merit", ["group_value"], longest_list(lists))
+    readers = Lookup(with_ranking(lists).select("ranking_id", report_key, "measures", "top"), ["ranking_id"])
+    return _per_measure(readers.join(ranked).where(F.col("position") <= F.abs(F.col("top").cast("bigint"))), report_key)
+
+
+def _per_measure(groups: DataFrame, report_key: str) -> DataFrame:
+    figures = groups.withColumn("measure", F.explode("measures")).withColumn("value", measure_value(F.col("measure")))
+    return figures.select(report_key, "split_value", "group_value", "measure", "value")
+
+
+def _scopes(reports: DataFrame, *keys: str, **more: Column) -> DataFrame:
+    """The distinct scopes, with the ``first`` and ``last`` time on the ``clock`` of months or of days."""
+    counted = {f"counts_{name}": F.bool_or(F.array_contains("measures", name)) for name in _COUNTED_IDS}
+    ends = {
+        end: F.when(is_whole_months(), month_number_of(F.col(f"{end}_day"))).otherwise(F.unix_date(f"{end}_day"))
+        for end in ("first", "last")
+    }
+    clock = F.when(is_whole_months(), "month_time").otherwise("day_time")
+    scopes = aggregate(reports, [*SCOPE_COLUMNS, *keys], **counted, **more)
+    return scopes.withColumns({"scope_id": scope_id(), "clock": clock, **ends})
+
+
+def _shapes(scopes: DataFrame) -> dict[str, list[dict]]:
+    """Per table, the shapes of its scopes and the time that they span. The known dimensions bound their number."""
+    counted = {f"counts_{name}": F.bool_or(f"counts_{name}") for name in _COUNTED_IDS}
+    span = {"first": F.min("first"), "last": F.max("last"), "longest": F.max(F.col("last") - F.col("first") + 1)}
+    shapes: dict[str, list[dict]] = {}
+    for shape in aggregate(scopes, ["table", *_SHAPE], **span, **counted).collect():
+        shapes.setdefault(shape.table, []).append(shape.asDict())
+    nothing = dict.fromkeys(_SHAPE, TOTAL) | dict.fromkeys(counted) | {"clock": "month_time", "first": 1, "last": 0}
+    return shapes or {PROCESSED_TABLE: [nothing]}
+
+
+def _facts(rows: DataFrame, table: str, shapes: Sequence[dict]) -> DataFrame:
+    """The rows that the shapes span: their time on both clocks, labels, values to sum and the ids to count."""
+    month = month_number(F.col("year"), F.col("month"))
+    applies = dict.fromkeys(("month_time", "day_time"), F.lit(False))
+    for clock in {shape["clock"] for shape in shapes}:
+        first = min(shape["first"] for shape in shapes if shape["clock"] == clock)
+        last = max(shape["last"] for shape in shapes if shape["clock"] == clock)
+        if clock == "month_time":
+            applies[clock] = month.between(first, last) & F.col("month").between(1, 12)
+        else:
+            applies[clock] = F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))
+    relevant = rows.where(reduce(or_, applies.values()))
+    summed = (SOURCES[table].amount, "quantity", "price_per_unit", "age")
+    is_counted = {column: any(shape[f"counts_{name}"] for shape in shapes) for name, column in _COUNTED_IDS.items()}
+    return add_absent_columns(add_absent_columns(relevant, PROCESSED), ORDER_LINES).select(
+        "date",
+        F.when(applies["month_time"], month).alias("month_time"),
+        F.when(applies["day_time"], F.unix_date("date")).alias("day_time"),
+        *(F.expr(DIMENSIONS[name].label).alias(f"{name}_label") for name in _dimensions(shapes)),
+        *(F.col(column).alias(name) for name, column in zip(_SUMS, summed)),
+        *(F.when(F.lit(counted), F.col(column)).alias(column) for column, counted in is_counted.items()),
     )
 
 
-def _cells(rows: DataFrame, scan: Row) -> DataFrame:
-    """Sums per combination of labels and month (``slot``), and again per ``slot_day`` if any period goes by date."""
-    month, amount = month_number(F.col("year"), F.col("month")), SOURCES[scan.table].amount
-    slots: list[tuple[Column, Sequence[Column]]] = []
-    if scan.months[0] is not None:
-        slots.append((month.between(*scan.months) & F.col("month").between(1, 12), (month, F.lit(None).cast("date"))))
-    if scan.days[0] is not None:
-        slots.append((F.col("date").between(*scan.days), (month_number_of(F.col("date")), F.col("date"))))
-    places = [F.when(applies, F.struct(slot.alias("slot"), day.alias("slot_day"))) for applies, (slot, day) in slots]
-    relevant = rows.where(reduce(or_, (applies for applies, _ in slots)))
-    complete = add_absent_columns(add_absent_columns(relevant, PROCESSED), ORDER_LINES)
-
-    names = sorted({*scan.dimensions, *scan.filters})
-    labels = [F.expr(DIMENSIONS[name].label).alias(f"{name}_label") for name in names]
-    return aggregate(
-        complete.select("*", F.inline(F.array(*places))).where(F.col("slot").isNotNull()),
-        ["slot", "slot_day", *labels, *(column for name, column in _COUNTED_IDS.items() if scan[name])],
-        amount=F.sum(amount),
+def _cells(rows: DataFrame, table: str, shapes: Sequence[dict]) -> Iterator[DataFrame]:
+    """Per shape, group and ``time``: the sums, and in rows of their own the ids last seen ``gap`` before."""
+    by_customer = [shape for shape in shapes if "customer_id" in _dimensions([shape])]
+    no_ids = dict.fromkeys(("gap", *_COUNTED_IDS), F.lit(None).cast("bigint"))
+    if by_customer:
+        yield _sums(rows, table, by_customer).withColumns(no_ids)
+    if others := [shape for shape in shapes if shape not in by_customer]:
+        yield aggregate(_sums(rows, table, others), _CELL, **_added_up()).withColumns(no_ids)
+    for name, column in _COUNTED_IDS.items():
+        if counting := [shape for shape in shapes if shape[f"counts_{name}"]]:
+            seen = _sightings(_facts(rows, table, counting), column, counting)
+            yield aggregate(seen, [*_CELL, "gap"], **{name: F.sum("ids")})
+
+
+def _sums(rows: DataFrame, table: str, shapes: Sequence[dict]) -> DataFrame:
+    """Sums per ``time`` and combination of all labels, repeated for each shape."""
+    clocks = sorted({shape["clock"] for shape in shapes})
+    times = F.array(*(F.struct(F.lit(clock).alias("own_clock"), F.col(clock).alias("time")) for clock in clocks))
+    sums = aggregate(
+        _facts(rows, table, shapes).select("*", F.inline(times)).where(F.col("time").isNotNull()),
+        ["own_clock", "time", *(f"{name}_label" for name in _dimensions(shapes))],
         first_date=F.min("date"),
         last_date=F.max("date"),
         row_count=row_count(),
-        amount_rows=F.count(amount),
-        units=F.sum("quantity"),
-        price_sum=F.sum("price_per_unit"),
-        price_rows=F.count("price_per_unit"),
-        age_sum=F.sum("age"),
-        age_rows=F.count("age"),
+        **{name: F.sum(name) for name in _SUMS},
+        **{known: F.count(name) for name, known in _SUMS.items()},
+    )
+
+    def label_of(breakdown: str) -> Column:
+        names = sorted({shape[breakdown] for shape in shapes})
+        return F.coalesce(*[F.when(F.col(breakdown) == name, F.col(f"{name}_label")) for name in names])
+
+    labels = {"filter_value": "filter_column", "split_value": "split", "group_value": "dimension"}
+    shaped = sums.select("*", F.inline(_shape_array(shapes))).where(F.col("clock") == F.col("own_clock"))
+    return shaped.withColumns({value: label_of(name) for value, name in labels.items()}).select(*_CELL, *_added_up())
+
+
+def _sightings(facts: DataFrame, id_column: str, shapes: Sequence[dict]) -> DataFrame:
+    """The :func:`tillbook.questions.tallies.sightings` of all buckets. A row is shuffled once for all shapes."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if bucket := list(batches):
+            yield from tallies.sightings(pa.Table.from_batches(bucket).combine_chunks(), id_column, shapes)
+
+    labels = [f"{name}_label" for name in _dimensions(shapes)]
+    seen = facts.where(F.col(id_column).isNotNull()).select(id_column, "month_time", "day_time", *labels)
+    buckets, is_crowded = _buckets(seen, F.col(id_column))
+    if is_crowded is not None:
+        seen = seen.where(~is_crowded).unionByName(seen.where(is_crowded).distinct())
+    schema = "shape long, time long, gap long, ids long, filter_value string, split_value string, group_value string"
+    found = seen.repartitionById(buckets, _bucket_of(F.col(id_column), buckets)).mapInArrow(tally, schema)
+    shape = _shape_array(shapes)[F.col("shape")]
+    return found.withColumns({"time": F.col("time").cast("int"), **{name: shape[name] for name in _SHAPE}})
+
+
+def _leading_customers(lists: DataFrame, rows: DataFrame, table: str) -> DataFrame:
+    """The :func:`group_merits` of the customers that lead their bucket, and of those with too many rows for one."""
+    length = F.max(F.abs(F.col("top").cast("bigint")))
+    formulas = {
+        field: pick(F.col("measure"), {name: getattr(measure, field) for name, measure in MEASURES.items()})
+        for field in ("total", "known", "is_mean")
+    }
+    rankings = checkpoint(_scopes(with_ranking(lists), "ranking_id", "measure", "sign", length=length))
+    buckets, is_crowded = _buckets(rows, F.expr(DIMENSIONS["customer_id"].label))
+    parts = []
+    if is_crowded is not None:
+        parts.append(group_merits(lists, spool(group_totals(lists, {table: rows.where(is_crowded)}))))
+        rows = rows.where(~is_crowded)
+
+    hundredths = {name: F.round(F.col(name) * F.lit(100).cast("bigint")).cast("bigint") for name in _SUMS}
+    facts = _facts(rows, table, _shapes(rankings)[table]).drop("date").withColumns(hundredths)
+    sides = (
+        facts.withColumn("bucket", _bucket_of(F.col("customer_id_label"), buckets)),
+        rankings.withColumns(formulas).withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))),
     )
+    sales, asked = (side.repartitionById(buckets, "bucket").groupBy("bucket") for side in sides)
+    totals = ", ".join(f"{name} long" for name in ("row_count", *_SUMS, *_SUMS.values(), *_COUNTED_IDS))
+    leaders = sales.cogroup(asked).applyInArrow(
+        lambda own, wanted: tallies.leaders(own.combine_chunks(), wanted, _SUMS, _COUNTED_IDS),
+        f"ranking_id long, split_value string, group_value string, {totals}",
+    )
+    whole = {name: f"{name} * 0.01" if name in _MONEY_SUMS else f"{name} div 100" for name in _SUMS}
+    leaders = leaders.withColumns({name: F.when(F.col(_SUMS[name]) > 0, F.expr(whole[name])) for name in _SUMS})
+    orders = Lookup(rankings.select("ranking_id", "measure", "sign"), ["ranking_id"])
+    return _union([_with_merit(orders.join(leaders)), *parts])
+
+
+def _buckets(rows: DataFrame, key: Column) -> tuple[int, Column | None]:
+    """How many buckets ``rows`` call for, and a test for the keys with too many rows for one, if there are any."""
+    count, key_hash, crowded = rows.count(), F.xxhash64(key), []
+    if count > _CROWDED_ROWS:
+        share = max(_CROWDED_ROWS / count, HOT_SHARE)
+        crowded = [row["item"] for row in frequent_items(rows, key_hash, share, share / 2).collect()]
+    return task_count(rows.sparkSession, count), key_hash.isin(crowded) if crowded else None
+
+
+def _bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def _added_up() -> dict[str, Column]:
+    """The aggregates that merge sums over shorter times or finer groups."""
+    names = ("row_count", *_SUMS, *_SUMS.values())
+    sums = {name: money_sum(name) if name in _MONEY_SUMS else F.sum(name) for name in names}
+    return {"first_date": F.min("first_date"), "last_date": F.max("last_date"), **sums}
+
+
+def _dimensions(shapes: Sequence[dict]) -> list[str]:
+    return sorted({shape[name] for shape in shapes for name in ("dimension", "split", "filter_column")})
+
+
+def _shape_array(shapes: Sequence[dict]) -> Column:
+    fields = ", ".join(f"{name}: string" for name in _SHAPE)
+    return F.from_json(F.lit(json.dumps(shapes)), f"array<struct<{fields}>>")
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

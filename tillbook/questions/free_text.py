@@ -60,9 +60,10 @@ def answer_free_text_requests(
     statements = understood.where(F.col("reasons") == "").select("statement_id", *INTENT_COLUMNS).distinct()
 
     reports = checkpoint(_with_companions(statements))
-    groups = spool(figures.group_values(reports, figures.group_totals(reports, tables)).drop("sql_text"))
-    asked = groups.where(F.col("role") == "asked")
-    results = figures.keep_top(asked, "statement_id", figures.longest_list(reports))
+    totals = spool(figures.group_totals(reports, tables))
+    valued = figures.group_values(figures.with_ranking(reports), totals)
+    groups = spool(valued.withColumn("merit", F.col("values")[0] * F.col("sign")).drop("sql_text"))
+    results = figures.report_results(reports.where(F.col("role") == "asked"), totals, "statement_id")
 
     def write_outbox() -> DataFrame:
         described = describe(checkpoint(_figures(reports.where(F.col("role") == "asked"), groups)))
