@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import money_sum, ratio, row_count
 from tillbook.operators.filters import filter_period
 from tillbook.operators.grouping import add_age_group, aggregate, stack_dimensions
+from tillbook.sources.parquet import shuffle_tasks
 
 
 def key_findings(report: DataFrame, key: str, measure: str, per: Sequence[str] = ()) -> DataFrame:
@@ -52,16 +53,17 @@ def yearly_findings(
 def monthly_report_pack(sales: DataFrame) -> DataFrame:
     """Transactions, customers, revenue and revenue share per month, in total and by each standard dimension.
 
-    All dimensions come from one scan. Customers are counted exactly, by summing per customer first; that
-    shuffle includes the customer in its key, so a dominant month or category is spread over all tasks.
+    All dimensions come from one scan. Customers are counted exactly, by summing per customer first. The rows are
+    shuffled once, by month and customer, before they are repeated per dimension. So a dominant month or category is
+    spread over all tasks, and a task holds the same number of customers however large the table is.
     """
     dimensions = ["gender", "product_category", "age_group"]
     month, group = ["year", "month"], ["year", "month", "dimension", "group_value"]
     totals = {"transactions": F.sum("transactions"), "revenue": money_sum("revenue")}
 
-    stacked = stack_dimensions(
-        add_age_group(sales), {"total": F.lit("total")} | {name: F.col(name) for name in dimensions}
-    )
+    needed = add_age_group(sales).select(*month, "customer_id", "total_amount", *dimensions)
+    spread = needed.repartition(shuffle_tasks(sales), *month, "customer_id")
+    stacked = stack_dimensions(spread, {"total": F.lit("total")} | {name: F.col(name) for name in dimensions})
     per_customer = aggregate(stacked, [*group, "customer_id"], transactions=row_count(), revenue=money_sum())
     report = aggregate(per_customer, group, customers=F.count("customer_id"), **totals)
 
