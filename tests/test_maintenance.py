@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import data_files, sale, sales_table, values
+from tests.metrics import measured
 from tillbook.plans import maintenance
 from tillbook.plans.maintenance import compact_partitions, repair_column_types
 from tillbook.quality.stored_files import unreadable_files
@@ -36,6 +37,14 @@ def test_compaction_splits_a_large_partition_of_identical_rows_evenly(spark, fol
     assert all(800 < pq.read_metadata(file).num_rows < 1200 for file in target.rglob("*.parquet"))
 
 
+def test_compaction_does_not_sort_a_partition_in_memory(spark, folder, tmp_path):
+    write_partitioned(sales_table(spark, *(sale(f"T{n}", f"2024-01-0{n % 3 + 1}") for n in range(300))), folder)
+    with measured(spark) as usage:
+        report = compact_partitions(spark, folder, str(tmp_path / "compacted"))
+    assert values(report, "row_count", "files_after") == [(100, 1)] * 3
+    assert (usage.written_rows, usage.writing_task_bytes) == (300, 0)
+
+
 def test_compaction_of_an_empty_folder(spark, tmp_path):
     assert values(compact_partitions(spark, str(tmp_path), str(tmp_path / "compacted"))) == []
 

@@ -21,9 +21,18 @@ from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import Lookup
 from tillbook.quality.stored_files import file_schemas, mistyped_columns
 from tillbook.schema import DATE_PARTS, PARTITION_KEYS, PROCESSED, IntegrityError
+from tillbook.session import default_settings
 from tillbook.sources.commits import CommitLog
 from tillbook.sources.listing import parent_folder, partition_values
-from tillbook.sources.parquet import empty_table, list_data_files, read_files, read_processed, write_partitioned
+from tillbook.sources.parquet import (
+    UNSORTED_WRITES,
+    empty_table,
+    list_data_files,
+    read_files,
+    read_processed,
+    shuffle_tasks,
+    write_partitioned,
+)
 from tillbook.workspace import checkpoint, parquet_writer, store
 
 log = logging.getLogger(__name__)
@@ -57,7 +66,8 @@ def compact_partitions(
     scanned = Observation()
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     dealt = _deal_into_files(placed.observe(scanned, *fingerprint), before, file_bytes)
-    parquet_writer(dealt.select(*columns)).partitionBy(*keys).save(target)
+    with default_settings(spark, UNSORTED_WRITES):
+        parquet_writer(dealt.select(*columns)).partitionBy(*keys).save(target)
 
     copy = read_processed(spark, target, rows.schema)
     contents = checkpoint(copy.groupBy(*keys).agg(*fingerprint, money_sum().alias("revenue")))
@@ -100,10 +110,11 @@ def _deal_into_files(rows: DataFrame, sizes: Lookup, file_bytes: int) -> DataFra
     """Send each partition's rows to as many tasks as it is to have files.
 
     A partition's tasks are consecutive, so no two of its files fall together again. Rows are dealt out by
-    their ``_place`` in the source, which also spreads identical rows and is the same on a retry.
+    their ``_place`` in the source, which also spreads identical rows and is the same on a retry. There are so
+    many tasks that one gets either few files, which it writes unsorted, or few rows.
     """
     total_bytes = sizes.rows.agg(F.sum("_bytes")).first()[0]
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total_bytes // file_bytes + 1)
+    tasks = max(shuffle_tasks(rows), total_bytes // file_bytes + 1)
     file_number = F.pmod("_place", F.ceil(F.col("_bytes") / file_bytes))
     task = F.pmod(F.hash(*PARTITION_KEYS) + file_number, F.lit(tasks)).cast("int")
     return sizes.join(rows, "left").repartitionById(tasks, task)
