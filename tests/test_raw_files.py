@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import HEADER, csv_line, table, values, write_files
 from tests.comparison import assert_same_rows
+from tests.metrics import measured
 from tillbook.plans.crawl import crawl_raw_zone
 from tillbook.quality.raw_files import bad_lines, infer_column_types, infer_table_types, schema_drift
 from tillbook.session import default_settings
@@ -190,3 +191,11 @@ def test_one_misfit_decides_a_column_type(spark, tmp_path, join_strategy):
 def test_types_of_a_whole_table(spark):
     rows = table(spark, "a string, b string, c string", [("1", "1", None), (" 2", ".5", "")])
     assert values(infer_table_types(rows)) == [("a", "int", 2), ("b", "decimal", 2), ("c", "string", 0)]
+
+
+def test_a_crawl_does_not_sort_a_month_in_memory(spark, database, tmp_path):
+    raw = write_files(tmp_path, {f"2024/0{month}/a.csv": ["a,b", *["1,2"] * 100] for month in (1, 2)})
+    with measured(spark) as usage:
+        published = crawl_raw_zone(spark, raw, database).table
+    assert values(published.read().groupBy("raw_month").count()) == [(1, 100), (2, 100)]
+    assert usage.written_rows >= 200 and usage.writing_task_bytes == 0
