@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, moment, sale, sales_table, table, values
 from tests.comparison import fetch
+from tests.metrics import measured
 from tillbook.learning.routing import RequestRouter
 from tillbook.plans.crawl import crawl_processed_zone
 from tillbook.plans.sql_runner import prepare_query
@@ -320,3 +321,13 @@ def test_answers_from_text_agree_with_answers_from_labels(spark, data_dir):
         if (answer := answers[request_id]).reasons != "invalid_stakeholder_email"
     ]
     assert sum(agreeing) >= 0.92 * len(agreeing)
+
+
+def test_statements_with_the_same_order_share_their_groups(spark, router, tmp_path):
+    stored = sales_table(spark, *(sale(date="2024-08-01", amount=str(n), customer_id=f"C{n}") for n in range(2000)))
+    requests = asking(spark, *(f"top {n} customers this month" for n in range(2, 8)))
+    with measured(spark) as usage:
+        answers = answer_free_text_requests(requests, stored, table(spark, ORDER_LINES, []), str(tmp_path), router)
+    assert values(answers, "group_count", "top_group", "top_value") == [(2000, "C1999", 1999)] * 6
+    assert spark.read.parquet(str(tmp_path / RESULTS)).count() == sum(range(2, 8))
+    assert 2000 <= usage.written_rows < 4000

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.demographics import AGE_GROUP_EXPRESSION
 from tillbook.functions.hashing import row_hash
-from tillbook.functions.measures import money_sum, row_count
+from tillbook.functions.measures import row_count
 from tillbook.functions.periods import month_number, month_number_of
 from tillbook.functions.text import pick
 from tillbook.operators.cleaning import add_absent_columns
@@ -27,7 +27,15 @@ from tillbook.operators.joins import HOT_SHARE, Lookup
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.sketches import frequent_items
 from tillbook.questions import tallies
-from tillbook.schema import ORDER_LINES, ORDERS_DATABASE, ORDERS_TABLE, PROCESSED, PROCESSED_TABLE, RETAIL_DATABASE
+from tillbook.schema import (
+    MONEY_TOTAL,
+    ORDER_LINES,
+    ORDERS_DATABASE,
+    ORDERS_TABLE,
+    PROCESSED,
+    PROCESSED_TABLE,
+    RETAIL_DATABASE,
+)
 from tillbook.workspace import checkpoint, spool, task_count
 
 # As a breakdown, the one group of all rows. As a filter's column and value, no filter.
@@ -108,6 +116,7 @@ REPORT_COLUMNS = (*SCOPE_COLUMNS, "measures", "top")
 _COUNTED_IDS = {"customers": "customer_id", "orders": "order_id"}
 # Each sum with the count of the rows that have a value for it.
 _SUMS = {"amount": "amount_rows", "units": "unit_rows", "price_sum": "price_rows", "age_sum": "age_rows"}
+# These are added up in whole cents, which is as exact as with decimals and much cheaper.
 _MONEY_SUMS = ("amount", "price_sum")
 _SHAPE = ("clock", "dimension", "split", "filter_column")
 _CELL = (*_SHAPE, "filter_value", "split_value", "group_value", "time")
@@ -156,12 +165,13 @@ def group_totals(reports: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     time, first = F.col("time"), F.col("first")
     slot = F.when(F.col("clock") == "month_time", time).otherwise(month_number_of(F.date_from_unix_date(time)))
     counts = time.between(first, F.col("last")) & (F.isnull("gap") | (time - F.col("gap") < first))
-    return aggregate(
+    totals = aggregate(
         wanted.join(cells.withColumn("slot", slot)).where(counts),
         ["scope_id", "split_value", "group_value"],
         **_added_up(),
         **{name: F.sum(F.when(F.col(f"counts_{name}"), F.nvl(name, F.lit(0)))) for name in _COUNTED_IDS},
     )
+    return _from_cents(totals)
 
 
 def group_values(reports: DataFrame, totals: DataFrame) -> DataFrame:
@@ -259,14 +269,14 @@ def _facts(rows: DataFrame, table: str, shapes: Sequence[dict]) -> DataFrame:
         else:
             applies[clock] = F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))
     relevant = rows.where(reduce(or_, applies.values()))
-    summed = (SOURCES[table].amount, "quantity", "price_per_unit", "age")
+    summed = (_cents(SOURCES[table].amount), F.col("quantity"), _cents("price_per_unit"), F.col("age"))
     is_counted = {column: any(shape[f"counts_{name}"] for shape in shapes) for name, column in _COUNTED_IDS.items()}
     return add_absent_columns(add_absent_columns(relevant, PROCESSED), ORDER_LINES).select(
         "date",
         F.when(applies["month_time"], month).alias("month_time"),
         F.when(applies["day_time"], F.unix_date("date")).alias("day_time"),
         *(F.expr(DIMENSIONS[name].label).alias(f"{name}_label") for name in _dimensions(shapes)),
-        *(F.col(column).alias(name) for name, column in zip(_SUMS, summed)),
+        *(column.alias(name) for name, column in zip(_SUMS, summed)),
         *(F.when(F.lit(counted), F.col(column)).alias(column) for column, counted in is_counted.items()),
     )
 
@@ -340,7 +350,7 @@ def _leading_customers(lists: DataFrame, rows: DataFrame, table: str) -> DataFra
         parts.append(group_merits(lists, spool(group_totals(lists, {table: rows.where(is_crowded)}))))
         rows = rows.where(~is_crowded)
 
-    hundredths = {name: F.round(F.col(name) * F.lit(100).cast("bigint")).cast("bigint") for name in _SUMS}
+    hundredths = {name: F.col(name).cast("bigint") * 100 for name in _SUMS if name not in _MONEY_SUMS}
     facts = _facts(rows, table, _shapes(rankings)[table]).drop("date").withColumns(hundredths)
     sides = (
         facts.withColumn("bucket", _bucket_of(F.col("customer_id_label"), buckets)),
@@ -352,10 +362,10 @@ def _leading_customers(lists: DataFrame, rows: DataFrame, table: str) -> DataFra
         lambda own, wanted: tallies.leaders(own.combine_chunks(), wanted, _SUMS, _COUNTED_IDS),
         f"ranking_id long, split_value string, group_value string, {totals}",
     )
-    whole = {name: f"{name} * 0.01" if name in _MONEY_SUMS else f"{name} div 100" for name in _SUMS}
-    leaders = leaders.withColumns({name: F.when(F.col(_SUMS[name]) > 0, F.expr(whole[name])) for name in _SUMS})
+    units = {name: F.expr(name if name in _MONEY_SUMS else f"{name} div 100") for name in _SUMS}
+    sums = {name: F.when(F.col(known) > 0, units[name]) for name, known in _SUMS.items()}
     orders = Lookup(rankings.select("ranking_id", "measure", "sign"), ["ranking_id"])
-    return _union([_with_merit(orders.join(leaders)), *parts])
+    return _union([_with_merit(orders.join(_from_cents(leaders.withColumns(sums)))), *parts])
 
 
 def _buckets(rows: DataFrame, key: Column) -> tuple[int, Column | None]:
@@ -373,11 +383,18 @@ def _bucket_of(key: Column, buckets: int) -> Column:
 
 def _added_up() -> dict[str, Column]:
     """The aggregates that merge sums over shorter times or finer groups."""
-    names = ("row_count", *_SUMS, *_SUMS.values())
-    sums = {name: money_sum(name) if name in _MONEY_SUMS else F.sum(name) for name in names}
+    sums = {name: F.sum(name) for name in ("row_count", *_SUMS, *_SUMS.values())}
     return {"first_date": F.min("first_date"), "last_date": F.max("last_date"), **sums}
 
 
+def _cents(column: str) -> Column:
+    return F.round(F.col(column) * 100).cast("bigint")
+
+
+def _from_cents(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({name: F.expr(f"{name} * 0.01").cast(MONEY_TOTAL) for name in _MONEY_SUMS})
+
+
 def _dimensions(shapes: Sequence[dict]) -> list[str]:
     return sorted({shape[name] for shape in shapes for name in ("dimension", "split", "filter_column")})
 

@@ -31,6 +31,8 @@ DEFAULT_LEADERS, MAX_LEADERS = 3, 10
 # A period counts as fully stored if its first and last sale span this share of its days.
 MIN_COVERAGE = 0.9
 _VALUE_TYPE = "decimal(26,6)"
+# Values further apart than this differ as that type too.
+_VALUE_MARGIN = 1e-5
 
 
 def answer_free_text_requests(
@@ -61,12 +63,10 @@ def answer_free_text_requests(
 
     reports = checkpoint(_with_companions(statements))
     totals = spool(figures.group_totals(reports, tables))
-    valued = figures.group_values(figures.with_ranking(reports), totals)
-    groups = spool(valued.withColumn("merit", F.col("values")[0] * F.col("sign")).drop("sql_text"))
     results = figures.report_results(reports.where(F.col("role") == "asked"), totals, "statement_id")
 
     def write_outbox() -> DataFrame:
-        described = describe(checkpoint(_figures(reports.where(F.col("role") == "asked"), groups)))
+        described = describe(checkpoint(_figures(reports, totals)))
         key_figures = ("group_count", "overall", "top_group", "top_value")
         texts = described.select("statement_id", *key_figures, "subject", *SECTIONS)
         return store(_messages(Lookup(texts, ["statement_id"]).join(understood, "left")), f"{output_folder}/{OUTBOX}")
@@ -100,9 +100,14 @@ def _with_companions(statements: DataFrame) -> DataFrame:
     )
 
 
-def _figures(statements: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per statement with everything that its summary mentions. ``measure`` is the first one asked for."""
-    groups = groups.withColumns({"measure": F.col("measures")[0], "value": F.col("values")[0].cast(_VALUE_TYPE)})
+def _figures(reports: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row per statement with everything that its summary mentions. ``measure`` is the first one asked for.
+
+    Statements that put the same groups in the same order share one pass over them.
+    """
+    statements = figures.with_ranking(reports.where(F.col("role") == "asked"))
+    companions = figures.group_values(reports.where(F.col("role") != "asked").drop("sql_text"), totals)
+    groups = spool(companions.withColumn("value", F.col("values")[0].cast(_VALUE_TYPE)))
     is_complete = F.datediff("last_date", "first_date") + 1 >= (F.datediff("last_day", "first_day") + 1) * MIN_COVERAGE
     counts = ("row_count", "amount_rows", "age_rows", "first_date", "last_date", "values")
     overall = groups.where(F.col("role") == "overall").select(
@@ -113,32 +118,48 @@ def _figures(statements: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
     name = F.concat_ws(" / ", "group_value", F.when(F.col("split") != TOTAL, F.col("split_value")))
-    asked = groups.where(F.col("role") == "asked").withColumn("name", name)
+    exact = figures.measure_value(F.col("measure"))
+    asked = figures.group_merits(statements, totals).withColumns({"name": name, "exact": exact})
+    ranked = top_k_per_group(asked, ["ranking_id"], "merit", ["name"], MAX_LEADERS)
+    ranked = Lookup(statements.select("ranking_id", "statement_id", "top"), ["ranking_id"]).join(ranked)
+    named = ranked.where(F.col("position") <= F.nvl(F.abs(F.nullif("top", F.lit(0))), F.lit(DEFAULT_LEADERS)))
+    entry = fill("{} ({})", group_name(F.col("name")), formatted(F.col("exact").cast(_VALUE_TYPE)))
+    in_order = F.array_sort(F.collect_list(F.struct("position", entry.alias("entry"))))
+    lists = aggregate(named, ["statement_id"], leaders=F.array_join(in_order["entry"], "; "))
+
+    summary = statements.join(_extremes(asked), "ranking_id", "left")
+    for part in (overall, previous, lists):
+        summary = summary.join(part, "statement_id", "left")
+    return summary
+
+
+def _extremes(groups: DataFrame) -> DataFrame:
+    """Per ranking, its counts and its highest and lowest group. Only groups at either end are compared by name."""
+    exact = F.col("exact")
+    spans = aggregate(
+        groups,
+        ["ranking_id"],
+        group_count=F.count(exact),
+        unnamed_rows=F.sum(F.when(is_blank(F.col("group_value")), F.col("row_count"))),
+        highest=F.max(exact),
+        lowest=F.min(exact),
+    )
+    known = Lookup(spans, ["ranking_id"])
+    is_at_end = (exact >= F.col("highest") - _VALUE_MARGIN) | (exact <= F.col("lowest") + _VALUE_MARGIN)
 
     def first_by(rank: Column) -> Column:
-        return F.min(F.when(rank.isNotNull(), F.struct(rank.alias("rank"), "name", "value")))
+        return F.min(F.struct(rank.alias("rank"), "name", "value"))
 
     top, bottom = first_by(-F.col("value")), first_by(F.col("value"))
-    extremes = aggregate(
-        asked,
-        ["statement_id"],
-        group_count=F.count("value"),
-        unnamed_rows=F.sum(F.when(is_blank(F.col("group_value")), F.col("row_count"))),
+    ends = aggregate(
+        known.join(groups).where(is_at_end).withColumn("value", exact.cast(_VALUE_TYPE)),
+        ["ranking_id"],
         top_group=top["name"],
         top_value=top["value"],
         bottom_group=bottom["name"],
         bottom_value=bottom["value"],
     )
-    ranked = top_k_per_group(asked, ["statement_id"], "merit", ["name"], MAX_LEADERS)
-    named = ranked.where(F.col("position") <= F.nvl(F.abs(F.nullif("top", F.lit(0))), F.lit(DEFAULT_LEADERS)))
-    entry = fill("{} ({})", group_name(F.col("name")), formatted(F.col("value")))
-    in_order = F.array_sort(F.collect_list(F.struct("position", entry.alias("entry"))))
-    lists = aggregate(named, ["statement_id"], leaders=F.array_join(in_order["entry"], "; "))
-
-    summary = statements.withColumn("measure", F.col("measures")[0])
-    for part in (overall, previous, extremes, lists):
-        summary = summary.join(part, "statement_id", "left")
-    return summary
+    return known.rows.drop("highest", "lowest").join(ends, "ranking_id", "left")
 
 
 def _messages(answers: DataFrame) -> DataFrame:

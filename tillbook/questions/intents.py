@@ -164,7 +164,7 @@ def _parse_point(point: Column) -> Column:
 
     def part(index: int, names: Sequence[str] = ()) -> Column:
         text = F.split_part(point, F.lit(":"), F.lit(index))
-        numbers = [text.try_cast("int")]
+        numbers = [_number(text, "int")]
         if names:
             numbers.append(F.nullif(F.array_position(_array(names), text), F.lit(0)).cast("int"))
         return F.coalesce(*numbers)
@@ -188,7 +188,7 @@ def _report() -> dict[str, Column]:
     only = F.split(F.get("filters", 0), ":")
     top = F.get("tops", 0)
     number = F.ltrim(top, F.lit("-"))
-    length = F.least(F.coalesce(number.try_cast("double"), pick(number, wording.NUMBER_WORDS)), F.lit(_LARGEST_LIMIT))
+    length = F.least(F.coalesce(_number(number, "double"), pick(number, wording.NUMBER_WORDS)), F.lit(_LARGEST_LIMIT))
     return {
         "breakdowns": breakdowns,
         "dimension": F.nvl(F.get(breakdowns, 0), F.lit(TOTAL)),
@@ -280,6 +280,11 @@ def _sql_text() -> Column:
     )
 
 
+def _number(text: Column, kind: str) -> Column:
+    """``text`` as a number, or null. Each cast that fails costs an exception, so text without a digit is not tried."""
+    return F.when(text.rlike(r"\d"), text.try_cast(kind))
+
+
 def _array(words: Sequence[str]) -> Column:
     """An array literal. Spark folds one text into it far faster than it takes over one literal per word."""
     return F.split(F.lit(" ".join(words)), " ")

@@ -27,9 +27,9 @@ def name_table(values: DataFrame) -> DataFrame:
     differ only in case, spacing, punctuation or the encoding of accents, the listed one is meant, or the commonest.
     """
     spellings = aggregate(
-        values,
+        values.groupBy("column", "value", "table").count(),
         ["column", "value"],
-        weight=F.when(F.bool_or(F.isnull("table")), 0).otherwise(F.count("*") + _UNLISTED_WEIGHT),
+        weight=F.when(F.bool_or(F.isnull("table")), 0).otherwise(F.sum("count") + _UNLISTED_WEIGHT),
         tables=F.collect_set("table"),
     )
     only_in = F.when(F.size("tables") == 1, F.get("tables", 0)).otherwise("")
